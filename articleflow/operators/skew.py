@@ -1,0 +1,146 @@
+"""Joins, rankings and running totals that hold up when one key owns a large share of the rows."""
+
+from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from articleflow.functions.dates import floor_div, micros
+from articleflow.sources.scratch import materialize
+
+BROADCAST_BYTES = 32 << 20
+
+# A running aggregate, and how to merge its value so far with that of the earlier blocks.
+_RUNNING: dict[str, tuple[Callable, Callable]] = {
+    "sum": (F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0))),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows by a unique key ahead of work that is heavy for their size in bytes."""
+    return rows.repartition(shuffle_width(rows), *keys)
+
+
+def fill_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores. A large scan is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
+def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
+    """Measure a join side and broadcast it if it fits; otherwise the join shuffles as usual."""
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= (BROADCAST_BYTES if limit is None else limit) else rows
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to their entry in a large lookup, with a frequent key's rows spread over all tasks.
+
+    Rows are salted by ``spread_by``, which must vary within a key. A lookup entry is copied only to
+    the salts on which its key occurs. ``rows`` is read twice, so it should be cheap or materialized.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with ``rank`` from 1. Spark trims each group before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:
+    """Each group's lowest row, whole, beside any extra aggregates. Combined before the shuffle."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    grouped = rows.groupBy(*keys).agg(F.min_by(values, F.struct(*order)).alias("_first"), *extras)
+    return grouped.select("*", "_first.*").drop("_first")
+
+
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: tuple[str, Column]
+) -> DataFrame:
+    """Add running aggregates, given as ``name=("sum" | "min" | "max", value)``, per non-null key.
+
+    A window over the keys would sort a busy key in one task. Here the rows are cut into sorted
+    blocks of even size; a window runs within each block, and another over the blocks' totals.
+    ``order`` must be unique within a key.
+    """
+    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    block_keys = [*keys, "_block"]
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    own_block = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    totals, carried, running = [], [], {}
+    for name, (kind, value) in aggregates.items():
+        aggregate, merge = _RUNNING[kind]
+        totals.append(aggregate(value).alias(name))
+        carried.append(aggregate(name).over(earlier_blocks).alias(f"_earlier_{name}"))
+        running[name] = merge(aggregate(value).over(own_block), F.col(f"_earlier_{name}"))
+
+    offsets = blocks.groupBy(*block_keys).agg(*totals).select(*block_keys, *carried)
+    return blocks.join(offsets, block_keys).withColumns(running).select(*rows.columns, *aggregates)
+
+
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 0 without gaps; with no keys, the whole table."""
+    counted = with_running(rows, keys, order, **{name: ("sum", F.lit(1))})
+    return counted.withColumn(name, F.col(name) - 1)
+
+
+def matches_within(left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance: timedelta) -> DataFrame:
+    """For each left row, how many right rows share its keys within ``tolerance`` of its time.
+
+    Both sides have the keys, a unique ``id`` and ``time``. The result has ``id``, ``matches`` and
+    ``first_match``, the smallest matching id. No pairs are formed: time is cut into buckets as wide
+    as the range, so every range is the tail of one bucket and the head of the next, and running
+    aggregates from both ends of each bucket answer all ranges at once (van Herk 1992).
+    """
+    reach = micros(tolerance)
+    width = 2 * reach + 1
+    time = F.unix_micros("time")
+
+    def on_lanes(rows: DataFrame, asks: bool, tail: Column, head: Column, step: int) -> DataFrame:
+        bucket = floor_div(tail, width)
+        backwards = F.struct((2 * bucket).alias("lane"), (-tail).alias("place"))
+        forwards = F.struct((2 * (bucket + step) + 1).alias("lane"), head.alias("place"))
+        return rows.select(*keys, "id", F.lit(asks).alias("asks"), F.inline(F.array(backwards, forwards)))
+
+    events = on_lanes(right, False, time, time, 0).unionByName(on_lanes(left, True, time - reach, time + reach, 1))
+    offered = ~F.col("asks")
+    seen = with_running(
+        events,
+        [*keys, "lane"],
+        ["place", "asks", "id"],
+        matches=("sum", offered.cast("long")),
+        first_match=("min", F.when(offered, F.col("id"))),
+    )
+    return seen.where("asks").groupBy("id").agg(F.sum("matches").alias("matches"), F.min("first_match").alias("first_match"))
+
+
+def drop_local_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch.
+
+    Streaming ``dropDuplicates`` has no map-side step, so without this every copy of a flooding
+    text would be shuffled to the one task that holds its state.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch[key].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -1,0 +1,43 @@
+"""Small-file access through Hadoop, so that any location Spark can read will do."""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """The file system that holds a location, and the location's path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    files, path = hadoop_path(spark, location)
+    return files.isFile(path)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The location that sorts last among those that match a glob pattern."""
+    files, path = hadoop_path(spark, pattern)
+    matches = files.globStatus(path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    files, path = hadoop_path(spark, location)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, location: str, draft_location: str, text: str) -> None:
+    """Make a new file appear whole or not at all, by writing a draft and renaming it."""
+    files, path = hadoop_path(spark, location)
+    _, draft = hadoop_path(spark, draft_location)
+    stream = files.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if files.exists(path) or not files.rename(draft, path):
+        raise FileExistsError(f"{location} was published by another writer")

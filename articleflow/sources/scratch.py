@@ -1,0 +1,63 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from articleflow.sources.files import hadoop_path
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="articleflow-"))
+    return context.getCheckpointDir()
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """A location in the shared folder that nothing has used yet."""
+    return f"{_scope.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back from a written table, in their own session or in ``reader``.
+
+    This cuts the lineage and pins values that a recomputation could change. It also tells the
+    optimizer the true size, on which it decides whether a join side may be broadcast.
+    """
+    location = new_location(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the enclosed work a new scratch folder of its own, and remove that folder afterwards."""
+    folder = new_location(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        files, path = hadoop_path(spark, folder)
+        files.delete(path, True)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share rows between the enclosed writes. The lineage stays, so lost blocks are recomputed."""
+    rows = rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
