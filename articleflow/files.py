@@ -1,4 +1,4 @@
-"""Small-file access through Hadoop, so that any location Spark can read will do."""
+"""Small-file access through Hadoop's file system API, so that any location Spark can read will do."""
 
 from pyspark.sql import SparkSession
 
@@ -9,16 +9,27 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = hadoop_path(spark, location)
+    return files.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     files, path = hadoop_path(spark, location)
     return files.isFile(path)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern, sorted."""
+    files, path = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(path) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The location that sorts last among those that match a glob pattern."""
+    """The last of ``matches``, without fetching the others from the JVM."""
     files, path = hadoop_path(spark, pattern)
-    matches = files.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = files.globStatus(path)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -24,14 +24,17 @@ def unpack_article(article: Column) -> list[Column]:
 
 
 def has_url() -> Column:
+    """Whether ``url`` is a real address, one that can identify an article."""
     return ~F.col("url").isin("", NO_URL)
 
 
 def source_label() -> Column:
+    """The name that reports file a document's source under."""
     return F.coalesce(F.col("source.name"), F.lit(NO_PUBLISHER))
 
 
 def category_label() -> Column:
+    """The name that reports file a document's category under."""
     return F.coalesce(F.col("category"), F.lit(UNKNOWN_CATEGORY))
 
 
@@ -45,3 +48,8 @@ def explode_buckets(name: str, buckets: dict[str, Column]) -> Column:
     return F.inline(
         F.array(*(F.struct(F.lit(label).alias(name), value.alias("bucket")) for label, value in buckets.items()))
     )
+
+
+def category_and_source() -> Column:
+    """Two rows per document: its ``bucket`` under the ``dimension`` category, and under the dimension source."""
+    return explode_buckets("dimension", {"category": category_label(), "source": source_label()})

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import floor_div
+
+SECOND = timedelta(seconds=1)
+HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_ISO_INSTANT = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d"
-    r"(T\d\d:\d\d:\d\d(\.\d{1,6})?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
-)
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 _ZONE = r"(Z|[+-]\d\d:\d\d)\z"
 
 
@@ -18,11 +19,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
 def time_bucket(instant: Column | str, width: timedelta) -> Column:
     """The number of the ``width``-long interval, counted from the epoch, that holds the instant."""
     return floor_div(F.unix_micros(instant), micros(width))
@@ -53,9 +49,8 @@ def parse_instant(text: Column) -> Column:
     """Read a real ISO date, with optional time, fraction and zone (UTC if none); else null."""
     zone = F.regexp_extract(text, _ZONE, 1)
     clock = F.regexp_replace(text, _ZONE, "")
-    has_time = clock.contains("T")
-    as_if_utc = F.concat(clock, F.when(has_time, "Z").otherwise("T00:00:00Z")).try_cast("timestamp")
+    as_if_utc = F.concat(clock, F.when(clock.contains("T"), "Z").otherwise("T00:00:00Z")).try_cast("timestamp")
     minutes = F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long")
     offset = F.coalesce(F.when(zone.startswith("-"), -minutes).otherwise(minutes), F.lit(0))
     instant = F.timestamp_micros(F.unix_micros(as_if_utc) - offset * micros(timedelta(minutes=1)))
-    return F.when(text.rlike(_ISO_INSTANT) & (has_time | (zone == "")), instant)
+    return F.when(text.rlike(_ISO_INSTANT), instant)

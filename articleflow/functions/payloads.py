@@ -6,41 +6,40 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import let
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
+EXPLICIT_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 _ATOM = "{http://www.w3.org/2005/Atom}"
 _ATOM_FIELDS = ("id", "published", "title", "summary")
 _ATOM_ENTRIES = "ARRAY<STRUCT<id: STRING, published: STRING, title: STRING, summary: STRING, names: ARRAY<STRING>>>"
 
 
-def once(value: Column, name: str) -> Column:
-    """Select a costly value as column ``name`` so that it is computed once per row.
-
-    Catalyst copies a plain alias into every filter that it pushes down, which would parse a
-    payload again for each of them. It cannot push a filter through a generator.
-    """
-    return F.explode(F.array(value)).alias(name)
-
-
 def json_object(text: Column, schema: str) -> Column:
-    """Read a text that is exactly one JSON object as a struct. A field of another type is null.
+    """Read a text that is exactly one JSON object as a struct. A list or object that is of another type is null.
 
-    Spark's parsers stop at the end of the first value and overlook what follows. So the text is
-    parsed as the first element of a list that has to end with a marker of our own.
+    Spark's parsers overlook whatever follows the first value. So the text is wrapped, and it counts
+    only if the wrapper is read to its end with a single value inside. ``from_json`` is the fast
+    parser, but it cannot tell broken JSON from a misfitting field. The variant parser can, and it
+    gets the few texts that ``from_json`` stumbles on.
     """
-    marker = "end-of-payload"
-    padded = F.concat(F.lit("["), text, F.lit(f',{{"{marker}":true}}]'))
-    element = f"{schema.rstrip()[:-1]}, `{marker}`: BOOLEAN>"
-    parsed = F.try_variant_get(F.try_parse_json(padded), "$", f"ARRAY<{element}>")
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    wrapper = f"STRUCT<values: ARRAY<{schema}>, closed: BOOLEAN, problem: STRING>"
+    carefully = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper)
+
+    def unless_stumbled(parsed: Column) -> Column:
+        return F.when(parsed["problem"].isNull(), parsed).otherwise(carefully)
 
-    def whole(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)[marker], F.get(values, 0).dropFields(f"`{marker}`"))
+    def sole_value(parsed: Column) -> Column:
+        return F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
-    return F.transform(F.array(parsed), whole)[0]
+    return let(let(F.from_json(wrapped, wrapper, _STRICT_JSON), unless_stumbled), sole_value)
 
 
 def to_json(value: Column) -> Column:
     """JSON text with nulls written out and instants in UTC at full precision."""
-    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return F.to_json(value, options)
+    return F.to_json(value, EXPLICIT_JSON)
 
 
 def _child_text(element: ElementTree.Element, name: str) -> str | None:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import let
+
 # A sentence ends at a line break, or at . ! ? before a space or tab. Every break is one character wide.
 SENTENCE_BREAK = r"[\n\r]|(?<=[.!?])[ \t]"
 BLANKS = " \t"
@@ -28,6 +30,32 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.coalesce(word_line(text), F.lit("")), " "), "")
 
 
+def term_positions(word_list: Column | str) -> Column:
+    """Each distinct word of an array as ``term``, with its ascending ``positions``.
+
+    Sorting within the row brings equal words together, so no aggregate and no shuffle is needed.
+    """
+
+    def placed(word: Column, position: Column) -> Column:
+        return F.struct(word.alias("term"), position.alias("position"))
+
+    def runs(ordered: Column) -> Column:
+        def term(at: Column) -> Column:
+            return F.get(ordered, at)["term"]
+
+        def run(start: Column, stop: Column) -> Column:
+            positions = F.slice(ordered, start + 1, stop - start)["position"]
+            return F.struct(term(start).alias("term"), positions.alias("positions"))
+
+        def between(edges: Column) -> Column:
+            return F.transform(F.slice(edges, 2, F.size(edges)), lambda stop, number: run(edges[number], stop))
+
+        every_place = F.sequence(F.lit(0), F.size(ordered))
+        return let(F.filter(every_place, lambda at: ~term(at - 1).eqNullSafe(term(at))), between)
+
+    return let(F.sort_array(F.transform(word_list, placed)), runs)
+
+
 def sentence_pieces(text: Column | str) -> Column:
     """The text cut at every sentence break, with blank pieces and padding still in place."""
     return F.split(text, SENTENCE_BREAK)
@@ -39,7 +67,7 @@ def trim_blanks(text: Column | str) -> Column:
 
 def sentences(text: Column | str) -> Column:
     """The trimmed, non-empty sentences of a text, in order."""
-    return F.array_remove(F.transform(sentence_pieces(text), lambda piece: trim_blanks(piece)), "")
+    return F.array_remove(F.transform(sentence_pieces(text), trim_blanks), "")
 
 
 def tokens(sentence: Column | str, edge_characters: str = EDGE_CHARACTERS) -> Column:

@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.operators.skew import join_salted
-from articleflow.sources.scratch import materialize
+from articleflow.scaling.skew import join_salted
 
 TEMPERATURE = 0.0
 DOCUMENT_SEPARATOR = "\n\n"
 OFF_CONTEXT_FLAG = "[not from the context]"
 ANSWER_PROMPT = (
-    f"Answer the question from the context. If your answer does not use the context, begin it with {OFF_CONTEXT_FLAG}.\n\n"
+    "Answer the question from the context. "
+    f"If your answer does not use the context, begin it with {OFF_CONTEXT_FLAG}.\n\n"
     "Context:\n{context}\n\nQuestion:\n{question}\n\nAnswer:"
 )
 HISTORY_PROMPT = "Question: {question}\nContext: {context}\nChat History: {history}"
@@ -40,9 +40,11 @@ def quote_context(prompt: str, temperature: float) -> str:
 
 
 def with_context(queries: DataFrame, hits: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add ``doc_ids``, best first, and ``context``, their texts, to every query; both are empty without hits."""
-    hits = materialize(hits.select("query_id", "rank", "doc_id"))
-    texts = join_salted(hits, documents.select("doc_id", "text"), ["doc_id"], ["query_id"])
+    """Add ``doc_ids``, best first, and ``context``, their texts, to every query; both are empty without hits.
+
+    The hits are read twice.
+    """
+    texts = join_salted(hits.drop("score"), documents.select("doc_id", "text"), ["doc_id"], ["query_id"])
     ranked = F.sort_array(F.collect_set(F.struct("rank", "doc_id", "text")))
     found = queries.join(texts.groupBy("query_id").agg(ranked.alias("found")), "query_id", "left")
     return found.withColumns(

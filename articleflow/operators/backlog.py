@@ -1,46 +1,12 @@
-"""Whose turn it is: rotating search terms, the once-a-day gate, and the queue of waiting articles."""
+"""The queue of articles that wait to be served, in the order of their ``seq``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.dates import floor_div, utc_day
-from articleflow.functions.text import form_encode
-from articleflow.operators.skew import broadcast_if_small, first_per_group, with_position
+from articleflow.functions.expressions import floor_div
+from articleflow.scaling.running import with_position
 
 PAGE_SIZE = 10
-POLL_ORDER = ("fetched_at", "fetch_id")
-
-
-def atom_request(term: Column, start: int = 0, max_results: int = PAGE_SIZE) -> Column:
-    """The query string that searches all fields of an Atom feed for a term."""
-    query = form_encode(F.concat(F.lit("all:"), term))
-    return F.concat(F.lit("search_query="), query, F.lit(f"&start={start}&max_results={max_results}"))
-
-
-def number_polls(fetches: DataFrame) -> DataFrame:
-    """``(fetch_id, feed_id, tick)`` of every Atom poll; each feed counts its own, failed ones too, from 0."""
-    polls = fetches.where(F.col("feed_kind") == "atom").select("feed_id", *POLL_ORDER)
-    return with_position(polls, ["feed_id"], POLL_ORDER, "tick").drop("fetched_at")
-
-
-def number_terms(terms: DataFrame) -> DataFrame:
-    """Search terms with ``turn``, their place in ``term_id`` order."""
-    numbered = with_position(terms.select("term_id", "term"), [], ["term_id"], "turn")
-    return broadcast_if_small(numbered)
-
-
-def assign_search_terms(ticks: DataFrame, terms: DataFrame) -> DataFrame:
-    """Give each ``tick`` the ``term_id``, ``term`` and ``request`` whose turn it is, starting over after the last."""
-    turn = F.pmod("tick", F.lit(max(terms.count(), 1)))
-    assigned = ticks.withColumn("turn", turn).join(number_terms(terms), "turn", "left").drop("turn")
-    return assigned.withColumn("request", atom_request(F.col("term")))
-
-
-def gate_daily(attempts: DataFrame, fetched_days: DataFrame) -> DataFrame:
-    """``(feed_id, day, fetch_id)`` of each feed's first attempt per UTC day, unless that day is logged."""
-    dated = attempts.select("feed_id", utc_day("fetched_at").alias("day"), *POLL_ORDER)
-    first = first_per_group(dated, ["feed_id", "day"], POLL_ORDER)
-    return first.join(fetched_days, ["feed_id", "day"], "left_anti").select("feed_id", "day", "fetch_id")
 
 
 def continue_backlog(backlog: DataFrame, articles: DataFrame, order: list[str]) -> DataFrame:

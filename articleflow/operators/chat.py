@@ -7,17 +7,18 @@ deduplicated and sorted in many tasks. Only the finished text of each segment me
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from articleflow.functions.dates import floor_div
-from articleflow.operators.skew import join_salted, partition_by
+from articleflow.functions.expressions import floor_div
+from articleflow.scaling.skew import join_salted, partition_by
 
 TURNS_PER_SEGMENT = 64
 USER = "user"
 ASSISTANT = "assistant"
 
 
-def user_messages(turns: DataFrame) -> DataFrame:
-    """The messages that users sent, retries once."""
-    return turns.where(F.col("role") == USER).dropDuplicates(["message_id"])
+def as_questions(turns: DataFrame) -> DataFrame:
+    """The messages that users sent, as ``(query_id, conv_id, question)``. Retries are still repeated."""
+    asked = turns.where(F.col("role") == USER)
+    return asked.select(F.col("message_id").alias("query_id"), "conv_id", F.col("text").alias("question"))
 
 
 def ordered_messages() -> Column:
@@ -34,7 +35,8 @@ def _segments(turns: DataFrame) -> DataFrame:
 def chat_transcripts(turns: DataFrame) -> DataFrame:
     """Per conversation: ``n_messages``, ``n_questions`` and the whole ``transcript``."""
     parts = F.sort_array(F.collect_list(F.struct("segment", F.concat_ws("", "messages.line").alias("text"))))
-    return _segments(turns).groupBy("conv_id").agg(
+    conversations = _segments(turns).groupBy("conv_id")
+    return conversations.agg(
         F.sum(F.size("messages")).alias("n_messages"),
         F.sum(F.size(F.filter("messages.role", lambda role: role == USER))).alias("n_questions"),
         F.concat_ws("", parts["text"]).alias("transcript"),

@@ -5,8 +5,10 @@ applied to whole Arrow batches by matrix products.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,11 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import fields_once
 from articleflow.functions.vectors import from_matrix, to_features, to_matrix
-from articleflow.operators.labels import SEED, decode_labels, encode_labels
-from articleflow.schemas import CATEGORIES, DIMS, TABLES
+from articleflow.operators.labels import decode_labels, encode_labels
+from articleflow.scaling.bounded import collect_bounded
+from articleflow.schemas import CATEGORIES, DIMS, SEED, TABLES
 
 HIDDEN_LAYERS = (256, 128, 64)
 ITERATIONS = 20
@@ -34,22 +38,16 @@ class Classifier:
 
     @classmethod
     def from_units(cls, units: DataFrame) -> "Classifier":
-        table = units.limit(MAX_UNITS + 1).toArrow().sort_by([("layer", "ascending"), ("unit_no", "ascending")])
-        if not 0 < len(table) <= MAX_UNITS:
-            raise ValueError(f"A classifier has 1 to {MAX_UNITS} units")
-        layers = [table.filter(pc.equal(table["layer"], number)) for number in pc.unique(table["layer"])]
+        """Read a table in the shape of ``classifier_units``."""
+        table = collect_bounded(units, MAX_UNITS, "classifier units").sort_by("unit_no")
+        if not len(table):
+            raise ValueError("The table of classifier units is empty")
+        layers = [table.filter(pc.equal(table["layer"], number)) for number in pc.unique(table["layer"]).sort()]
         weights = tuple((to_matrix(layer["weights"]), layer["bias"].to_numpy().astype(np.float64)) for layer in layers)
         return cls(weights, tuple(layers[-1]["label"].to_pylist()))
 
-    @property
-    def version(self) -> str:
-        """A short fingerprint of the weights and labels, stored with the documents they classify."""
-        digest = hashlib.sha256(repr(self.labels).encode())
-        for weights, bias in self.layers:
-            digest.update(weights.tobytes() + bias.tobytes())
-        return digest.hexdigest()[:12]
-
     def to_units(self, spark: SparkSession) -> DataFrame:
+        """The table that ``from_units`` reads."""
         tables, first_id = [], 0
         for number, (weights, bias) in enumerate(self.layers, start=1):
             unit_no = np.arange(len(bias), dtype=np.int32)
@@ -65,14 +63,33 @@ class Classifier:
             first_id += len(bias)
         return spark.createDataFrame(pa.concat_tables(tables), TABLES["classifier_units"]).coalesce(1)
 
+    @cached_property
+    def version(self) -> str:
+        """A short fingerprint of the weights and labels, stored with the documents they classify."""
+        digest = hashlib.sha256(repr(self.labels).encode())
+        for weights, bias in self.layers:
+            digest.update(weights.tobytes() + bias.tobytes())
+        return digest.hexdigest()[:12]
+
     def classify(self, rows: DataFrame, category: str = "category") -> DataFrame:
         """Add ``prediction`` (the lowest class on a tie), its ``probability`` and its name, from ``vector``."""
-        shared = rows.sparkSession.sparkContext.broadcast(self.layers)
+        predicted = rows.select("*", fields_once(self._predict("vector")))
+        return predicted.withColumn(category, decode_labels(F.col("prediction"), self.labels))
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add the true ``label``, ``prediction``, ``predicted_category`` and ``correct`` to embedded examples."""
+        predicted = self.classify(examples, "predicted_category")
+        labeled = predicted.withColumn("label", encode_labels(F.col("category"), self.labels))
+        return labeled.withColumn("correct", F.col("label") == F.col("prediction"))
+
+    @cached_property
+    def _predict(self) -> Callable[[str], Column]:
+        dims = self.layers[0][0].shape[1]
+        *hidden, (output_weights, output_bias) = self.layers
 
         @F.arrow_udf("prediction INT, probability DOUBLE")
         def predict(vectors: pa.Array) -> pa.Array:
-            *hidden, (output_weights, output_bias) = shared.value
-            values = to_matrix(vectors, shared.value[0][0].shape[1])
+            values = to_matrix(vectors, dims)
             for weights, bias in hidden:
                 # The logistic function, in a form that cannot overflow.
                 values = 0.5 + 0.5 * np.tanh(0.5 * (values @ weights.T + bias))
@@ -82,14 +99,7 @@ class Classifier:
             columns = [pa.array(sums.argmax(axis=1), pa.int32()), pa.array(probability.round(12))]
             return pa.StructArray.from_arrays(columns, ["prediction", "probability"])
 
-        predicted = rows.select("*", F.inline(F.array(predict("vector"))))
-        return predicted.withColumn(category, decode_labels(F.col("prediction"), self.labels))
-
-    def score(self, examples: DataFrame) -> DataFrame:
-        """Add the true ``label``, ``prediction``, ``predicted_category`` and ``correct`` to embedded examples."""
-        predicted = self.classify(examples, "predicted_category")
-        labeled = predicted.withColumn("label", encode_labels(F.col("category"), self.labels))
-        return labeled.withColumn("correct", F.col("label") == F.col("prediction"))
+        return predict
 
 
 def fit_classifier(
@@ -101,17 +111,16 @@ def fit_classifier(
     seed: int = SEED,
 ) -> Classifier:
     """Train on rows with ``vector`` and ``category``. Outputs beyond ``labels`` are cut, so none is predicted."""
-    if not labels:
+    if examples.isEmpty():
         raise ValueError("There are no labelled rows to train on")
     sizes = [dims, *hidden, max(len(labels), len(CATEGORIES))]
-    data = examples.select(
-        to_features(F.col("vector")).alias("features"), encode_labels(F.col("category"), labels).cast("double").alias("label")
-    )
-    model = MultilayerPerceptronClassifier(layers=sizes, maxIter=iterations, blockSize=BLOCK_SIZE, seed=seed).fit(data)
+    label = encode_labels(F.col("category"), labels).cast("double")
+    trainer = MultilayerPerceptronClassifier(layers=sizes, maxIter=iterations, blockSize=BLOCK_SIZE, seed=seed)
+    model = trainer.fit(examples.select(to_features(F.col("vector")).alias("features"), label.alias("label")))
 
     # MLlib lays out each layer as an inputs-by-units matrix followed by the biases.
     remaining, layers = model.weights.toArray().astype(np.float32).astype(np.float64), []
-    for inputs, units in zip(sizes, sizes[1:]):
+    for inputs, units in pairwise(sizes):
         weights, bias, remaining = np.split(remaining, [inputs * units, (inputs + 1) * units])
         layers.append((weights.reshape(inputs, units).T, bias))
     layers[-1] = tuple(part[: len(labels)] for part in layers[-1])
@@ -126,30 +135,22 @@ def accuracy() -> Column:
 def evaluate(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per class, used or not: its row of the confusion matrix, precision, recall and overall accuracy."""
     classes = range(len(labels))
-    cells = scored.groupBy("label", "prediction").count()
-    matrix = cells.agg(F.map_from_entries(F.collect_list(F.struct(F.struct("label", "prediction"), "count"))).alias("matrix"))
-    per_class = matrix.select("matrix", F.posexplode(F.array(*map(F.lit, labels))).alias("label", "category"))
-
-    def cell(label: Column, prediction: Column) -> Column:
-        place = F.struct(label.alias("label"), prediction.alias("prediction"))
-        return F.coalesce(F.try_element_at("matrix", place), F.lit(0))
-
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
-
-    every, own = F.sequence(F.lit(classes[0]), F.lit(classes[-1])), F.col("label")
-    confusion = F.transform(every, lambda other: cell(own, other))
-    counted = per_class.select(
-        "category",
-        total(confusion).alias("support"),
-        total(F.transform(every, lambda other: cell(other, own))).alias("predicted"),
-        cell(own, own).alias("correct"),
-        confusion.alias("confusion"),
-        F.try_divide(total(F.transform(every, lambda other: cell(other, other))), total(F.map_values("matrix"))).alias("accuracy"),
-    )
-    return counted.select(
-        *counted.columns[:-1],
-        F.try_divide("correct", "predicted").alias("precision"),
-        F.try_divide("correct", "support").alias("recall"),
+
+    def counts(own: int) -> Column:
+        is_own = F.col("label") == own
+        confusion = [F.count_if(is_own & (F.col("prediction") == other)) for other in classes]
+        return F.struct(
+            F.lit(labels[own]).alias("category"),
+            F.count_if(is_own).alias("support"),
+            F.count_if(F.col("prediction") == own).alias("predicted"),
+            confusion[own].alias("correct"),
+            F.array(*confusion).alias("confusion"),
+        )
+
+    totals = scored.agg(F.array(*map(counts, classes)).alias("classes"), accuracy().alias("accuracy"))
+    return totals.select(F.explode("classes").alias("counts"), "accuracy").select(
+        "counts.*",
+        F.try_divide("counts.correct", "counts.predicted").alias("precision"),
+        F.try_divide("counts.correct", "counts.support").alias("recall"),
         "accuracy",
     )

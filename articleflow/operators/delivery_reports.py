@@ -1,36 +1,35 @@
 """How well feeds and the topic deliver: failures, repeats, delays and gaps."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import source_label
-from articleflow.functions.dates import DAY, floor_div, micros, parse_instant, utc_day
-from articleflow.functions.payloads import atom_entries, json_object, once
+from articleflow.functions.dates import DAY, HOUR, SECOND, micros, parse_instant, utc_day
+from articleflow.functions.expressions import floor_div, let, once
+from articleflow.functions.payloads import atom_entries, json_object
 from articleflow.functions.text import doc_key
 from articleflow.functions.vectors import is_usable
-from articleflow.operators.backlog import assign_search_terms, number_polls
-from articleflow.operators.feeds import atom_payloads
 from articleflow.operators.messages import ARRIVAL_ORDER, decode_messages, dedup_articles, deliveries
-from articleflow.operators.skew import with_running
-from articleflow.sources.http import timeout_ms
-from articleflow.sources.scratch import materialize
+from articleflow.operators.polling import POLL_ORDER, assign_search_terms, number_polls, timeout_ms
+from articleflow.scaling.running import with_running
+from articleflow.scaling.scratch import materialize
 
 POLL_OUTCOMES = ("timed_out", "http_error", "unreadable", "empty", "delivered")
 FLOOD_SHARE = 0.002
-_SECOND = micros(timedelta(seconds=1))
+LAG_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def _count_articles(kind: Column, body: Column) -> Column:
+    """The entries of an Atom response or the items of a news response; null if the body is unreadable."""
+    news = json_object(F.when(kind == "news", body), "STRUCT<items: ARRAY<STRUCT<title: STRING>>>")
+    items = let(news, lambda parsed: F.when(parsed.isNotNull(), F.coalesce(F.array_size(parsed["items"]), F.lit(0))))
+    return F.coalesce(F.array_size(atom_entries(F.when(kind == "atom", body))), items)
 
 
 def feed_health(fetches: DataFrame) -> DataFrame:
     """Per feed and UTC day: its polls by outcome, and the articles that came."""
-    kind, status = F.col("feed_kind"), F.col("http_status")
+    kind, status, articles = F.col("feed_kind"), F.col("http_status"), F.col("articles")
     late = status.isNull() | F.coalesce(F.col("elapsed_ms") > timeout_ms(kind), F.lit(False))
-    body = F.when(~late & (status == 200), F.col("body"))
-    news = json_object(F.when(kind == "news", body), "STRUCT<items: ARRAY<STRUCT<title: STRING>>>")
-    parsed = fetches.withColumn("n_entries", F.array_size(atom_entries(F.when(kind == "atom", body)))).select("*", once(news, "news"))
-    n_items = F.when(F.col("news").isNotNull(), F.coalesce(F.array_size("news.items"), F.lit(0)))
-    articles = F.coalesce("n_entries", n_items)
     outcome = (
         F.when(late, "timed_out")
         .when(status != 200, "http_error")
@@ -38,28 +37,27 @@ def feed_health(fetches: DataFrame) -> DataFrame:
         .when(articles == 0, "empty")
         .otherwise("delivered")
     )
-    polls = parsed.select("feed_id", "feed_kind", utc_day("fetched_at").alias("day"), outcome.alias("outcome"), articles.alias("articles"))
-    return polls.groupBy("feed_id", "feed_kind", "day").agg(
+    accepted_body = F.when(~late & (status == 200), F.col("body"))
+    polls = fetches.select("*", once(_count_articles(kind, accepted_body), "articles")).withColumn("outcome", outcome)
+    return polls.groupBy("feed_id", "feed_kind", utc_day("fetched_at").alias("day")).agg(
         F.count("*").alias("attempts"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in POLL_OUTCOMES),
-        F.coalesce(F.sum("articles"), F.lit(0)).alias("articles"),
+        F.coalesce(F.sum(articles), F.lit(0)).alias("articles"),
     )
 
 
 def search_term_yield(fetches: DataFrame, terms: DataFrame) -> DataFrame:
     """Per search term: its ``polls``, their ``entries``, and the ``new_texts`` that it was first to bring."""
-    keys = F.transform("articles.content", lambda content: doc_key(content))
-    brought = materialize(atom_payloads(fetches).select(F.col("origin_id").alias("fetch_id"), "received_at", keys.alias("keys")))
-    entries = brought.select("fetch_id", "received_at", F.explode("keys").alias("doc_key")).where(F.col("doc_key").isNotNull())
-    firsts = entries.groupBy("doc_key").agg(F.min(F.struct("received_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
-    per_term = (
-        assign_search_terms(number_polls(fetches), terms)
-        .join(brought.select("fetch_id", F.array_size("keys").alias("entries")), "fetch_id")
-        .join(firsts.groupBy("fetch_id").agg(F.count("*").alias("new_texts")), "fetch_id", "left")
-        .groupBy("term_id")
-        .agg(F.count("*").alias("polls"), F.sum("entries").alias("entries"), F.sum("new_texts").alias("new_texts"))
-    )
-    return terms.join(per_term, "term_id", "left").fillna(0, ["polls", "entries", "new_texts"])
+    responses = fetches.where(F.col("feed_kind") == "atom").withColumn("entries", atom_entries(F.col("body")))
+    keyed = responses.select("feed_id", *POLL_ORDER, F.transform("entries.summary", doc_key).alias("keys"))
+    polls = materialize(assign_search_terms(number_polls(keyed), terms).select("term_id", *POLL_ORDER, "keys"))
+
+    traffic = polls.groupBy("term_id").agg(F.count("*").alias("polls"), F.sum(F.array_size("keys")).alias("entries"))
+    entries = polls.withColumn("doc_key", F.explode("keys")).where(F.col("doc_key").isNotNull())
+    firsts = entries.groupBy("doc_key").agg(F.min_by("term_id", F.struct(*POLL_ORDER)).alias("term_id"))
+    novelty = firsts.groupBy("term_id").agg(F.count("*").alias("new_texts"))
+    report = terms.join(traffic, "term_id", "left").join(novelty, "term_id", "left")
+    return report.fillna(0, ["polls", "entries", "new_texts"])
 
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
@@ -67,18 +65,21 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     keyed = decode_messages(records).withColumn("doc_key", doc_key("content"))
     per_text = materialize(
         keyed.groupBy("feed_id", "doc_key").agg(
-            F.count("*").alias("n_rows"), F.count_distinct("record_id").alias("records"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
+            F.count("*").alias("n_rows"),
+            F.count_distinct("record_id").alias("records"),
+            F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
         )
     )
     has_text = F.col("doc_key").isNotNull()
-    winners = per_text.where(has_text).groupBy("doc_key").agg(F.min_by("feed_id", "first").alias("feed_id"))
     traffic = per_text.groupBy("feed_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("records").alias("records"),
         F.sum(F.when(has_text, F.col("records")).otherwise(0)).alias("with_text"),
         F.count("doc_key").alias("texts"),
     )
-    report = traffic.join(winners.groupBy("feed_id").agg(F.count("*").alias("first_delivered")), "feed_id", "left").fillna(0, ["first_delivered"])
+    winners = per_text.where(has_text).groupBy("doc_key").agg(F.min_by("feed_id", "first").alias("feed_id"))
+    novelty = winners.groupBy("feed_id").agg(F.count("*").alias("first_delivered"))
+    report = traffic.join(novelty, "feed_id", "left").fillna(0, ["first_delivered"])
     return report.withColumn("wasted_share", (F.col("n_rows") - F.col("first_delivered")) / F.col("n_rows"))
 
 
@@ -95,27 +96,29 @@ def flooding_texts(records: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
 
 def ingest_lag(records: DataFrame) -> DataFrame:
     """Per source: percentiles of the seconds from a text's publication to its first arrival."""
-    first = dedup_articles(deliveries(records).select("doc_key", *ARRIVAL_ORDER, "published_at", source_label().alias("source_name")))
+    sourced = deliveries(records).withColumn("source_name", source_label())
+    first = dedup_articles(sourced.select("doc_key", *ARRIVAL_ORDER, "published_at", "source_name"))
     # The epoch is what the news feed states when it has no date.
     published = F.nullif(F.unix_micros(parse_instant(F.col("published_at"))), F.lit(0))
-    lag = (F.unix_micros("kafka_timestamp") - published) / _SECOND
-    summary = first.select("source_name", lag.alias("lag")).groupBy("source_name").agg(
-        F.count("lag").alias("articles"), F.percentile_approx("lag", [0.5, 0.9, 0.99]).alias("p")
+    lags = first.withColumn("lag", (F.unix_micros("kafka_timestamp") - published) / micros(SECOND))
+    summary = lags.groupBy("source_name").agg(
+        F.count("lag").alias("articles"), F.percentile_approx("lag", list(LAG_PERCENTILES.values())).alias("estimates")
     )
-    percentiles = (F.col("p")[place].alias(name) for place, name in enumerate(("p50", "p90", "p99")))
+    percentiles = (F.col("estimates")[place].alias(name) for place, name in enumerate(LAG_PERCENTILES))
     return summary.where(F.col("articles") > 0).select("source_name", "articles", *percentiles)
 
 
 def late_arrivals(records: DataFrame) -> DataFrame:
     """Per feed: how many records were older than one that had arrived before them, and by how much."""
     distinct = records.select("feed_id", "record_id", F.unix_micros("kafka_timestamp").alias("time")).distinct()
+    tracked = with_running(distinct, ["feed_id"], ["record_id"], newest=("max", F.col("time")))
     lateness = F.col("newest") - F.col("time")
-    return with_running(distinct, ["feed_id"], ["record_id"], newest=("max", F.col("time"))).groupBy("feed_id").agg(
+    return tracked.groupBy("feed_id").agg(
         F.count("*").alias("records"),
         F.count_if(lateness > 0).alias("late"),
-        F.count_if(lateness > micros(timedelta(hours=1))).alias("over_hour"),
+        F.count_if(lateness > micros(HOUR)).alias("over_hour"),
         F.count_if(lateness > micros(DAY)).alias("over_day"),
-        floor_div(F.max(lateness), _SECOND).alias("max_late_seconds"),
+        floor_div(F.max(lateness), micros(SECOND)).alias("max_late_seconds"),
     )
 
 

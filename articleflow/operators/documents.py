@@ -1,19 +1,18 @@
-"""Index documents: enriching articles into them, checking them, exporting them and keeping their versions."""
+"""Index documents: enriching articles into them, checking them, compacting them and exporting them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.articles import has_url
 from articleflow.functions.dates import parse_instant
-from articleflow.functions.payloads import to_json
 from articleflow.functions.text import doc_key
 from articleflow.functions.vectors import cosine, is_usable, vector_fault
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.embedding import Encoder
-from articleflow.operators.keywords import with_keywords
-from articleflow.operators.skew import first_per_group
+from articleflow.operators.keyword_tagger import KeywordTagger
+from articleflow.scaling.skew import first_per_group
 from articleflow.schemas import DIMS, EXPORT_KEYS, INDEX_COLUMNS
 
 
@@ -23,12 +22,12 @@ class Enricher:
 
     encoder: Encoder
     classifier: Classifier
-    stopwords: DataFrame
+    tagger: KeywordTagger
 
     def enrich(self, articles: DataFrame) -> DataFrame:
-        """Index documents for one article per ``doc_key``. The articles are read twice."""
-        described = with_keywords(articles, self.stopwords, "doc_key")
-        return to_index_documents(categorize(described, self.encoder, self.classifier), self.encoder.dims)
+        """Index documents for a batch or a stream of articles, in one pass without a join or a shuffle."""
+        categorized = categorize(articles, self.encoder, self.classifier)
+        return to_index_documents(self.tagger.tag(categorized), self.encoder.dims)
 
 
 def categorize(articles: DataFrame, encoder: Encoder, classifier: Classifier) -> DataFrame:
@@ -43,15 +42,11 @@ def conform(documents: DataFrame, dims: int = DIMS) -> DataFrame:
     return dated.withColumn("reject_reason", F.coalesce(bad_date, vector_fault(F.col("vector"), dims)))
 
 
-def to_index_documents(documents: DataFrame, dims: int = DIMS) -> DataFrame:
-    """Rows in the stored shape. Misfits are flagged, not dropped, and columns the input lacks are null."""
-    text = F.col("text")
-    derived = {"page_content": text, "metadata": F.create_map(F.lit("text"), text)}
-    if "doc_key" not in documents.columns:
-        derived["doc_key"] = doc_key(text)
-    complete = conform(documents.withColumns(derived), dims)
-    present = set(complete.columns)
-    return complete.select(*((F.col(name) if name in present else F.lit(None)).cast(kind).alias(name) for name, kind in INDEX_COLUMNS.items()))
+def identified(documents: DataFrame) -> DataFrame:
+    """Documents from any origin with ``doc_key``, ``doc_id`` and ``record_id``, and a single copy of their text."""
+    ids = {"doc_key": doc_key("text"), "doc_id": F.lit(None).cast("bigint"), "record_id": F.lit(None).cast("bigint")}
+    missing = {name: value for name, value in ids.items() if name not in documents.columns}
+    return documents.withColumns(missing).drop("page_content", "metadata")
 
 
 def origin_id() -> Column:
@@ -59,54 +54,56 @@ def origin_id() -> Column:
     return F.coalesce("doc_id", "record_id")
 
 
+def to_index_documents(documents: DataFrame, dims: int = DIMS, remarks: Sequence[str] = ()) -> DataFrame:
+    """Rows in the stored shape, followed by any ``remarks`` columns.
+
+    Misfits are flagged, not dropped, and columns that the input lacks are null.
+    """
+    copies = {"page_content": F.col("text"), "metadata": F.create_map(F.lit("text"), F.col("text"))}
+    complete = conform(identified(documents).withColumns(copies), dims)
+    filled = complete.withColumns({name: F.lit(None) for name in INDEX_COLUMNS.keys() - set(complete.columns)})
+    return filled.select(*(F.col(name).cast(kind) for name, kind in INDEX_COLUMNS.items()), *remarks)
+
+
 def absent_from(articles: DataFrame, documents: DataFrame) -> DataFrame:
-    """The articles whose text is not among the documents. Few articles are broadcast over the documents' keys."""
+    """The articles whose text is not among the documents. The articles are read twice.
+
+    Looking up the known keys first lets Spark broadcast a small set of articles over a large index.
+    """
     known = documents.select("doc_key").distinct().join(articles.select("doc_key"), "doc_key", "left_semi")
     return articles.join(known, "doc_key", "left_anti")
 
 
 def compact_documents(documents: DataFrame) -> DataFrame:
     """The earliest document of each text, with the number of copies ``removed``."""
-    return first_per_group(documents, ["doc_key"], ["kafka_timestamp", origin_id()], (F.count("*") - 1).alias("removed"))
+    removed = (F.count("*") - 1).alias("removed")
+    return first_per_group(identified(documents), ["doc_key"], ["kafka_timestamp", origin_id()], removed)
 
 
 def reembed(documents: DataFrame, encoder: Encoder) -> DataFrame:
     """Give documents new vectors, with an ``outcome`` and the ``similarity`` of a replaced vector to its successor."""
     old, new = F.col("old_vector"), F.col("vector")
-    outcome = F.when(~is_usable(new, encoder.dims), "unsearchable").when(is_usable(old, encoder.dims), "replaced").otherwise("repaired")
+    outcome = (
+        F.when(~is_usable(new, encoder.dims), "unsearchable")
+        .when(is_usable(old, encoder.dims), "replaced")
+        .otherwise("repaired")
+    )
     embedded = encoder.embed(documents.withColumnRenamed("vector", "old_vector"))
     return embedded.withColumns({"outcome": outcome, "similarity": cosine(old, new, encoder.dims)}).drop("old_vector")
 
 
-def export_lines(documents: DataFrame, dims: int = DIMS) -> DataFrame:
-    """One JSON line per searchable text, in the shape that vector stores and their retrievers expect."""
-    searchable = documents.where(is_usable(F.col("vector"), dims)).drop("page_content", "metadata")
-    first = to_index_documents(first_per_group(searchable, ["doc_key"], [origin_id()]), dims)
-    return first.select(to_json(F.struct(*(F.col(column).alias(key) for column, key in EXPORT_KEYS.items()))).alias("value"))
-
-
-def version_order() -> Column:
-    """Later versions sort higher; at equal times a topic record beats a loaded document, then the larger id wins."""
-    return F.struct("kafka_timestamp", F.col("record_id").isNotNull().alias("from_topic"), origin_id().alias("id"))
-
-
-def latest_versions(articles: DataFrame) -> DataFrame:
-    """The latest version under each real URL, from rows that have a ``doc_id`` or a ``record_id``."""
-    ids = {name: F.lit(None).cast("bigint") for name in ("doc_id", "record_id") if name not in articles.columns}
-    versions = articles.where(has_url()).withColumns(ids)
-    values = F.struct("kafka_timestamp", "doc_id", "record_id", "published_at", "description", "source", "title", "url_to_image", "author", "text")
-    return versions.groupBy("url").agg(F.max_by(values, version_order()).alias("latest")).select("url", "latest.*")
+def relabel(documents: DataFrame, encoder: Encoder, classifier: Classifier) -> DataFrame:
+    """Give documents the category of their text, beside their ``old_category``. Their stored vectors stay."""
+    set_aside = documents.withColumnsRenamed({"vector": "stored_vector", "category": "old_category"})
+    return categorize(set_aside, encoder, classifier).drop("vector").withColumnRenamed("stored_vector", "vector")
 
 
-def newer_versions(candidates: DataFrame, current: DataFrame) -> DataFrame:
-    """The candidates whose URL is new, or that are later than its current version."""
-    held = current.select("url", version_order().alias("held"))
-    return candidates.join(held, "url", "left").where(F.col("held").isNull() | (version_order() > F.col("held"))).drop("held")
+def searchable_texts(documents: DataFrame, dims: int = DIMS) -> DataFrame:
+    """For each text the first of its documents that has a usable vector, in the stored shape."""
+    searchable = identified(documents).where(is_usable(F.col("vector"), dims))
+    return to_index_documents(first_per_group(searchable, ["doc_key"], [origin_id()]), dims)
 
 
-def describe_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The later table's rows, each with the ``action`` that led to it: inserted, updated or unchanged."""
-    earlier = F.col("earlier_key")
-    action = F.when(earlier.isNull(), "inserted").when(earlier != doc_key("text"), "updated").otherwise("unchanged")
-    compared = after.join(before.select("url", doc_key("text").alias("earlier_key")), "url", "left")
-    return compared.withColumn("action", action).drop("earlier_key")
+def to_export_shape(documents: DataFrame) -> DataFrame:
+    """Stored documents with the fields and names that external vector stores and their retrievers expect."""
+    return documents.select(*(F.col(column).alias(key) for column, key in EXPORT_KEYS.items()))

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -10,11 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import fields_once
 from articleflow.functions.text import word_line, words
 from articleflow.functions.vectors import from_matrix, scale_to_unit, sum_vectors, to_matrix
-from articleflow.operators.skew import join_salted
+from articleflow.scaling.bounded import collect_if_small
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import join_salted
 from articleflow.schemas import DIMS
-from articleflow.sources.scratch import materialize
 
 BROADCAST_VOCABULARY_BYTES = 256 << 20
 
@@ -23,6 +26,8 @@ _EMBEDDING = "n_words INT, n_known INT, vector ARRAY<FLOAT>"
 
 
 class Encoder(Protocol):
+    """Turns texts into vectors of ``dims`` values."""
+
     dims: int
 
     def describe(self) -> dict:
@@ -34,7 +39,7 @@ class Encoder(Protocol):
 
 def _add_embedding(rows: DataFrame, embedding: Column) -> DataFrame:
     kept = [name for name in rows.columns if name not in _EMBEDDING_FIELDS]
-    return rows.select(*kept, F.inline(F.array(embedding)))
+    return rows.select(*kept, fields_once(embedding))
 
 
 def _embedding_array(n_words: np.ndarray, n_known: np.ndarray, vectors: np.ndarray) -> pa.Array:
@@ -58,14 +63,14 @@ class TokenVectorEncoder:
     def __init__(self, table: DataFrame, dims: int = DIMS, broadcast_bytes: int = BROADCAST_VOCABULARY_BYTES):
         self.dims = dims
         self._table = table.select("token", "vector")
-        size, self._fingerprint = self._table.agg(
-            F.sum(F.octet_length("token") + 4 * F.size("vector")), F.bit_xor(F.xxhash64("token", "vector"))
-        ).first()
-        self._shared = None
-        if (size or 0) <= broadcast_bytes:
-            local = self._table.toArrow()
+        hashed = self._table.withColumn("hash", F.xxhash64("token", "vector"))
+        local = collect_if_small(hashed, broadcast_bytes // (4 * dims))
+        if local is None:
+            self._shared, self._fingerprint = None, hashed.agg(F.bit_xor("hash")).first()[0]
+        else:
             vocabulary = local["token"].combine_chunks(), to_matrix(local["vector"], dims).astype(np.float32)
             self._shared = table.sparkSession.sparkContext.broadcast(vocabulary)
+            self._fingerprint = np.bitwise_xor.reduce(local["hash"].to_numpy())
 
     def describe(self) -> dict:
         return {"kind": "token-vectors", "dims": self.dims, "fingerprint": str(self._fingerprint)}
@@ -88,7 +93,7 @@ class TokenVectorEncoder:
             bounds = np.searchsorted(pairs, np.arange(n_lines + 1) * len(matrix))
             token_no, counts = pairs % max(len(matrix), 1), counts.astype(np.float64)
             sums = np.zeros((n_lines, matrix.shape[1]))
-            for line, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+            for line, (start, stop) in enumerate(pairwise(bounds)):
                 sums[line] = counts[start:stop] @ matrix[token_no[start:stop]]
             n_known = np.bincount(line_no[known], minlength=n_lines)
             means = sums / np.maximum(n_known, 1)[:, None]
@@ -98,17 +103,15 @@ class TokenVectorEncoder:
 
     def _embed_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         numbered = materialize(rows.drop(*_EMBEDDING_FIELDS).withColumn("_row", F.monotonically_increasing_id()))
-        counts = materialize(numbered.select("_row", F.explode(words(text)).alias("token")).groupBy("_row", "token").count())
-        sums = (
-            join_salted(counts, self._table, ["token"], ["_row"])
-            .groupBy("_row")
-            .agg(F.sum("count").alias("_known"), sum_vectors(F.col("vector"), F.col("count").cast("double")).alias("_sum"))
-        )
-        mean = F.coalesce(F.transform("_sum", lambda total: total / F.col("_known")), F.array_repeat(F.lit(0.0), self.dims))
+        occurrences = numbered.select("_row", F.explode(words(text)).alias("token"))
+        known = join_salted(materialize(occurrences.groupBy("_row", "token").count()), self._table, ["token"], ["_row"])
+        weighted_sum = sum_vectors(F.col("vector"), F.col("count").cast("double"))
+        sums = known.groupBy("_row").agg(F.sum("count").alias("_known"), weighted_sum.alias("_sum"))
+        mean = F.transform("_sum", lambda total: total / F.col("_known"))
         embedding = {
             "n_words": F.size(words(text)),
             "n_known": F.coalesce("_known", F.lit(0)).cast("int"),
-            "vector": mean.cast("array<float>"),
+            "vector": F.coalesce(mean, F.array_repeat(F.lit(0.0), self.dims)).cast("array<float>"),
         }
         return numbered.join(sums, "_row", "left").withColumns(embedding).drop("_row", "_known", "_sum")
 
@@ -132,7 +135,8 @@ class HashingEncoder:
         def hashed_words(lines: pa.Array) -> pa.Array:
             line_no, all_words = _split_lines(lines)
             distinct = all_words.dictionary_encode()
-            digests = [hashlib.md5(word.encode(), usedforsecurity=False).hexdigest() for word in distinct.dictionary.to_pylist()]
+            vocabulary = distinct.dictionary.to_pylist()
+            digests = [hashlib.md5(word.encode(), usedforsecurity=False).hexdigest() for word in vocabulary]
             slots = np.array([int(digest[:8], 16) % dims for digest in digests], dtype=np.int64)
             signs = np.array([-1.0 if int(digest[8], 16) % 2 else 1.0 for digest in digests])
             word_no = distinct.indices.to_numpy()
@@ -144,7 +148,7 @@ class HashingEncoder:
 
 
 class TokenModel(Protocol):
-    """A pretrained contextual model, such as ``sources.models.OnnxTokenModel``."""
+    """A pretrained contextual model, such as ``sources.external_models.OnnxTokenModel``."""
 
     def windows(self, text: str) -> list[list[int]]:
         """The whole text as token ids, cut into pieces that the model can take."""
@@ -173,7 +177,8 @@ class ContextualEncoder:
         def mean_token_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load_model()
             for texts in batches:
-                work = [(row, window) for row, text in enumerate(texts.to_pylist()) if text for window in model.windows(text)]
+                filled = ((row, value) for row, value in enumerate(texts.to_pylist()) if value)
+                work = [(row, window) for row, value in filled for window in model.windows(value)]
                 # Windows of similar length share a call, so little of it is padding.
                 work.sort(key=lambda item: len(item[1]))
                 sums, counts = np.zeros((len(texts), dims)), np.zeros(len(texts), dtype=np.int64)

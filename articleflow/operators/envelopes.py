@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.articles import pack_article
 from articleflow.functions.dates import iso_text
-from articleflow.functions.payloads import json_object, once, to_json
+from articleflow.functions.expressions import once
+from articleflow.functions.payloads import json_object, to_json
 from articleflow.schemas import ENVELOPE
 
 # Header values.

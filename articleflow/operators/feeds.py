@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.articles import json_article, unpack_article
 from articleflow.functions.dates import iso_text
-from articleflow.functions.payloads import atom_entries, json_object, once, to_json
+from articleflow.functions.expressions import once
+from articleflow.functions.payloads import atom_entries, json_object, to_json
 from articleflow.schemas import NEWS_RESPONSE, NO_CONTENT, NO_DESCRIPTION, NO_PUBLISHER, NO_TITLE, NO_URL
 
 # Source names of the two origins that do not state a publisher.
@@ -41,6 +42,7 @@ def _news_article(item: Column) -> Column:
     millis = F.when(item["timestamp"].rlike(r"\A[0-9]{1,13}\z"), item["timestamp"].cast("long")).otherwise(0)
     # concat gives null for a sub-story that lacks either part, and concat_ws skips nulls.
     stories = F.transform(item["subnews"], lambda story: F.concat(story["title"], F.lit(": "), story["snippet"]))
+    content = F.concat(_or(item["snippet"], NO_CONTENT), F.lit(PARAGRAPH_BREAK), F.concat_ws(PARAGRAPH_BREAK, stories))
     publisher = _or(item["publisher"], NO_PUBLISHER)
     return json_article(
         publisher,
@@ -49,7 +51,7 @@ def _news_article(item: Column) -> Column:
         title=_or(item["title"], NO_TITLE),
         description=_or(item["snippet"], NO_DESCRIPTION),
         url_to_image=item["images"]["thumbnail"],
-        content=F.concat(_or(item["snippet"], NO_CONTENT), F.lit(PARAGRAPH_BREAK), F.concat_ws(PARAGRAPH_BREAK, stories)),
+        content=content,
         author=publisher,
     )
 
@@ -104,6 +106,7 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
 
 
 def all_payloads(fetches: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The payloads of all three origins."""
     return merge_feeds(atom_payloads(fetches), news_payloads(fetches), upload_payloads(uploads))
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.dates import parse_instant
-from articleflow.operators.skew import join_salted
 from articleflow.operators.vector_search import Condition
-from articleflow.sources.scratch import materialize
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import join_salted
 
 KEYWORD_FILTERS = ("source_name", "author", "category")
 FILTER_CONDITIONS = (
@@ -23,7 +23,7 @@ def filter_fields() -> list[Column]:
 
 
 def _values_key(shape: Column) -> Column:
-    """The row's values of the keyword fields whose bits are set in ``shape``; null if one of them is null."""
+    """The row's values of the keyword fields whose bits are set in ``shape``, as one join key."""
     parts = (
         F.when(F.getbit(shape, F.lit(bit)) == 1, F.col(name)).otherwise("").alias(name)
         for bit, name in enumerate(KEYWORD_FILTERS)
@@ -42,11 +42,12 @@ def apply_filters(requests: DataFrame, documents: DataFrame) -> DataFrame:
     start, end = F.col("published_from"), F.col("published_to")
     active = requests.where((shape > 0) | start.isNotNull() | end.isNotNull())
     wanted = active.select("request_id", start, end, _values_key(shape).alias("values"))
-    shapes = [row.shape for row in wanted.select("values.shape").distinct().collect()]
+    shapes = wanted.select(F.collect_set("values.shape")).scalar()
 
     fields = materialize(documents.select("doc_id", "title", *filter_fields()))
-    offered = fields.select("*", F.explode(F.lit(shapes).cast("array<int>")).alias("shape"))
+    offered = fields.withColumn("shapes", shapes).withColumn("shape", F.explode("shapes"))
     offered = offered.select("doc_id", "title", "published", _values_key(F.col("shape")).alias("values"))
     published = F.col("published")
     in_range = (start.isNull() | (published >= start)) & (end.isNull() | (published <= end))
-    return join_salted(offered, wanted, ["values"], ["doc_id"]).where(in_range).select("request_id", "doc_id", "title", "published")
+    passing = join_salted(offered, wanted, ["values"], ["doc_id"]).where(in_range)
+    return passing.select("request_id", "doc_id", "title", "published")

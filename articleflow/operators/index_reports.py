@@ -1,17 +1,16 @@
 """Dashboard figures over indexed documents. Each reduces the rows before anything is shuffled or ranked."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from articleflow.functions.articles import category_label, distinct_keywords, explode_buckets, source_label
+from articleflow.functions.articles import category_and_source, category_label, source_label
 from articleflow.functions.dates import parse_instant, utc_day, utc_week
+from articleflow.functions.expressions import once
 from articleflow.functions.text import doc_key
 from articleflow.operators.feeds import PARAGRAPH_BREAK
-from articleflow.operators.skew import first_per_group, join_salted, top_per_group
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import top_per_group
 from articleflow.schemas import NO_CONTENT, NO_DESCRIPTION, NO_PUBLISHER, NO_TITLE, NO_URL
-from articleflow.sources.scratch import materialize
 
 # What each field holds when the feed did not supply it.
 PLACEHOLDERS = {
@@ -27,32 +26,23 @@ PLACEHOLDERS = {
 _SKETCH_BITS = 14
 
 
-def _dimensions() -> Column:
-    return explode_buckets("dimension", {"category": category_label(), "source": source_label()})
-
-
-def keyword_rows(documents: DataFrame, *kept: Column | str) -> DataFrame:
-    """One row per document and distinct ``keyword``."""
-    return documents.select(*kept, F.explode(distinct_keywords()).alias("keyword"))
-
-
-def rank_keywords(counts: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    best = top_per_group(counts, keys, [F.desc("documents"), "keyword"], n)
-    return best.select(*keys, "rank", "keyword", "documents")
-
-
 def article_histogram(documents: DataFrame) -> DataFrame:
     """Articles per UTC day of publication, by category and by source. Unreadable dates are left out."""
-    dated = documents.select(utc_day(parse_instant(F.col("published_at"))).alias("day"), _dimensions())
-    counts = dated.groupBy("day", "dimension", "bucket").agg(F.count("day").alias("articles"))
-    return counts.where(F.col("articles") > 0)
+    dated = documents.select("*", once(parse_instant(F.col("published_at")), "published"))
+    buckets = dated.where(F.col("published").isNotNull()).select("published", category_and_source())
+    return buckets.groupBy(utc_day("published").alias("day"), "dimension", "bucket").agg(F.count("*").alias("articles"))
 
 
 def category_timeline(documents: DataFrame) -> DataFrame:
-    """Each category's daily intake without gaps, with its share of the day, weekly mean and running total."""
-    daily = materialize(documents.groupBy(category_label().alias("category"), utc_day("kafka_timestamp").alias("day")).count())
-    days = F.sequence(daily.select(F.min("day")).scalar(), daily.select(F.max("day")).scalar())
-    calendar = daily.select("category").distinct().withColumn("days", days).select("category", F.explode("days").alias("day"))
+    """Each category's daily intake without gaps, with its share of the day, weekly mean and running total.
+
+    The windows run over one row per day, so the calendar bounds them.
+    """
+    labeled = documents.select(category_label().alias("category"), utc_day("kafka_timestamp").alias("day"))
+    daily = materialize(labeled.groupBy("category", "day").count())
+    every_day = daily.select(F.sequence(F.min("day"), F.max("day"))).scalar()
+    categories = daily.select("category").distinct().withColumn("days", every_day)
+    calendar = categories.select("category", F.explode("days").alias("day"))
     totals = daily.groupBy("day").agg(F.sum("count").alias("total"))
     filled = calendar.join(daily, ["category", "day"], "left").join(totals, "day", "left")
     articles = F.coalesce("count", F.lit(0))
@@ -74,99 +64,8 @@ def top_sources(documents: DataFrame, n: int = 10) -> DataFrame:
     )
     totals = counts.groupBy("category").agg(F.sum("articles").alias("total"))
     best = top_per_group(counts, ["category"], [F.desc("articles"), "source_name"], n).join(totals, "category")
-    return best.select("category", "rank", "source_name", "articles", (F.col("articles") / F.col("total")).alias("share"))
-
-
-def top_keywords(documents: DataFrame, n: int = 10) -> DataFrame:
-    """The keywords that most documents of each category, and of each source, have."""
-    keys = ["dimension", "bucket"]
-    mentions = keyword_rows(documents, "category", "source").select("keyword", _dimensions())
-    return rank_keywords(mentions.groupBy(*keys, "keyword").agg(F.count("*").alias("documents")), keys, n)
-
-
-def trending_keywords(documents: DataFrame, n: int = 20) -> DataFrame:
-    """For every week but the first, the keywords that gained most documents over the week before."""
-    week = F.col("week")
-    weekly = keyword_rows(documents, utc_week("kafka_timestamp").alias("week")).groupBy("week", "keyword").agg(F.count("*").alias("documents"))
-    week_before = Window.partitionBy("keyword").orderBy(F.unix_date(week)).rangeBetween(-7, -7)
-    compared = weekly.withColumn("previous", F.coalesce(F.sum("documents").over(week_before), F.lit(0)))
-    first_week = documents.select(utc_week(F.min("kafka_timestamp"))).scalar()
-    rising = compared.withColumn("gain", F.col("documents") - F.col("previous")).where((F.col("gain") > 0) & (week > first_week))
-    best = top_per_group(rising, ["week"], [F.desc("gain"), "previous", "keyword"], n)
-    return best.select("week", "rank", "keyword", "documents", "previous", "gain")
-
-
-def _pair_up(lists: DataFrame, *kept: str) -> DataFrame:
-    """``a`` and each later ``b`` of every row's sorted ``members``, streamed without building the list of pairs."""
-    firsts = lists.select(*kept, "members", F.posexplode("members").alias("place", "a"))
-    later = F.slice("members", F.col("place") + 2, F.size("members"))
-    return firsts.select(*kept, "a", F.explode(later).alias("b"))
-
-
-def keyword_pairs(documents: DataFrame, min_together: int = 2) -> DataFrame:
-    """Keywords that share at least ``min_together`` distinct texts, with the ``lift`` of their association.
-
-    Pairs are only counted within one document's own list, and only after the keywords that are too
-    rare to qualify are gone (Agrawal and Srikant 1994) and equal lists are merged.
-    """
-    narrow = documents.select(doc_key("text").alias("doc_key"), "doc_id", "unique_keywords")
-    texts = materialize(first_per_group(narrow, ["doc_key"], ["doc_id"]).drop("doc_key"))
-    mentions = keyword_rows(texts, "doc_id")
-    frequent = mentions.groupBy("keyword").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_together)
-    lists = (
-        join_salted(mentions, frequent, ["keyword"], ["doc_id"])
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("keyword", "documents"))).alias("members"))
-        .groupBy("members")
-        .count()
-    )
-    pairs = _pair_up(lists, "count").groupBy(
-        F.col("a.keyword").alias("keyword_a"),
-        F.col("b.keyword").alias("keyword_b"),
-        F.col("a.documents").alias("documents_a"),
-        F.col("b.documents").alias("documents_b"),
-    )
-    expected = F.col("documents_a").cast("double") * F.col("documents_b") / texts.select(F.count("*")).scalar()
-    return (
-        pairs.agg(F.sum("count").alias("together"))
-        .where(F.col("together") >= min_together)
-        .select("keyword_a", "keyword_b", "together", "documents_a", "documents_b", (F.col("together") / expected).alias("lift"))
-    )
-
-
-def _count_coauthors(bylines: DataFrame) -> DataFrame:
-    """Per ``author``, the distinct other names on their bylines, from distinct sorted ``names`` lists.
-
-    A name on a single byline cannot be met twice, so it is counted, never paired. Only names that
-    recur are paired, once per distinct set of them, to find which of them meet more than once.
-    """
-    listed = materialize(bylines.select(F.sha2(F.to_json("names"), 256).alias("byline"), F.explode("names").alias("author")))
-    recurs = listed.groupBy("author").agg((F.count("*") > 1).alias("recurs"))
-    flagged = materialize(join_salted(listed, recurs, ["author"], ["byline"]))
-    shapes = flagged.groupBy("byline").agg(
-        F.count("*").alias("size"), F.sort_array(F.collect_list(F.when(F.col("recurs"), F.col("author")))).alias("members")
-    )
-    sizes = shapes.select("byline", "size", (F.col("size") - F.size("members")).alias("one_time"))
-    counted = flagged.join(sizes, "byline").select("author", F.when(F.col("recurs"), F.col("one_time")).otherwise(F.col("size") - 1).alias("met"))
-    paired = _pair_up(shapes.select("members").distinct()).distinct().select(F.explode(F.array("a", "b")).alias("author"), F.lit(1).alias("met"))
-    return counted.unionByName(paired).groupBy("author").agg(F.sum("met").alias("coauthors"))
-
-
-def author_profiles(documents: DataFrame) -> DataFrame:
-    """Per name in the joined author lists: distinct texts, coauthors, main category, first and last arrival."""
-    pieces = F.transform(F.split("author", ", "), lambda piece: F.trim(piece))
-    names = F.sort_array(F.array_except(pieces, F.lit(["", NO_PUBLISHER])))
-    rows = materialize(documents.select(names.alias("names"), doc_key("text").alias("doc_key"), category_label().alias("category"), "kafka_timestamp"))
-    credits = rows.select(F.explode("names").alias("author"), "doc_key", "category", "kafka_timestamp")
-    activity = credits.groupBy("author").agg(
-        F.count_distinct("doc_key").alias("articles"), F.min("kafka_timestamp").alias("first_seen"), F.max("kafka_timestamp").alias("last_seen")
-    )
-    main = first_per_group(credits.groupBy("author", "category").count(), ["author"], [-F.col("count"), "category"])
-    return (
-        activity.join(main, "author")
-        .join(_count_coauthors(rows.select("names").distinct()), "author")
-        .select("author", "articles", "coauthors", F.col("category").alias("main_category"), "first_seen", "last_seen")
-    )
+    share = F.col("articles") / F.col("total")
+    return best.select("category", "rank", "source_name", "articles", share.alias("share"))
 
 
 def approx_distinct_counts(documents: DataFrame) -> DataFrame:
@@ -180,16 +79,23 @@ def approx_distinct_counts(documents: DataFrame) -> DataFrame:
         utc_week("kafka_timestamp").cast("string").alias("period"),
         hashed(F.col("text")).alias("texts"),
         hashed(F.col("source.name")).alias("sources"),
-        F.posexplode_outer("unique_keywords").alias("place", "keyword"),
-    ).withColumn("keywords", hashed(F.col("keyword")))
+        "unique_keywords",
+    )
+    mentions = rows.select("*", F.posexplode_outer("unique_keywords").alias("place", "keyword"))
+    opens_document = F.coalesce("place", F.lit(0)) == 0
     names = ("texts", "sources", "keywords")
-    weekly = rows.groupBy("period").agg(
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("documents"), *(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in names)
+    weeks = mentions.withColumn("keywords", hashed(F.col("keyword"))).groupBy("period")
+    weekly = weeks.agg(
+        F.count_if(opens_document).alias("documents"),
+        *(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in names),
     )
     overall = weekly.agg(
-        F.lit("all").alias("period"), F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"), *(F.hll_union_agg(name).alias(name) for name in names)
+        F.lit("all").alias("period"),
+        F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"),
+        *(F.hll_union_agg(name).alias(name) for name in names),
     )
-    return weekly.unionByName(overall).select("period", "documents", *(F.hll_sketch_estimate(name).alias(name) for name in names))
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in names)
+    return weekly.unionByName(overall).select("period", "documents", *estimates)
 
 
 def field_profile(documents: DataFrame) -> DataFrame:

@@ -1,22 +1,51 @@
 """Key phrases from each document's own statistics: YAKE (Campos et al. 2020). Lower scores are better.
 
+These operators give every step as a table: sentences, tokens, term scores and ranked phrases.
 Documents are shuffled once, by their unique key. Every later aggregate and window includes that
 key, so tokens never cross the network and no group is larger than one document.
 """
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import grade, once
 from articleflow.functions.text import BLANKS, EDGE_CHARACTERS, sentence_pieces, sentences, tokens, trim_blanks
-from articleflow.operators.skew import broadcast_if_small, partition_by, top_per_group
+from articleflow.scaling.bounded import broadcast_if_small
+from articleflow.scaling.skew import partition_by, top_per_group
 
 KEYWORDS_PER_DOCUMENT = 6
 LONGEST_PHRASE = 3
+PHRASE_DECIMALS = 9
+
+# What a token must match to be a term, and the two ways in which a term can be stressed.
+TERM = r"[\p{L}\p{N}]"
+CAPITALISED = r"\A\p{Lu}"
+ACRONYM = r"\A\p{Lu}{2,}\z"
+
+Numbers = TypeVar("Numbers")
+
+
+def term_score(statistic: Callable[[str], Numbers], ln: Callable[[Numbers], Numbers]) -> Numbers:
+    """The score of terms from their named statistics, which may be Spark columns or arrays.
+
+    A term scores well if it is often ``stressed``, comes early (``median_sentence``), is frequent
+    beside the document's ``usual_tf``, is ``spread`` over its sentences, and has little ``variety``
+    among its neighbours.
+    """
+    tf = statistic("tf")
+    casing = statistic("stressed") / (1 + ln(tf))
+    position = ln(ln(3 + statistic("median_sentence")))
+    frequency = tf / statistic("usual_tf")
+    relatedness = 1 + statistic("variety") * tf / statistic("highest_tf")
+    return relatedness * position / (casing + (frequency + statistic("spread")) / relatedness)
 
 
 def stopword_list(token_vectors: DataFrame) -> DataFrame:
-    """The encoder's stopwords in column ``term``, ready to be joined."""
-    return broadcast_if_small(token_vectors.where("is_stopword").select(F.col("token").alias("term")))
+    """The stopwords of a table of token vectors, in column ``term``."""
+    return token_vectors.where("is_stopword").select(F.col("token").alias("term"))
 
 
 def split_sentences(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -38,21 +67,21 @@ def split_sentences(documents: DataFrame, key: str, text: str = "text") -> DataF
 def tokenize(documents: DataFrame, key: str, text: str = "text", edge_characters: str = EDGE_CHARACTERS) -> DataFrame:
     """``sentence_no``, ``token_no`` and ``token``, for each document."""
     numbered = documents.select(key, F.posexplode(sentences(text)).alias("sentence_no", "sentence"))
-    return numbered.select(key, "sentence_no", F.posexplode(tokens("sentence", edge_characters)).alias("token_no", "token"))
+    each_token = F.posexplode(tokens("sentence", edge_characters)).alias("token_no", "token")
+    return numbered.select(key, "sentence_no", each_token)
 
 
 def _term_occurrences(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per token that holds a letter or digit, with the terms directly beside it."""
-    numbered = (
-        partition_by(documents.select(key, text), key)
-        .select(key, sentences(text).alias("sentences"))
-        .select(key, F.size("sentences").alias("n_sentences"), F.posexplode("sentences").alias("sentence_no", "sentence"))
-        .withColumn("tokens", tokens("sentence"))
-        .withColumn("terms", F.transform("tokens", lambda token: F.when(token.rlike(r"[\p{L}\p{N}]"), F.lower(token))))
-    )
+    """One row per token that is a term, with the terms directly beside it."""
     token_no, token = F.col("token_no"), F.col("token")
     return (
-        numbered.select("*", F.posexplode("tokens").alias("token_no", "token"))
+        partition_by(documents.select(key, text), key)
+        .select(key, once(sentences(text), "sentences"))
+        .withColumn("n_sentences", F.size("sentences"))
+        .select("*", F.posexplode("sentences").alias("sentence_no", "sentence"))
+        .select("*", once(tokens("sentence"), "tokens"))
+        .withColumn("terms", F.transform("tokens", lambda token: F.when(token.rlike(TERM), F.lower(token))))
+        .select("*", F.posexplode("tokens").alias("token_no", "token"))
         .select(
             key,
             "n_sentences",
@@ -62,15 +91,16 @@ def _term_occurrences(documents: DataFrame, key: str, text: str) -> DataFrame:
             F.get("terms", token_no).alias("term"),
             F.get("terms", token_no - 1).alias("left"),
             F.get("terms", token_no + 1).alias("right"),
-            ((token_no > 0) & token.rlike(r"\A\p{Lu}")).alias("capitalised"),
-            token.rlike(r"\A\p{Lu}{2,}\z").alias("acronym"),
+            ((token_no > 0) & token.rlike(CAPITALISED)).alias("capitalised"),
+            token.rlike(ACRONYM).alias("acronym"),
         )
         .where(F.col("term").isNotNull())
     )
 
 
-def _variety(neighbours: Column) -> Column:
-    return F.size(F.array_distinct(neighbours)) / F.greatest(F.size(neighbours), F.lit(1))
+def _variety(neighbours: str) -> Column:
+    present = F.array_compact(neighbours)
+    return F.size(F.array_distinct(present)) / F.greatest(F.size(present), F.lit(1))
 
 
 def _median(ordered: Column) -> Column:
@@ -80,7 +110,10 @@ def _median(ordered: Column) -> Column:
 
 def _scored_terms(documents: DataFrame, stopwords: DataFrame, key: str, text: str) -> DataFrame:
     """One row per document and term with ``tf``, ``places`` and ``score``, which is null for stopwords."""
-    terms = (
+    document = Window.partitionBy(key)
+    is_content = F.col("is_stopword").isNull()
+    content_tf = F.when(is_content, F.col("tf"))
+    return (
         _term_occurrences(documents, key, text)
         .groupBy(key, "term")
         .agg(
@@ -97,22 +130,16 @@ def _scored_terms(documents: DataFrame, stopwords: DataFrame, key: str, text: st
             F.col("uses.place").alias("places"),
             _median(F.col("sentence_nos")).alias("median_sentence"),
             (F.size("sentence_nos") / F.col("n_sentences")).alias("spread"),
-            (_variety(F.array_compact("uses.left")) + _variety(F.array_compact("uses.right"))).alias("variety"),
+            (_variety("uses.left") + _variety("uses.right")).alias("variety"),
         )
-        .join(stopwords.withColumn("is_stopword", F.lit(True)), "term", "left")
-    )
-    document = Window.partitionBy(key)
-    tf = F.col("tf")
-    content_tf = F.when(F.col("is_stopword").isNull(), tf)
-    casing = F.col("stressed") / (1 + F.ln(tf))
-    position = F.ln(F.ln(3 + F.col("median_sentence")))
-    frequency = content_tf / (F.avg(content_tf).over(document) + F.stddev_pop(content_tf).over(document))
-    featured = terms.withColumns(
-        {"frequency": frequency, "relatedness": 1 + F.col("variety") * tf / F.max(tf).over(document)}
+        .join(broadcast_if_small(stopwords.withColumn("is_stopword", F.lit(True))), "term", "left")
+        .select(
+            "*",
+            (F.avg(content_tf).over(document) + F.stddev_pop(content_tf).over(document)).alias("usual_tf"),
+            F.max("tf").over(document).alias("highest_tf"),
+        )
+        .select(key, "term", "tf", "places", F.when(is_content, term_score(F.col, F.ln)).alias("score"))
     )
-    relatedness = F.col("relatedness")
-    score = relatedness * position / (casing + (F.col("frequency") + F.col("spread")) / relatedness)
-    return featured.select(key, "term", "tf", "places", score.alias("score"))
 
 
 def score_terms(documents: DataFrame, stopwords: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -138,7 +165,7 @@ def extract_keywords(
     documents: DataFrame, stopwords: DataFrame, key: str, text: str = "text", n: int = KEYWORDS_PER_DOCUMENT
 ) -> DataFrame:
     """Each document's ``n`` best phrases of up to three terms: ``rank``, ``phrase``, ``occurrences``, ``score``."""
-    uses = _scored_terms(documents, stopwords, key, text).select(key, "term", "score", F.explode("places").alias("place"))
+    uses = _scored_terms(documents, stopwords, key, text).withColumn("place", F.explode("places"))
     in_order = Window.partitionBy(key).orderBy("place")
     runs = uses.select(
         key,
@@ -154,14 +181,5 @@ def extract_keywords(
         .groupBy(key, "phrase")
         .agg(F.count("*").cast("int").alias("occurrences"), (F.min("weight") / F.count("*")).alias("score"))
     )
-    best = top_per_group(phrases, [key], [F.round("score", 9), "phrase"], n)
+    best = top_per_group(phrases, [key], [grade("score", PHRASE_DECIMALS), "phrase"], n)
     return best.select(key, "rank", "phrase", "occurrences", "score")
-
-
-def with_keywords(documents: DataFrame, stopwords: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Add ``unique_keywords``, best first. ``documents`` is read twice, so it should be cached or materialized."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "phrase")))
-    lists = extract_keywords(documents, stopwords, key, text).groupBy(key).agg(ranked["phrase"].alias("unique_keywords"))
-    return documents.join(lists, key, "left").withColumn(
-        "unique_keywords", F.coalesce("unique_keywords", F.array().cast("array<string>"))
-    )

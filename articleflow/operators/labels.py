@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.text import doc_key
-from articleflow.schemas import CATEGORIES, UNKNOWN_CATEGORY
+from articleflow.scaling.bounded import collect_bounded
+from articleflow.schemas import CATEGORIES, SEED, UNKNOWN_CATEGORY
 
-SEED = 42
 SAMPLE_FRACTION = 0.5
 TRAIN_FRACTION = 0.7
-MAX_LABELS = 10_000
+MAX_LABELS = 1_000
 
 
 def keep_categories(corpus: DataFrame, allowed: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -43,30 +43,33 @@ def in_training_set(fraction: float = TRAIN_FRACTION, seed: int = SEED) -> Colum
     return _draw("split", seed) < fraction
 
 
-def assignment(sample_fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> Column:
-    """``unused``, ``train`` or ``test``, for the row's text."""
-    return F.when(~in_sample(sample_fraction, seed), "unused").when(in_training_set(seed=seed), "train").otherwise("test")
+def assign_texts(examples: DataFrame, sample_fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
+    """Each distinct text's ``doc_key``, its ``copies`` and its ``assignment``: unused, train or test."""
+    sampled = F.when(in_training_set(seed=seed), "train").otherwise("test")
+    assignment = F.when(in_sample(sample_fraction, seed), sampled).otherwise("unused")
+    texts = examples.groupBy(doc_key("text").alias("doc_key"), assignment.alias("assignment"))
+    return texts.agg(F.count("*").alias("copies")).select("doc_key", "copies", "assignment")
 
 
-def label_dictionary(embedded: DataFrame) -> DataFrame:
-    """Number the categories by falling frequency, ties alphabetical, with their rows before and after embedding."""
-    counts = embedded.groupBy("category").agg(F.count("*").alias("n_rows"), F.count_if(F.col("n_known") > 0).alias("n_embedded"))
-    return number_categories(counts)
-
+def number_categories(examples: DataFrame, *extras: Column) -> DataFrame:
+    """Each ``category`` with its ``label``, by falling frequency and then by name, its ``n_rows`` and any extras.
 
-def number_categories(counts: DataFrame) -> DataFrame:
-    """Add ``label`` to one row per category with ``n_rows``. ``keep_categories`` bounds their number."""
+    The categories are gathered into one row to be numbered; ``keep_categories`` bounds them.
+    """
+    counts = examples.groupBy("category").agg(F.count("*").alias("n_rows"), *extras)
     entries = F.sort_array(F.collect_list(F.struct((-F.col("n_rows")).alias("order"), *counts.columns)))
     numbered = counts.agg(entries.alias("entries")).select(F.posexplode("entries").alias("label", "entry"))
-    return numbered.select("entry.category", "label", *(f"entry.{name}" for name in counts.columns if name != "category"))
+    return numbered.select("label", "entry.*").select("category", "label", *counts.columns[1:])
+
+
+def label_dictionary(embedded: DataFrame) -> DataFrame:
+    """``number_categories``, with the rows that the encoder knew a word of as ``n_embedded``."""
+    return number_categories(embedded, F.count_if(F.col("n_known") > 0).alias("n_embedded"))
 
 
 def label_names(dictionary: DataFrame) -> list[str]:
     """A dictionary's categories in label order."""
-    entries = dictionary.select("label", "category").take(MAX_LABELS + 1)
-    if len(entries) > MAX_LABELS:
-        raise ValueError(f"A label dictionary holds at most {MAX_LABELS} categories")
-    return [category for _, category in sorted(entries)]
+    return collect_bounded(dictionary, MAX_LABELS, "categories").sort_by("label")["category"].to_pylist()
 
 
 def _name_array(names: Sequence[str | None]) -> Column:

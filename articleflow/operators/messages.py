@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import unpack_article
-from articleflow.functions.payloads import json_object, once
+from articleflow.functions.expressions import once
+from articleflow.functions.payloads import json_object
 from articleflow.functions.text import doc_key
-from articleflow.operators.skew import first_per_group, join_salted
+from articleflow.scaling.skew import first_per_group, join_salted
 from articleflow.schemas import MESSAGE
 
 ARRIVAL_ORDER = ("kafka_timestamp", "record_id")
@@ -19,12 +20,12 @@ def _message(schema: str = MESSAGE) -> Column:
 def decode_messages(records: DataFrame, with_header: bool = False) -> DataFrame:
     """Replace ``value`` by ``sent_at`` and the article columns. What cannot be read is null."""
     message = F.col("message")
-    header = [message["status"].alias("status"), message["totalResults"].alias("total_results")] if with_header else []
+    header = (message["status"].alias("status"), message["totalResults"].alias("total_results"))
     kept = [name for name in records.columns if name != "value"]
     return records.select(*kept, _message()).select(
         *kept,
         F.coalesce(message["timestamp"], message["@timestamp"]).alias("sent_at"),
-        *header,
+        *(header if with_header else ()),
         *unpack_article(message["articles"]),
     )
 
@@ -62,5 +63,6 @@ def attach_by_text(articles: DataFrame, enrichments: DataFrame, order: str, spre
     """Join enrichments, such as categories or keywords, to articles by ``doc_key``.
 
     Only a text's first enrichment by ``order`` is used, so copies on both sides never multiply.
+    The articles are read twice.
     """
     return join_salted(articles, first_per_group(enrichments, ["doc_key"], [order]), ["doc_key"], [spread_by])

@@ -10,10 +10,10 @@ from articleflow.functions.dates import micros, time_bucket
 RUN_SCHEMA = "doc_key STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, records BIGINT"
 
 
-def as_runs(articles: DataFrame) -> DataFrame:
-    """Each delivery as a run of its own."""
-    time = F.col("kafka_timestamp")
-    return articles.select("doc_key", time.alias("first_seen"), time.alias("last_seen"), F.lit(1).cast("long").alias("records"))
+def as_runs(deliveries: DataFrame) -> DataFrame:
+    """Each row of ``(doc_key, time)`` as a run of its own."""
+    time, one = F.col("time"), F.lit(1).cast("long")
+    return deliveries.select("doc_key", time.alias("first_seen"), time.alias("last_seen"), one.alias("records"))
 
 
 def merge_runs(runs: DataFrame, horizon: timedelta) -> DataFrame:
@@ -22,7 +22,11 @@ def merge_runs(runs: DataFrame, horizon: timedelta) -> DataFrame:
     Runs that start in one horizon-long bucket always join, so they are combined before the shuffle.
     The window then sees one row per bucket, however often the text came.
     """
-    span = (F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("records").alias("records"))
+    span = (
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("records").alias("records"),
+    )
     buckets = runs.groupBy("doc_key", time_bucket("first_seen", horizon).alias("bucket")).agg(*span)
     in_order = Window.partitionBy("doc_key").orderBy("bucket")
     reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import has_url
-from articleflow.operators.skew import join_salted
-from articleflow.sources.scratch import materialize
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import join_salted
 
 
 def _merge_batch(edges: pa.RecordBatch) -> pa.RecordBatch:
@@ -42,7 +42,8 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node at its parent's lowest parent."""
     upward = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return join_salted(edges, upward, ["parent"], ["node"], "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    joined = join_salted(edges, upward, ["parent"], ["node"], "left")
+    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``(node, parent)`` with ``parent <= node``, each node's smallest connected node, if smaller.
 
-    Large-star and small-star steps alternate (Kiveris et al. 2014), so the number of rounds is
+    Large-star and small-star steps alternate (Kiveris et al. 2014), so the number of passes is
     about logarithmic in the longest chain. Tasks also merge the edges within each Arrow batch.
     """
     edges = _contract(edges)
@@ -74,13 +75,16 @@ def link_versions(articles: DataFrame) -> DataFrame:
     """Per text: ``n_urls``, the smallest ``doc_key`` of its story as ``story_key``, and ``story_size``."""
     sightings = materialize(articles.select("doc_key", F.when(has_url(), F.col("url")).alias("url")).distinct())
     # A URL's texts are tied to the smallest of them, not to each other.
-    hubs = sightings.groupBy("url").agg(F.min("doc_key").alias("parent"), F.count("*").alias("texts")).where(F.col("texts") > 1)
-    edges = join_salted(sightings, hubs, ["url"], ["doc_key"]).select(F.col("doc_key").alias("node"), "parent")
-    stars = connected_components(edges)
+    hubs = sightings.groupBy("url").agg(F.min("doc_key").alias("parent"), F.count("*").alias("texts"))
+    edges = join_salted(sightings, hubs.where(F.col("texts") > 1), ["url"], ["doc_key"])
+    stars = connected_components(edges.select(F.col("doc_key").alias("node"), "parent"))
 
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("story_size"))
     linked = join_salted(stars, sizes, ["parent"], ["node"]).unionByName(sizes.withColumn("node", F.col("parent")))
     texts = sightings.groupBy("doc_key").agg(F.count("url").alias("n_urls"))
     return texts.join(linked.withColumnRenamed("node", "doc_key"), "doc_key", "left").select(
-        "doc_key", "n_urls", F.coalesce("parent", "doc_key").alias("story_key"), F.coalesce("story_size", F.lit(1)).alias("story_size")
+        "doc_key",
+        "n_urls",
+        F.coalesce("parent", "doc_key").alias("story_key"),
+        F.coalesce("story_size", F.lit(1)).alias("story_size"),
     )

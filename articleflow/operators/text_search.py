@@ -1,39 +1,43 @@
 """Word search: postings, BM25 ranking, phrases, facets and coverage of topics.
 
-Queries are rows of ``(query_id, text)``. Their words are broadcast if a measurement allows it, so
-that a scan of the documents drops every other word before anything is shuffled.
+Queries are rows of ``(query_id, text)``. Their words are broadcast if they prove few, so that a scan
+of the documents drops every other word before anything is shuffled.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import explode_buckets
-from articleflow.functions.text import words
-from articleflow.operators.skew import broadcast_if_small, join_salted, partition_by, top_per_group
-from articleflow.operators.vector_search import SCORE_DECIMALS
-from articleflow.sources.scratch import materialize
+from articleflow.functions.expressions import grade, once
+from articleflow.functions.text import doc_key, term_positions, words
+from articleflow.operators.vector_search import rank_hits
+from articleflow.scaling.bounded import broadcast_if_small
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import join_salted, partition_by, top_per_group
 
 TEXT_FIELDS = ("title", "description", "text")
+TEXT_HITS = 10
 # BM25 (Robertson and Zaragoza 2009) and reciprocal rank fusion (Cormack et al. 2009), with their usual constants.
 BM25_K1 = 1.2
 BM25_B = 0.75
 FUSION_OFFSET = 60
+FUSION_DECIMALS = 9
 
 
-def _occurrences(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per word. Texts are spread by ``doc_id`` first, so grouping their words needs no shuffle."""
-    values = F.array(*(F.struct(F.lit(field).alias("field"), F.col(field).alias("value")) for field in fields))
-    split = partition_by(documents.select("doc_id", *fields), "doc_id").select("doc_id", F.inline(values))
-    listed = split.select("doc_id", "field", words("value").alias("words"))
-    return listed.select("doc_id", "field", F.size("words").alias("field_length"), F.posexplode("words").alias("position", "term"))
+def _field_words(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    values = F.array(*(F.struct(F.lit(field).alias("field"), words(field).alias("words")) for field in fields))
+    return documents.select("doc_id", F.inline(values))
 
 
-def _group_postings(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("field", "term", "doc_id", "field_length").agg(
-        F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list("position")).alias("positions")
+def postings_of(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """``field, term, doc_id, tf, positions, field_length`` for every distinct word of a field. Nothing is shuffled."""
+    listed = _field_words(documents, fields).select(
+        "field", "doc_id", F.size("words").alias("field_length"), F.inline(term_positions("words"))
     )
+    return listed.select("field", "term", "doc_id", F.size("positions").alias("tf"), "positions", "field_length")
 
 
 def _doc_freqs(postings: DataFrame) -> DataFrame:
@@ -41,68 +45,54 @@ def _doc_freqs(postings: DataFrame) -> DataFrame:
 
 
 def build_postings(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """The inverted index: ``field, term, doc_id, tf, positions, field_length, doc_freq``."""
-    postings = materialize(_group_postings(_occurrences(documents, fields)))
-    counted = join_salted(postings, _doc_freqs(postings), ["field", "term"], ["doc_id"])
-    return counted.select("field", "term", "doc_id", "tf", "positions", "field_length", "doc_freq")
+    """The inverted index: ``postings_of``, with the ``doc_freq`` of each term in its field."""
+    postings = materialize(postings_of(documents, fields))
+    return join_salted(postings, _doc_freqs(postings), ["field", "term"], ["doc_id"])
 
 
 def query_terms(queries: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
-    """Each query's distinct words, in column ``term``."""
+    """Each query's distinct words, in column ``term``, without any stopwords."""
     terms = queries.select("query_id", F.explode(F.array_distinct(words("text"))).alias("term"))
-    return terms if stopwords is None else terms.join(stopwords, "term", "left_anti").select("query_id", "term")
+    return terms if stopwords is None else terms.join(stopwords, "term", "left_anti")
 
 
-def _rank_by_bm25(terms: DataFrame, matched: DataFrame, lengths: DataFrame, k: int) -> DataFrame:
-    """``matched`` has the postings of the queries' terms, ``lengths`` one row per document and field with words."""
-    totals = lengths.groupBy("field").agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
+def match_text(queries: DataFrame, postings: DataFrame, k: int = TEXT_HITS) -> DataFrame:
+    """The ``k`` best documents per query and field by BM25, from one pass over stored or fresh postings."""
+    terms = query_terms(queries)
+    vocabulary = broadcast_if_small(terms.select("term", F.lit(True).alias("wanted")).distinct())
+    # A field's first word is kept as well: it stands for the document in the field's totals.
+    marked = postings.join(vocabulary, "term", "left").withColumn("opens", F.get("positions", 0) == 0)
+    kept = materialize(marked.where(F.col("wanted") | F.col("opens")).drop("positions", "doc_freq"))
+    matched = kept.where("wanted").drop("wanted", "opens")
+
+    totals = kept.where("opens").groupBy("field").agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
     rarity = F.ln(1 + (F.col("n") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
     weights = _doc_freqs(matched).join(totals, "field").join(terms, "term")
-    weights = broadcast_if_small(materialize(weights.select("field", "term", "query_id", "average", rarity.alias("rarity"))))
+    weights = weights.select("field", "term", "query_id", "average", rarity.alias("rarity"))
+
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("field_length") / F.col("average"))
+    # Postings are shuffled before they multiply by the queries that ask for them, not after.
     scores = (
-        partition_by(matched.select("field", "term", "doc_id", "tf", "field_length"), "doc_id")
-        .join(weights, ["field", "term"])
+        partition_by(matched, "doc_id")
+        .join(broadcast_if_small(weights), ["field", "term"])
         .groupBy("query_id", "field", "doc_id")
         .agg(F.sum(F.col("rarity") * F.col("tf") / (F.col("tf") + damping)).alias("score"))
     )
-    best = top_per_group(scores, ["query_id", "field"], [F.round("score", SCORE_DECIMALS).desc(), "doc_id"], k)
-    return best.select("query_id", "field", "rank", "doc_id", "score")
-
-
-def match_text(queries: DataFrame, documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS, k: int = 10) -> DataFrame:
-    """The ``k`` best documents per query and field by BM25, from one pass over the texts."""
-    terms = query_terms(queries)
-    vocabulary = broadcast_if_small(terms.select("term", F.lit(True).alias("wanted")).distinct())
-    # Each field's first word is kept as well: it stands for the document in the field's totals.
-    opens = F.col("position") == 0
-    kept = _occurrences(documents, fields).join(vocabulary, "term", "left").where(F.col("wanted") | opens)
-    counts = materialize(
-        kept.groupBy("field", "term", "doc_id", "field_length", "wanted").agg(F.count("*").alias("tf"), F.bool_or(opens).alias("opens"))
-    )
-    return _rank_by_bm25(terms, counts.where("wanted"), counts.where("opens"), k)
-
-
-def match_text_in_postings(queries: DataFrame, postings: DataFrame, k: int = 10) -> DataFrame:
-    """``match_text`` on the stored result of ``build_postings``, without reading any text."""
-    terms = query_terms(queries)
-    matched = postings.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi")
-    return _rank_by_bm25(terms, matched, postings.where(F.get("positions", 0) == 0), k)
+    return rank_hits(scores, k, ["query_id", "field"]).select("query_id", "field", "rank", "doc_id", "score")
 
 
 def _phrase_starts(occurrences: DataFrame, parts: DataFrame) -> DataFrame:
     """Count the starts at which every one of a query's ``n_parts`` terms stands at its ``offset``."""
-    votes = occurrences.join(broadcast_if_small(parts), "term").groupBy(
-        "query_id", "doc_id", "n_parts", (F.col("position") - F.col("offset")).alias("start")
-    )
-    whole = votes.count().where(F.col("count") == F.col("n_parts"))
-    return whole.groupBy("query_id", "doc_id").agg(F.count("*").cast("int").alias("matches"), F.min("start").alias("first_position"))
+    start = (F.col("position") - F.col("offset")).alias("start")
+    votes = occurrences.join(broadcast_if_small(parts), "term").groupBy("query_id", "doc_id", "n_parts", start).count()
+    whole = votes.where(F.col("count") == F.col("n_parts")).groupBy("query_id", "doc_id")
+    return whole.agg(F.count("*").cast("int").alias("matches"), F.min("start").alias("first_position"))
 
 
-def _word_and_pair(rows: DataFrame, *kept: Column | str) -> DataFrame:
-    listed = rows.withColumn("words", words("text")).select("*", F.posexplode("words").alias("position", "word"))
-    pair = F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1))
-    return listed.select(*kept, "position", "word", pair.alias("pair"))
+def _each_word(rows: DataFrame) -> DataFrame:
+    """One row per ``word`` of the text, with its ``position`` and the ``pair`` it forms with the next, if any."""
+    listed = rows.select("*", once(words("text"), "words")).select("*", F.posexplode("words").alias("position", "word"))
+    return listed.withColumn("pair", F.concat("word", F.lit(" "), F.get("words", F.col("position") + 1)))
 
 
 def match_phrase(queries: DataFrame, documents: DataFrame) -> DataFrame:
@@ -110,53 +100,71 @@ def match_phrase(queries: DataFrame, documents: DataFrame) -> DataFrame:
 
     A phrase is looked up by its pairs of adjacent words, which are far rarer than single words.
     """
-    n_words = F.col("n_words")
-    parts = _word_and_pair(queries, "query_id", F.size("words").alias("n_words")).select(
+    n_words = F.size("words")
+    parts = _each_word(queries).select(
         "query_id",
         F.col("position").alias("offset"),
         F.when(n_words == 1, F.col("word")).otherwise(F.col("pair")).alias("term"),
         F.greatest(n_words - 1, F.lit(1)).alias("n_parts"),
     )
-    grams = _word_and_pair(documents, "doc_id").select("doc_id", "position", F.explode(F.array("word", "pair")).alias("term"))
+    grams = _each_word(documents).select("doc_id", "position", F.explode(F.array("word", "pair")).alias("term"))
     return _phrase_starts(grams, parts.where(F.col("term").isNotNull()))
 
 
 def match_phrase_in_postings(queries: DataFrame, postings: DataFrame, field: str = "text") -> DataFrame:
-    """``match_phrase`` on the stored result of ``build_postings``."""
-    listed = queries.select("query_id", words("text").alias("words"))
-    parts = listed.select("query_id", F.size("words").alias("n_parts"), F.posexplode("words").alias("offset", "term"))
-    places = postings.where(F.col("field") == field).select("doc_id", "term", F.explode("positions").alias("position"))
-    return _phrase_starts(places, parts)
+    """``match_phrase`` on stored postings, without reading any text."""
+    parts = _each_word(queries).select(
+        "query_id", F.col("position").alias("offset"), F.col("word").alias("term"), F.size("words").alias("n_parts")
+    )
+    vocabulary = broadcast_if_small(parts.select("term").distinct())
+    matched = postings.where(F.col("field") == field).join(vocabulary, "term", "left_semi")
+    spread = partition_by(matched.select("doc_id", "term", "positions"), "doc_id")
+    return _phrase_starts(spread.withColumn("position", F.explode("positions")), parts)
 
 
-def _shared_terms(terms: DataFrame, documents: DataFrame, *kept: Column | str) -> DataFrame:
+def _shared_terms(terms: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per query, document and distinct word that they share."""
-    held = documents.select(*kept, F.explode(F.array_distinct(words("text"))).alias("term"))
+    held = documents.withColumn("term", F.explode(F.array_distinct(words("text")))).drop("text")
     return held.join(broadcast_if_small(terms), "term")
 
 
 def count_facets(terms: DataFrame, documents: DataFrame, facets: dict[str, Column]) -> DataFrame:
     """Per query, ``facet`` and ``bucket``: the ``documents`` whose text holds any of the ``query_terms``."""
     labeled = documents.select("doc_id", "text", *(value.alias(name) for name, value in facets.items()))
-    matches = _shared_terms(terms, partition_by(labeled, "doc_id"), "doc_id", *facets).drop("term").distinct()
+    matches = _shared_terms(terms, partition_by(labeled, "doc_id")).drop("term").distinct()
     buckets = matches.select("query_id", explode_buckets("facet", {name: F.col(name) for name in facets}))
     return buckets.groupBy("query_id", "facet", "bucket").agg(F.count("*").alias("documents"))
 
 
-def covering(terms: DataFrame, documents: DataFrame, *kept: str) -> DataFrame:
-    """``query_id`` and ``kept``, which must include a key, of the documents that hold all of its ``query_terms``."""
-    needed = terms.join(terms.groupBy("query_id").agg(F.count("*").alias("n_terms")), "query_id")
-    held = _shared_terms(needed, documents, *kept).groupBy("query_id", "n_terms", *kept).agg(F.count_distinct("term").alias("held"))
-    return held.where(F.col("held") == F.col("n_terms")).select("query_id", *kept)
+def demand_and_supply(topics: DataFrame, stopwords: DataFrame, questions: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per topic, a query: the chat ``questions`` and the distinct ``documents`` that hold all its key words.
+
+    Also gives the ``conversations`` behind those questions and the time of the ``newest_document``.
+    """
+    terms = query_terms(topics, stopwords).withColumn("n_terms", F.count("*").over(Window.partitionBy("query_id")))
+    asked = questions.select("message_id", "conv_id", "text")
+    indexed = documents.select("doc_id", doc_key("text").alias("doc_key"), "kafka_timestamp", "text")
+    texts = asked.unionByName(indexed, allowMissingColumns=True)
+    covering = (
+        _shared_terms(terms, texts)
+        .groupBy("query_id", "n_terms", *texts.drop("text").columns)
+        .agg(F.count_distinct("term").alias("held"))
+        .where(F.col("held") == F.col("n_terms"))
+    )
+    counts = covering.groupBy("query_id").agg(
+        F.count("message_id").alias("questions"),
+        F.count_distinct("conv_id").alias("conversations"),
+        F.count_distinct("doc_key").alias("documents"),
+        F.max("kafka_timestamp").alias("newest_document"),
+    )
+    return topics.join(counts, "query_id", "left").fillna(0, ["questions", "conversations", "documents"])
 
 
 def fuse_rankings(rankings: dict[str, DataFrame], k: int) -> DataFrame:
     """Reciprocal rank fusion of hit lists; each document's place in a list goes to a column of its name."""
     lists = [hits.select("query_id", "doc_id", F.col("rank").alias(name)) for name, hits in rankings.items()]
-    merged = lists[0]
-    for hits in lists[1:]:
-        merged = merged.unionByName(hits, allowMissingColumns=True)
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lists)
     places = merged.groupBy("query_id", "doc_id").agg(*(F.min(name).alias(name) for name in rankings))
-    score = sum(F.coalesce(1 / (FUSION_OFFSET + F.col(name)), F.lit(0.0)) for name in rankings)
-    best = top_per_group(places.withColumn("score", score), ["query_id"], [F.round("score", 9).desc(), "doc_id"], k)
+    scored = places.withColumn("score", sum(F.zeroifnull(1 / (FUSION_OFFSET + F.col(name))) for name in rankings))
+    best = top_per_group(scored, ["query_id"], [grade("score", FUSION_DECIMALS).desc(), "doc_id"], k)
     return best.select("query_id", "rank", "doc_id", *rankings, "score")

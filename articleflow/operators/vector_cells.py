@@ -1,71 +1,97 @@
-"""Approximate cosine search over an inverted file (Jégou et al. 2011).
+"""Cells of similar documents, found by spherical k-means. Approximate search visits only a few of them.
 
-Spherical k-means groups the documents into cells, and a query is compared only with the documents
-of its closest cells. Row shapes are those of ``vector_search``.
+Row shapes are those of ``vector_search``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import fields_once, uniform_draw
 from articleflow.functions.vectors import from_matrix, scale_to_unit, sum_vectors, to_matrix, unit_rows
-from articleflow.operators.labels import SEED
-from articleflow.operators.skew import first_per_group, join_salted, top_per_group
-from articleflow.operators.vector_search import HITS, Condition, nearest, rank_hits, search_cells
-from articleflow.sources.scratch import cached, materialize
+from articleflow.operators.vector_search import SCORES_AT_ONCE
+from articleflow.scaling.bounded import collect_bounded
+from articleflow.scaling.scratch import cached
+from articleflow.schemas import SEED
 
 # Centres are broadcast, so their number is capped: 400 MB at most, reached at 69 billion documents.
-# Beyond that the cells grow instead, and ``search_cells`` cuts them into tiles.
+# Beyond that the cells grow instead, and ``vector_search.search_cells`` cuts them into tiles.
 MAX_CELLS = 1 << 18
 SAMPLE_PER_CELL = 256
-SAMPLE_ROUNDS = 3
-MAX_SETTLING_ROUNDS = 100
+SAMPLE_PASSES = 3
+MAX_SETTLING_PASSES = 100
+SETTLED_SHARE = 0.95
 # A document is settled unless another centre is closer than its own by more than this.
 SETTLED_MARGIN = 0.001
-TARGET_RECALL = 0.97
-CALIBRATION_QUERIES = 256
-_SCORES_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
 class VectorCells:
-    """Unit-length ``centres``, one row per cell, and the documents with ``cell`` and ``similarity`` to its centre."""
+    """Unit-length ``centres``, one row per cell, and the ``members``: the documents, each with its ``cell``."""
 
     centres: np.ndarray
     members: DataFrame
 
+    @classmethod
+    def from_tables(cls, centres: DataFrame, members: DataFrame) -> "VectorCells":
+        table = collect_bounded(centres, MAX_CELLS, "cells").sort_by("cell")
+        return cls(to_matrix(table["centre"]).astype(np.float32), members)
+
     def centre_table(self) -> DataFrame:
+        """The ``(cell, centre)`` rows that ``from_tables`` reads."""
         table = pa.table({"cell": np.arange(len(self.centres), dtype=np.int32), "centre": from_matrix(self.centres)})
         return self.members.sparkSession.createDataFrame(table)
 
-    @classmethod
-    def from_tables(cls, centres: DataFrame, members: DataFrame) -> "VectorCells":
-        table = centres.limit(MAX_CELLS + 1).toArrow().sort_by("cell")
-        if len(table) > MAX_CELLS:
-            raise ValueError(f"An index has at most {MAX_CELLS} cells")
-        return cls(to_matrix(table["centre"]).astype(np.float32), members)
+    def route(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Add ``cells`` to each query: the ``probes`` cells with the closest centres, closest first."""
+        count = min(probes, len(self.centres))
+        if not count:
+            return queries.withColumn("cells", F.array().cast("array<int>"))
+        shared = queries.sparkSession.sparkContext.broadcast(self.centres)
 
+        @F.arrow_udf("array<int>")
+        def closest_cells(vectors: pa.Array) -> pa.Array:
+            return from_matrix(_closest(unit_rows(vectors), shared.value, count))
 
-def _closest(units: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each unit vector the numbers of its ``count`` closest centres, closest first."""
-    closest = np.empty((len(units), count), dtype=np.int32)
-    step = max(1, _SCORES_AT_ONCE // len(centres))
-    transposed = centres.T.astype(np.float64)
-    for start in range(0, len(units), step):
-        # Rounding keeps equal vectors together when two centres tie up to the last bits.
-        distances = -(units[start : start + step] @ transposed).round(9)
-        if count == 1:
-            closest[start : start + step, 0] = distances.argmin(axis=1)
-        else:
-            some = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            order = np.lexsort((some, np.take_along_axis(distances, some, axis=1)))
-            closest[start : start + step] = np.take_along_axis(some, order, axis=1)
-    return closest
+        return queries.withColumn("cells", closest_cells("vector"))
+
+
+def build_cells(documents: DataFrame, n_cells: int | None = None, settle: bool = False) -> VectorCells:
+    """Group ``usable`` documents, which are read several times, into cells: the root of their number by default.
+
+    Centres are learnt from a sample, and every document goes to the closest. With ``settle`` they are
+    refined on all documents until ``SETTLED_SHARE`` of them are settled, and each centre is exactly
+    the mean direction of its members. Members also get their ``similarity`` to their centre.
+    """
+    total = documents.count()
+    if not total:
+        unplaced = documents.withColumns({"cell": F.lit(0), "similarity": F.lit(0.0)})
+        return VectorCells(np.empty((0, 1), np.float32), unplaced)
+    n_cells = min(n_cells or math.isqrt(total - 1) + 1, MAX_CELLS)
+    routes = centres = _learn_centres(documents, n_cells, n_cells * SAMPLE_PER_CELL / total)
+    if settle:
+        centres, _ = _refine(documents, routes)
+        for _ in range(MAX_SETTLING_PASSES):
+            refined, unsettled = _refine(documents, centres, routes)
+            if unsettled <= (1 - SETTLED_SHARE) * total:
+                break
+            routes, centres = centres, refined
+    return VectorCells(centres, _assign(documents, routes, centres))
+
+
+def _learn_centres(documents: DataFrame, n_cells: int, fraction: float) -> np.ndarray:
+    with cached(documents.where(uniform_draw("doc_id") <= fraction).select("vector")) as sample:
+        centres = _seed_centres(sample, n_cells)
+        if len(centres) < n_cells and fraction < 1:
+            centres = _seed_centres(documents, n_cells)
+        for _ in range(SAMPLE_PASSES):
+            centres, _ = _refine(sample, centres)
+    return centres
 
 
 def _seed_centres(sample: DataFrame, count: int) -> np.ndarray:
@@ -78,11 +104,12 @@ def _seed_centres(sample: DataFrame, count: int) -> np.ndarray:
         return from_matrix(np.rint(units @ axes * 1000).astype(np.int64))
 
     distinct = sample.select("vector", F.xxhash64(direction("vector")).alias("draw")).dropDuplicates(["draw"])
-    return unit_rows(distinct.orderBy("draw").limit(count).toArrow()["vector"]).astype(np.float32)
+    seeds = collect_bounded(distinct.orderBy("draw").limit(count), MAX_CELLS, "cells")
+    return unit_rows(seeds["vector"]).astype(np.float32)
 
 
 def _refine(documents: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> tuple[np.ndarray, int]:
-    """One k-means round: the new centres, and how many documents are unsettled in the cells of ``earlier``."""
+    """One k-means pass: the new centres, and how many documents are unsettled in the cells of ``earlier``."""
     shared = documents.sparkSession.sparkContext.broadcast((centres, earlier))
 
     def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,19 +121,21 @@ def _refine(documents: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
             unsettled = (units * (current[best] - current[own])).sum(axis=1) > SETTLED_MARGIN
             order = np.argsort(best, kind="stable")
             cells, starts = np.unique(best[order], return_index=True)
-            sums = from_matrix(np.add.reduceat(units[order], starts))
+            sums = np.array([members.sum(axis=0) for members in np.split(units[order], starts[1:])])
             counts = np.add.reduceat(unsettled[order].astype(np.int64), starts)
-            yield pa.record_batch([cells, sums, counts], ["cell", "total", "unsettled"])
+            yield pa.record_batch([cells, from_matrix(sums), counts], ["cell", "total", "unsettled"])
 
     partial = documents.select("vector").mapInArrow(cell_sums, "cell INT, total ARRAY<DOUBLE>, unsettled BIGINT")
-    totals = partial.groupBy("cell").agg(sum_vectors(F.col("total")).alias("total"), F.sum("unsettled").alias("unsettled")).toArrow()
+    combined = partial.groupBy("cell").agg(sum_vectors(F.col("total")).alias("total"), F.sum("unsettled").alias("n"))
+    totals = collect_bounded(combined, MAX_CELLS, "cells")
     shared.unpersist()
     refined = centres.copy()
     refined[totals["cell"].to_numpy()] = unit_rows(totals["total"], centres.shape[1])
-    return refined, int(totals["unsettled"].to_numpy().sum())
+    return refined, int(totals["n"].to_numpy().sum())
 
 
 def _assign(documents: DataFrame, routes: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Put each document in the cell of the closest of ``routes``, and compare it with that cell's centre."""
     shared = documents.sparkSession.sparkContext.broadcast((routes, centres))
 
     @F.arrow_udf("cell INT, similarity DOUBLE")
@@ -117,153 +146,21 @@ def _assign(documents: DataFrame, routes: np.ndarray, centres: np.ndarray) -> Da
         similarity = (units * scale_to_unit(means[cells].astype(np.float64))).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(cells), pa.array(similarity)], ["cell", "similarity"])
 
-    return documents.select("*", F.inline(F.array(locate("vector"))))
+    return documents.select("*", fields_once(locate("vector")))
 
 
-def build_cells(documents: DataFrame, n_cells: int | None = None, settled_share: float | None = None) -> VectorCells:
-    """Group ``usable`` documents, which are read several times, into cells: the root of their number by default.
-
-    Centres are learnt from a sample. With ``settled_share`` they are then refined on all documents
-    until that share is settled, and each centre is the mean direction of its members.
-    """
-    total = documents.count()
-    if not total:
-        placed = documents.select("*", F.lit(0).alias("cell"), F.lit(0.0).alias("similarity"))
-        return VectorCells(np.empty((0, 1), np.float32), placed)
-    n_cells = min(n_cells or math.isqrt(total - 1) + 1, MAX_CELLS)
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(total)) < n_cells * SAMPLE_PER_CELL
-    with cached(documents.where(drawn).select("vector")) as sample:
-        centres = _seed_centres(sample, n_cells)
-        if len(centres) < n_cells and n_cells * SAMPLE_PER_CELL < total:
-            centres = _seed_centres(documents, n_cells)
-        for _ in range(SAMPLE_ROUNDS):
-            centres, _ = _refine(sample, centres)
-    routes = centres
-    if settled_share is not None:
-        centres, _ = _refine(documents, routes)
-        for _ in range(MAX_SETTLING_ROUNDS):
-            refined, unsettled = _refine(documents, centres, routes)
-            if unsettled <= (1 - settled_share) * total:
-                break
-            routes, centres = centres, refined
-    return VectorCells(centres, _assign(documents, routes, centres))
-
-
-def probe_cells(queries: DataFrame, cells: VectorCells, probes: int) -> DataFrame:
-    """Each query once per close ``cell``, with ``probe`` counting from 0 at the closest."""
-    shared = queries.sparkSession.sparkContext.broadcast(cells.centres)
-    count = min(probes, len(cells.centres))
-
-    @F.arrow_udf("array<int>")
-    def closest_cells(vectors: pa.Array) -> pa.Array:
-        return from_matrix(_closest(unit_rows(vectors), shared.value, count))
-
-    listed = closest_cells("vector") if count else F.array().cast("array<int>")
-    return materialize(queries.withColumn("cells", listed)).select(*queries.columns, F.posexplode("cells").alias("probe", "cell"))
-
-
-def _identity(columns: Sequence[str]) -> Column:
-    """128 bits that tell rows with different vectors or values apart."""
-    values = ["vector", *columns, *(F.isnull(name) for name in columns)]
-    return F.concat_ws("-", F.hex(F.xxhash64(*values)), F.hex(F.xxhash64(F.lit(SEED), *values)))
-
-
-def search_index(documents: DataFrame, k: int = HITS, conditions: Sequence[Condition] = ()) -> VectorCells:
-    """Materialized cells for repeated calls of ``approximate_nearest``.
-
-    Of documents that no query can tell apart only the first ``k`` could ever be hits, so leaving
-    out the others changes no result, and a flood of copies cannot swell a cell.
-    """
-    compared = list(dict.fromkeys(condition.document_column for condition in conditions))
-    narrow = documents.select("doc_id", "vector", *compared, _identity(compared).alias("identity"))
-    with cached(top_per_group(narrow, ["identity"], ["doc_id"], k).drop("identity", "rank")) as distinct:
-        cells = build_cells(distinct)
-        return VectorCells(cells.centres, materialize(cells.members.drop("similarity")))
-
-
-def _probes_needed(sample: DataFrame, true_hits: DataFrame, cells: VectorCells, recall: float) -> int:
-    """The fewest probes with which the sample finds the wanted share of its true hits."""
-    found = true_hits.select("query_id", "cell").join(sample.select("query_id", "vector"), "query_id").toArrow()
-    if not len(found):
-        return 1
-    closeness = unit_rows(found["vector"]).astype(np.float32) @ cells.centres.T
-    own = closeness[np.arange(len(found)), found["cell"].to_numpy()]
-    return int(np.quantile((closeness >= own[:, None]).sum(axis=1), recall, method="higher"))
-
-
-def approximate_nearest(
-    queries: DataFrame,
-    documents: DataFrame | VectorCells,
-    k: int = HITS,
-    conditions: Sequence[Condition] = (),
-    recall: float = TARGET_RECALL,
-    calibration_queries: int = CALIBRATION_QUERIES,
-) -> DataFrame:
-    """``(query_id, rank, doc_id, score)``: ``k`` hits per query, about ``recall`` of them among its true best.
-
-    Equal queries are searched once. A sample, weighted so that it holds the popular ones, is searched
-    exactly and shows how many cells the others must probe on this data. A query that finds fewer than
-    ``k`` documents in its cells is searched exactly too. ``documents`` may be a ``search_index``.
-    """
-    asked = list(dict.fromkeys(condition.query_column for condition in conditions))
-    askers = materialize(queries.select(F.col("query_id").alias("asker"), "vector", *asked, _identity(asked).alias("query_id")))
-    distinct = materialize(first_per_group(askers, ["query_id"], ["asker"], F.count("*").alias("weight")).drop("asker"))
-    hit_columns = ("query_id", "rank", "doc_id", "score")
-
-    def exactly(some: DataFrame) -> DataFrame:
-        return nearest(some, documents.members if isinstance(documents, VectorCells) else documents, k, conditions)
-
-    if distinct.count() <= calibration_queries:
-        hits = exactly(distinct).select(*hit_columns)
-    else:
-        if not isinstance(documents, VectorCells):
-            documents = search_index(documents, k, conditions)
-        # Weighted sampling without replacement (Efraimidis and Spirakis 2006).
-        uniform = (F.pmod(F.xxhash64("query_id"), F.lit(1 << 52)) + 1) / (1 << 52)
-        sample = distinct.orderBy(-F.ln(uniform) / F.col("weight"), "query_id").limit(calibration_queries)
-        true_hits = materialize(exactly(sample))
-        probes = _probes_needed(sample, true_hits, documents, recall)
-
-        others = distinct.join(sample, "query_id", "left_anti").drop("weight")
-        candidates = search_cells(probe_cells(others, documents, probes).drop("probe"), documents.members, k, conditions)
-        probed = materialize(rank_hits(candidates, k).select(*hit_columns))
-        served = probed.where(F.col("rank") == k).select("query_id")
-        hits = (
-            probed.join(served, "query_id", "left_semi")
-            .unionByName(true_hits.select(*hit_columns))
-            .unionByName(exactly(others.join(served, "query_id", "left_anti")).select(*hit_columns))
-        )
-    spread = join_salted(askers.select("asker", "query_id"), hits, ["query_id"], ["asker"])
-    return spread.select(F.col("asker").alias("query_id"), "rank", "doc_id", "score")
-
-
-def measure_recall(
-    queries: DataFrame, documents: DataFrame, n_cells: int, levels: Sequence[int], k: int = HITS, tolerance: float = 1e-6
-) -> DataFrame:
-    """For each number of ``probes``: the pairs ``compared``, and the ``recall`` against exact search."""
-    spark = queries.sparkSession
-    cells = build_cells(documents, n_cells, settled_share=0.95)
-    members = materialize(cells.members.drop("similarity"))
-    queries = materialize(queries.select("query_id", "vector"))
-    probed = probe_cells(queries, cells, max(levels))
-    n_questions, n_documents = queries.count(), members.count()
-
-    def at_each_level(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.explode(F.lit(list(levels))).alias("probes")).where(F.col("probe") < F.col("probes"))
-
-    bars = nearest(queries, members.drop("cell"), k).groupBy("query_id").agg((F.min("score") - tolerance).alias("bar"))
-    visits = probed.select("query_id", "cell", "probe")
-    candidates = search_cells(probed.drop("probe"), members, k).join(visits, ["query_id", "cell"])
-    results = rank_hits(at_each_level(candidates), k, ["query_id", "probes"]).join(bars, "query_id")
-    reached = results.groupBy("probes").agg(F.count_if(F.col("score") >= F.col("bar")).alias("reached"))
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
-    compared = at_each_level(visits).groupBy("probes", "cell").count().join(sizes, "cell")
-    effort = compared.groupBy("probes").agg(F.sum(F.col("count") * F.col("size")).alias("compared"))
-    report = spark.range(1).select(F.explode(F.lit(list(levels))).alias("probes"))
-    return report.join(effort, "probes", "left").join(reached, "probes", "left").select(
-        "probes",
-        F.lit(n_questions).cast("long").alias("n_questions"),
-        F.lit(n_documents).cast("long").alias("n_documents"),
-        F.coalesce("compared", F.lit(0)).alias("compared"),
-        F.try_divide(F.coalesce("reached", F.lit(0)), F.lit(n_questions * min(k, n_documents))).alias("recall"),
-    )
+def _closest(units: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """For each unit vector the numbers of its ``count`` closest centres, closest first."""
+    closest = np.empty((len(units), count), dtype=np.int32)
+    step = max(64, SCORES_AT_ONCE // len(centres))
+    transposed = centres.T.astype(np.float64)
+    for start in range(0, len(units), step):
+        # Rounding keeps equal vectors together when two centres tie up to the last bits.
+        distances = -(units[start : start + step] @ transposed).round(9)
+        if count == 1:
+            closest[start : start + step, 0] = distances.argmin(axis=1)
+        else:
+            some = np.argpartition(distances, count - 1, axis=1)[:, :count]
+            order = np.lexsort((some, np.take_along_axis(distances, some, axis=1)))
+            closest[start : start + step] = np.take_along_axis(some, order, axis=1)
+    return closest

@@ -16,17 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from articleflow.functions.expressions import grade
 from articleflow.functions.vectors import is_usable, unit_rows
-from articleflow.operators.skew import top_per_group
+from articleflow.scaling.bounded import collect_if_small
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import top_per_group
 from articleflow.schemas import DIMS
-from articleflow.sources.scratch import materialize
 
 HITS = 3
+HIT_COLUMNS = ("query_id", "rank", "doc_id", "score")
 SCORE_DECIMALS = 6
 # About 30 MB of 384-value vectors.
 BROADCAST_QUERIES = 20_000
 TILE_ROWS = 20_000
-_SCORES_AT_ONCE = 2_000_000
+SCORES_AT_ONCE = 2_000_000
 _RELATIONS = {"==": operator.eq, "!=": operator.ne, "<=": operator.le, ">=": operator.ge}
 
 
@@ -41,52 +44,51 @@ class Condition(NamedTuple):
     query_column: str
 
 
+def query_columns(conditions: Sequence[Condition]) -> list[str]:
+    return list(dict.fromkeys(condition.query_column for condition in conditions))
+
+
+def document_columns(conditions: Sequence[Condition]) -> list[str]:
+    return list(dict.fromkeys(condition.document_column for condition in conditions))
+
+
 def usable(rows: DataFrame, dims: int = DIMS) -> DataFrame:
     """The rows whose vector can take part in a cosine search."""
     return rows.where(is_usable(F.col("vector"), dims))
 
 
-def _admitted(queries: pa.Table, documents: pa.Table, condition: Condition) -> np.ndarray:
-    asked, offered = queries[condition.query_column], documents[condition.document_column]
-    both = pa.chunked_array(asked.chunks + offered.cast(asked.type).chunks, asked.type)
-    ranks = pc.rank(both, tiebreaker="dense").to_numpy()
-    holds = _RELATIONS[condition.relation](ranks[None, len(asked) :], ranks[: len(asked), None])
-    return (holds & offered.is_valid().to_numpy()[None, :]) | asked.is_null().to_numpy()[:, None]
+def nearest(
+    queries: DataFrame,
+    documents: DataFrame,
+    k: int = HITS,
+    conditions: Sequence[Condition] = (),
+    broadcast_rows: int = BROADCAST_QUERIES,
+) -> DataFrame:
+    """Exactly the ``k`` most similar admitted documents of each query. Both sides must be ``usable``.
 
+    Up to ``broadcast_rows`` queries are broadcast, and one pass over the documents, which are not
+    shuffled, answers them all. More are shuffled against the documents in tiles. Either way the work
+    grows with queries times documents, so for many queries see ``approximate_search``.
+    """
+    queries = queries.select("query_id", "vector", *query_columns(conditions))
+    few = collect_if_small(queries, broadcast_rows)
+    if few is None:
+        as_one_cell = [rows.withColumn("cell", F.lit(0)) for rows in (materialize(queries), documents)]
+        return rank_hits(search_cells(*as_one_cell, k, conditions).drop("cell"), k)
 
-def _best_hits(queries: pa.Table, documents: pa.Table, k: int, conditions: Sequence[Condition]) -> pa.Table:
-    """Each query's best ``k`` among one block of documents, by matrix products of bounded size."""
-    documents = documents.sort_by("doc_id")
-    offered = unit_rows(documents["vector"]).T
-    query_rows, document_rows, hit_scores = ([np.empty(0, dtype)] for dtype in (np.int64, np.int64, np.float64))
-    step = max(1, _SCORES_AT_ONCE // max(len(documents), 1))
-    for start in range(0, len(queries) if len(documents) else 0, step):
-        some = queries.slice(start, step)
-        scores = unit_rows(some["vector"]) @ offered
-        grades = scores.round(SCORE_DECIMALS)
-        for condition in conditions:
-            grades[~_admitted(some, documents, condition)] = -np.inf
-        rows = np.arange(len(some))
-        for _ in range(k):
-            best = grades.argmax(axis=1)
-            found = grades[rows, best] > -np.inf
-            query_rows.append(start + rows[found])
-            document_rows.append(best[found])
-            hit_scores.append(scores[rows, best][found])
-            grades[rows, best] = -np.inf
-    hits = documents.drop_columns("vector").take(np.concatenate(document_rows))
-    hits = hits.append_column("query_id", queries["query_id"].take(np.concatenate(query_rows)))
-    return hits.append_column("score", pa.array(np.concatenate(hit_scores)))
+    shared = documents.sparkSession.sparkContext.broadcast(few)
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_hits(shared.value, pa.table(batch), k, conditions).to_batches()
 
-def _hit_schema(queries: DataFrame, documents: DataFrame) -> StructType:
-    fields = [*documents.drop("vector").schema, queries.schema["query_id"], StructField("score", DoubleType())]
-    return StructType([StructField(field.name, field.dataType) for field in fields])
+    candidates = documents.mapInArrow(scan, _hit_schema(queries, documents))
+    return rank_hits(candidates if len(few) else candidates.limit(0), k)
 
 
 def rank_hits(hits: DataFrame, k: int = HITS, keys: Sequence[str] = ("query_id",)) -> DataFrame:
     """The best ``k`` hits per query, with ``rank`` from 1."""
-    return top_per_group(hits, keys, [F.round("score", SCORE_DECIMALS).desc(), "doc_id"], k)
+    return top_per_group(hits, keys, [grade("score", SCORE_DECIMALS).desc(), "doc_id"], k)
 
 
 def search_cells(
@@ -95,7 +97,7 @@ def search_cells(
     """Unranked candidates, among them each query's best ``k`` in every ``cell`` that it is listed for.
 
     A crowded cell is cut into tiles of about ``tile_rows`` queries by as many documents, so a task's
-    memory is bounded however uneven the cells are. The sizes that are broadcast have one row per
+    memory is bounded however uneven the cells are. The layout that is broadcast has one row per
     cell, and ``vector_cells.MAX_CELLS`` bounds those. Both sides are read more than once.
     """
 
@@ -108,8 +110,9 @@ def search_cells(
         own_shard = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_shards")).alias(f"{own}_shard")
         every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)).alias(f"{other}_shard")
         placed = rows.join(F.broadcast(layout), "cell").select(*rows.columns, own_shard, every_other)
+        tile = F.concat_ws("/", "cell", "query_shard", "doc_shard")
         # A fresh struct keeps the two sides apart when both derive from one table.
-        return placed.select(F.struct(*rows.columns).alias(own), F.xxhash64("cell", "query_shard", "doc_shard").alias("tile"))
+        return placed.select(F.struct(*rows.columns).alias(own), tile.alias("tile"))
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         tables = (pa.Table.from_struct_array(side.column(0).combine_chunks()) for side in (asked, offered))
@@ -119,34 +122,40 @@ def search_cells(
     return tiles.applyInArrow(search_tile, _hit_schema(queries, documents))
 
 
-def search_broadcast(queries: pa.Table, documents: DataFrame, schema: StructType, k: int, conditions: Sequence[Condition]) -> DataFrame:
-    """Unranked candidates from one pass over the documents, which are not shuffled."""
-    if not len(queries):
-        return documents.sparkSession.createDataFrame([], schema).limit(0)
-    shared = documents.sparkSession.sparkContext.broadcast(queries)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_hits(shared.value, pa.Table.from_batches([batch]), k, conditions).to_batches()
+def _hit_schema(queries: DataFrame, documents: DataFrame) -> StructType:
+    fields = [*documents.drop("vector").schema, queries.schema["query_id"], StructField("score", DoubleType())]
+    return StructType([StructField(field.name, field.dataType) for field in fields])
 
-    return documents.mapInArrow(scan, schema)
 
+def _admitted(queries: pa.Table, documents: pa.Table, condition: Condition) -> np.ndarray:
+    """A matrix of queries by documents that tells where the condition holds. Values of any type compare by rank."""
+    asked, offered = queries[condition.query_column], documents[condition.document_column]
+    both = pa.chunked_array(asked.chunks + offered.cast(asked.type).chunks, asked.type)
+    ranks = pc.rank(both, tiebreaker="dense").to_numpy()
+    holds = _RELATIONS[condition.relation](ranks[None, len(asked) :], ranks[: len(asked), None])
+    return (holds & offered.is_valid().to_numpy()[None, :]) | asked.is_null().to_numpy()[:, None]
 
-def nearest(
-    queries: DataFrame,
-    documents: DataFrame,
-    k: int = HITS,
-    conditions: Sequence[Condition] = (),
-    broadcast_rows: int = BROADCAST_QUERIES,
-) -> DataFrame:
-    """Exactly the ``k`` most similar admitted documents of each query. Both sides must be ``usable``.
 
-    Up to ``broadcast_rows`` queries are broadcast; more are shuffled against the documents in tiles.
-    The work grows with queries times documents, so for many queries see ``approximate_nearest``.
-    """
-    queries = queries.select("query_id", "vector", *dict.fromkeys(condition.query_column for condition in conditions))
-    few = queries.limit(broadcast_rows + 1).toArrow()
-    if len(few) <= broadcast_rows:
-        return rank_hits(search_broadcast(few, documents, _hit_schema(queries, documents), k, conditions), k)
-    as_one_cell = [rows.withColumn("cell", F.lit(0)) for rows in (materialize(queries), documents)]
-    return rank_hits(search_cells(*as_one_cell, k, conditions).drop("cell"), k)
+def _best_hits(queries: pa.Table, documents: pa.Table, k: int, conditions: Sequence[Condition]) -> pa.Table:
+    """Each query's best ``k`` among one block of documents, by matrix products of bounded size."""
+    documents = documents.sort_by("doc_id")
+    offered = unit_rows(documents["vector"]).T
+    query_rows, document_rows, hit_scores = ([np.empty(0, dtype)] for dtype in (np.int64, np.int64, np.float64))
+    step = max(1, SCORES_AT_ONCE // max(len(documents), 1))
+    for start in range(0, len(queries) if len(documents) else 0, step):
+        some = queries.slice(start, step)
+        scores = unit_rows(some["vector"]) @ offered
+        grades = np.floor(scores * 10**SCORE_DECIMALS + 0.5)
+        for condition in conditions:
+            grades[~_admitted(some, documents, condition)] = -np.inf
+        rows = np.arange(len(some))
+        for _ in range(k):
+            best = grades.argmax(axis=1)
+            found = grades[rows, best] > -np.inf
+            query_rows.append(start + rows[found])
+            document_rows.append(best[found])
+            hit_scores.append(scores[rows, best][found])
+            grades[rows, best] = -np.inf
+    hits = documents.drop_columns("vector").take(np.concatenate(document_rows))
+    hits = hits.append_column("query_id", queries["query_id"].take(np.concatenate(query_rows)))
+    return hits.append_column("score", pa.array(np.concatenate(hit_scores)))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.text import doc_key
 from articleflow.operators.answers import ANSWER_PROMPT, Generator, generate_answers, render_prompt, with_context
+from articleflow.operators.approximate_search import approximate_nearest, search_index
 from articleflow.operators.embedding import Encoder
-from articleflow.operators.skew import join_salted, partition_by
-from articleflow.operators.vector_cells import VectorCells, approximate_nearest, search_index
-from articleflow.operators.vector_search import HITS, nearest, usable
-from articleflow.sources.index import DOCUMENTS, require_encoder
-from articleflow.sources.scratch import materialize
-from articleflow.sources.store import Store
+from articleflow.operators.vector_cells import VectorCells
+from articleflow.operators.vector_search import HIT_COLUMNS, HITS, nearest, usable
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import join_salted, partition_by
+from articleflow.sources.index import keyed_documents, require_encoder
+from articleflow.sources.store import Store, publish
 
 ANSWERS = "answers"
 COMPLETIONS = "completions"
@@ -21,35 +22,38 @@ COMPLETIONS = "completions"
 
 @dataclass(frozen=True)
 class Retriever:
-    """Finds the ``k`` closest of ``documents``, rows of ``(doc_id, text, vector)``, for ``(query_id, question)``."""
+    """Finds the ``k`` closest of ``documents``, rows of ``(doc_id, text, vector)``, for ``(query_id, question)``.
+
+    The search is exact, which suits up to some thousands of questions. With ``cells`` it is approximate.
+    """
 
     documents: DataFrame
     encoder: Encoder
-    approximate: bool = False
     k: int = HITS
     cells: VectorCells | None = None
 
     @classmethod
-    def of_index(cls, spark: SparkSession, location: str, encoder: Encoder, approximate: bool = False) -> "Retriever":
-        """Search a stored index, whose documents are then identified by ``doc_key``. Compact it first if it has copies."""
+    def of_index(cls, spark: SparkSession, location: str, encoder: Encoder) -> "Retriever":
+        """Search a stored index, whose documents are identified by ``doc_key``. Compact it first if it has copies."""
         index = Store(spark, location)
         require_encoder(index, encoder.describe())
-        return cls(index.read(DOCUMENTS).select(F.col("doc_key").alias("doc_id"), "text", "vector", "category"), encoder, approximate)
+        return cls(keyed_documents(index).select("doc_id", "text", "vector", "category"), encoder)
 
-    def prepared(self) -> "Retriever":
-        """A retriever whose cells are built now, once, instead of for each search."""
-        return replace(self, cells=self.cells or search_index(self._searchable(), self.k)) if self.approximate else self
+    def approximate(self, cells: VectorCells | None = None) -> "Retriever":
+        """A retriever for many questions, over stored cells of these documents or else cells that are built now."""
+        return replace(self, cells=cells or search_index(self._searchable(), self.k))
 
     def hits(self, questions: DataFrame) -> DataFrame:
-        """``(query_id, rank, doc_id, score)``; none for a question without a known word."""
+        """Materialized ``(query_id, rank, doc_id, score)``; none for a question without a known word."""
         embedded = usable(self.encoder.embed(questions.select("query_id", "question"), "question"), self.encoder.dims)
-        if self.approximate:
-            return approximate_nearest(embedded, self.cells or self._searchable(), self.k)
-        return nearest(embedded, self._searchable(), self.k).select("query_id", "rank", "doc_id", "score")
+        if self.cells:
+            return approximate_nearest(embedded, self.cells, self.k)
+        return materialize(nearest(embedded, self._searchable(), self.k).select(*HIT_COLUMNS))
 
     def prompts(self, questions: DataFrame, template: str = ANSWER_PROMPT) -> DataFrame:
         """Add ``doc_ids``, ``context`` and ``prompt`` to every question. The questions are read twice."""
-        return with_context(questions, self.hits(questions), self.documents).withColumn("prompt", render_prompt(template))
+        informed = with_context(questions, self.hits(questions), self.documents)
+        return informed.withColumn("prompt", render_prompt(template))
 
     def _searchable(self) -> DataFrame:
         return usable(self.documents.select("doc_id", "vector"), self.encoder.dims)
@@ -62,10 +66,7 @@ def answer(questions: DataFrame, retriever: Retriever, generator: Generator) ->
 
 def answer_questions(questions: DataFrame, retriever: Retriever, generator: Generator, location: str) -> DataFrame:
     """Store each question's answer with its supporting documents, in place of earlier answers."""
-    store = Store(questions.sparkSession, location)
-    written = store.replace(ANSWERS, answer(questions, retriever, generator))
-    store.commit()
-    return written
+    return publish(location, ANSWERS, answer(questions, retriever, generator))
 
 
 def complete_prompts(prompts: DataFrame, generator: Generator, location: str) -> DataFrame:
@@ -77,6 +78,7 @@ def complete_prompts(prompts: DataFrame, generator: Generator, location: str) ->
     keyed = materialize(prompts.withColumn("prompt_key", doc_key("prompt")))
     done = store.read(COMPLETIONS, "prompt_key STRING, answer STRING").where(F.col("answer").isNotNull())
     pending = keyed.select("prompt_key", "prompt").dropDuplicates(["prompt_key"]).join(done, "prompt_key", "left_anti")
-    store.upsert(COMPLETIONS, generate_answers(partition_by(pending, "prompt_key"), generator).drop("prompt"), ["prompt_key"])
+    completions = generate_answers(partition_by(pending, "prompt_key"), generator).drop("prompt")
+    store.upsert(COMPLETIONS, completions, ["prompt_key"])
     store.commit()
     return join_salted(keyed, store.read(COMPLETIONS), ["prompt_key"], ["query_id"]).drop("prompt_key")

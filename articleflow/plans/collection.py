@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.payloads import to_json
-from articleflow.operators.backlog import PAGE_SIZE, assign_search_terms, continue_backlog, gate_daily, number_polls, page_backlog
+from articleflow.operators.backlog import PAGE_SIZE, continue_backlog, page_backlog
 from articleflow.operators.envelopes import STATUS_DRAINED, check_envelopes, envelope, pack_envelopes, parse_envelopes
 from articleflow.operators.feeds import atom_payloads, news_payloads, payload_articles
 from articleflow.operators.messages import undeliverable
-from articleflow.operators.skew import partition_by
+from articleflow.operators.polling import POLL_ORDER, assign_search_terms, gate_daily, number_polls
+from articleflow.scaling.scratch import cached, materialize
+from articleflow.scaling.skew import partition_by
 from articleflow.schemas import ARTICLE_COLUMNS, JSON_ARTICLE, TABLES
 from articleflow.sources.http import Transport, fetch_feeds
-from articleflow.sources.scratch import cached, materialize
-from articleflow.sources.store import Store
+from articleflow.sources.store import Store, publish
 
 BACKLOG = "articles"
 FETCHED_DAYS = "fetched_days"
@@ -50,10 +51,13 @@ def publish_atom_polls(fetches: DataFrame, terms: DataFrame, location: str) -> D
     with cached(responses):
         store.replace(ENVELOPES, _json_lines(responses), "text")
         outcomes = responses.select(
-            "fetch_id", F.coalesce("envelope.status", F.lit("failed")).alias("status"), F.col("envelope.totalResults").alias("total_results")
+            "fetch_id",
+            F.coalesce("envelope.status", F.lit("failed")).alias("status"),
+            F.col("envelope.totalResults").alias("total_results"),
         )
-        polls = assign_search_terms(number_polls(fetches), terms).join(outcomes, "fetch_id")
-        written = store.replace(POLLS, polls.select("fetch_id", "feed_id", "tick", "term", "request", "status", "total_results"))
+        ticks = number_polls(fetches.where(F.col("feed_kind") == "atom").select("feed_id", *POLL_ORDER))
+        polls = assign_search_terms(ticks, terms).select("fetch_id", "feed_id", "tick", "term", "request")
+        written = store.replace(POLLS, polls.join(outcomes, "fetch_id"))
     store.commit()
     return written
 
@@ -61,7 +65,7 @@ def publish_atom_polls(fetches: DataFrame, terms: DataFrame, location: str) -> D
 def load_backlog(articles: DataFrame, location: str) -> None:
     """Start a stored backlog from articles that already have their ``seq``. An existing one is left as it is."""
     store = Store(articles.sparkSession, location)
-    if not store.has(BACKLOG):
+    if BACKLOG not in store.tables:
         store.append(BACKLOG, articles.select("seq", *ARTICLE_COLUMNS, F.lit(None).cast("bigint").alias("fetch_id")))
         store.commit()
 
@@ -78,8 +82,11 @@ def collect_daily_news(fetches: DataFrame, location: str) -> DataFrame:
     admitted = store.append(FETCHED_DAYS, gate_daily(news, store.read(FETCHED_DAYS, "feed_id BIGINT, day DATE")))
     if store.exists and admitted.isEmpty():
         return store.read(BACKLOG)
-    articles = payload_articles(news_payloads(news.join(admitted, "fetch_id", "left_semi"))).withColumnRenamed("origin_id", "fetch_id")
-    store.append(BACKLOG, continue_backlog(store.read(BACKLOG), articles, ["received_at", "fetch_id", "position"]))
+    responses = news_payloads(news.join(admitted, "fetch_id", "left_semi"))
+    articles = payload_articles(responses).withColumnRenamed("origin_id", "fetch_id")
+    queued = continue_backlog(store.read(BACKLOG), articles, ["received_at", "fetch_id", "position"])
+    store.append(BACKLOG, queued.select("seq", *ARTICLE_COLUMNS, "fetch_id"))
+    store.merge_small_folders()
     store.commit()
     return store.read(BACKLOG)
 
@@ -109,7 +116,7 @@ def serve_backlog(backlog: DataFrame, location: str, max_pages: int | None = Non
         return store.read(PAGES)
 
     served = waiting if max_pages is None else min(waiting, max_pages * size)
-    n_pages, drained = -(-served // size), served == waiting
+    n_pages, drained = (served + size - 1) // size, served == waiting
     now = F.lit(datetime.now(timezone.utc))
     pages = pack_envelopes(page_backlog(backlog, cursor, size).where(F.col("page") < n_pages), "page", "seq", now)
     with cached(pages):
@@ -131,17 +138,12 @@ def serve_backlog(backlog: DataFrame, location: str, max_pages: int | None = Non
 
 def audit_envelopes(lines: DataFrame, location: str) -> DataFrame:
     """Check every envelope line's header against its list, and keep the malformed lines verbatim."""
-    verdict = F.col("verdict")
-    checked = materialize(check_envelopes(parse_envelopes(lines)).withColumn("raw", F.when(verdict == "malformed", F.col("raw"))))
-    store = Store(lines.sparkSession, location)
-    store.replace(QUARANTINE, checked.where(verdict == "malformed").select(F.col("raw").alias("value")), "text")
-    store.commit()
+    malformed = F.col("verdict") == "malformed"
+    checked = materialize(check_envelopes(parse_envelopes(lines)).withColumn("raw", F.when(malformed, F.col("raw"))))
+    publish(location, QUARANTINE, checked.where(malformed).select(F.col("raw").alias("value")), "text")
     return checked.drop("raw")
 
 
 def quarantine_records(records: DataFrame, location: str) -> DataFrame:
     """Store the topic records that carry no text, with their bytes and the reason, for inspection and replay."""
-    store = Store(records.sparkSession, location)
-    written = store.replace(QUARANTINE, undeliverable(records))
-    store.commit()
-    return written
+    return publish(location, QUARANTINE, undeliverable(records))

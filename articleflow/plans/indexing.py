@@ -1,36 +1,43 @@
-"""Building and maintaining the search index. Each job publishes one new version, or none if it stops."""
+"""Building and maintaining the search index. Each job publishes one new version, or none if it stops.
+
+The jobs that rewrite the index take the documents to start from. These are usually its own, from
+``sources.index.read_documents``, but may be any table in the shape of ``article_index``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from articleflow.functions.payloads import to_json
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.documents import (
     Enricher,
     absent_from,
-    categorize,
     compact_documents,
-    export_lines,
-    latest_versions,
-    newer_versions,
     reembed,
+    relabel,
+    searchable_texts,
+    to_export_shape,
     to_index_documents,
 )
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.messages import dedup_articles, deliveries
-from articleflow.operators.skew import partition_by
+from articleflow.operators.revisions import latest_versions, newer_versions
 from articleflow.operators.text_search import build_postings
 from articleflow.operators.vector_cells import VectorCells, build_cells
 from articleflow.operators.vector_search import usable
-from articleflow.schemas import EXPORT_KEYS, INDEX_COLUMNS
+from articleflow.scaling.scratch import cached
+from articleflow.scaling.skew import partition_by
+from articleflow.schemas import DIMS
+from articleflow.sources.connectors import read_exported
 from articleflow.sources.index import DOCUMENTS, QUARANTINE, open_index, require_encoder
-from articleflow.sources.scratch import cached, materialize
-from articleflow.sources.store import Store
+from articleflow.sources.store import Store, publish
 
 LATEST = "latest"
 POSTINGS = "postings"
 CENTRES = "centres"
 MEMBERS = "members"
-SETTLED_SHARE = 0.95
 
 
 def load_documents(documents: DataFrame, location: str) -> DataFrame:
@@ -41,81 +48,58 @@ def load_documents(documents: DataFrame, location: str) -> DataFrame:
     return index.read(DOCUMENTS)
 
 
-def _replace_checked(index: Store, documents: DataFrame) -> DataFrame:
-    """Stage fitting documents as the index and the others as its quarantine; return both."""
-    fits = F.col("reject_reason").isNull()
-    with cached(documents):
-        return index.replace(DOCUMENTS, documents.where(fits)).unionByName(index.replace(QUARANTINE, documents.where(~fits)))
-
-
 def load_conforming(documents: DataFrame, location: str) -> DataFrame:
     """Make the documents that fit the mapping the index, and quarantine the rest. Returns both kinds."""
     index = open_index(documents.sparkSession, location)
-    written = _replace_checked(index, to_index_documents(documents, index.properties["dims"]))
-    index.commit(encoder=None)
-    return written
+    return _publish_checked(index, to_index_documents(documents, index.properties["dims"]), encoder=None)
 
 
 def backfill_index(records: DataFrame, enricher: Enricher, location: str) -> DataFrame:
     """Rebuild the index from the whole topic, quarantining what its mapping rejects. Returns both kinds."""
     index = open_index(records.sparkSession, location, enricher.encoder.dims)
-    with cached(partition_by(dedup_articles(deliveries(records)), "doc_key")) as articles:
-        written = _replace_checked(index, enricher.enrich(articles))
-    index.commit(encoder=enricher.encoder.describe(), dims=enricher.encoder.dims)
-    return written
+    documents = enricher.enrich(_earliest_articles(records))
+    return _publish_checked(index, documents, encoder=enricher.encoder.describe(), dims=enricher.encoder.dims)
 
 
 def append_enriched(index: Store, articles: DataFrame, enricher: Enricher) -> None:
     """Stage the index documents of new articles, one per text."""
     require_encoder(index, enricher.encoder.describe())
-    with cached(partition_by(articles, "doc_key")) as spread:
-        index.append(DOCUMENTS, enricher.enrich(spread))
+    index.append(DOCUMENTS, enricher.enrich(articles))
     index.properties["encoder"] = enricher.encoder.describe()
 
 
 def merge_new_articles(records: DataFrame, enricher: Enricher, location: str) -> DataFrame:
     """Enrich and insert only the topic's texts that the index lacks. Returns the whole index."""
     index = open_index(records.sparkSession, location, enricher.encoder.dims)
-    articles = materialize(dedup_articles(deliveries(records)))
-    append_enriched(index, absent_from(articles, index.read(DOCUMENTS)), enricher)
+    with cached(_earliest_articles(records)) as articles:
+        append_enriched(index, absent_from(articles, index.read(DOCUMENTS)), enricher)
     index.commit()
     return index.read(DOCUMENTS)
 
 
-def compact_index(index: Store) -> DataFrame:
+def compact_index(documents: DataFrame, location: str) -> DataFrame:
     """Rewrite the index with the earliest document of each text. Returns it with the copies ``removed``."""
-    with cached(compact_documents(index.read(DOCUMENTS))) as compacted:
-        written = index.replace(DOCUMENTS, compacted.select(*INDEX_COLUMNS))
-        removals = index.replace("removed", compacted.where(F.col("removed") > 0).select("doc_key", "removed"))
-    index.commit()
-    return written.join(removals, "doc_key", "left").fillna(0, ["removed"])
+    return _rewrite(compact_documents(documents), location, ["removed"])
 
 
-def reembed_index(index: Store, encoder: Encoder) -> DataFrame:
-    """Give every document a vector from this encoder. Returns them with ``outcome`` and ``similarity``."""
-    renewed = materialize(reembed(index.read(DOCUMENTS), encoder))
-    index.replace(DOCUMENTS, to_index_documents(renewed, encoder.dims))
-    index.commit(encoder=encoder.describe(), dims=encoder.dims)
-    return renewed
+def reembed_index(documents: DataFrame, encoder: Encoder, location: str) -> DataFrame:
+    """Rewrite the index with this encoder's vectors, and record it. Returns it with ``outcome`` and ``similarity``."""
+    renewed = reembed(documents, encoder)
+    return _rewrite(renewed, location, ["outcome", "similarity"], encoder=encoder.describe(), dims=encoder.dims)
 
 
-def relabel_index(index: Store, encoder: Encoder, classifier: Classifier) -> DataFrame:
-    """Give every document this classifier's category for its text. Returns them with their ``old_category``."""
-    stored = index.read(DOCUMENTS).withColumnsRenamed({"vector": "stored_vector", "category": "old_category"})
-    relabeled = materialize(categorize(stored, encoder, classifier).drop("vector").withColumnRenamed("stored_vector", "vector"))
-    index.replace(DOCUMENTS, relabeled.select(*INDEX_COLUMNS))
-    index.commit()
-    return relabeled
+def relabel_index(documents: DataFrame, encoder: Encoder, classifier: Classifier, location: str) -> DataFrame:
+    """Rewrite the index with this classifier's categories. Returns it with each ``old_category``."""
+    return _rewrite(relabel(documents, encoder, classifier), location, ["old_category"])
 
 
-def export_index(documents: DataFrame, location: str) -> DataFrame:
-    """Write the searchable documents as JSON lines, in place of an earlier export. Returns them read back."""
+def export_index(documents: DataFrame, location: str, dims: int = DIMS) -> DataFrame:
+    """Write one JSON line per searchable text, in place of an earlier export. Returns the lines read back."""
     store = Store(documents.sparkSession, location)
-    store.replace(DOCUMENTS, export_lines(to_index_documents(documents)), "text")
+    exported = to_export_shape(searchable_texts(documents, dims))
+    store.replace(DOCUMENTS, exported.select(to_json(F.struct("*")).alias("value")), "text")
     store.commit()
-    schema = ", ".join(f"`{key}` {INDEX_COLUMNS[column]}" for column, key in EXPORT_KEYS.items())
-    exported = store.spark.read.schema(schema).option("mode", "FAILFAST").json(store.folders(DOCUMENTS))
-    return exported.toDF(*EXPORT_KEYS)
+    return read_exported(store.spark, store.folders(DOCUMENTS))
 
 
 def upsert_by_url(articles: DataFrame, location: str) -> DataFrame:
@@ -123,29 +107,48 @@ def upsert_by_url(articles: DataFrame, location: str) -> DataFrame:
     store = Store(articles.sparkSession, location)
     candidates = latest_versions(articles)
     store.upsert(LATEST, newer_versions(candidates, store.read(LATEST, candidates.schema)), ["url"])
+    store.merge_small_folders()
     store.commit()
     return store.read(LATEST)
 
 
 def store_postings(documents: DataFrame, location: str) -> DataFrame:
-    """Store the inverted word index sorted by term, so that a lookup can skip most row groups."""
-    store = Store(documents.sparkSession, location)
-    order = ("field", "term", "doc_id")
-    written = store.replace(POSTINGS, build_postings(documents).repartitionByRange(*order).sortWithinPartitions(*order))
-    store.commit()
-    return written
+    """Store the inverted word index. Every file is sorted by term, so a lookup can skip most of its pages."""
+    return publish(location, POSTINGS, build_postings(documents).sortWithinPartitions("term", "field", "doc_id"))
 
 
-def store_vector_cells(documents: DataFrame, location: str) -> VectorCells:
-    """Store cell centres and each searchable document's cell, for ``approximate_nearest``."""
+def store_vector_cells(documents: DataFrame, location: str, dims: int = DIMS) -> VectorCells:
+    """Store cell centres and each searchable document's cell, for approximate search."""
     store = Store(documents.sparkSession, location)
-    with cached(usable(documents.select("doc_id", "vector"))) as searchable:
-        cells = build_cells(searchable, settled_share=SETTLED_SHARE)
-        store.replace(CENTRES, cells.centre_table())
+    with cached(usable(documents.select("doc_id", "vector"), dims)) as searchable:
+        cells = build_cells(searchable, settle=True)
+        store.replace(CENTRES, cells.centre_table().coalesce(1))
         members = store.replace(MEMBERS, cells.members.sortWithinPartitions("cell"))
     store.commit()
     return VectorCells(cells.centres, members)
 
 
 def load_vector_cells(store: Store) -> VectorCells:
+    """What ``store_vector_cells`` stored. Documents that were indexed since are not among the members."""
     return VectorCells.from_tables(store.read(CENTRES), store.read(MEMBERS).drop("similarity"))
+
+
+def _earliest_articles(records: DataFrame) -> DataFrame:
+    return partition_by(dedup_articles(deliveries(records)), "doc_key")
+
+
+def _publish_checked(index: Store, documents: DataFrame, **properties) -> DataFrame:
+    """Make the fitting documents the index and the others its quarantine; return both."""
+    table = F.when(F.col("reject_reason").isNull(), DOCUMENTS).otherwise(QUARANTINE)
+    index.replace_split([DOCUMENTS, QUARANTINE], documents, table)
+    index.commit(**properties)
+    return index.read(DOCUMENTS).unionByName(index.read(QUARANTINE))
+
+
+def _rewrite(documents: DataFrame, location: str, remarks: Sequence[str], **properties) -> DataFrame:
+    index = open_index(documents.sparkSession, location)
+    index.properties |= properties
+    stored = to_index_documents(documents, index.properties["dims"], remarks)
+    written = index.replace(DOCUMENTS, stored, remarks=remarks)
+    index.commit()
+    return written

@@ -3,68 +3,83 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from itertools import product
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.operators.classifier import HIDDEN_LAYERS, Classifier, accuracy, fit_classifier
+from articleflow.operators import labels
+from articleflow.operators.classifier import HIDDEN_LAYERS, ITERATIONS, Classifier, accuracy, fit_classifier
 from articleflow.operators.embedding import Encoder
-from articleflow.operators.labels import (
-    SAMPLE_FRACTION,
-    in_sample,
-    in_training_set,
-    keep_categories,
-    label_dictionary,
-    label_names,
-    labeled_examples,
-    with_row_id,
-)
-from articleflow.operators.skew import shuffle_width
+from articleflow.scaling.bounded import collect_bounded
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import shuffle_width
 from articleflow.sources.models import LABELS, load_classifier, save_classifier
-from articleflow.sources.scratch import materialize
-from articleflow.sources.store import Store
+from articleflow.sources.store import Store, publish
 
 CORPUS = "corpus"
+# Every task sends back a whole gradient in every iteration, so tasks with fewer rows cost more than they save.
+ROWS_PER_TRAINING_TASK = 1_000
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """Embedded ``rows``, each with a ``row_id`` and whether it is ``held_out``, and their label dictionary."""
+
+    rows: DataFrame
+    dictionary: pa.Table
+    encoder: Encoder
+
+    @classmethod
+    def embed(cls, examples: DataFrame, encoder: Encoder) -> "_Examples":
+        embedded = encoder.embed(examples.repartition(shuffle_width(examples)))
+        rows = materialize(labels.with_row_id(embedded).withColumn("held_out", ~labels.in_training_set()))
+        dictionary = collect_bounded(labels.label_dictionary(rows), labels.MAX_LABELS, "categories").sort_by("label")
+        for entry in dictionary.to_pylist():
+            log.info("label %(label)d, %(category)s: %(n_rows)d rows, %(n_embedded)d of them embedded", entry)
+        return cls(rows, dictionary, encoder)
+
+    @property
+    def count(self) -> int:
+        return sum(self.dictionary["n_rows"].to_pylist())
+
+    def fit(self, hold_out: bool, hidden: Sequence[int] = HIDDEN_LAYERS, iterations: int = ITERATIONS) -> Classifier:
+        rows = self.rows.where(~F.col("held_out")) if hold_out else self.rows
+        names, tasks = self.dictionary["category"].to_pylist(), 1 + self.count // ROWS_PER_TRAINING_TASK
+        return fit_classifier(rows.coalesce(tasks), names, hidden, iterations, self.encoder.dims)
+
+    def save(self, classifier: Classifier, location: str) -> Classifier:
+        """Publish the classifier with the dictionary, and return it as the enrichment jobs will load it."""
+        spark = self.rows.sparkSession
+        save_classifier(location, classifier, spark.createDataFrame(self.dictionary).coalesce(1), self.encoder)
+        return load_classifier(spark, location, self.encoder)
+
+
 def import_corpus(corpus: DataFrame, location: str) -> DataFrame:
     """Store the rows of the allowed categories, each with a ``row_id`` that stays the same from then on."""
-    store = Store(corpus.sparkSession, location)
-    written = store.replace(CORPUS, with_row_id(keep_categories(corpus)))
-    store.commit()
-    return written
+    return publish(location, CORPUS, labels.with_row_id(labels.keep_categories(corpus)))
 
 
 def save_dictionary(dictionary: DataFrame, location: str) -> DataFrame:
-    """Save a label dictionary in place of an older one, and return the saved copy."""
-    store = Store(dictionary.sparkSession, location)
-    store.replace(LABELS, dictionary)
-    store.commit()
-    return Store(store.spark, location).read(LABELS)
-
+    """Save a label dictionary in place of an older one, and return the reloaded copy."""
+    publish(location, LABELS, dictionary)
+    return Store(dictionary.sparkSession, location).read(LABELS)
 
-def _prepare(examples: DataFrame, encoder: Encoder) -> tuple[DataFrame, DataFrame]:
-    """The embedded examples with a ``row_id``, evenly spread, and their label dictionary."""
-    embedded = materialize(with_row_id(encoder.embed(examples.repartition(shuffle_width(examples)))))
-    dictionary = materialize(label_dictionary(embedded))
-    for entry in dictionary.collect():
-        log.info("label %d, %s: %d rows, %d of them embedded", entry.label, entry.category, entry.n_rows, entry.n_embedded)
-    return embedded, dictionary
 
-
-def train_classifier(corpus: DataFrame, encoder: Encoder, location: str, sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
+def train_classifier(
+    corpus: DataFrame, encoder: Encoder, location: str, sample_fraction: float = labels.SAMPLE_FRACTION
+) -> DataFrame:
     """Fit on 70% of a sample and save the model with its labels.
 
     Returns the other 30%, predicted by the reloaded model, with their ``accuracy`` on every row.
     """
-    embedded, dictionary = _prepare(labeled_examples(corpus).where(in_sample(sample_fraction)), encoder)
-    fitted = fit_classifier(embedded.where(in_training_set()), label_names(dictionary), dims=encoder.dims)
-    save_classifier(location, fitted, dictionary, encoder)
-    scored = load_classifier(corpus.sparkSession, location, encoder).score(embedded.where(~in_training_set()))
+    examples = _Examples.embed(labels.labeled_examples(corpus).where(labels.in_sample(sample_fraction)), encoder)
+    scored = examples.save(examples.fit(hold_out=True), location).score(examples.rows.where("held_out"))
     report = materialize(scored.select("row_id", "text", "category", "label", "prediction", "correct"))
     share = report.agg(accuracy()).first()[0]
     log.info("held-out accuracy: %s", share)
@@ -73,9 +88,8 @@ def train_classifier(corpus: DataFrame, encoder: Encoder, location: str, sample_
 
 def retrain_classifier(corpus: DataFrame, encoder: Encoder, location: str) -> Classifier:
     """Fit on the whole corpus, replace the saved model and labels, and return the reloaded model."""
-    embedded, dictionary = _prepare(labeled_examples(corpus), encoder)
-    save_classifier(location, fit_classifier(embedded, label_names(dictionary), dims=encoder.dims), dictionary, encoder)
-    return load_classifier(corpus.sparkSession, location, encoder)
+    examples = _Examples.embed(labels.labeled_examples(corpus), encoder)
+    return examples.save(examples.fit(hold_out=False), location)
 
 
 def tune_classifier(
@@ -90,24 +104,24 @@ def tune_classifier(
     Ties go to fewer iterations, then to the smaller network. The fits run side by side.
     """
     spark = corpus.sparkSession
-    embedded, dictionary = _prepare(labeled_examples(corpus), encoder)
-    labels = label_names(dictionary)
-    train, test = embedded.where(in_training_set()), embedded.where(~in_training_set())
+    examples = _Examples.embed(labels.labeled_examples(corpus), encoder)
+    held_out = examples.rows.where("held_out")
 
     def try_candidate(candidate: tuple[int, Sequence[int]]) -> tuple[Classifier, float | None]:
         iterations, hidden = candidate
-        fitted = fit_classifier(train, labels, hidden, iterations, encoder.dims)
-        return fitted, fitted.score(test).agg(accuracy()).first()[0]
+        fitted = examples.fit(hold_out=True, hidden=hidden, iterations=iterations)
+        return fitted, fitted.score(held_out).agg(accuracy()).first()[0]
 
     candidates = list(product(sorted(lengths), sorted(shapes, key=sum)))
     with ThreadPoolExecutor(len(candidates)) as pool:
-        results = list(pool.map(inheritable_thread_target(spark)(try_candidate), candidates))
-    best = max(range(len(candidates)), key=lambda place: results[place][1] or 0.0)
-    save_classifier(location, results[best][0], dictionary, encoder)
+        classifiers, accuracies = zip(*pool.map(inheritable_thread_target(spark)(try_candidate), candidates))
+    best = max(range(len(candidates)), key=lambda place: accuracies[place] or 0.0)
+    examples.save(classifiers[best], location)
 
-    n_rows, n_test = embedded.agg(F.count("*"), F.count_if(~in_training_set())).first()
+    n_test = held_out.count()
     report = [
-        ("-".join(map(str, hidden)), iterations, n_rows, n_test, results[place][1], place == best)
+        ("-".join(map(str, hidden)), iterations, examples.count, n_test, accuracies[place], place == best)
         for place, (iterations, hidden) in enumerate(candidates)
     ]
-    return spark.createDataFrame(report, "hidden STRING, iterations INT, n_rows BIGINT, n_test BIGINT, accuracy DOUBLE, best BOOLEAN")
+    schema = "hidden STRING, iterations INT, n_rows BIGINT, n_test BIGINT, accuracy DOUBLE, best BOOLEAN"
+    return spark.createDataFrame(report, schema)

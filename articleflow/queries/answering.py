@@ -5,50 +5,54 @@ from pyspark.sql import functions as F
 
 from articleflow.operators import chat
 from articleflow.operators.answers import HISTORY_PROMPT, Generator, quote_context
-from articleflow.plans import answering, end_to_end
-from articleflow.plans.answering import Retriever
-from articleflow.queries.inputs import documents, encoder, enricher, saved_questions
-from articleflow.sources.scratch import materialize, new_location
+from articleflow.plans import answering
+from articleflow.queries.inputs import chat_questions, enricher, request_id, retriever, saved_questions
+from articleflow.scaling.scratch import materialize, new_location
 from articleflow.sources.tables import read_table, stream_table
+from articleflow.streaming import end_to_end
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as one ordered transcript."""
+    """Every conversation as one transcript of ``role: text`` lines in turn order, retries once."""
     return chat.chat_transcripts(read_table(spark, data_dir, "chat_turns"))
 
 
 def chat_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user message with its conversation up to that point."""
+    """Every user message with the transcript of its conversation up to and including it."""
     return chat.chat_history(read_table(spark, data_dir, "chat_turns"))
 
 
 def build_history_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each conversation's latest question, a prompt of question, retrieved context and history."""
-    latest = chat.latest_questions(read_table(spark, data_dir, "chat_turns")).withColumnRenamed("message_id", "query_id")
-    retriever = Retriever(documents(spark, data_dir), encoder(spark, data_dir), approximate=True)
-    prompts = retriever.prompts(materialize(latest), HISTORY_PROMPT)
+    latest = chat.latest_questions(read_table(spark, data_dir, "chat_turns"))
+    questions = materialize(latest.withColumnRenamed("message_id", "query_id"))
+    prompts = retriever(spark, data_dir).approximate().prompts(questions, HISTORY_PROMPT)
     return prompts.select("conv_id", F.col("query_id").alias("message_id"), "history", "doc_ids", "prompt")
 
 
 def answer_questions(spark: SparkSession, data_dir: str, generator: Generator = quote_context) -> DataFrame:
-    """Every saved question with its three closest documents, its prompt, and an answer or an error."""
-    questions = saved_questions(spark, data_dir).select("query_id", "question")
-    retriever = Retriever(documents(spark, data_dir), encoder(spark, data_dir))
-    answers = answering.answer_questions(questions, retriever, generator, new_location(spark, "answers"))
-    return answers.withColumnRenamed("query_id", "request_id")
+    """Answer every saved question from its three closest documents.
+
+    Each is stored with those documents, its prompt, and either an answer or the generator's error.
+    """
+    questions, location = saved_questions(spark, data_dir), new_location(spark, "answers")
+    answers = answering.answer_questions(questions, retriever(spark, data_dir), generator, location)
+    return answers.select(request_id(), "question", "doc_ids", "context", "prompt", "answer", "error")
 
 
 def generate_model_answers(spark: SparkSession, data_dir: str, generator: Generator = quote_context) -> DataFrame:
-    """A stored completion, or its error, for the retrieval prompt of every question in the chat log."""
-    asked = chat.user_messages(read_table(spark, data_dir, "chat_turns"))
-    questions = asked.select(F.col("message_id").alias("query_id"), F.col("text").alias("question"))
-    prompts = Retriever(documents(spark, data_dir), encoder(spark, data_dir), approximate=True).prompts(questions)
-    completed = answering.complete_prompts(prompts.select("query_id", "doc_ids", "prompt"), generator, new_location(spark, "completions"))
+    """A stored completion, or its error, for the retrieval prompt of every question in the chat log.
+
+    The model is called once per distinct prompt, so a popular question costs one call.
+    """
+    prompts = retriever(spark, data_dir).approximate().prompts(chat_questions(spark, data_dir))
+    location = new_location(spark, "completions")
+    completed = answering.complete_prompts(prompts.select("query_id", "doc_ids", "prompt"), generator, location)
     return completed.withColumnRenamed("query_id", "message_id")
 
 
 def feeds_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect and index all raw feeds and uploads, and find three supporting articles for every saved question."""
+    """Run the whole system: publish and index all raw feeds and uploads, and find three articles per saved question."""
     fetches, uploads = stream_table(spark, data_dir, "feed_fetches"), stream_table(spark, data_dir, "manual_uploads")
     questions, location = saved_questions(spark, data_dir), new_location(spark, "system")
     hits = end_to_end.feeds_to_answers(fetches, uploads, questions, enricher(spark, data_dir), location)

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from articleflow.functions.text import doc_key
 from articleflow.operators import labels
 from articleflow.operators.classifier import evaluate
-from articleflow.operators.skew import fill_cores
 from articleflow.plans import training
 from articleflow.plans.indexing import relabel_index
-from articleflow.queries.inputs import classifier, documents, encoder, stored_index
-from articleflow.sources.scratch import new_location
-from articleflow.sources.store import Store
+from articleflow.queries.inputs import classifier, documents, encoder
+from articleflow.scaling.scratch import new_location
+from articleflow.scaling.skew import fill_cores
 from articleflow.sources.tables import read_table
 
 
@@ -19,61 +17,75 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labeled_texts")
 
 
+def _embedded_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoder(spark, data_dir).embed(fill_cores(labels.labeled_examples(_corpus(spark, data_dir))))
+
+
 def sample_and_split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct labelled text with its ``copies`` and whether it is unused, for training or for testing."""
-    drawn = labels.labeled_examples(_corpus(spark, data_dir)).select(doc_key("text").alias("doc_key"), labels.assignment().alias("assignment"))
-    return drawn.groupBy("doc_key", "assignment").agg(F.count("*").alias("copies")).select("doc_key", "copies", "assignment")
+    """Each distinct labelled text as unused (50%), for training (35%) or for testing (15%).
+
+    The draw depends on the text alone, so no copy of a training text leaks into the test set, and
+    added rows never move a text.
+    """
+    return labels.assign_texts(labels.labeled_examples(_corpus(spark, data_dir)))
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved dictionary of categories, with each one's rows before and after embedding."""
-    embedded = encoder(spark, data_dir).embed(labels.keep_categories(_corpus(spark, data_dir)))
+    """Number the categories by frequency and save that dictionary.
+
+    Comparing ``n_rows`` with ``n_embedded`` shows whether the encoder's vocabulary fails a class.
+    """
+    embedded = encoder(spark, data_dir).embed(fill_cores(labels.keep_categories(_corpus(spark, data_dir))))
     return training.save_dictionary(labels.label_dictionary(embedded), new_location(spark, "labels"))
 
 
 def encode_and_decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's category as a class number of the saved dictionary, and that number's name."""
-    counts = labels.keep_categories(_corpus(spark, data_dir)).groupBy("category").agg(F.count("*").alias("n_rows"))
-    names = labels.label_names(training.save_dictionary(labels.number_categories(counts), new_location(spark, "labels")))
-    encoded = documents(spark, data_dir).select("doc_id", "category", labels.encode_labels(F.col("category"), names).alias("label"))
+    """Each document's category as a class number of the saved dictionary, and that number's name.
+
+    Null and unseen categories share one extra number, which reads back as ``unknown``.
+    """
+    dictionary = labels.number_categories(labels.keep_categories(_corpus(spark, data_dir)))
+    names = labels.label_names(training.save_dictionary(dictionary, new_location(spark, "labels")))
+    categories = documents(spark, data_dir).select("doc_id", "category")
+    encoded = categories.withColumn("label", labels.encode_labels(F.col("category"), names))
     return encoded.withColumn("decoded", labels.decode_labels(F.col("label"), names))
 
 
 def classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved classifier's category for every waiting article that has content."""
-    model = encoder(spark, data_dir)
+    """The saved classifier's category, and its probability, for every waiting article that has content."""
     waiting = read_table(spark, data_dir, "news_backlog").where(F.col("content").isNotNull()).select("seq", "content")
-    classified = classifier(spark, data_dir, model).classify(model.embed(waiting, "content"))
+    classified = classifier(spark, data_dir).classify(encoder(spark, data_dir).embed(fill_cores(waiting), "content"))
     return classified.select("seq", F.col("prediction").alias("class_index"), "category", "probability")
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled text beside its true and predicted class."""
-    model = encoder(spark, data_dir)
-    scored = classifier(spark, data_dir, model).score(model.embed(fill_cores(labels.labeled_examples(_corpus(spark, data_dir)))))
+    """Every labelled text beside its true and predicted class, for reading through the classifier's mistakes."""
+    scored = classifier(spark, data_dir).score(_embedded_examples(spark, data_dir))
     return scored.select("text", "category", "label", "prediction", "predicted_category", "correct")
 
 
 def evaluate_saved_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved classifier's confusion counts, precision, recall and accuracy on the labelled corpus."""
-    model = encoder(spark, data_dir)
-    saved = classifier(spark, data_dir, model)
-    return evaluate(saved.score(model.embed(fill_cores(labels.labeled_examples(_corpus(spark, data_dir))))), saved.labels)
+    saved = classifier(spark, data_dir)
+    return evaluate(saved.score(_embedded_examples(spark, data_dir)), saved.labels)
 
 
 def train_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a classifier on half of the corpus; returns its held-out predictions."""
+    """Train and save a classifier, and report its predictions and accuracy on held-out rows.
+
+    The rows are those that ``sample_and_split_corpus`` assigns to training and testing.
+    """
     return training.train_classifier(_corpus(spark, data_dir), encoder(spark, data_dir), new_location(spark, "model"))
 
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out accuracy of two network shapes at two training lengths; the best is saved."""
+    """The held-out accuracy of two network shapes at two training lengths; the best model is saved."""
     return training.tune_classifier(_corpus(spark, data_dir), encoder(spark, data_dir), new_location(spark, "model"))
 
 
 def retrain_and_relabel_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's category before and after retraining on the whole corpus."""
+    """Retrain on the whole corpus and rewrite the index; each document's category before and after."""
     model = encoder(spark, data_dir)
     retrained = training.retrain_classifier(_corpus(spark, data_dir), model, new_location(spark, "model"))
-    relabeled = relabel_index(Store(spark, stored_index(spark, data_dir)), model, retrained)
+    relabeled = relabel_index(documents(spark, data_dir), model, retrained, new_location(spark, "index"))
     return relabeled.select("doc_id", "old_category", F.col("category").alias("new_category"))

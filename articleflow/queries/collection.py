@@ -7,7 +7,7 @@ from articleflow.operators import feeds
 from articleflow.operators.messages import decode_messages
 from articleflow.plans import collection
 from articleflow.queries.inputs import source_name
-from articleflow.sources.scratch import new_location
+from articleflow.scaling.scratch import new_location
 from articleflow.sources.tables import read_table, stream_table
 from articleflow.sources.topic import FolderTopic
 from articleflow.streaming.publishing import ingest_feeds, relay_envelopes
@@ -30,22 +30,34 @@ def _flat_articles(payloads: DataFrame, id_name: str, *keys: str) -> DataFrame:
 
 
 def normalize_atom_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of all well-formed Atom responses, as articles."""
+    """The entries of all well-formed Atom responses, as articles.
+
+    The summary is both description and content, texts are not trimmed, and authors are joined by commas.
+    """
     return _flat_articles(feeds.atom_payloads(read_table(spark, data_dir, "feed_fetches")), "fetch_id", "position")
 
 
 def normalize_news_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items of all readable news responses, as articles."""
+    """The items of all readable news responses, as articles.
+
+    Missing fields get placeholders, and sub-stories follow the snippet in the content.
+    """
     return _flat_articles(feeds.news_payloads(read_table(spark, data_dir, "feed_fetches")), "fetch_id", "position")
 
 
 def normalize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete manual uploads, as articles."""
+    """The manual uploads that have a title, an author and content, as articles.
+
+    The description is the opening of the content, and the time of receipt is the time of publication.
+    """
     return _flat_articles(feeds.upload_payloads(read_table(spark, data_dir, "manual_uploads")), "upload_id")
 
 
 def ingest_feeds_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the articles of all responses and uploads, and read the topic back."""
+    """Publish one JSON message per article of all responses and uploads, and read the topic back.
+
+    Unreadable responses and incomplete uploads are kept in the topic's refused lane.
+    """
     topic = FolderTopic(new_location(spark, "topic"))
     fetches, uploads = stream_table(spark, data_dir, "feed_fetches"), stream_table(spark, data_dir, "manual_uploads")
     ingest_feeds(fetches, uploads, topic, new_location(spark, "checkpoint")).awaitTermination()
@@ -67,9 +79,13 @@ def ingest_feeds_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_envelopes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split pushed and polled envelopes into messages, publish them, and read the topic back."""
+    """Split pushed and polled envelopes into single-article messages, publish them, and read the topic back.
+
+    Headers are copied as they are. An event without articles passes as one message at position -1.
+    """
     topic = FolderTopic(new_location(spark, "topic"))
-    relay_envelopes(stream_table(spark, data_dir, "envelope_lines"), topic, new_location(spark, "checkpoint")).awaitTermination()
+    lines = stream_table(spark, data_dir, "envelope_lines")
+    relay_envelopes(lines, topic, new_location(spark, "checkpoint")).awaitTermination()
     return decode_messages(topic.read(spark), with_header=True).select(
         F.col("origin_id").alias("line_id"),
         "position",
@@ -86,13 +102,19 @@ def relay_envelopes_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_atom_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recorded Atom poll with the search term whose turn it was; the responses are stored as envelopes."""
+    """Each recorded Atom poll with the search term whose turn it was, and its outcome.
+
+    Every feed goes through the terms in order. Readable responses are stored as envelope lines.
+    """
     fetches, terms = read_table(spark, data_dir, "feed_fetches"), read_table(spark, data_dir, "search_terms")
     return collection.publish_atom_polls(fetches, terms, new_location(spark, "polls"))
 
 
 def collect_daily_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog after each news feed's first fetch of every day has been appended."""
+    """The backlog after the articles of each news feed's first fetch of every day have been appended in order.
+
+    Later fetches of the same day are refused, whatever became of the first.
+    """
     location = new_location(spark, "backlog")
     collection.load_backlog(read_table(spark, data_dir, "news_backlog"), location)
     backlog = collection.collect_daily_news(read_table(spark, data_dir, "feed_fetches"), location)

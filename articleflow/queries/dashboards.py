@@ -1,51 +1,51 @@
-"""Dashboard figures over the index."""
+"""Dashboard figures over the index. A null category counts as ``unknown`` and a null source as ``No publisher``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from articleflow.operators import index_reports
+from articleflow.operators import authors, index_reports, keyword_reports
 from articleflow.queries.inputs import documents
 
 
 def article_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles per day of publication, by category and by source."""
+    """Articles per UTC day of publication, by category and by source."""
     return index_reports.article_histogram(documents(spark, data_dir))
 
 
 def category_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's daily intake, without gaps."""
+    """Each category's daily intake, empty days included, with its share, seven-day mean and running total."""
     return index_reports.category_timeline(documents(spark, data_dir))
 
 
 def top_sources_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sources that supply most articles in each category."""
+    """The ten sources that supply most distinct texts in each category, with their shares."""
     return index_reports.top_sources(documents(spark, data_dir))
 
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent keywords of each category and each source."""
-    return index_reports.top_keywords(documents(spark, data_dir))
+    """The ten keywords with most documents in each category and each source."""
+    return keyword_reports.top_keywords(documents(spark, data_dir))
 
 
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty keywords that rose most in each week."""
-    return index_reports.trending_keywords(documents(spark, data_dir))
+    """The twenty keywords of each week that gained most documents over the week before."""
+    return keyword_reports.trending_keywords(documents(spark, data_dir))
 
 
 def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keywords that occur together in at least two articles, with their lift."""
-    return index_reports.keyword_pairs(documents(spark, data_dir))
+    """Keywords that occur together in at least two distinct texts, and how much more often than by chance."""
+    return keyword_reports.keyword_pairs(documents(spark, data_dir))
 
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each author has in the index."""
-    return index_reports.author_profiles(documents(spark, data_dir))
+    """Each name in the bylines with its articles, coauthors, main category and first and last arrival."""
+    return authors.author_profiles(documents(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct texts, sources and keywords per week and overall."""
+    """Sketched counts of distinct texts, sources and keywords per week and overall, for dashboard tiles."""
     return index_reports.approx_distinct_counts(documents(spark, data_dir))
 
 
 def index_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, empty and placeholder fields per source."""
+    """How many of each source's articles have a field missing, empty or filled with a placeholder."""
     return index_reports.field_profile(documents(spark, data_dir))

@@ -3,31 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from articleflow.operators.documents import describe_changes, origin_id
+from articleflow.operators.documents import origin_id
 from articleflow.operators.messages import deliveries
-from articleflow.operators.skew import join_salted
+from articleflow.operators.revisions import describe_changes
 from articleflow.plans import indexing
-from articleflow.queries.inputs import documents, encoder, enricher, records, source_name, stored_index
+from articleflow.queries.inputs import documents, encoder, enricher, records, source_name
+from articleflow.scaling.scratch import new_location
+from articleflow.scaling.skew import fill_cores, join_salted
 from articleflow.sources.index import describe_mapping, ensure_index
-from articleflow.sources.scratch import new_location
 from articleflow.sources.store import Store
 
 
 def create_index_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill an index, create it again to no effect, and describe its stored mapping."""
-    location = stored_index(spark, data_dir)
+    """Create an index, fill it, create it again to no effect, and describe its stored mapping.
+
+    Every start-up may run the creation, because it never touches an index that is there.
+    """
+    location = new_location(spark, "index")
+    ensure_index(spark, location)
+    indexing.load_documents(documents(spark, data_dir), location)
     ensure_index(spark, location)
     return describe_mapping(Store(spark, location))
 
 
 def conform_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's typed date and, if the mapping refuses it, the reason."""
+    """Each document's typed date and, if the mapping refuses it, the reason.
+
+    An unreadable date or an unusable vector sends a document to the quarantine instead of the index.
+    """
     checked = indexing.load_conforming(documents(spark, data_dir), new_location(spark, "index"))
     return checked.select("doc_id", "published", "reject_reason")
 
 
 def backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index rebuilt from the whole topic, together with the documents that it rejected."""
+    """The index rebuilt from the whole topic in one batch, together with the documents that it rejected.
+
+    Each text is enriched once, from its earliest record.
+    """
     rebuilt = indexing.backfill_index(records(spark, data_dir), enricher(spark, data_dir), new_location(spark, "index"))
     return rebuilt.select(
         "doc_key",
@@ -45,14 +57,22 @@ def backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index after the topic's missing texts were inserted; ``action`` tells old documents from new."""
-    merged = indexing.merge_new_articles(records(spark, data_dir), enricher(spark, data_dir), stored_index(spark, data_dir))
-    action = F.when(F.col("doc_id").isNull(), "inserted").otherwise("kept")
-    return merged.select(action.alias("action"), origin_id().alias("origin_id"), "doc_key", "url", "kafka_timestamp", "category")
+    """The index after the topic's missing texts were enriched and inserted.
+
+    Existing documents stay as they are; ``action`` tells them from the new ones.
+    """
+    location = new_location(spark, "index")
+    indexing.load_documents(documents(spark, data_dir), location)
+    merged = indexing.merge_new_articles(records(spark, data_dir), enricher(spark, data_dir), location)
+    action = F.when(F.col("doc_id").isNull(), "inserted").otherwise("kept").alias("action")
+    return merged.select(action, origin_id().alias("origin_id"), "doc_key", "url", "kafka_timestamp", "category")
 
 
 def upsert_articles_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each URL's latest version after the topic was upserted over the indexed ones, and what happened to it."""
+    """Each URL's latest version after the topic was upserted over the indexed ones, and what happened to it.
+
+    The record time decides, so a late, older record never replaces a revision.
+    """
     location = new_location(spark, "latest")
     before = indexing.upsert_by_url(documents(spark, data_dir), location)
     after = indexing.upsert_by_url(deliveries(records(spark, data_dir)), location)
@@ -60,19 +80,20 @@ def upsert_articles_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index rewritten with one document per text, and how many copies each one replaced."""
-    compacted = indexing.compact_index(Store(spark, stored_index(spark, data_dir)))
+    """The index rewritten without the copies that replays left in it; the earliest document of each text stays."""
+    compacted = indexing.compact_index(documents(spark, data_dir), new_location(spark, "index"))
     return compacted.select("doc_key", "doc_id", "kafka_timestamp", "url", "category", "removed")
 
 
 def reembed_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's new vector, and how far off its stored one was."""
-    renewed = indexing.reembed_index(Store(spark, stored_index(spark, data_dir)), encoder(spark, data_dir))
+    """The index rewritten with the encoder that questions use, and how far off each stored vector was."""
+    stored = fill_cores(documents(spark, data_dir))
+    renewed = indexing.reembed_index(stored, encoder(spark, data_dir), new_location(spark, "index"))
     return renewed.select("doc_id", "vector", "outcome", "similarity")
 
 
 def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searchable documents, written as JSON lines for an external vector store and read back."""
+    """Each searchable text as a JSON document with a stable id, written for an external vector store and read back."""
     return indexing.export_index(documents(spark, data_dir), new_location(spark, "export")).select(
         "doc_key",
         "url",
@@ -89,12 +110,15 @@ def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored inverted word index over title, description and text."""
-    return indexing.store_postings(documents(spark, data_dir), new_location(spark, "postings"))
+    """The stored inverted index of title, description and text, with what ranked and phrase search need."""
+    return indexing.store_postings(fill_cores(documents(spark, data_dir)), new_location(spark, "postings"))
 
 
 def build_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each searchable document's stored cell, that cell's size and the document's cosine to its centre."""
+    """The stored cells of similar documents on which approximate search runs.
+
+    Gives each searchable document's cell, that cell's size and the document's cosine to its centre.
+    """
     members = indexing.store_vector_cells(documents(spark, data_dir), new_location(spark, "cells")).members
     sizes = members.groupBy("cell").agg(F.count("*").alias("cell_size"))
     return join_salted(members, sizes, ["cell"], ["doc_id"]).select("doc_id", "cell", "cell_size", "similarity")

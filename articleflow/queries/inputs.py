@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from articleflow.operators.chat import as_questions
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.documents import Enricher
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.keywords import stopword_list
-from articleflow.operators.skew import fill_cores
 from articleflow.operators.vector_search import usable
-from articleflow.plans.indexing import load_documents
-from articleflow.sources.models import load_classifier, load_encoder, load_enricher
-from articleflow.sources.scratch import new_location
+from articleflow.plans.answering import Retriever
+from articleflow.scaling.skew import fill_cores
+from articleflow.sources.models import load_encoder, load_enricher
 from articleflow.sources.tables import read_table, table_location
 
 
@@ -19,8 +19,8 @@ def encoder(spark: SparkSession, data_dir: str) -> Encoder:
     return load_encoder(spark, table_location(data_dir, "token_vectors"))
 
 
-def classifier(spark: SparkSession, data_dir: str, model: Encoder) -> Classifier:
-    return load_classifier(spark, table_location(data_dir, "classifier_units"), model)
+def classifier(spark: SparkSession, data_dir: str) -> Classifier:
+    return Classifier.from_units(read_table(spark, data_dir, "classifier_units"))
 
 
 def enricher(spark: SparkSession, data_dir: str) -> Enricher:
@@ -31,8 +31,12 @@ def stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopword_list(read_table(spark, data_dir, "token_vectors"))
 
 
+def retriever(spark: SparkSession, data_dir: str) -> Retriever:
+    return Retriever(documents(spark, data_dir), encoder(spark, data_dir))
+
+
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fill_cores(read_table(spark, data_dir, "topic_records"), "record_id")
+    return fill_cores(read_table(spark, data_dir, "topic_records"))
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +48,6 @@ def searchable(spark: SparkSession, data_dir: str, *columns: Column | str) -> Da
     return usable(documents(spark, data_dir).select("doc_id", "vector", *columns))
 
 
-def stored_index(spark: SparkSession, data_dir: str) -> str:
-    """The location of a new index that holds the folder's documents."""
-    location = new_location(spark, "index")
-    load_documents(documents(spark, data_dir), location)
-    return location
-
-
 def saved_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_requests").withColumnRenamed("request_id", "query_id")
 
@@ -60,6 +57,11 @@ def embedded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(encoder(spark, data_dir).embed(saved_questions(spark, data_dir), "question"))
 
 
+def chat_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user messages of the chat log, retries once."""
+    return as_questions(read_table(spark, data_dir, "chat_turns")).dropDuplicates(["query_id"])
+
+
 def request_id() -> Column:
     return F.col("query_id").alias("request_id")
 

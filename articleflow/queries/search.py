@@ -1,20 +1,31 @@
 """Searching the index by meaning, by words and by filters."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import category_label, source_label
-from articleflow.functions.dates import floor_div, micros, utc_week
+from articleflow.functions.dates import SECOND, micros, utc_week
+from articleflow.functions.expressions import floor_div
 from articleflow.functions.text import doc_key
 from articleflow.operators import text_search
-from articleflow.operators.chat import USER, user_messages
+from articleflow.operators.approximate_search import approximate_nearest, measure_recall, search_index
+from articleflow.operators.chat import USER
 from articleflow.operators.filters import FILTER_CONDITIONS, apply_filters, filter_fields
 from articleflow.operators.index_reports import retrieval_shares
-from articleflow.operators.vector_cells import approximate_nearest, measure_recall
-from articleflow.operators.vector_search import HITS, Condition, nearest, usable
-from articleflow.queries.inputs import documents, embedded_questions, encoder, request_id, saved_questions, searchable, stopwords
+from articleflow.operators.vector_search import HITS, Condition, nearest
+from articleflow.plans.indexing import store_postings
+from articleflow.queries.inputs import (
+    chat_questions,
+    documents,
+    embedded_questions,
+    request_id,
+    retriever,
+    saved_questions,
+    searchable,
+    stopwords,
+)
+from articleflow.scaling.scratch import new_location
+from articleflow.scaling.skew import fill_cores
 from articleflow.sources.tables import read_table
 
 FUSION_DEPTH = 10
@@ -26,41 +37,58 @@ def _word_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_questions(spark, data_dir).select("query_id", F.col("question").alias("text"))
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_cores(documents(spark, data_dir))
+
+
+def _per_request(result: DataFrame) -> DataFrame:
+    return result.withColumnRenamed("query_id", "request_id")
+
+
 def nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly the three documents most similar to each saved question."""
-    return nearest(embedded_questions(spark, data_dir), searchable(spark, data_dir)).select(request_id(), "rank", "doc_id", "score")
+    """Exactly the three documents most similar in meaning to each saved question, by cosine."""
+    hits = nearest(embedded_questions(spark, data_dir), searchable(spark, data_dir))
+    return hits.select(request_id(), "rank", "doc_id", "score")
 
 
 def filtered_nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved question's three closest documents among those that pass its filters."""
-    hits = nearest(embedded_questions(spark, data_dir), searchable(spark, data_dir, *filter_fields()), HITS, FILTER_CONDITIONS)
+    """Each saved question's three closest documents among those that pass its filters.
+
+    The filters apply before the ranking, so a narrow one still gets its three hits.
+    """
+    candidates = searchable(spark, data_dir, *filter_fields())
+    hits = nearest(embedded_questions(spark, data_dir), candidates, HITS, FILTER_CONDITIONS)
     return hits.select(request_id(), "rank", "doc_id", "score")
 
 
 def nearest_documents_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved question's three closest documents among those that had arrived when it was asked, with their age."""
+    """Each saved question's three closest documents as the index stood when it was asked.
+
+    ``age_seconds`` shows how fresh that context was.
+    """
     arrived = [Condition("kafka_timestamp", "<=", "asked_at")]
     hits = nearest(embedded_questions(spark, data_dir), searchable(spark, data_dir, "kafka_timestamp"), HITS, arrived)
-    age = floor_div(F.unix_micros("asked_at") - F.unix_micros("kafka_timestamp"), micros(timedelta(seconds=1)))
-    return hits.join(saved_questions(spark, data_dir), "query_id").select(request_id(), "rank", "doc_id", "score", age.alias("age_seconds"))
+    age = floor_div(F.unix_micros("asked_at") - F.unix_micros("kafka_timestamp"), micros(SECOND)).alias("age_seconds")
+    return hits.join(saved_questions(spark, data_dir), "query_id").select(request_id(), "rank", "doc_id", "score", age)
 
 
 def approximate_nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three close documents for every question in the chat log."""
-    asked = user_messages(read_table(spark, data_dir, "chat_turns")).select(F.col("message_id").alias("query_id"), "text")
-    hits = approximate_nearest(usable(encoder(spark, data_dir).embed(asked)), searchable(spark, data_dir))
+    """Three close documents for every question in the chat log, without comparing all pairs."""
+    hits = retriever(spark, data_dir).approximate().hits(chat_questions(spark, data_dir))
     return hits.withColumnRenamed("query_id", "message_id")
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three close documents with another text, for every searchable document."""
+    """Three close documents with another text for every searchable document, by approximate search."""
     keyed = searchable(spark, data_dir, doc_key("text").alias("doc_key"))
-    hits = approximate_nearest(keyed.withColumnRenamed("doc_id", "query_id"), keyed, HITS, [Condition("doc_key", "!=", "doc_key")])
+    other_text = [Condition("doc_key", "!=", "doc_key")]
+    cells = search_index(keyed, HITS, other_text)
+    hits = approximate_nearest(keyed.withColumnRenamed("doc_id", "query_id"), cells, HITS, other_text)
     return hits.toDF("doc_id", "rank", "related_doc_id", "score")
 
 
 def measure_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What approximate search compares and finds at each number of probes."""
+    """What approximate search compares and finds when it probes 1 to 16 of 16 cells, to weigh cost against recall."""
     return measure_recall(embedded_questions(spark, data_dir), searchable(spark, data_dir), RECALL_CELLS, RECALL_PROBES)
 
 
@@ -71,44 +99,57 @@ def retrieval_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that pass each saved filter."""
+    """The documents that pass each saved filter on source, author, category and time of publication."""
     return apply_filters(read_table(spark, data_dir, "search_requests"), documents(spark, data_dir))
 
 
 def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved question's ten best documents by BM25, separately in title, description and text."""
-    return text_search.match_text(_word_queries(spark, data_dir), documents(spark, data_dir)).withColumnRenamed("query_id", "request_id")
+    postings = text_search.postings_of(_texts(spark, data_dir))
+    return _per_request(text_search.match_text(_word_queries(spark, data_dir), postings))
 
 
 def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold a saved question's words as one phrase."""
-    return text_search.match_phrase(_word_queries(spark, data_dir), documents(spark, data_dir)).withColumnRenamed("query_id", "request_id")
+    """The documents that hold a saved question's words as one unbroken phrase, how often, and where first."""
+    return _per_request(text_search.match_phrase(_word_queries(spark, data_dir), _texts(spark, data_dir)))
+
+
+def match_phrase_in_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of ``match_phrase`` from the stored inverted index, which is the way to run many searches."""
+    postings = store_postings(_texts(spark, data_dir), new_location(spark, "postings"))
+    return _per_request(text_search.match_phrase_in_postings(_word_queries(spark, data_dir), postings))
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved question's three best documents by vector and word search together."""
+    """Each saved question's three best documents by vector and word search together.
+
+    The ten best of each are fused by their ranks, so the two kinds of score need no common scale.
+    """
+    postings = text_search.postings_of(_texts(spark, data_dir), ["text"])
     rankings = {
         "vector_rank": nearest(embedded_questions(spark, data_dir), searchable(spark, data_dir), FUSION_DEPTH),
-        "text_rank": text_search.match_text(_word_queries(spark, data_dir), documents(spark, data_dir), ["text"], FUSION_DEPTH),
+        "text_rank": text_search.match_text(_word_queries(spark, data_dir), postings, FUSION_DEPTH),
     }
-    return text_search.fuse_rankings(rankings, HITS).withColumnRenamed("query_id", "request_id")
+    return _per_request(text_search.fuse_rankings(rankings, HITS))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that share a word other than a stopword with each saved question, by category, source and week."""
+    """The documents that match each saved question, counted by category, source and week for drill-down panels.
+
+    A document matches if it shares a word other than a stopword with the question.
+    """
     terms = text_search.query_terms(_word_queries(spark, data_dir), stopwords(spark, data_dir))
-    facets = {"category": category_label(), "source": source_label(), "week": utc_week("kafka_timestamp").cast("string")}
-    return text_search.count_facets(terms, documents(spark, data_dir), facets).withColumnRenamed("query_id", "request_id")
+    week = utc_week("kafka_timestamp").cast("string")
+    facets = {"category": category_label(), "source": source_label(), "week": week}
+    return _per_request(text_search.count_facets(terms, documents(spark, data_dir), facets))
 
 
 def search_term_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each polled search term, the chat questions that ask about it and the documents that cover it."""
-    topics = read_table(spark, data_dir, "search_terms").select(F.col("term_id").alias("query_id"), F.col("term").alias("text"))
-    terms = text_search.query_terms(topics, stopwords(spark, data_dir))
-    asked = text_search.covering(terms, read_table(spark, data_dir, "chat_turns").where(F.col("role") == USER), "message_id", "conv_id")
-    keyed = documents(spark, data_dir).withColumn("doc_key", doc_key("text"))
-    covered = text_search.covering(terms, keyed, "doc_id", "doc_key", "kafka_timestamp")
-    demand = asked.groupBy("query_id").agg(F.count("*").alias("questions"), F.count_distinct("conv_id").alias("conversations"))
-    supply = covered.groupBy("query_id").agg(F.count_distinct("doc_key").alias("documents"), F.max("kafka_timestamp").alias("newest_document"))
-    report = topics.join(demand, "query_id", "left").join(supply, "query_id", "left").fillna(0, ["questions", "conversations", "documents"])
+    """For each polled search term, the chat questions that ask about it and the documents that cover it.
+
+    Terms with many questions and few documents are the ones to collect more for.
+    """
+    topics = read_table(spark, data_dir, "search_terms").toDF("query_id", "text")
+    asked = read_table(spark, data_dir, "chat_turns").where(F.col("role") == USER)
+    report = text_search.demand_and_supply(topics, stopwords(spark, data_dir), asked, documents(spark, data_dir))
     return report.withColumnsRenamed({"query_id": "term_id", "text": "term"})

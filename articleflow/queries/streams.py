@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from articleflow.operators.answers import Generator, quote_context
-from articleflow.plans.answering import Retriever
-from articleflow.queries.inputs import classifier, documents, encoder, enricher, request_id, saved_questions, source_name
+from articleflow.queries.inputs import (
+    classifier,
+    encoder,
+    enricher,
+    request_id,
+    retriever,
+    saved_questions,
+    source_name,
+)
+from articleflow.scaling.scratch import new_location
+from articleflow.sources.connectors import open_connector, read_exported
 from articleflow.sources.index import DOCUMENTS
-from articleflow.sources.scratch import new_location
 from articleflow.sources.store import Store
 from articleflow.sources.tables import stream_table
 from articleflow.streaming import chat, dashboards, enrichment, horizon, matching
@@ -32,7 +40,10 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index that the enrichment stream builds from the topic."""
+    """The index that the enrichment stream builds from the topic.
+
+    Each text is stored once, however often or late it comes, with its embedding, category and keywords.
+    """
     index = _stored(spark, DOCUMENTS, enrichment.enrich_stream, _topic(spark, data_dir), enricher(spark, data_dir))
     return index.select(
         "doc_key",
@@ -50,8 +61,19 @@ def enrich_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def enrich_stream_to_connector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the enrichment stream hands to an external search engine, here a folder of JSON lines.
+
+    Documents that break the mapping are held back, since the engine would refuse them.
+    """
+    folder, checkpoint = new_location(spark, "documents"), new_location(spark, "checkpoint")
+    records, models = _topic(spark, data_dir), enricher(spark, data_dir)
+    enrichment.enrich_to_connector(records, models, open_connector(folder), checkpoint).awaitTermination()
+    return read_exported(spark, [folder]).select("doc_key", "text", "vector", "category", "unique_keywords")
+
+
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text on the topic, emitted once."""
+    """Each text on the topic, emitted exactly once across batches and restarts, with no time limit."""
     emitted = spark.read.parquet(_run(spark, enrichment.dedup_stream, _topic(spark, data_dir)))
     return emitted.select("doc_key", "text", "record_id", "kafka_timestamp", "url")
 
@@ -70,35 +92,36 @@ def join_enrichment_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pushed envelope with its polled copies."""
+    """Each pushed envelope with its polled copies within ten seconds, which shows what reaches the topic twice."""
     return _stored(spark, matching.PAIRS, matching.pair_deliveries, stream_table(spark, data_dir, "envelope_lines"))
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries and distinct articles per hour and predicted category."""
-    model = encoder(spark, data_dir)
-    return _stored(spark, dashboards.COUNTS, dashboards.count_categories, _topic(spark, data_dir), model, classifier(spark, data_dir, model))
+    """Deliveries and distinct articles per hour and predicted category, kept current for a live dashboard."""
+    inputs = _topic(spark, data_dir), encoder(spark, data_dir), classifier(spark, data_dir)
+    return _stored(spark, dashboards.COUNTS, dashboards.count_categories, *inputs)
 
 
 def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five hottest keywords of every 24-hour window."""
+    """The five hottest keywords of every 24-hour window; a window starts every six hours."""
     return _stored(spark, dashboards.RANKING, dashboards.rank_hot_keywords, stream_table(spark, data_dir, "article_index"))
 
 
 def standing_questions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved question's three closest texts on the topic."""
+    """Each saved question's three closest texts on the topic, kept current as articles arrive."""
     inputs = _topic(spark, data_dir), saved_questions(spark, data_dir), encoder(spark, data_dir)
     hits = _stored(spark, dashboards.BEST_HITS, dashboards.follow_questions, *inputs)
     return hits.select(request_id(), "rank", F.col("doc_id").alias("doc_key"), "score")
 
 
 def chat_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation's transcript and whether it waits for a reply."""
+    """Each conversation's transcript and whether it waits for a reply, however its messages arrive."""
     return _stored(spark, chat.SESSIONS, chat.track_sessions, stream_table(spark, data_dir, "chat_turns"))
 
 
 def answer_chat_stream(spark: SparkSession, data_dir: str, generator: Generator = quote_context) -> DataFrame:
-    """A reply to every user message, from three close documents."""
-    retriever = Retriever(documents(spark, data_dir), encoder(spark, data_dir), approximate=True).prepared()
-    replies = _stored(spark, chat.REPLIES, chat.answer_chat, stream_table(spark, data_dir, "chat_turns"), lambda: retriever, generator)
-    return replies.select("message_id", "conv_id", F.size("doc_ids").alias("n_hits"), "doc_ids", "context", "answer", "error")
+    """One reply to every user message as it arrives, from three close documents."""
+    turns, search = stream_table(spark, data_dir, "chat_turns"), retriever(spark, data_dir).approximate()
+    replies = _stored(spark, chat.REPLIES, chat.answer_chat, turns, lambda: search, generator)
+    n_hits = F.size("doc_ids").alias("n_hits")
+    return replies.select("message_id", "conv_id", n_hits, "doc_ids", "context", "answer", "error")

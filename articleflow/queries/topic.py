@@ -9,7 +9,7 @@ from articleflow.operators import delivery_reports, messages
 from articleflow.operators.stories import link_versions
 from articleflow.plans.collection import quarantine_records
 from articleflow.queries.inputs import documents, records, source_name
-from articleflow.sources.scratch import materialize, new_location
+from articleflow.scaling.scratch import materialize, new_location
 from articleflow.sources.tables import read_table
 
 
@@ -32,60 +32,69 @@ def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that carry no text, with the reason and their size."""
+    """Store the records that carry no text for inspection and replay; each with the reason and its size."""
     stored = quarantine_records(records(spark, data_dir), new_location(spark, "quarantine"))
     return stored.select("record_id", "feed_id", "kafka_timestamp", "reason", F.octet_length("value").alias("n_bytes"))
 
 
 def dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest article of each text, and in how many records the text came."""
+    """The earliest article of each text, and in how many records the text came.
+
+    Texts compare exactly, and the URL plays no role.
+    """
     articles = messages.deliveries(records(spark, data_dir)).select(
         "doc_key", "text", "record_id", "kafka_timestamp", "url", source_name(), "title"
     )
-    return messages.dedup_articles(articles, F.count_distinct("record_id").alias("deliveries")).select(*articles.columns, "deliveries")
+    earliest = messages.dedup_articles(articles, F.count_distinct("record_id").alias("deliveries"))
+    return earliest.select(*articles.columns, "deliveries")
 
 
 def attach_enrichments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record whose text is indexed, with that text's stored category and keywords."""
-    articles = materialize(messages.deliveries(records(spark, data_dir)).select("record_id", "url", "doc_key").distinct())
-    stored = documents(spark, data_dir).select(doc_key("text").alias("doc_key"), "doc_id", "category", "unique_keywords")
-    return messages.attach_by_text(articles, stored, "doc_id").select(
-        "record_id", "url", "doc_id", "category", distinct_keywords().alias("unique_keywords")
+    articles = messages.deliveries(records(spark, data_dir)).select("record_id", "url", "doc_key").distinct()
+    stored = documents(spark, data_dir).select(
+        doc_key("text").alias("doc_key"), "doc_id", "category", distinct_keywords().alias("unique_keywords")
     )
+    attached = messages.attach_by_text(materialize(articles), stored, "doc_id")
+    return attached.select("record_id", "url", "doc_id", "category", "unique_keywords")
 
 
 def link_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text with the story it belongs to through revisions and reprints."""
+    """Each text with the story it belongs to.
+
+    Revisions share a URL and reprints share a text, so a story is any chain of texts with shared URLs.
+    """
     return link_versions(messages.deliveries(records(spark, data_dir)))
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Polls by outcome, per feed and day."""
+    """Per feed and day: the polls that timed out, failed, were unreadable, came back empty or delivered."""
     return delivery_reports.feed_health(read_table(spark, data_dir, "feed_fetches"))
 
 
 def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which search terms still bring new articles."""
-    return delivery_reports.search_term_yield(read_table(spark, data_dir, "feed_fetches"), read_table(spark, data_dir, "search_terms"))
+    """Which search terms still bring new articles, and which only return what was already collected."""
+    fetches, terms = read_table(spark, data_dir, "feed_fetches"), read_table(spark, data_dir, "search_terms")
+    return delivery_reports.search_term_yield(fetches, terms)
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each feed's traffic is replayed, unusable or repeated."""
+    """How much of each feed's traffic is replayed, unusable or repeated, and how much is new."""
     return delivery_reports.duplicate_deliveries(records(spark, data_dir))
 
 
 def most_redelivered_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that each take up at least 0.2% of the topic."""
+    """The texts that each take up at least 0.2% of the topic, such as a stuck story or a placeholder."""
     return delivery_reports.flooding_texts(records(spark, data_dir))
 
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each source's articles take from publication to the topic."""
+    """Percentiles of the time that each source's articles take from publication to the topic."""
     return delivery_reports.ingest_lag(records(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order each feed's records arrive."""
+    """How far out of order each feed's records arrive, which tells how long streams must keep their state."""
     return delivery_reports.late_arrivals(read_table(spark, data_dir, "topic_records"))
 
 

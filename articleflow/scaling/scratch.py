@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from articleflow.sources.files import hadoop_path
+from articleflow.files import hadoop_path
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,7 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share rows between the enclosed writes. The lineage stays, so lost blocks are recomputed."""
+    """Share rows between the enclosed actions. The lineage stays, so lost blocks are recomputed."""
     rows = rows.persist()
     try:
         yield rows

@@ -1,6 +1,7 @@
-"""Declared shapes of the data, as Spark DDL. No job infers a schema."""
+"""Shared constants, and the declared shapes of the data as Spark DDL. No job infers a schema."""
 
 DIMS = 384
+SEED = 42
 CATEGORIES = ("business", "tech", "sport", "other", "politics")
 
 # What the news feed's articles carry in place of a missing field.
@@ -89,6 +90,7 @@ EXPORT_KEYS = {
 
 LABELED_CSV = "df_index BIGINT, Text STRING, Category STRING, lunghezza_testo INT"
 
+# The input tables. README.md says what each one holds.
 TABLES = {
     "feed_fetches": """
         fetch_id BIGINT, feed_id BIGINT, feed_kind STRING, fetched_at TIMESTAMP,

@@ -8,11 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How long a poll may take, by kind of feed.
-TIMEOUT_MS = {"atom": 5_000, "news": 10_000}
+from articleflow.operators.polling import timeout_ms
 
 # Takes a request row with at least ``url`` and ``timeout_ms``; returns the status and the body.
 Transport = Callable[[dict], tuple[int, str | None]]
@@ -20,15 +19,11 @@ Transport = Callable[[dict], tuple[int, str | None]]
 _RESPONSE = "http_status INT, elapsed_ms INT, body STRING, error STRING"
 
 
-def timeout_ms(feed_kind: Column) -> Column:
-    return F.when(feed_kind == "atom", TIMEOUT_MS["atom"]).otherwise(TIMEOUT_MS["news"])
-
-
 @dataclass(frozen=True)
 class HttpGet:
     """The default transport. ``headers`` go with every request, for example an API key."""
 
-    headers: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __call__(self, request: dict) -> tuple[int, str]:
         if not request["url"].startswith(("http://", "https://")):
@@ -69,6 +64,5 @@ def fetch_feeds(requests: DataFrame, transport: Transport | None = None, connect
                 yield pa.array(list(pool.map(lambda request: _send(transport, request), batch.to_pylist())), shape)
 
     request = F.struct("*", timeout_ms(F.col("feed_kind")).alias("timeout_ms"))
-    return requests.select("*", send_all.asNondeterministic()(request).alias("response")).select(
-        *requests.columns, "response.*"
-    )
+    answered = requests.select("*", send_all.asNondeterministic()(request).alias("response"))
+    return answered.select(*requests.columns, "response.*")

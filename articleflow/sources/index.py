@@ -1,6 +1,6 @@
 """The search index: a store of documents with a declared mapping and the encoder of its vectors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articleflow.schemas import DIMS, INDEX_COLUMNS
@@ -43,9 +43,15 @@ def open_index(spark: SparkSession, location: str, dims: int = DIMS) -> Store:
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The documents of an index, with the columns of ``schemas.INDEX_COLUMNS``."""
     return Store(spark, location).read(DOCUMENTS)
 
 
+def keyed_documents(index: Store) -> DataFrame:
+    """The documents as searches and their structures see them: with ``doc_key`` as their ``doc_id``."""
+    return index.read(DOCUMENTS).withColumn("doc_id", F.col("doc_key"))
+
+
 def require_encoder(store: Store, encoder: dict) -> None:
     """Refuse to mix vector spaces: cosines between them would be meaningless, and nothing else would fail."""
     recorded = store.properties.get("encoder")
@@ -56,7 +62,7 @@ def require_encoder(store: Store, encoder: dict) -> None:
 def describe_mapping(store: Store) -> DataFrame:
     """The stored mapping, one row per field, with the number of ``documents`` and how many have it ``filled``."""
 
-    def vector_setting(kind: str, name: str):
+    def vector_setting(kind: str, name: str) -> Column:
         return F.lit(store.properties[name] if kind == "dense_vector" else None)
 
     fields = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.text import trim_blanks
 from articleflow.schemas import LABELED_CSV
+from articleflow.sources.tables import file_stream
 
 # RFC 4180: quotes are doubled, and quoted fields may span lines. Edge spaces belong to the text.
 CSV_OPTIONS = {
@@ -18,9 +19,18 @@ CSV_OPTIONS = {
 
 
 def read_envelope_lines(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
-    """The non-blank lines of a landing folder, verbatim in column ``envelope``."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(location).select(F.col("value").alias("envelope")).where(trim_blanks("envelope") != "")
+    """The non-blank lines of a landing folder, verbatim, in the shape of table ``envelope_lines``.
+
+    A line counts as received when its file was written. Equal lines of one file share a ``line_id``.
+    """
+    lines = (file_stream(spark) if streaming else spark.read).text(location)
+    return lines.where(trim_blanks("value") != "").select(
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+        F.lit(None).cast("bigint").alias("feed_id"),
+        F.lit("file").alias("channel"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("envelope"),
+    )
 
 
 def read_labeled_csv(spark: SparkSession, location: str) -> DataFrame:

@@ -1,17 +1,15 @@
-"""Saved models, and adapters for models that are hosted or trained elsewhere."""
+"""Saving and loading the models that enrichment needs."""
 
-import json
-import urllib.request
-from dataclasses import dataclass, field
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.documents import Enricher
 from articleflow.operators.embedding import ContextualEncoder, Encoder, HashingEncoder, TokenVectorEncoder
+from articleflow.operators.keyword_tagger import KeywordTagger
 from articleflow.operators.keywords import stopword_list
+from articleflow.sources.external_models import OnnxTokenModel
 from articleflow.sources.index import require_encoder
 from articleflow.sources.store import Store
 from articleflow.sources.tables import read_parquet
@@ -32,7 +30,8 @@ def load_classifier(spark: SparkSession, location: str, encoder: Encoder) -> Cla
     """Load what ``save_classifier`` published for this encoder, or a plain Parquet table of units."""
     store = Store(spark, location)
     require_encoder(store, encoder.describe())
-    return Classifier.from_units(store.read(UNITS) if store.exists else read_parquet(spark, location, "classifier_units"))
+    units = store.read(UNITS) if store.exists else read_parquet(spark, location, "classifier_units")
+    return Classifier.from_units(units)
 
 
 def load_encoder(spark: SparkSession, address: str) -> Encoder:
@@ -48,58 +47,7 @@ def load_encoder(spark: SparkSession, address: str) -> Encoder:
 def load_enricher(spark: SparkSession, encoder: str, classifier: str, stopwords: str | None = None) -> Enricher:
     """The enrichment models. Stopwords come from a table of token vectors: the encoder's, unless one is named."""
     loaded = load_encoder(spark, encoder)
-    listed = stopword_list(read_parquet(spark, stopwords or encoder, "token_vectors"))
-    return Enricher(loaded, load_classifier(spark, classifier, loaded), listed)
-
-
-class OnnxTokenModel:
-    """A BERT-style encoder from ``model.onnx`` and ``tokenizer.json`` in a folder on every executor.
-
-    Ship the folder with ``spark-submit --archives``. Needs ``onnxruntime`` and ``tokenizers``.
-    """
-
-    def __init__(self, folder: str, window: int = 512):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
-        self._tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._room = window - self._tokenizer.num_special_tokens_to_add(False)
-
-    def windows(self, text: str) -> list[list[int]]:
-        encoding = self._tokenizer.encode(text)
-        ids, inside = encoding.ids, [place for place, owner in enumerate(encoding.sequence_ids) if owner is not None]
-        if not inside:
-            return []
-        opening, body, closing = ids[: inside[0]], ids[inside[0] : inside[-1] + 1], ids[inside[-1] + 1 :]
-        return [opening + body[start : start + self._room] + closing for start in range(0, len(body), self._room)]
-
-    def token_vectors(self, windows: list[list[int]]) -> list[np.ndarray]:
-        lengths = np.array([len(window) for window in windows])
-        mask = np.arange(lengths.max()) < lengths[:, None]
-        ids = np.zeros(mask.shape, dtype=np.int64)
-        ids[mask] = np.concatenate(windows)
-        known = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        states = self._session.run(None, {given.name: known[given.name] for given in self._session.get_inputs()})[0]
-        return [vectors[:length] for vectors, length in zip(states, lengths)]
-
-
-@dataclass(frozen=True)
-class ChatCompletionClient:
-    """A generator for any host that offers the common ``/chat/completions`` HTTP interface."""
-
-    base_url: str
-    model: str
-    api_key: str | None = field(default=None, repr=False)
-    timeout_seconds: float = 120.0
-
-    def __call__(self, prompt: str, temperature: float) -> str:
-        body = {"model": self.model, "temperature": temperature, "messages": [{"role": "user", "content": prompt}]}
-        headers = {"Content-Type": "application/json"} | ({"Authorization": f"Bearer {self.api_key}"} if self.api_key else {})
-        call = urllib.request.Request(f"{self.base_url.rstrip('/')}/chat/completions", json.dumps(body).encode(), headers)
-        with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+    if not stopwords and not isinstance(loaded, TokenVectorEncoder):
+        raise ValueError(f"Encoder '{encoder}' lists no stopwords; name a table of token vectors that does")
+    tagger = KeywordTagger(stopword_list(read_parquet(spark, stopwords or encoder, "token_vectors")))
+    return Enricher(loaded, load_classifier(spark, classifier, loaded), tagger)

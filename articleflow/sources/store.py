@@ -1,4 +1,4 @@
-"""A few related tables that change together, for clusters without a transactional table format.
+"""A job's output folder: a few related tables that are published together or not at all.
 
 Spark writes every change to a new folder under ``data/``. A small JSON file under ``versions/``
 then names the folders that make up each table. Until that file appears readers see the earlier
@@ -8,109 +8,158 @@ version, so a job may stop at any point. Nothing is overwritten or deleted.
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from articleflow.sources.files import last_match, publish_text, read_text
+from articleflow import files
+
+FOLDERS_PER_MERGE = 16
+
+
+@dataclass
+class _Table:
+    schema: dict
+    file_format: str = "parquet"
+    keys: list[str] = field(default_factory=list)
+    # The table's folders, oldest first, each with the number of writes that went into it.
+    folders: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
-    """The latest version at a location, plus the changes made through this object. One writer at a time."""
+    """The latest version at a location, plus the changes staged through this object. One writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        latest = last_match(spark, f"{self.location}/versions/*.json")
-        saved = json.loads(read_text(spark, latest)) if latest else {}
+        latest = files.last_match(spark, f"{self.location}/versions/*.json")
+        saved = json.loads(files.read_text(spark, latest)) if latest else {}
         self.version: int = saved.get("version", 0)
         self.properties: dict = saved.get("properties", {})
-        self._tables: dict = saved.get("tables", {})
+        self._tables = {name: _Table(**entry) for name, entry in saved.get("tables", {}).items()}
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
-    def has(self, table: str) -> bool:
-        return table in self._tables
+    @property
+    def tables(self) -> list[str]:
+        return list(self._tables)
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current files are, for readers outside this library."""
-        return [f"{self.location}/{part}" for part in self._tables[table]["parts"]]
+        return [f"{self.location}/data/{folder}" for folder in self._tables[table].folders]
 
     def read(self, table: str, empty_schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. One that was never written is empty if a schema is given, else an error."""
-        if not self.has(table):
+        if table not in self._tables:
             if empty_schema is None:
                 raise LookupError(f"No table '{table}' is stored at {self.location}")
-            return self._empty(empty_schema)
+            return self._no_rows(empty_schema)
         entry = self._tables[table]
-        rows = self._scan(entry, self.folders(table))
-        if not entry["keys"]:
-            return rows
-        if len(entry["parts"]) > 1:
-            values = F.struct(*(name for name in rows.columns if name not in entry["keys"]))
-            latest = rows.groupBy(*entry["keys"]).agg(F.max_by(values, "_part").alias("row"))
-            rows = latest.select(*entry["keys"], "row.*").select(*rows.columns)
-        return rows.where(~F.col("_removed")).drop("_part", "_removed")
+        rows = self._combined(entry, list(entry.folders))
+        return rows.where(~F.col("_removed")).drop("_write", "_removed") if entry.keys else rows
 
-    def declare(self, table: str, schema: StructType | str) -> None:
+    def declare(self, table: str, schema: str) -> None:
         """Start an empty table, unless it is there."""
-        self._tables.setdefault(table, self._entry(self._empty(schema), "parquet"))
+        self._tables.setdefault(table, _Table(StructType.fromDDL(schema).jsonValue()))
 
     def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Add rows to a table and return them as written. The ``text`` format takes one string column."""
-        entry = self._tables.setdefault(table, self._entry(rows, file_format))
-        columns = [field["name"] for field in entry["schema"]["fields"]]
-        part = f"data/{table}/{uuid.uuid4().hex}"
-        rows.select(*columns).write.format(entry["format"]).save(f"{self.location}/{part}")
-        entry["parts"].append(part)
-        return self._scan(entry, [f"{self.location}/{part}"])
-
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make the rows the table's whole content. They may be computed from its earlier content."""
-        self._tables[table] = self._entry(rows, file_format)
+        """Add rows to a table and return them as written. The ``text`` format takes one column, ``value``."""
+        entry = self._tables.setdefault(table, _Table(rows.schema.jsonValue(), file_format))
+        declared = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(entry.schema)}
+        if lacking := declared - set(rows.dtypes):
+            raise ValueError(f"The rows for table '{table}' lack the columns {sorted(lacking)}")
+        return self._write(entry, rows)
+
+    def replace(
+        self, table: str, rows: DataFrame, file_format: str = "parquet", remarks: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make the rows, which may derive from the table, its whole content, and return them as written.
+
+        The columns named in ``remarks`` are returned too, but do not become part of the table.
+        """
+        self._tables[table] = _Table(rows.drop(*remarks).schema.jsonValue(), file_format)
         return self.append(table, rows)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
-        """Set one row per key, and drop the keys in ``remove``.
+    def replace_split(self, tables: Sequence[str], rows: DataFrame, table_of_row: Column) -> None:
+        """Replace several tables in one pass over the rows, each of which goes to the table it names."""
+        parent = uuid.uuid4().hex
+        rows.withColumn("table", table_of_row).write.partitionBy("table").parquet(f"{self.location}/data/{parent}")
+        for table in tables:
+            folder = f"{parent}/table={table}"
+            filled = files.exists(self.spark, f"{self.location}/data/{folder}")
+            self._tables[table] = _Table(rows.schema.jsonValue(), folders={folder: 1} if filled else {})
 
-        Only the change is written; ``read`` picks each key's latest row.
-        """
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
+        """Set one row per key, and drop the keys in ``remove``. Only the change is written."""
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        earlier = len(self._tables[table]["parts"]) if self.has(table) else 0
-        self.append(table, changes.withColumn("_part", F.lit(earlier)))
-        self._tables[table]["keys"] = list(keys)
-
-    def compact(self, table: str) -> None:
-        """Fold a table's accumulated appends or upserts into one folder."""
-        rows, entry = self.read(table), self._tables.pop(table)
-        if entry["keys"]:
-            self.upsert(table, rows, entry["keys"])
-        else:
-            self.append(table, rows, entry["format"])
+        earlier_writes = sum(self._tables[table].folders.values()) if table in self._tables else 0
+        self.append(table, changes.withColumn("_write", F.lit(earlier_writes)))
+        self._tables[table].keys = list(keys)
+
+    def merge_small_folders(self, at_once: int = FOLDERS_PER_MERGE) -> None:
+        """Rewrite a table's newest folders as one whenever ``at_once`` of them hold equally many writes.
+
+        A stream calls this after every micro-batch, so its folders grow with the logarithm of its age.
+        """
+        for entry in self._tables.values():
+            newest = list(entry.folders)[-at_once:]
+            while len(newest) == at_once and len({entry.folders[folder] for folder in newest}) == 1:
+                writes = sum(entry.folders.pop(folder) for folder in newest)
+                self._write(entry, self._combined(entry, newest), writes)
+                newest = list(entry.folders)[-at_once:]
 
     def commit(self, **properties) -> None:
-        """Publish all changes, and these properties, as the next version."""
+        """Publish all staged changes, and these properties, as the next version."""
         version, merged = self.version + 1, self.properties | properties
-        text = json.dumps({"version": version, "properties": merged, "tables": self._tables})
+        tables = {name: asdict(entry) for name, entry in self._tables.items()}
+        text = json.dumps({"version": version, "properties": merged, "tables": tables})
         folder = f"{self.location}/versions"
-        publish_text(self.spark, f"{folder}/{version:012d}.json", f"{folder}/{uuid.uuid4().hex}.draft", text)
+        files.publish_text(self.spark, f"{folder}/{version:012d}.json", f"{folder}/{uuid.uuid4().hex}.draft", text)
         self.version, self.properties = version, merged
 
-    @staticmethod
-    def _entry(rows: DataFrame, file_format: str) -> dict:
-        return {"schema": rows.schema.jsonValue(), "format": file_format, "keys": [], "parts": []}
+    def unused(self) -> list[str]:
+        """What earlier versions and stopped jobs left behind. It can be removed while no job uses the store."""
+        needed = {folder.partition("/")[0] for entry in self._tables.values() for folder in entry.folders}
+        needed.add(f"{self.version:012d}.json")
+        present = files.matches(self.spark, f"{self.location}/{{data,versions}}/*")
+        return [location for location in present if location.rpartition("/")[2] not in needed]
 
-    def _empty(self, schema: StructType | str) -> DataFrame:
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        # The limit tells the optimizer that there are no rows, so it drops joins and unions with them.
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
+    def _scan(self, schema: StructType, file_format: str, folders: list[str]) -> DataFrame:
         if not folders:
-            return self._empty(schema)
-        return self.spark.read.schema(schema).format(entry["format"]).load(folders)
+            return self._no_rows(schema)
+        locations = [f"{self.location}/data/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).format(file_format).load(locations)
+
+    def _write(self, entry: _Table, rows: DataFrame, writes: int = 1) -> DataFrame:
+        folder = uuid.uuid4().hex
+        rows.write.format(entry.file_format).save(f"{self.location}/data/{folder}")
+        entry.folders[folder] = writes
+        return self._scan(rows.schema, entry.file_format, [folder])
+
+    def _combined(self, entry: _Table, folders: list[str]) -> DataFrame:
+        """The rows of some of a table's folders; of a keyed table, each key's latest."""
+        rows = self._scan(StructType.fromJson(entry.schema), entry.file_format, folders)
+        if not entry.keys or len(folders) < 2:
+            return rows
+        values = F.struct(*(name for name in rows.columns if name not in entry.keys))
+        latest = rows.groupBy(*entry.keys).agg(F.max_by(values, "_write").alias("row"))
+        return latest.select(*entry.keys, "row.*").select(*rows.columns)
+
+
+def publish(location: str, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    """Replace one table of a store and commit. Returns the rows as written."""
+    store = Store(rows.sparkSession, location)
+    written = store.replace(table, rows, file_format)
+    store.commit()
+    return written

@@ -1,9 +1,13 @@
 """The input tables, read from Parquet with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from articleflow.files import is_file
 from articleflow.schemas import TABLES
-from articleflow.sources.files import is_file
+
+# A stream works off a backlog in micro-batches of this size, so a stop loses little progress.
+BATCH_BYTES = 256 << 30
 
 
 def table_location(data_dir: str, table: str) -> str:
@@ -15,21 +19,32 @@ def read_parquet(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(location)
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder as files arrive in it, starting with those that are there. A single file is read once."""
-    reader = spark.readStream.schema(schema)
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose micro-batches hold that many files, or else about ``BATCH_BYTES``."""
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
+def follow_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder as files arrive in it, starting with those that are there. A single file is read once."""
     if is_file(spark, location):
         # The file source takes folders and glob patterns only.
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
-    return reader.parquet(location)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(location)
+
+
+def stream_parquet(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_parquet`` as a stream."""
+    return follow_parquet(spark, location, TABLES[table], files_per_batch)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<table>.parquet`` from a folder of input tables."""
     return read_parquet(spark, table_location(data_dir, table), table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_parquet(spark, table_location(data_dir, table), TABLES[table])
+    """``read_table`` as a stream."""
+    return stream_parquet(spark, table_location(data_dir, table), table)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from articleflow.schemas import TABLES
-from articleflow.sources.tables import stream_parquet
+from articleflow.sources.tables import follow_parquet
 
-RECORD_COLUMNS = ("record_id", "feed_id", "kafka_timestamp", "value")
 _FOLDER_SCHEMA = f"{TABLES['topic_records']}, origin STRING, origin_id BIGINT, position INT, reason STRING, lane STRING"
 _HEADERS = ("feed_id", "origin", "origin_id", "position", "reason")
 _MAX_PARTITIONS = 1 << 16
@@ -29,13 +28,14 @@ class FolderTopic:
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """The messages, each with ``origin``, ``origin_id`` and ``position`` beside it."""
         if streaming:
-            rows = stream_parquet(spark, self.location, _FOLDER_SCHEMA, self.files_per_batch)
+            rows = follow_parquet(spark, self.location, _FOLDER_SCHEMA, self.files_per_batch)
         else:
             rows = spark.read.schema(_FOLDER_SCHEMA).parquet(self.location)
         # Records that were exported from a broker have no lane.
         return rows.where(F.col("lane").isNull() | (F.col("lane") == "messages")).drop("reason", "lane")
 
     def read_refused(self, spark: SparkSession) -> DataFrame:
+        """The payloads that gave no message, verbatim in ``value``, each with its ``reason``."""
         rows = spark.read.schema(_FOLDER_SCHEMA).parquet(self.location)
         return rows.where(F.col("lane") == "refused").select("origin", "origin_id", "reason", "value")
 
@@ -71,6 +71,7 @@ class KafkaTopic:
 
     @staticmethod
     def from_kafka(rows: DataFrame) -> DataFrame:
+        """Offset and partition make up a ``record_id`` that is unique, and rises within each partition."""
         feed = F.get(F.filter("headers", lambda header: header["key"] == "feed_id"), 0)["value"]
         return rows.select(
             (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("record_id"),

@@ -5,20 +5,33 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.dates import DAY, floor_div, micros, time_bucket
+from articleflow.functions.dates import DAY, micros, time_bucket
+from articleflow.functions.expressions import floor_div
+from articleflow.scaling.bounded import collect_if_small
 from articleflow.sources.store import Store
 
+ARRIVALS = "arrivals"
+# A batch that touches more days than this reads the whole log.
+MAX_LISTED_DAYS = 1_000
 
-def log_arrivals(store: Store, table: str, rows: DataFrame) -> None:
-    """Stage rows with a ``time``, sorted by day so that Parquet statistics can rule out the other days."""
-    store.append(table, rows.withColumn("day", time_bucket("time", DAY)).sortWithinPartitions("day"))
 
+def earlier_arrivals(store: Store) -> DataFrame | None:
+    """The log as it stands, or ``None`` before the first micro-batch."""
+    return store.read(ARRIVALS) if ARRIVALS in store.tables else None
 
-def logged_around(store: Store, table: str, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-    """What was logged on the UTC days within ``margin`` of any of these rows' ``time``, in their shape."""
-    if not store.has(table):
-        return rows.limit(0)
+
+def log_arrivals(store: Store, rows: DataFrame) -> DataFrame:
+    """Stage rows with a ``time`` and return them as written.
+
+    They are sorted by day, so that Parquet statistics can rule out the other days.
+    """
+    by_day = rows.withColumn("day", time_bucket("time", DAY)).sortWithinPartitions("day")
+    return store.append(ARRIVALS, by_day).drop("day")
+
+
+def logged_around(log: DataFrame, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
+    """At least what was logged on the UTC days within ``margin`` of any of these rows' ``time``."""
     first, last = (floor_div(F.unix_micros("time") + micros(shift), micros(DAY)) for shift in (-margin, margin))
-    # The calendar bounds this list.
-    days = [row.day for row in rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct().collect()]
-    return store.read(table).where(F.col("day").isin(days)).select(*rows.columns)
+    days = collect_if_small(rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct(), MAX_LISTED_DAYS)
+    nearby = log if days is None else log.where(F.col("day").isin(days["day"].to_pylist()))
+    return nearby.drop("day")

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from articleflow.operators.answers import Generator
-from articleflow.operators.chat import USER, chat_sessions
-from articleflow.operators.skew import drop_local_repeats
+from articleflow.operators.chat import as_questions, chat_sessions
 from articleflow.plans.answering import Retriever, answer
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import drop_local_repeats
 from articleflow.sources.store import Store
 from articleflow.streaming.runner import run_into_store
 
@@ -29,13 +29,13 @@ def answer_chat(
 
     ``current_retriever`` is asked for each micro-batch, so it can follow an index that keeps growing.
     """
-    asked = turns.where(F.col("role") == USER).select(F.col("message_id").alias("query_id"), "conv_id", F.col("text").alias("question"))
+    asked = drop_local_repeats(as_questions(turns), "query_id").dropDuplicates(["query_id"])
 
     def reply(questions: DataFrame, store: Store) -> None:
-        replies = answer(questions, current_retriever(), generator)
+        replies = answer(materialize(questions, store.spark), current_retriever(), generator)
         store.append(REPLIES, replies.withColumnRenamed("query_id", "message_id").drop("prompt"))
 
-    return run_into_store(drop_local_repeats(asked, "query_id").dropDuplicates(["query_id"]), reply, location, checkpoint, every)
+    return run_into_store(asked, reply, location, checkpoint, every)
 
 
 def track_sessions(turns: DataFrame, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

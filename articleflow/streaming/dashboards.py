@@ -1,20 +1,17 @@
 """Tables that stay current for live dashboards. No watermark is set, so late rows always count."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from articleflow.functions.dates import floor_time
+from articleflow.functions.dates import HOUR, floor_time
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.documents import categorize
 from articleflow.operators.embedding import Encoder
-from articleflow.operators.index_reports import keyword_rows, rank_keywords
+from articleflow.operators.keyword_reports import keyword_rows, rank_keywords
 from articleflow.operators.messages import deliveries
-from articleflow.operators.skew import drop_local_repeats, partition_by
 from articleflow.operators.vector_search import HITS, nearest, rank_hits, usable
-from articleflow.sources.scratch import materialize
+from articleflow.scaling.skew import gather_local_repeats, partition_by
 from articleflow.sources.store import Store
 from articleflow.streaming.runner import run_into_store
 
@@ -24,24 +21,33 @@ BEST_HITS = "hits"
 
 
 def count_categories(
-    records: DataFrame, encoder: Encoder, classifier: Classifier, location: str, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    encoder: Encoder,
+    classifier: Classifier,
+    location: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep table ``counts`` current: ``deliveries`` and distinct ``articles`` per UTC hour and category.
 
-    Each record states two facts, that it was delivered and that its text came in its hour. One
+    Each record states two facts about its hour: that it was delivered, and that its text came. One
     deduplication of the facts serves both counts, and no text is shuffled.
     """
-    classified = categorize(deliveries(records).select("record_id", "kafka_timestamp", "doc_key", "text"), encoder, classifier)
-    hour = F.col("hour_start")
-    facts = F.array(F.col("record_id").cast("string"), F.concat_ws("@", "doc_key", F.unix_seconds(hour)))
-    stated = classified.withColumn("hour_start", floor_time("kafka_timestamp", timedelta(hours=1))).select(
-        hour, "category", F.posexplode(facts).alias("kind", "fact")
-    )
+
+    def fact(hour: Column, subject: Column, is_text: bool) -> Column:
+        name = F.concat_ws("@", subject, F.unix_seconds(hour))
+        return F.struct(name.alias("fact"), hour.alias("hour_start"), F.lit(is_text).alias("is_text"))
+
+    hourly = deliveries(records).withColumn("hour", floor_time("kafka_timestamp", HOUR))
+    gathered = gather_local_repeats(hourly.select("doc_key", "text", "record_id", "hour"), ["doc_key", "text"])
+    texts = categorize(gathered, encoder, classifier)
+    delivered = F.zip_with("hour", "record_id", lambda hour, record_id: fact(hour, record_id, False))
+    came = F.transform(F.array_distinct("hour"), lambda hour: fact(hour, F.col("doc_key"), True))
     counts = (
-        drop_local_repeats(stated, "fact")
+        texts.select("category", F.inline(F.concat(delivered, came)))
         .dropDuplicates(["fact"])
-        .groupBy(hour, "category")
-        .agg(F.count_if(F.col("kind") == 0).alias("deliveries"), F.count_if(F.col("kind") == 1).alias("articles"))
+        .groupBy("hour_start", "category")
+        .agg(F.count_if(~F.col("is_text")).alias("deliveries"), F.count_if("is_text").alias("articles"))
     )
 
     def update_counts(changed: DataFrame, store: Store) -> None:
@@ -80,19 +86,27 @@ def rank_hot_keywords(
 
 
 def follow_questions(
-    records: DataFrame, questions: DataFrame, encoder: Encoder, location: str, checkpoint: str, every: str | None = None, k: int = HITS
+    records: DataFrame,
+    questions: DataFrame,
+    encoder: Encoder,
+    location: str,
+    checkpoint: str,
+    every: str | None = None,
+    k: int = HITS,
 ) -> StreamingQuery:
-    """Keep table ``hits`` current: the ``k`` closest texts, by ``doc_key`` as ``doc_id``, of each ``(query_id, question)``.
+    """Keep table ``hits`` current: the ``k`` closest texts of each ``(query_id, question)``.
 
-    The best of all texts are the best of the stored hits and the batch's, so no other state is kept.
+    A hit's ``doc_id`` is its text's key. The best of all texts are the best of the stored hits and
+    the batch's, so no other state is kept.
     """
-    standing = materialize(usable(encoder.embed(questions, "question"), encoder.dims).select("query_id", "vector"))
+    standing = usable(encoder.embed(questions, "question"), encoder.dims)
 
     def update_hits(batch: DataFrame, store: Store) -> None:
-        texts = encoder.embed(partition_by(batch.dropDuplicates(["doc_id"]), "doc_id"))
-        found = nearest(standing, usable(texts.select("doc_id", "vector"), encoder.dims), k).select("query_id", "doc_id", "score")
+        embedded = encoder.embed(partition_by(batch.dropDuplicates(["doc_id"]), "doc_id")).select("doc_id", "vector")
+        found = nearest(standing, usable(embedded, encoder.dims), k).drop("rank")
         contenders = store.read(BEST_HITS, found.schema).select(*found.columns).unionByName(found)
-        store.replace(BEST_HITS, rank_hits(contenders.groupBy("query_id", "doc_id").agg(F.max("score").alias("score")), k))
+        distinct = contenders.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
+        store.replace(BEST_HITS, rank_hits(distinct, k))
 
     texts = deliveries(records).select(F.col("doc_key").alias("doc_id"), "text")
     return run_into_store(texts, update_hits, location, checkpoint, every)

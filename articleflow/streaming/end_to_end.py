@@ -1,25 +1,27 @@
 """The whole system in one call: raw feeds to topic, topic to index, index to supporting articles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from articleflow.operators.documents import Enricher
-from articleflow.operators.skew import join_salted
 from articleflow.plans.answering import Retriever
-from articleflow.sources.scratch import materialize
+from articleflow.scaling.skew import join_salted
 from articleflow.sources.topic import FolderTopic
 from articleflow.streaming.enrichment import enrich_stream
 from articleflow.streaming.publishing import ingest_feeds
 
 
-def feeds_to_answers(fetches: DataFrame, uploads: DataFrame, questions: DataFrame, enricher: Enricher, location: str) -> DataFrame:
+def feeds_to_answers(
+    fetches: DataFrame, uploads: DataFrame, questions: DataFrame, enricher: Enricher, location: str
+) -> DataFrame:
     """Bring the topic and index under ``location`` up to date from two streams, then retrieve for the questions.
 
     Returns ``(query_id, rank, doc_key, text, category, score)``. A rerun takes only new input.
     """
     spark = questions.sparkSession
-    topic, index = FolderTopic(f"{location}/topic"), f"{location}/index"
-    ingest_feeds(fetches, uploads, topic, f"{location}/checkpoints/ingest").awaitTermination()
-    enrich_stream(topic.read(spark, streaming=True), enricher, index, f"{location}/checkpoints/enrich").awaitTermination()
+    topic, index, checkpoints = FolderTopic(f"{location}/topic"), f"{location}/index", f"{location}/checkpoints"
+    ingest_feeds(fetches, uploads, topic, f"{checkpoints}/ingest").awaitTermination()
+    enrich_stream(topic.read(spark, streaming=True), enricher, index, f"{checkpoints}/enrich").awaitTermination()
     retriever = Retriever.of_index(spark, index, enricher.encoder)
-    hits = join_salted(materialize(retriever.hits(questions)), retriever.documents.drop("vector"), ["doc_id"], ["query_id"])
-    return hits.withColumnRenamed("doc_id", "doc_key").select("query_id", "rank", "doc_key", "text", "category", "score")
+    hits = join_salted(retriever.hits(questions), retriever.documents, ["doc_id"], ["query_id"])
+    return hits.select("query_id", "rank", F.col("doc_id").alias("doc_key"), "text", "category", "score")

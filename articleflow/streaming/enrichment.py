@@ -3,12 +3,15 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from articleflow.operators.documents import Enricher, absent_from
+from articleflow.operators.documents import Enricher, absent_from, to_export_shape
 from articleflow.operators.messages import deliveries
-from articleflow.operators.skew import drop_local_repeats
 from articleflow.plans.indexing import append_enriched
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import drop_local_repeats, partition_by
+from articleflow.sources.connectors import Connector
 from articleflow.sources.index import DOCUMENTS, open_index, require_encoder
 from articleflow.sources.models import load_classifier
 from articleflow.sources.store import Store
@@ -25,26 +28,44 @@ def dedup_stream(records: DataFrame, location: str, checkpoint: str, every: str
     return start(first_deliveries(records).writeStream.format("parquet").option("path", location), checkpoint, every)
 
 
-def enrich_stream(records: DataFrame, enricher: Enricher, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def enrich_stream(
+    records: DataFrame, enricher: Enricher, location: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep an index current, creating it if absent. Documents that break its mapping are flagged, not dropped.
 
     Repeats are dropped before any model runs. The models are not part of the checkpoint.
     """
-    require_encoder(open_index(records.sparkSession, location, enricher.encoder.dims), enricher.encoder.describe())
+    spark = records.sparkSession
+    require_encoder(open_index(spark, location, enricher.encoder.dims), enricher.encoder.describe())
 
     def add_documents(articles: DataFrame, index: Store) -> None:
         # The stream's state knows every indexed text only while no other job has written to the index.
-        if not index.folders(DOCUMENTS) or index.properties.get("sole_writer") == [stream_id(index), index.version]:
-            index.properties["sole_writer"] = [stream_id(index), index.version + 1]
+        sole_writer = index.properties.get("sole_writer") == {"stream": stream_id(spark), "up_to": index.version}
+        if sole_writer or not index.folders(DOCUMENTS):
+            index.properties["sole_writer"] = {"stream": stream_id(spark), "up_to": index.version + 1}
         else:
-            articles = absent_from(articles, index.read(DOCUMENTS))
+            articles = partition_by(absent_from(materialize(articles, spark), index.read(DOCUMENTS)), "doc_key")
         append_enriched(index, articles, enricher)
 
     return run_into_store(first_deliveries(records), add_documents, location, checkpoint, every)
 
 
+def enrich_to_connector(
+    records: DataFrame, enricher: Enricher, connector: Connector, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Feed an external search engine: each text once, in the export shape, if it fits the mapping."""
+    fitting = enricher.enrich(first_deliveries(records)).where(F.col("reject_reason").isNull())
+    return start(connector.writer(to_export_shape(fitting)), checkpoint, every)
+
+
 def redeploy_classifier(
-    running: StreamingQuery, records: DataFrame, enricher: Enricher, model: str, location: str, checkpoint: str, every: str | None = None
+    running: StreamingQuery,
+    records: DataFrame,
+    enricher: Enricher,
+    model: str,
+    location: str,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Resume an ``enrich_stream`` with the classifier saved at ``model``. If that fails to load, it keeps running."""
     renewed = replace(enricher, classifier=load_classifier(records.sparkSession, model, enricher.encoder))

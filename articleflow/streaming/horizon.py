@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from articleflow.functions.dates import micros
 from articleflow.operators.messages import deliveries
 from articleflow.operators.runs import RUN_SCHEMA, as_runs, merge_runs
-from articleflow.sources.scratch import materialize
+from articleflow.scaling.scratch import cached, materialize
 from articleflow.sources.store import Store
-from articleflow.streaming.arrivals import log_arrivals, logged_around
+from articleflow.streaming.arrivals import earlier_arrivals, log_arrivals, logged_around
 from articleflow.streaming.runner import run_into_store
 
 HORIZON = timedelta(hours=4)
@@ -23,7 +23,7 @@ LATENESS = timedelta(days=3)
 
 RUNS = "runs"
 MEMORY = "memory"
-_SEEN = "records"
+_RUN_KEYS = ["doc_key", "first_seen"]
 
 
 def dedup_within_horizon(
@@ -41,27 +41,36 @@ def dedup_within_horizon(
     """
 
     def extend_runs(batch: DataFrame, store: Store) -> None:
-        time, ended = F.unix_micros("time"), F.unix_micros("last_seen")
-        seen = logged_around(store, _SEEN, batch.select("record_id", "time"))
-        fresh = materialize(batch.distinct().join(seen, "record_id", "left_anti"))
-        earliest, newest = fresh.agg(F.min(time), F.max(time)).first()
-        memory = store.read(MEMORY, RUN_SCHEMA)
-        forgotten_before = store.properties.get("forgotten_before")
-
-        in_reach = memory
-        if earliest is not None and forgotten_before is not None and earliest - micros(horizon) < forgotten_before:
-            in_reach = store.read(RUNS).where(ended >= earliest - micros(horizon))
-        touched = in_reach.join(fresh.select("doc_key").distinct(), "doc_key", "left_semi")
-        merged = materialize(merge_runs(touched.unionByName(as_runs(fresh.withColumnRenamed("time", "kafka_timestamp"))), horizon))
-
-        keys = ["doc_key", "first_seen"]
-        store.upsert(RUNS, merged, keys, remove=touched.join(merged, keys, "left_anti"))
+        _extend_runs(_log_unseen(batch, store), store, horizon, lateness)
+
+    arrivals = deliveries(records).select("record_id", "doc_key", F.col("kafka_timestamp").alias("time"))
+    return run_into_store(arrivals, extend_runs, location, checkpoint, every)
+
+
+def _log_unseen(batch: DataFrame, store: Store) -> DataFrame:
+    """The batch's records that are not replays, once each."""
+    unseen, log = batch.distinct(), earlier_arrivals(store)
+    if log is not None:
+        arrived = materialize(unseen, store.spark)
+        unseen = arrived.join(logged_around(log, arrived), "record_id", "left_anti")
+    return log_arrivals(store, unseen)
+
+
+def _extend_runs(fresh: DataFrame, store: Store, horizon: timedelta, lateness: timedelta) -> None:
+    time, ended = F.unix_micros("time"), F.unix_micros("last_seen")
+    earliest, newest = fresh.agg(F.min(time), F.max(time)).first()
+    forgotten_before = store.properties.get("forgotten_before")
+
+    in_reach = memory = store.read(MEMORY, RUN_SCHEMA)
+    if earliest is not None and forgotten_before is not None and earliest - micros(horizon) < forgotten_before:
+        in_reach = store.read(RUNS).where(ended >= earliest - micros(horizon))
+    touched = in_reach.join(fresh.select("doc_key").distinct(), "doc_key", "left_semi")
+
+    with cached(merge_runs(touched.unionByName(as_runs(fresh)), horizon)) as merged:
+        store.upsert(RUNS, merged, _RUN_KEYS, remove=touched.join(merged, _RUN_KEYS, "left_anti"))
         if newest is not None:
-            log_arrivals(store, _SEEN, fresh.select("record_id", "time"))
             limit = newest - micros(horizon + lateness)
             limit = limit if forgotten_before is None else max(limit, forgotten_before)
-            store.replace(MEMORY, memory.join(merged, "doc_key", "left_anti").unionByName(merged).where(ended >= limit))
+            remembered = memory.join(touched, _RUN_KEYS, "left_anti").unionByName(merged)
+            store.replace(MEMORY, remembered.where(ended >= limit))
             store.properties["forgotten_before"] = limit
-
-    arrivals = deliveries(records).select("record_id", "doc_key", F.col("kafka_timestamp").alias("time"))
-    return run_into_store(arrivals, extend_runs, location, checkpoint, every)

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from articleflow.functions.payloads import json_object, once
+from articleflow.functions.expressions import once
+from articleflow.functions.payloads import json_object
 from articleflow.functions.text import doc_key
 from articleflow.operators.messages import deliveries
-from articleflow.operators.skew import join_salted, matches_within
-from articleflow.sources.scratch import materialize
+from articleflow.scaling.running import matches_within
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import join_salted
 from articleflow.sources.store import Store
-from articleflow.streaming.arrivals import log_arrivals, logged_around
+from articleflow.streaming.arrivals import earlier_arrivals, log_arrivals, logged_around
 from articleflow.streaming.runner import run_into_store
 
 ENRICHMENT_TOLERANCE = timedelta(hours=24)
@@ -26,25 +28,6 @@ COPY_TOLERANCE = timedelta(seconds=10)
 
 ENRICHED = "enriched"
 PAIRS = "pairs"
-_ARRIVALS = "arrivals"
-
-
-def _rematch(batch: DataFrame, store: Store, keys: Sequence[str], tolerance: timedelta) -> tuple[DataFrame, DataFrame]:
-    """Log a batch of rows with ``id``, ``time`` and ``is_left``.
-
-    Returns the left rows that it affects, with ``matches`` and ``first_match``, and the right rows in their reach.
-    """
-    is_left = F.col("is_left")
-
-    def logged_near(rows: DataFrame, side: Column) -> DataFrame:
-        logged = logged_around(store, _ARRIVALS, rows, tolerance).where(side)
-        return join_salted(logged, rows.select(*keys).distinct(), keys, ["id"], "left_semi")
-
-    affected = batch.where(is_left).unionByName(logged_near(batch.where(~is_left), is_left))
-    left = materialize(affected.dropDuplicates(["id"]))
-    log_arrivals(store, _ARRIVALS, batch)
-    right = materialize(logged_near(left, ~is_left))
-    return left.join(matches_within(left, right, keys, tolerance), "id"), right
 
 
 def join_enrichments(
@@ -56,35 +39,30 @@ def join_enrichments(
     tolerance: timedelta = ENRICHMENT_TOLERANCE,
 ) -> StreamingQuery:
     """Keep table ``enriched`` current: each record with the first indexed document of its text within ``tolerance``."""
-    time = F.col("kafka_timestamp").alias("time")
-    articles = deliveries(records).select(F.col("record_id").alias("id"), time, "doc_key", "url", F.lit(True).alias("is_left"))
-    documents = enrichments.select(
-        F.col("doc_id").alias("id"), time, doc_key("text").alias("doc_key"), "category", "unique_keywords", F.lit(False).alias("is_left")
+    articles = deliveries(records).select(*_arrival("record_id", "kafka_timestamp", F.lit(True)), "doc_key", "url")
+    documents = enrichments.withColumn("doc_key", doc_key("text")).select(
+        *_arrival("doc_id", "kafka_timestamp", F.lit(False)), "doc_key", "category", "unique_keywords"
     )
 
     def enrich_records(batch: DataFrame, store: Store) -> None:
         matched, offered = _rematch(batch, store, ["doc_key"], tolerance)
-        found = matched.where(F.col("matches") > 0).select(F.col("id").alias("record_id"), F.col("first_match").alias("doc_id"), "url")
+        found = matched.where(F.col("matches") > 0).select("id", "first_match", "url").toDF("record_id", "doc_id", "url")
         details = offered.select(F.col("id").alias("doc_id"), "category", "unique_keywords")
         store.upsert(ENRICHED, join_salted(materialize(found), details, ["doc_id"], ["record_id"]), ["record_id"])
 
-    return run_into_store(articles.unionByName(documents, allowMissingColumns=True), enrich_records, location, checkpoint, every)
+    both = articles.unionByName(documents, allowMissingColumns=True)
+    return run_into_store(both, enrich_records, location, checkpoint, every)
 
 
 def pair_deliveries(
     lines: DataFrame, location: str, checkpoint: str, every: str | None = None, tolerance: timedelta = COPY_TOLERANCE
 ) -> StreamingQuery:
     """Keep table ``pairs`` current: each pushed envelope with its polled ``copies`` and the first of them."""
-    header = json_object(F.col("envelope"), "STRUCT<`@timestamp`: STRING>")
+    channel = F.col("channel")
+    sent_at = json_object(F.col("envelope"), "STRUCT<`@timestamp`: STRING>")["@timestamp"]
     stamped = (
-        lines.where(F.col("channel").isin("tcp", "poll"))
-        .select(
-            F.col("line_id").alias("id"),
-            F.col("received_at").alias("time"),
-            "feed_id",
-            (F.col("channel") == "tcp").alias("is_left"),
-            once(header["@timestamp"], "sent_at"),
-        )
+        lines.where(channel.isin("tcp", "poll"))
+        .select(*_arrival("line_id", "received_at", channel == "tcp"), "feed_id", once(sent_at, "sent_at"))
         .where(F.col("sent_at").isNotNull())
     )
 
@@ -94,3 +72,28 @@ def pair_deliveries(
         store.upsert(PAIRS, pairs.select("line_id", "feed_id", "sent_at", "copies", "poll_line_id"), ["line_id"])
 
     return run_into_store(stamped, count_copies, location, checkpoint, every)
+
+
+def _arrival(row_id: str, time: str, is_left: Column) -> tuple[Column, ...]:
+    """The columns that rows of both sides share. Left rows get a result; right rows are their matches."""
+    return F.col(row_id).alias("id"), F.col(time).alias("time"), is_left.alias("is_left")
+
+
+def _rematch(batch: DataFrame, store: Store, keys: Sequence[str], tolerance: timedelta) -> tuple[DataFrame, DataFrame]:
+    """Log a batch of arrivals.
+
+    Returns the left rows that it affects, with ``matches`` and ``first_match``, and the right rows in their reach.
+    """
+    is_left, log = F.col("is_left"), earlier_arrivals(store)
+    arrived = log_arrivals(store, batch.dropDuplicates(["is_left", "id"]))
+    left, right = arrived.where(is_left), arrived.where(~is_left)
+
+    def with_logged(new_rows: DataFrame, side: Column, partners: DataFrame) -> DataFrame:
+        nearby = logged_around(log.where(side), partners, tolerance)
+        related = join_salted(nearby, partners.select(*keys).distinct(), keys, ["id"], "left_semi")
+        return materialize(new_rows.unionByName(related).dropDuplicates(["id"]))
+
+    if log is not None:
+        left = with_logged(left, is_left, partners=right)
+        right = with_logged(right, ~is_left, partners=left)
+    return left.join(matches_within(left, right, keys, tolerance), "id"), right

@@ -8,33 +8,35 @@ from articleflow.operators.envelopes import lines_to_records, payloads_to_record
 from articleflow.operators.feeds import all_payloads
 from articleflow.plans.collection import poll_feeds
 from articleflow.sources.http import Transport
-from articleflow.sources.scratch import scratch_scope
 from articleflow.sources.topic import Topic
 from articleflow.streaming.runner import start
 
-# How often each kind of feed is polled.
-POLL_INTERVALS = {"news": "5 minutes", "atom": "6 minutes"}
-
 
 def poll_on_schedule(
-    feeds: DataFrame, terms: DataFrame, location: str, checkpoint: str, every: str | None = None, transport: Transport | None = None
+    feeds: DataFrame,
+    terms: DataFrame,
+    location: str,
+    checkpoint: str,
+    every: str | None = None,
+    transport: Transport | None = None,
 ) -> StreamingQuery:
     """Poll the static table ``(feed_id, feed_kind, url)`` at each trigger, and append the responses to a folder.
 
     The batch number is the tick, so the rotation of search terms survives restarts. A poll that is
     sent again after a stop is recorded as a fetch of its own.
     """
-    spark = feeds.sparkSession
 
     def poll(_: DataFrame, tick: int) -> None:
-        with scratch_scope(spark):
-            poll_feeds(feeds.withColumn("tick", F.lit(tick).cast("long")), terms, transport).write.mode("append").parquet(location)
+        fetches = poll_feeds(feeds.withColumn("tick", F.lit(tick).cast("long")), terms, transport)
+        fetches.write.mode("append").parquet(location)
 
-    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    clock = feeds.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(clock.writeStream.foreachBatch(poll), checkpoint, every)
 
 
-def ingest_feeds(fetches: DataFrame, uploads: DataFrame, topic: Topic, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def ingest_feeds(
+    fetches: DataFrame, uploads: DataFrame, topic: Topic, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Publish one message per article of the raw responses and uploads; unusable ones go to the refused lane."""
     return start(topic.writer(payloads_to_records(all_payloads(fetches, uploads))), checkpoint, every)
 

@@ -2,21 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from articleflow.sources.scratch import materialize, scratch_scope
+from articleflow.scaling.scratch import scratch_scope
 from articleflow.sources.store import Store
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run a micro-batch at every interval, or without one until the input that has arrived is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def stream_id(store: Store) -> str:
+def stream_id(spark: SparkSession) -> str:
     """Within a micro-batch: the id of the running query, which lasts as long as its checkpoint."""
-    return store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def run_into_store(
@@ -30,18 +31,20 @@ def run_into_store(
     """Let ``apply`` stage each micro-batch's changes, and commit them together with the batch's number.
 
     Spark replays a batch if the job stopped before its checkpoint was written. The number in the
-    store tells whether that batch is already in. ``apply`` may read its batch any number of times.
+    store tells whether that batch is already in. ``apply`` must read its batch whole, and should read it once.
     """
     spark = stream.sparkSession
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(spark, location)
         committed = store.properties.get("batches", {})
-        with scratch_scope(spark):
+        if batch_id <= committed.get(stream_id(spark), -1):
             # Even a replayed batch must be computed, or Spark would not save the operators' state.
-            rows = materialize(batch, spark)
-            if committed.get(stream_id(store), -1) < batch_id:
-                apply(rows, store)
-                store.commit(batches=committed | {stream_id(store): batch_id})
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(spark):
+            apply(batch, store)
+        store.merge_small_folders()
+        store.commit(batches=committed | {stream_id(spark): batch_id})
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), checkpoint, every)
