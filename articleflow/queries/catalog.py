@@ -2,8 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from types import ModuleType
 
 from articleflow.queries import (
     answering,
@@ -17,15 +16,20 @@ from articleflow.queries import (
     topic,
 )
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of the query modules, by name."""
-    modules = (collection, topic, text, classification, indexing, search, answering, dashboards, streams)
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules define for others to call, by name."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def summary(function: Callable) -> str:
+    """The first line of a function's documentation."""
+    return inspect.getdoc(function).partition("\n")[0]
+
+
+QUERIES = public_functions(collection, topic, text, classification, indexing, search, answering, dashboards, streams)

@@ -92,6 +92,7 @@ LABELED_CSV = "df_index BIGINT, Text STRING, Category STRING, lunghezza_testo IN
 
 # The input tables. README.md says what each one holds.
 TABLES = {
+    "feeds": "feed_id BIGINT, feed_kind STRING, url STRING",
     "feed_fetches": """
         fetch_id BIGINT, feed_id BIGINT, feed_kind STRING, fetched_at TIMESTAMP,
         http_status INT, elapsed_ms INT, body STRING""",

@@ -126,6 +126,8 @@ class Store:
 
     def unused(self) -> list[str]:
         """What earlier versions and stopped jobs left behind. It can be removed while no job uses the store."""
+        if not self.exists:
+            raise LookupError(f"There is no store at {self.location}")
         needed = {folder.partition("/")[0] for entry in self._tables.values() for folder in entry.folders}
         needed.add(f"{self.version:012d}.json")
         present = files.matches(self.spark, f"{self.location}/{{data,versions}}/*")
