@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from articleflow.operators.answers import Generator, quote_context
 from articleflow.operators.embedding import Encoder
-from articleflow.operators.text_search import match_text
+from articleflow.operators.text_search import match_phrase_in_postings, match_text_in_postings
 from articleflow.plans.answering import Retriever, answer_questions, complete_prompts
 from articleflow.plans.indexing import POSTINGS, load_vector_cells
 from articleflow.sources.external_models import ChatCompletionClient
@@ -32,8 +32,8 @@ def _generator(model_url: str | None, model: str | None) -> Generator:
 
 
 def _retriever(spark: SparkSession, index: str, encoder: Encoder, cells: str | None) -> Retriever:
-    exact = Retriever.of_index(spark, index, encoder)
-    return exact.approximate(load_vector_cells(Store(spark, cells))) if cells else exact
+    stored_cells = load_vector_cells(Store(spark, cells)) if cells else None
+    return Retriever.of_index(spark, index, encoder).approximate(stored_cells)
 
 
 def answer(
@@ -87,10 +87,11 @@ def chat(
     return answer_chat(messages, current_retriever, generator, output, checkpoint, every)
 
 
-def search_words(spark: SparkSession, questions: str, postings: str, output: str) -> DataFrame:
-    """Store each question's best documents by BM25, from the inverted word index."""
+def search_words(spark: SparkSession, questions: str, postings: str, output: str, phrase: bool = False) -> DataFrame:
+    """Store each question's best documents by BM25, or its phrase matches, from the inverted word index."""
     queries = _questions(spark, questions).withColumnRenamed("question", "text")
-    return publish(output, "hits", match_text(queries, Store(spark, postings).read(POSTINGS)))
+    match = match_phrase_in_postings if phrase else match_text_in_postings
+    return publish(output, "hits", match(queries, Store(spark, postings).read(POSTINGS)))
 
 
 def follow_questions(

@@ -9,19 +9,19 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from articleflow.cli import answer, collect, index, monitor, train
+from articleflow.cli import answer, collect, index, monitor, report, train
 from articleflow.queries.catalog import public_functions, summary
 from articleflow.scaling.scratch import scratch_scope
 from articleflow.session import build_session
 
 COMMANDS = {
     name.replace("_", "-"): command
-    for name, command in public_functions(collect, index, train, answer, monitor).items()
+    for name, command in public_functions(collect, index, train, answer, report, monitor).items()
 }
 
 OPTIONS = {
     "backlog": "store of the articles that wait to be served",
-    "cells": "store written by build-cells; makes the search approximate",
+    "cells": "store written by build-cells; saves building cells when there are many questions",
     "checkpoint": "the stream's checkpoint folder; reuse it to resume",
     "classifier": "store written by train, or a Parquet table of classifier units",
     "connector": "es://host:port/index, or a folder for JSON lines",
@@ -35,6 +35,7 @@ OPTIONS = {
     "fetches": "Parquet table or folder in the shape of feed_fetches",
     "horizon_hours": "the longest gap within a run of repeats",
     "index": "store of the search index",
+    "indexer": "folder of a StringIndexerModel saved by MLlib",
     "json_lines": "read the lines from text files, one envelope per line",
     "kind": "which feeds to poll: atom or news",
     "lateness_hours": "how long past the horizon a text is remembered for late records",
@@ -43,10 +44,13 @@ OPTIONS = {
     "model": "name of the language model at --model-url",
     "model_url": "base address of a chat completions API, with its key in MODEL_API_KEY; else the context is quoted",
     "name": "a name from list-queries",
+    "network": "folder of a MultilayerPerceptronClassificationModel saved by MLlib",
     "once": "poll once instead of on the schedule of the feed kind",
     "output": "where the result is stored",
+    "phrase": "find the question's words as one unbroken phrase",
     "postings": "store written by build-postings",
     "questions": "Parquet table in the shape of search_requests",
+    "report": f"of the index: {', '.join(report.INDEX_REPORTS)}; of the topic: {', '.join(report.TOPIC_REPORTS)}",
     "stopwords": "Parquet table of token vectors that marks the stopwords, if the encoder does not",
     "store": "any store that a command wrote",
     "table": "show rows of this table",

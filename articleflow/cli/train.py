@@ -6,7 +6,7 @@ from articleflow.operators.classifier import evaluate as evaluate_scored
 from articleflow.operators.labels import labeled_examples
 from articleflow.plans import training
 from articleflow.sources.landing import read_labeled_csv
-from articleflow.sources.models import load_classifier, load_encoder
+from articleflow.sources.models import import_mllib_classifier, load_classifier, load_encoder
 from articleflow.sources.tables import read_parquet
 
 
@@ -35,6 +35,11 @@ def tune(spark: SparkSession, corpus: str, encoder: str, output: str, csv: bool
     return training.tune_classifier(_corpus(spark, corpus, csv), load_encoder(spark, encoder), output)
 
 
+def import_classifier(spark: SparkSession, network: str, indexer: str, encoder: str, output: str) -> None:
+    """Save a perceptron that was trained with plain MLlib, with its labels, in the form that enrich loads."""
+    import_mllib_classifier(spark, network, indexer, load_encoder(spark, encoder), output)
+
+
 def evaluate(spark: SparkSession, corpus: str, encoder: str, classifier: str, csv: bool = False) -> DataFrame:
     """Show a saved classifier's confusion counts, precision, recall and accuracy on a corpus."""
     embedding = load_encoder(spark, encoder)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from articleflow.schemas import DIMS
 
+_PACKED = "<f4"
+
 
 def vector_fault(vector: Column, dims: int = DIMS) -> Column:
     """Why cosine search cannot use the vector, or null if it can."""
@@ -59,12 +61,28 @@ def cosine(left: Column, right: Column, dims: int = DIMS) -> Column:
     return row_cosine(F.when(is_usable(left, dims), left), F.when(is_usable(right, dims), right))
 
 
+def pack(vector: Column) -> Column:
+    """Non-null vectors of one length as the bytes of their 32-bit values.
+
+    Spark caches, hashes and writes an array value by value, but bytes in one piece.
+    """
+
+    @F.arrow_udf("binary")
+    def vector_bytes(vectors: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in to_matrix(vectors).astype(_PACKED)], pa.binary())
+
+    return vector_bytes(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dims: int | None = None) -> np.ndarray:
-    """Non-null Arrow lists of one length as the rows of a float64 matrix."""
+    """Non-null vectors of one length, as Arrow lists or packed, as the rows of a float64 matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return values.reshape(len(vectors), dims or (len(values) // max(len(vectors), 1)))
+    if pa.types.is_nested(vectors.type):
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+    else:
+        values = np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False)), _PACKED)
+    return values.astype(np.float64).reshape(len(vectors), dims or (len(values) // max(len(vectors), 1)))
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, dims: int | None = None) -> np.ndarray:

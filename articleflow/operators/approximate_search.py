@@ -19,6 +19,8 @@ from articleflow.operators.vector_search import (
     Condition,
     document_columns,
     nearest,
+    nearest_if_few,
+    packed,
     query_columns,
     rank_hits,
     search_cells,
@@ -28,6 +30,8 @@ from articleflow.scaling.scratch import cached, materialize
 from articleflow.scaling.skew import first_per_group, join_salted, top_per_group
 from articleflow.schemas import SEED
 
+# Comparing a document with this many queries costs less than moving it into a cell.
+SCAN_QUERIES = 5_000
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 256
 # A hit counts as found if its score is no further than this below the true k-th best.
@@ -35,19 +39,38 @@ RECALL_TOLERANCE = 1e-6
 
 
 def search_index(documents: DataFrame, k: int = HITS, conditions: Sequence[Condition] = ()) -> VectorCells:
-    """Materialized cells for repeated calls of ``approximate_nearest``.
+    """Materialized cells for ``nearest_in_cells``.
 
     Of documents that no query can tell apart only the first ``k`` could ever be hits, so leaving
     out the others changes no result, and a flood of copies cannot swell a cell.
     """
     compared = document_columns(conditions)
-    narrow = documents.select("doc_id", "vector", *compared, _identity(compared).alias("identity"))
+    narrow = packed(documents).select("doc_id", "vector", *compared, _identity(compared).alias("identity"))
     with cached(top_per_group(narrow, ["identity"], ["doc_id"], k).drop("identity", "rank")) as distinct:
         cells = build_cells(distinct)
         return VectorCells(cells.centres, materialize(cells.members.drop("similarity")))
 
 
 def approximate_nearest(
+    queries: DataFrame,
+    documents: DataFrame,
+    k: int = HITS,
+    conditions: Sequence[Condition] = (),
+    cells: VectorCells | None = None,
+    scan_queries: int = SCAN_QUERIES,
+) -> DataFrame:
+    """Materialized ``(query_id, rank, doc_id, score)``, ``k`` hits per query, by whichever way is cheaper.
+
+    Up to ``scan_queries`` queries are answered exactly in one pass. More go through the documents'
+    ``cells``, which are built unless they are given.
+    """
+    exact = nearest_if_few(queries, documents, k, conditions, scan_queries)
+    if exact is not None:
+        return materialize(exact.select(*HIT_COLUMNS))
+    return nearest_in_cells(queries, cells or search_index(documents, k, conditions), k, conditions)
+
+
+def nearest_in_cells(
     queries: DataFrame,
     cells: VectorCells,
     k: int = HITS,
@@ -61,7 +84,8 @@ def approximate_nearest(
     shows how many cells the others must probe.
     """
     asked = query_columns(conditions)
-    named = queries.select(F.col("query_id").alias("asker"), "vector", *asked, _identity(asked).alias("query_id"))
+    identity = _identity(asked).alias("query_id")
+    named = packed(queries).select(F.col("query_id").alias("asker"), "vector", *asked, identity)
     popularity = F.count("*").alias("weight")
     with cached(named) as askers, cached(first_per_group(askers, ["query_id"], ["asker"], popularity)) as distinct:
         # Weighted sampling without replacement (Efraimidis and Spirakis 2006).
@@ -79,8 +103,8 @@ def measure_recall(
     queries: DataFrame, documents: DataFrame, n_cells: int, levels: Sequence[int], k: int = HITS
 ) -> DataFrame:
     """For each number of ``probes`` in ``levels``: the pairs ``compared``, and the ``recall`` against exact search."""
-    with cached(documents):
-        cells = build_cells(documents, n_cells, settle=True)
+    with cached(packed(documents)) as vectors:
+        cells = build_cells(vectors, n_cells, settle=True)
         members = materialize(cells.members.drop("similarity"))
     routed = materialize(cells.route(queries.select("query_id", "vector"), max(levels)))
     n_questions, n_documents = routed.count(), members.count()

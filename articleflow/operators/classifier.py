@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +46,17 @@ class Classifier:
         weights = tuple((to_matrix(layer["weights"]), layer["bias"].to_numpy().astype(np.float64)) for layer in layers)
         return cls(weights, tuple(layers[-1]["label"].to_pylist()))
 
+    @classmethod
+    def from_mllib(cls, model: MultilayerPerceptronClassificationModel, labels: Sequence[str]) -> "Classifier":
+        """Take over a fitted network. Outputs beyond ``labels`` are cut, so none of them is predicted."""
+        # MLlib lays out each layer as an inputs-by-units matrix followed by the biases.
+        remaining, layers = model.weights.toArray().astype(np.float32).astype(np.float64), []
+        for inputs, units in pairwise(model.getLayers()):
+            weights, bias, remaining = np.split(remaining, [inputs * units, (inputs + 1) * units])
+            layers.append((weights.reshape(inputs, units).T, bias))
+        layers[-1] = tuple(part[: len(labels)] for part in layers[-1])
+        return cls(tuple(layers), tuple(labels))
+
     def to_units(self, spark: SparkSession) -> DataFrame:
         """The table that ``from_units`` reads."""
         tables, first_id = [], 0
@@ -110,21 +121,14 @@ def fit_classifier(
     dims: int = DIMS,
     seed: int = SEED,
 ) -> Classifier:
-    """Train on rows with ``vector`` and ``category``. Outputs beyond ``labels`` are cut, so none is predicted."""
+    """Train on rows with a ``vector`` and a ``category`` that is one of ``labels``."""
     if examples.isEmpty():
         raise ValueError("There are no labelled rows to train on")
     sizes = [dims, *hidden, max(len(labels), len(CATEGORIES))]
     label = encode_labels(F.col("category"), labels).cast("double")
     trainer = MultilayerPerceptronClassifier(layers=sizes, maxIter=iterations, blockSize=BLOCK_SIZE, seed=seed)
     model = trainer.fit(examples.select(to_features(F.col("vector")).alias("features"), label.alias("label")))
-
-    # MLlib lays out each layer as an inputs-by-units matrix followed by the biases.
-    remaining, layers = model.weights.toArray().astype(np.float32).astype(np.float64), []
-    for inputs, units in pairwise(sizes):
-        weights, bias, remaining = np.split(remaining, [inputs * units, (inputs + 1) * units])
-        layers.append((weights.reshape(inputs, units).T, bias))
-    layers[-1] = tuple(part[: len(labels)] for part in layers[-1])
-    return Classifier(tuple(layers), tuple(labels))
+    return Classifier.from_mllib(model, labels)
 
 
 def accuracy() -> Column:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from articleflow.functions.articles import explode_buckets
 from articleflow.functions.expressions import grade, once
 from articleflow.functions.text import doc_key, term_positions, words
-from articleflow.operators.vector_search import rank_hits
+from articleflow.operators.vector_search import SCORE_DECIMALS, rank_hits
 from articleflow.scaling.bounded import broadcast_if_small
 from articleflow.scaling.scratch import materialize
-from articleflow.scaling.skew import join_salted, partition_by, top_per_group
+from articleflow.scaling.skew import partition_by, top_per_group, with_group_size
 
 TEXT_FIELDS = ("title", "description", "text")
 TEXT_HITS = 10
@@ -40,14 +40,9 @@ def postings_of(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> Da
     return listed.select("field", "term", "doc_id", F.size("positions").alias("tf"), "positions", "field_length")
 
 
-def _doc_freqs(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("field", "term").agg(F.count("*").alias("doc_freq"))
-
-
 def build_postings(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """The inverted index: ``postings_of``, with the ``doc_freq`` of each term in its field."""
-    postings = materialize(postings_of(documents, fields))
-    return join_salted(postings, _doc_freqs(postings), ["field", "term"], ["doc_id"])
+    return with_group_size(materialize(postings_of(documents, fields)), ["field", "term"], "doc_freq")
 
 
 def query_terms(queries: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
@@ -56,27 +51,70 @@ def query_terms(queries: DataFrame, stopwords: DataFrame | None = None) -> DataF
     return terms if stopwords is None else terms.join(stopwords, "term", "left_anti")
 
 
-def match_text(queries: DataFrame, postings: DataFrame, k: int = TEXT_HITS) -> DataFrame:
-    """The ``k`` best documents per query and field by BM25, from one pass over stored or fresh postings."""
+def match_text(
+    queries: DataFrame, documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS, k: int = TEXT_HITS
+) -> DataFrame:
+    """The ``k`` best documents per query and field by BM25, from one pass over the texts."""
+    terms = query_terms(queries)
+    occurrences = _field_words(documents, fields).select(
+        "field", "doc_id", F.size("words").alias("field_length"), F.posexplode("words").alias("position", "term")
+    )
+    grouped = _relevant(occurrences, terms, F.col("position")).groupBy("field", "term", "doc_id", "field_length")
+    return _rank_bm25(terms, grouped.agg(F.count("*").alias("tf"), F.bool_or("opens").alias("opens")), k)
+
+
+def match_text_in_postings(queries: DataFrame, postings: DataFrame, k: int = TEXT_HITS) -> DataFrame:
+    """``match_text`` on stored postings, without reading any text."""
     terms = query_terms(queries)
+    return _rank_bm25(terms, _relevant(postings, terms, F.get("positions", 0)).drop("positions", "doc_freq"), k)
+
+
+def _relevant(rows: DataFrame, terms: DataFrame, position: Column) -> DataFrame:
+    """The rows whose term is asked for. The one that ``opens`` a field stays too, to count in the field's totals."""
     vocabulary = broadcast_if_small(terms.select("term", F.lit(True).alias("wanted")).distinct())
-    # A field's first word is kept as well: it stands for the document in the field's totals.
-    marked = postings.join(vocabulary, "term", "left").withColumn("opens", F.get("positions", 0) == 0)
-    kept = materialize(marked.where(F.col("wanted") | F.col("opens")).drop("positions", "doc_freq"))
-    matched = kept.where("wanted").drop("wanted", "opens")
+    marked = rows.join(vocabulary, "term", "left").withColumn("opens", position == 0)
+    kept = marked.where(F.col("wanted") | F.col("opens"))
+    return kept.withColumn("term", F.when(F.col("wanted"), F.col("term"))).drop("wanted")
 
-    totals = kept.where("opens").groupBy("field").agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
-    rarity = F.ln(1 + (F.col("n") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
-    weights = _doc_freqs(matched).join(totals, "field").join(terms, "term")
-    weights = weights.select("field", "term", "query_id", "average", rarity.alias("rarity"))
 
+def _gain() -> Column:
+    """What one term adds to a document's BM25 score."""
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("field_length") / F.col("average"))
+    return F.col("rarity") * F.col("tf") / (F.col("tf") + damping)
+
+
+def _term_weights(postings: DataFrame, k: int) -> DataFrame:
+    """Per field and term: the field's ``average`` length, the term's ``rarity``, and its ``k``-th highest gain.
+
+    Postings with equal counts gain the same, so the windows run over a histogram and not over documents.
+    """
+    n, doc_freq = F.col("n"), F.sum("count").over(Window.partitionBy("field", "term"))
+    totals = postings.where("opens").groupBy("field").agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
+    as_good = F.sum("count").over(Window.partitionBy("field", "term").orderBy(F.desc("gain")))
+    return (
+        postings.groupBy("field", "term", "tf", "field_length")
+        .count()
+        .join(totals, "field")
+        .withColumn("rarity", F.ln(1 + (n - doc_freq + 0.5) / (doc_freq + 0.5)))
+        .withColumn("gain", _gain())
+        .withColumn("kth_gain", F.when(as_good >= k, F.col("gain")).otherwise(0.0))
+        .groupBy("field", "term")
+        .agg(*(F.max(name).alias(name) for name in ("average", "rarity", "kth_gain")))
+    )
+
+
+def _rank_bm25(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    postings = materialize(postings)
+    # One term alone lifts k documents to the bar, so a score below it need not be sorted.
+    bar = F.max("kth_gain").over(Window.partitionBy("query_id", "field")) - 10**-SCORE_DECIMALS
+    weights = _term_weights(postings, k).join(terms, "term").withColumn("bar", bar)
     # Postings are shuffled before they multiply by the queries that ask for them, not after.
     scores = (
-        partition_by(matched, "doc_id")
+        partition_by(postings, "doc_id")
         .join(broadcast_if_small(weights), ["field", "term"])
         .groupBy("query_id", "field", "doc_id")
-        .agg(F.sum(F.col("rarity") * F.col("tf") / (F.col("tf") + damping)).alias("score"))
+        .agg(F.sum(_gain()).alias("score"), F.max("bar").alias("bar"))
+        .where(F.col("score") >= F.col("bar"))
     )
     return rank_hits(scores, k, ["query_id", "field"]).select("query_id", "field", "rank", "doc_id", "score")
 

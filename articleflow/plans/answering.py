@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.text import doc_key
 from articleflow.operators.answers import ANSWER_PROMPT, Generator, generate_answers, render_prompt, with_context
-from articleflow.operators.approximate_search import approximate_nearest, search_index
+from articleflow.operators.approximate_search import approximate_nearest
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.vector_cells import VectorCells
 from articleflow.operators.vector_search import HIT_COLUMNS, HITS, nearest, usable
@@ -24,12 +24,13 @@ COMPLETIONS = "completions"
 class Retriever:
     """Finds the ``k`` closest of ``documents``, rows of ``(doc_id, text, vector)``, for ``(query_id, question)``.
 
-    The search is exact, which suits up to some thousands of questions. With ``cells`` it is approximate.
+    The search is exact however many questions there are, unless the retriever is made ``approximate``.
     """
 
     documents: DataFrame
     encoder: Encoder
     k: int = HITS
+    exact: bool = True
     cells: VectorCells | None = None
 
     @classmethod
@@ -40,24 +41,22 @@ class Retriever:
         return cls(keyed_documents(index).select("doc_id", "text", "vector", "category"), encoder)
 
     def approximate(self, cells: VectorCells | None = None) -> "Retriever":
-        """A retriever for many questions, over stored cells of these documents or else cells that are built now."""
-        return replace(self, cells=cells or search_index(self._searchable(), self.k))
+        """A retriever that takes many questions through cells: stored ones of these documents, or else new ones."""
+        return replace(self, exact=False, cells=cells)
 
     def hits(self, questions: DataFrame) -> DataFrame:
         """Materialized ``(query_id, rank, doc_id, score)``; none for a question without a known word."""
         embedded = usable(self.encoder.embed(questions.select("query_id", "question"), "question"), self.encoder.dims)
-        if self.cells:
-            return approximate_nearest(embedded, self.cells, self.k)
-        return materialize(nearest(embedded, self._searchable(), self.k).select(*HIT_COLUMNS))
+        searchable = usable(self.documents.select("doc_id", "vector"), self.encoder.dims)
+        if self.exact:
+            return materialize(nearest(embedded, searchable, self.k).select(*HIT_COLUMNS))
+        return approximate_nearest(embedded, searchable, self.k, cells=self.cells)
 
     def prompts(self, questions: DataFrame, template: str = ANSWER_PROMPT) -> DataFrame:
         """Add ``doc_ids``, ``context`` and ``prompt`` to every question. The questions are read twice."""
         informed = with_context(questions, self.hits(questions), self.documents)
         return informed.withColumn("prompt", render_prompt(template))
 
-    def _searchable(self) -> DataFrame:
-        return usable(self.documents.select("doc_id", "vector"), self.encoder.dims)
-
 
 def answer(questions: DataFrame, retriever: Retriever, generator: Generator) -> DataFrame:
     """Every question with its documents, its prompt, and an ``answer`` or ``error``."""

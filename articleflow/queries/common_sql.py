@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the reference statements share. They use none of the library's code."""
+"""Pieces of DuckDB SQL that the statements share. They use none of the library's code."""
 
 FIVE_CATEGORIES = "('business', 'tech', 'sport', 'other', 'politics')"
 SOURCE_LABEL = "coalesce(source.name, 'No publisher')"

@@ -9,7 +9,7 @@ from articleflow.operators.revisions import describe_changes
 from articleflow.plans import indexing
 from articleflow.queries.inputs import documents, encoder, enricher, records, source_name
 from articleflow.scaling.scratch import new_location
-from articleflow.scaling.skew import fill_cores, join_salted
+from articleflow.scaling.skew import fill_cores, with_group_size
 from articleflow.sources.index import describe_mapping, ensure_index
 from articleflow.sources.store import Store
 
@@ -120,5 +120,4 @@ def build_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives each searchable document's cell, that cell's size and the document's cosine to its centre.
     """
     members = indexing.store_vector_cells(documents(spark, data_dir), new_location(spark, "cells")).members
-    sizes = members.groupBy("cell").agg(F.count("*").alias("cell_size"))
-    return join_salted(members, sizes, ["cell"], ["doc_id"]).select("doc_id", "cell", "cell_size", "similarity")
+    return with_group_size(members, ["cell"], "cell_size").select("doc_id", "cell", "cell_size", "similarity")

@@ -8,7 +8,7 @@ from articleflow.functions.dates import SECOND, micros, utc_week
 from articleflow.functions.expressions import floor_div
 from articleflow.functions.text import doc_key
 from articleflow.operators import text_search
-from articleflow.operators.approximate_search import approximate_nearest, measure_recall, search_index
+from articleflow.operators.approximate_search import approximate_nearest, measure_recall
 from articleflow.operators.chat import USER
 from articleflow.operators.filters import FILTER_CONDITIONS, apply_filters, filter_fields
 from articleflow.operators.index_reports import retrieval_shares
@@ -73,7 +73,10 @@ def nearest_documents_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three close documents for every question in the chat log, without comparing all pairs."""
+    """Three close documents for every question in the chat log.
+
+    A large log is searched through vector cells, so that not all pairs are compared; a small one exactly.
+    """
     hits = retriever(spark, data_dir).approximate().hits(chat_questions(spark, data_dir))
     return hits.withColumnRenamed("query_id", "message_id")
 
@@ -82,8 +85,7 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three close documents with another text for every searchable document, by approximate search."""
     keyed = searchable(spark, data_dir, doc_key("text").alias("doc_key"))
     other_text = [Condition("doc_key", "!=", "doc_key")]
-    cells = search_index(keyed, HITS, other_text)
-    hits = approximate_nearest(keyed.withColumnRenamed("doc_id", "query_id"), cells, HITS, other_text)
+    hits = approximate_nearest(keyed.withColumnRenamed("doc_id", "query_id"), keyed, HITS, other_text)
     return hits.toDF("doc_id", "rank", "related_doc_id", "score")
 
 
@@ -105,8 +107,7 @@ def filter_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved question's ten best documents by BM25, separately in title, description and text."""
-    postings = text_search.postings_of(_texts(spark, data_dir))
-    return _per_request(text_search.match_text(_word_queries(spark, data_dir), postings))
+    return _per_request(text_search.match_text(_word_queries(spark, data_dir), _texts(spark, data_dir)))
 
 
 def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +126,10 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ten best of each are fused by their ranks, so the two kinds of score need no common scale.
     """
-    postings = text_search.postings_of(_texts(spark, data_dir), ["text"])
+    questions, texts = _word_queries(spark, data_dir), _texts(spark, data_dir)
     rankings = {
         "vector_rank": nearest(embedded_questions(spark, data_dir), searchable(spark, data_dir), FUSION_DEPTH),
-        "text_rank": text_search.match_text(_word_queries(spark, data_dir), postings, FUSION_DEPTH),
+        "text_rank": text_search.match_text(questions, texts, ["text"], FUSION_DEPTH),
     }
     return _per_request(text_search.fuse_rankings(rankings, HITS))
 

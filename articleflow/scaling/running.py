@@ -21,7 +21,7 @@ _RUNNING: dict[str, tuple[Callable, Callable]] = {
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: tuple[str, Column]
 ) -> DataFrame:
-    """Add running aggregates, given as ``name=("sum" | "min" | "max", value)``, per non-null key.
+    """Add running aggregates, given as ``name=("sum" | "min" | "max", value)``, per key.
 
     A window over the keys would sort a busy key in one task. Here the rows are cut into sorted
     blocks of even size; a window runs within each block, and another over the blocks' totals.
@@ -31,7 +31,9 @@ def with_running(
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     block_keys = [*keys, "_block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    own_block = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Joining on a struct keeps the rows with a null key.
+    part = F.struct(*block_keys).alias("_part")
+    own_block = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     totals, carried, running = [], [], {}
     for name, (kind, value) in aggregates.items():
@@ -40,8 +42,8 @@ def with_running(
         carried.append(aggregate(name).over(earlier_blocks).alias(f"_earlier_{name}"))
         running[name] = merge(aggregate(value).over(own_block), F.col(f"_earlier_{name}"))
 
-    offsets = blocks.groupBy(*block_keys).agg(*totals).select(*block_keys, *carried)
-    return blocks.join(offsets, block_keys).withColumns(running).select(*rows.columns, *aggregates)
+    offsets = blocks.groupBy(*block_keys).agg(*totals).select(part, *carried)
+    return blocks.select("*", part).join(offsets, "_part").withColumns(running).select(*rows.columns, *aggregates)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from articleflow.scaling.bounded import BROADCAST_ROWS, broadcast_if_small
+from articleflow.scaling.scratch import materialize
+
 
 def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,6 +39,20 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_keys: int = BROADCAST_ROWS) -> DataFrame:
+    """Add the number of rows that share each row's non-null key. ``rows`` is read more than once.
+
+    Fewer than ``hot_keys`` groups can each hold over ``1 / hot_keys`` of the rows. Their sizes are
+    broadcast, so their rows stay where they are, and only the rows of small groups are shuffled.
+    """
+    keys = list(keys)
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias(name)))
+    if sizes.count() <= hot_keys:
+        return rows.join(broadcast_if_small(sizes, hot_keys), keys)
+    largest = broadcast_if_small(sizes.where(F.col(name) > rows.count() / hot_keys), hot_keys)
+    return rows.join(largest, keys).unionByName(rows.join(largest, keys, "left_anti").join(sizes, keys))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with ``rank`` from 1. Spark trims each group before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

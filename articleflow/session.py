@@ -2,6 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams remember one key per text ever seen, which outgrows the JVM heap.
@@ -15,9 +20,8 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str = "articleflow", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit`` options win over the recommended ones."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    session = builder.config(map=settings or {}).getOrCreate()
+    """Start a session. ``settings`` win over all defaults, and ``spark-submit`` options over the recommended ones."""
+    session = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     chosen = session.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(key):

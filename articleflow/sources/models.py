@@ -2,6 +2,8 @@
 
 from functools import partial
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 
 from articleflow.operators.classifier import Classifier
@@ -34,6 +36,14 @@ def load_classifier(spark: SparkSession, location: str, encoder: Encoder) -> Cla
     return Classifier.from_units(units)
 
 
+def import_mllib_classifier(spark: SparkSession, network: str, indexer: str, encoder: Encoder, location: str) -> None:
+    """Publish a perceptron and its ``StringIndexerModel``, both saved by MLlib, as a classifier for this encoder."""
+    labels = StringIndexerModel.load(indexer).labels
+    classifier = Classifier.from_mllib(MultilayerPerceptronClassificationModel.load(network), labels)
+    dictionary = spark.createDataFrame(list(enumerate(labels)), "label INT, category STRING").coalesce(1)
+    save_classifier(location, classifier, dictionary, encoder)
+
+
 def load_encoder(spark: SparkSession, address: str) -> Encoder:
     """``hashing``, ``onnx:<folder>`` (see ``OnnxTokenModel``), or the location of a table of token vectors."""
     if address == "hashing":

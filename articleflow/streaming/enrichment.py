@@ -15,7 +15,7 @@ from articleflow.sources.connectors import Connector
 from articleflow.sources.index import DOCUMENTS, open_index, require_encoder
 from articleflow.sources.models import load_classifier
 from articleflow.sources.store import Store
-from articleflow.streaming.runner import run_into_store, start, stream_id
+from articleflow.streaming.runner import require_own_folder, run_into_store, start, stream_id
 
 
 def first_deliveries(records: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
 
 def dedup_stream(records: DataFrame, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each text's first article to a Parquet folder."""
+    require_own_folder(records.sparkSession, location, checkpoint)
     return start(first_deliveries(records).writeStream.format("parquet").option("path", location), checkpoint, every)
 
 
@@ -54,6 +55,8 @@ def enrich_to_connector(
     records: DataFrame, enricher: Enricher, connector: Connector, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Feed an external search engine: each text once, in the export shape, if it fits the mapping."""
+    if "path" in connector.options:
+        require_own_folder(records.sparkSession, connector.options["path"], checkpoint)
     fitting = enricher.enrich(first_deliveries(records)).where(F.col("reject_reason").isNull())
     return start(connector.writer(to_export_shape(fitting)), checkpoint, every)
 

@@ -8,8 +8,8 @@ from articleflow.operators.envelopes import lines_to_records, payloads_to_record
 from articleflow.operators.feeds import all_payloads
 from articleflow.plans.collection import poll_feeds
 from articleflow.sources.http import Transport
-from articleflow.sources.topic import Topic
-from articleflow.streaming.runner import start
+from articleflow.sources.topic import FolderTopic, Topic
+from articleflow.streaming.runner import require_own_folder, start
 
 
 def poll_on_schedule(
@@ -38,9 +38,15 @@ def ingest_feeds(
     fetches: DataFrame, uploads: DataFrame, topic: Topic, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish one message per article of the raw responses and uploads; unusable ones go to the refused lane."""
-    return start(topic.writer(payloads_to_records(all_payloads(fetches, uploads))), checkpoint, every)
+    return _publish(payloads_to_records(all_payloads(fetches, uploads)), topic, checkpoint, every)
 
 
 def relay_envelopes(lines: DataFrame, topic: Topic, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Publish one message per article of the pushed and polled envelopes; unreadable lines go to the refused lane."""
-    return start(topic.writer(lines_to_records(lines)), checkpoint, every)
+    return _publish(lines_to_records(lines), topic, checkpoint, every)
+
+
+def _publish(records: DataFrame, topic: Topic, checkpoint: str, every: str | None) -> StreamingQuery:
+    if isinstance(topic, FolderTopic):
+        require_own_folder(records.sparkSession, topic.location, checkpoint)
+    return start(topic.writer(records), checkpoint, every)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from articleflow import files
 from articleflow.scaling.scratch import scratch_scope
 from articleflow.sources.store import Store
 
@@ -15,6 +16,15 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def require_own_folder(spark: SparkSession, folder: str, checkpoint: str) -> None:
+    """Refuse to start a new stream on a folder that another one has filled.
+
+    Spark's file sink would take the other stream's batch numbers for its own, and skip them without a word.
+    """
+    if files.last_match(spark, f"{folder}/_spark_metadata/[0-9]*") and not files.exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{folder} is written by a stream with another checkpoint than {checkpoint}")
+
+
 def stream_id(spark: SparkSession) -> str:
     """Within a micro-batch: the id of the running query, which lasts as long as its checkpoint."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
