@@ -115,8 +115,8 @@ def build_postings(spark: SparkSession, index: str, output: str) -> str:
     return f"Stored {indexing.store_postings(keyed_documents(Store(spark, index)), output).count()} postings"
 
 
-def build_cells(spark: SparkSession, index: str, output: str) -> str:
+def build_cells(spark: SparkSession, index: str, output: str, update: bool = False) -> str:
     """Group the index's vectors into the cells on which approximate search runs."""
-    stored = Store(spark, index)
-    cells = indexing.store_vector_cells(keyed_documents(stored), output, stored.properties["dims"])
+    stored, job = Store(spark, index), indexing.update_vector_cells if update else indexing.store_vector_cells
+    cells = job(keyed_documents(stored), output, stored.properties["dims"])
     return f"Stored {len(cells.centres)} cells"

@@ -57,6 +57,7 @@ OPTIONS = {
     "terms": "Parquet table in the shape of search_terms",
     "topic": "kafka://host:port/name, or a folder",
     "turns": "Parquet folder in the shape of chat_turns",
+    "update": "keep the stored centres, and add only the documents that were indexed since",
     "uploads": "Parquet table or folder in the shape of manual_uploads",
 }
 

@@ -28,7 +28,7 @@ TOPIC_REPORTS = {
     "floods": delivery_reports.flooding_texts,
     "lag": delivery_reports.ingest_lag,
     "lateness": delivery_reports.late_arrivals,
-    "stories": lambda records: link_versions(deliveries(records)),
+    "stories": lambda records: link_versions(deliveries(records, ["url"])),
 }
 
 

@@ -1,9 +1,11 @@
 """Expressions over the fields of an article or an indexed document."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from articleflow.schemas import ARTICLE_KEYS, NO_PUBLISHER, NO_URL, SOURCE, UNKNOWN_CATEGORY
+from articleflow.schemas import ARTICLE_COLUMNS, ARTICLE_KEYS, NO_PUBLISHER, NO_URL, SOURCE, UNKNOWN_CATEGORY
 
 
 def json_article(source_name: Column, **fields: Column) -> Column:
@@ -18,9 +20,9 @@ def pack_article() -> Column:
     return F.struct(*(F.col(column).alias(key) for column, key in ARTICLE_KEYS.items()))
 
 
-def unpack_article(article: Column) -> list[Column]:
+def unpack_article(article: Column, columns: Sequence[str] = ARTICLE_COLUMNS) -> list[Column]:
     """The article columns of a struct with JSON keys."""
-    return [article[key].alias(column) for column, key in ARTICLE_KEYS.items()]
+    return [article[ARTICLE_KEYS[column]].alias(column) for column in columns]
 
 
 def has_url() -> Column:

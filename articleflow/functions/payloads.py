@@ -1,5 +1,6 @@
 """Strict readers for JSON and Atom payloads. An unreadable payload gives null, never an error."""
 
+import secrets
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.expressions import let
 
+# A key that no payload can know, and so none can forge.
+_MARK = f"mark_{secrets.token_hex(8)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
 EXPLICIT_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -19,20 +22,21 @@ _ATOM_ENTRIES = "ARRAY<STRUCT<id: STRING, published: STRING, title: STRING, summ
 def json_object(text: Column, schema: str) -> Column:
     """Read a text that is exactly one JSON object as a struct. A list or object that is of another type is null.
 
-    Spark's parsers overlook whatever follows the first value. So the text is wrapped, and it counts
-    only if the wrapper is read to its end with a single value inside. ``from_json`` is the fast
+    Spark's parsers overlook whatever follows the first value. So the text is put in a list ahead of
+    a mark, and counts only if that list is read as one value and the mark. ``from_json`` is the fast
     parser, but it cannot tell broken JSON from a misfitting field. The variant parser can, and it
     gets the few texts that ``from_json`` stumbles on.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    wrapper = f"STRUCT<values: ARRAY<{schema}>, closed: BOOLEAN, problem: STRING>"
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    wrapper = f"STRUCT<{_MARK}: ARRAY<{schema.removesuffix('>')}, {_MARK}: BOOLEAN>>, problem: STRING>"
     carefully = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper)
 
     def unless_stumbled(parsed: Column) -> Column:
         return F.when(parsed["problem"].isNull(), parsed).otherwise(carefully)
 
     def sole_value(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+        values = parsed[_MARK]
+        return F.when(F.get(values, 1)[_MARK], values[0].dropFields(_MARK))
 
     return let(let(F.from_json(wrapped, wrapper, _STRICT_JSON), unless_stumbled), sole_value)
 

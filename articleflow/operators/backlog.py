@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.expressions import floor_div
-from articleflow.scaling.running import with_position
+from articleflow.operators.feeds import payload_articles
+from articleflow.scaling.running import with_position, with_running
 
 PAGE_SIZE = 10
 
 
-def continue_backlog(backlog: DataFrame, articles: DataFrame, order: list[str]) -> DataFrame:
-    """New articles with consecutive ``seq`` values, in ``order``, after the backlog's last."""
-    last = backlog.agg(F.max("seq")).first()[0]
-    numbered = with_position(articles, [], order, "seq")
-    return numbered.withColumn("seq", F.col("seq") + (0 if last is None else last + 1))
+def continue_backlog(backlog: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The articles of ``feeds`` payloads, with consecutive ``seq`` values after the backlog's last.
+
+    Only the sizes of the payloads are sorted, in order of receipt. The payloads are read more than once.
+    """
+    last = backlog.agg(F.coalesce(F.max("seq"), F.lit(-1))).first()[0]
+    sizes = payloads.select("received_at", "origin_id", F.array_size("articles").alias("size")).dropna()
+    ends = with_running(sizes, [], ["received_at", "origin_id"], end=("sum", F.col("size")))
+    starts = ends.select("origin_id", (F.col("end") - F.col("size") + (last + 1)).alias("start"))
+    articles = payload_articles(payloads).join(starts, "origin_id")
+    return articles.withColumn("seq", F.col("start") + F.col("position")).drop("start")
 
 
 def page_backlog(backlog: DataFrame, cursor: int = 0, size: int = PAGE_SIZE) -> DataFrame:

@@ -49,8 +49,9 @@ def feed_health(fetches: DataFrame) -> DataFrame:
 def search_term_yield(fetches: DataFrame, terms: DataFrame) -> DataFrame:
     """Per search term: its ``polls``, their ``entries``, and the ``new_texts`` that it was first to bring."""
     responses = fetches.where(F.col("feed_kind") == "atom").withColumn("entries", atom_entries(F.col("body")))
-    keyed = responses.select("feed_id", *POLL_ORDER, F.transform("entries.summary", doc_key).alias("keys"))
-    polls = materialize(assign_search_terms(number_polls(keyed), terms).select("term_id", *POLL_ORDER, "keys"))
+    keyed = responses.select("fetch_id", F.transform("entries.summary", doc_key).alias("keys"))
+    turns = assign_search_terms(number_polls(responses.select("feed_id", *POLL_ORDER)), terms)
+    polls = materialize(turns.select("term_id", *POLL_ORDER).join(keyed, "fetch_id"))
 
     traffic = polls.groupBy("term_id").agg(F.count("*").alias("polls"), F.sum(F.array_size("keys")).alias("entries"))
     entries = polls.withColumn("doc_key", F.explode("keys")).where(F.col("doc_key").isNotNull())
@@ -62,7 +63,7 @@ def search_term_yield(fetches: DataFrame, terms: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Per feed: its rows, distinct records, records with text, distinct texts and the texts it delivered first."""
-    keyed = decode_messages(records).withColumn("doc_key", doc_key("content"))
+    keyed = decode_messages(records, ["content"]).withColumn("doc_key", doc_key("content"))
     per_text = materialize(
         keyed.groupBy("feed_id", "doc_key").agg(
             F.count("*").alias("n_rows"),
@@ -89,14 +90,14 @@ def flooding_texts(records: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
     The counts are exact: beside decoding the records, shuffling one key per distinct text costs
     little, and unlike a frequent-items sketch it leaves nothing to merge in a single task.
     """
-    counts = materialize(deliveries(records).groupBy("doc_key").agg(F.count("*").alias("deliveries")))
+    counts = materialize(deliveries(records, []).groupBy("doc_key").agg(F.count("*").alias("deliveries")))
     total = counts.agg(F.sum("deliveries")).first()[0] or 0
     return counts.where(F.col("deliveries") >= share * total).withColumn("total", F.lit(total).cast("long"))
 
 
 def ingest_lag(records: DataFrame) -> DataFrame:
     """Per source: percentiles of the seconds from a text's publication to its first arrival."""
-    sourced = deliveries(records).withColumn("source_name", source_label())
+    sourced = deliveries(records, ["source", "published_at"]).withColumn("source_name", source_label())
     first = dedup_articles(sourced.select("doc_key", *ARRIVAL_ORDER, "published_at", "source_name"))
     # The epoch is what the news feed states when it has no date.
     published = F.nullif(F.unix_micros(parse_instant(F.col("published_at"))), F.lit(0))
@@ -124,7 +125,7 @@ def late_arrivals(records: DataFrame) -> DataFrame:
 
 def reconcile(records: DataFrame, documents: DataFrame) -> DataFrame:
     """Per text on the topic or in the index: its records, its documents and the ``state`` they are in."""
-    sent = deliveries(records).groupBy("doc_key").agg(F.count_distinct("record_id").alias("records"))
+    sent = deliveries(records, []).groupBy("doc_key").agg(F.count_distinct("record_id").alias("records"))
     stored = documents.groupBy(doc_key("text").alias("doc_key")).agg(
         F.count("*").alias("documents"), F.bool_or(is_usable(F.col("vector"))).alias("searchable")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.dates import parse_instant
+from articleflow.functions.expressions import fields_once
 from articleflow.operators.vector_search import Condition
-from articleflow.scaling.scratch import materialize
-from articleflow.scaling.skew import join_salted
+from articleflow.scaling.skew import join_lookup
 
 KEYWORD_FILTERS = ("source_name", "author", "category")
 FILTER_CONDITIONS = (
@@ -44,10 +44,10 @@ def apply_filters(requests: DataFrame, documents: DataFrame) -> DataFrame:
     wanted = active.select("request_id", start, end, _values_key(shape).alias("values"))
     shapes = wanted.select(F.collect_set("values.shape")).scalar()
 
-    fields = materialize(documents.select("doc_id", "title", *filter_fields()))
+    fields = documents.select("doc_id", "title", fields_once(F.struct(*filter_fields())))
     offered = fields.withColumn("shapes", shapes).withColumn("shape", F.explode("shapes"))
     offered = offered.select("doc_id", "title", "published", _values_key(F.col("shape")).alias("values"))
     published = F.col("published")
     in_range = (start.isNull() | (published >= start)) & (end.isNull() | (published <= end))
-    passing = join_salted(offered, wanted, ["values"], ["doc_id"]).where(in_range)
+    passing = join_lookup(offered, wanted, ["values"], ["doc_id"]).where(in_range)
     return passing.select("request_id", "doc_id", "title", "published")

@@ -1,5 +1,7 @@
 """Topic records decoded into articles, and reduced to one article per text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,25 +10,28 @@ from articleflow.functions.expressions import once
 from articleflow.functions.payloads import json_object
 from articleflow.functions.text import doc_key
 from articleflow.scaling.skew import first_per_group, join_salted
-from articleflow.schemas import MESSAGE
+from articleflow.schemas import ARTICLE_COLUMNS, message_schema
 
 ARRIVAL_ORDER = ("kafka_timestamp", "record_id")
 
 
-def _message(schema: str = MESSAGE) -> Column:
-    return once(json_object(F.try_validate_utf8(F.col("value").cast("string")), schema), "message")
+def _message(columns: Sequence[str]) -> Column:
+    """The parsed ``value``. Its article has only these columns, since the parser is faster the more it can skip."""
+    return once(json_object(F.try_validate_utf8(F.col("value").cast("string")), message_schema(columns)), "message")
 
 
-def decode_messages(records: DataFrame, with_header: bool = False) -> DataFrame:
-    """Replace ``value`` by ``sent_at`` and the article columns. What cannot be read is null."""
+def decode_messages(
+    records: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS, with_header: bool = False
+) -> DataFrame:
+    """Replace ``value`` by ``sent_at`` and the article ``columns``. What cannot be read is null."""
     message = F.col("message")
     header = (message["status"].alias("status"), message["totalResults"].alias("total_results"))
     kept = [name for name in records.columns if name != "value"]
-    return records.select(*kept, _message()).select(
+    return records.select(*kept, _message(columns)).select(
         *kept,
         F.coalesce(message["timestamp"], message["@timestamp"]).alias("sent_at"),
         *(header if with_header else ()),
-        *unpack_article(message["articles"]),
+        *unpack_article(message["articles"], columns),
     )
 
 
@@ -36,9 +41,9 @@ def require_text(articles: DataFrame) -> DataFrame:
     return with_text.withColumn("doc_key", doc_key("text"))
 
 
-def deliveries(records: DataFrame) -> DataFrame:
-    """The records that carry a text, decoded. Replayed rows are still repeated."""
-    return require_text(decode_messages(records))
+def deliveries(records: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS) -> DataFrame:
+    """The records that carry a text, with it and these article ``columns``. Replayed rows are still repeated."""
+    return require_text(decode_messages(records, list(dict.fromkeys([*columns, "content"]))))
 
 
 def undeliverable(records: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def undeliverable(records: DataFrame) -> DataFrame:
         .when(message["articles"].isNull(), "no_article")
         .when(message["articles"]["content"].isNull(), "no_content")
     )
-    judged = records.select("*", _message("STRUCT<articles: STRUCT<content: STRING>>")).withColumn("reason", reason)
+    judged = records.select("*", _message(["content"])).withColumn("reason", reason)
     return judged.where(F.col("reason").isNotNull()).drop("message").dropDuplicates(["record_id"])
 
 

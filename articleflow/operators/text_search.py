@@ -16,7 +16,7 @@ from articleflow.functions.text import doc_key, term_positions, words
 from articleflow.operators.vector_search import SCORE_DECIMALS, rank_hits
 from articleflow.scaling.bounded import broadcast_if_small
 from articleflow.scaling.scratch import materialize
-from articleflow.scaling.skew import partition_by, top_per_group, with_group_size
+from articleflow.scaling.skew import join_lookup, partition_by, top_per_group, with_group_size
 
 TEXT_FIELDS = ("title", "description", "text")
 TEXT_HITS = 10
@@ -89,7 +89,8 @@ def _term_weights(postings: DataFrame, k: int) -> DataFrame:
     Postings with equal counts gain the same, so the windows run over a histogram and not over documents.
     """
     n, doc_freq = F.col("n"), F.sum("count").over(Window.partitionBy("field", "term"))
-    totals = postings.where("opens").groupBy("field").agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
+    fields = postings.where("opens").groupBy("field")
+    totals = fields.agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
     as_good = F.sum("count").over(Window.partitionBy("field", "term").orderBy(F.desc("gain")))
     return (
         postings.groupBy("field", "term", "tf", "field_length")
@@ -110,8 +111,7 @@ def _rank_bm25(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
     weights = _term_weights(postings, k).join(terms, "term").withColumn("bar", bar)
     # Postings are shuffled before they multiply by the queries that ask for them, not after.
     scores = (
-        partition_by(postings, "doc_id")
-        .join(broadcast_if_small(weights), ["field", "term"])
+        join_lookup(partition_by(postings, "doc_id"), weights, ["field", "term"], ["doc_id"])
         .groupBy("query_id", "field", "doc_id")
         .agg(F.sum(_gain()).alias("score"), F.max("bar").alias("bar"))
         .where(F.col("score") >= F.col("bar"))
@@ -122,7 +122,8 @@ def _rank_bm25(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
 def _phrase_starts(occurrences: DataFrame, parts: DataFrame) -> DataFrame:
     """Count the starts at which every one of a query's ``n_parts`` terms stands at its ``offset``."""
     start = (F.col("position") - F.col("offset")).alias("start")
-    votes = occurrences.join(broadcast_if_small(parts), "term").groupBy("query_id", "doc_id", "n_parts", start).count()
+    placed = join_lookup(occurrences, parts, ["term"], ["doc_id"])
+    votes = placed.groupBy("query_id", "doc_id", "n_parts", start).count()
     whole = votes.where(F.col("count") == F.col("n_parts")).groupBy("query_id", "doc_id")
     return whole.agg(F.count("*").cast("int").alias("matches"), F.min("start").alias("first_position"))
 
@@ -163,7 +164,7 @@ def match_phrase_in_postings(queries: DataFrame, postings: DataFrame, field: str
 def _shared_terms(terms: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per query, document and distinct word that they share."""
     held = documents.withColumn("term", F.explode(F.array_distinct(words("text")))).drop("text")
-    return held.join(broadcast_if_small(terms), "term")
+    return join_lookup(held, terms, ["term"], ["doc_id"])
 
 
 def count_facets(terms: DataFrame, documents: DataFrame, facets: dict[str, Column]) -> DataFrame:

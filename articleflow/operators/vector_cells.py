@@ -47,6 +47,10 @@ class VectorCells:
         table = pa.table({"cell": np.arange(len(self.centres), dtype=np.int32), "centre": from_matrix(self.centres)})
         return self.members.sparkSession.createDataFrame(table)
 
+    def place(self, documents: DataFrame) -> DataFrame:
+        """Add the closest ``cell``, and the ``similarity`` to its centre, to further documents."""
+        return _assign(documents, self.centres, self.centres)
+
     def route(self, queries: DataFrame, probes: int) -> DataFrame:
         """Add ``cells`` to each query: the ``probes`` cells with the closest centres, closest first."""
         count = min(probes, len(self.centres))

@@ -82,10 +82,9 @@ def collect_daily_news(fetches: DataFrame, location: str) -> DataFrame:
     admitted = store.append(FETCHED_DAYS, gate_daily(news, store.read(FETCHED_DAYS, "feed_id BIGINT, day DATE")))
     if store.exists and admitted.isEmpty():
         return store.read(BACKLOG)
-    responses = news_payloads(news.join(admitted, "fetch_id", "left_semi"))
-    articles = payload_articles(responses).withColumnRenamed("origin_id", "fetch_id")
-    queued = continue_backlog(store.read(BACKLOG), articles, ["received_at", "fetch_id", "position"])
-    store.append(BACKLOG, queued.select("seq", *ARTICLE_COLUMNS, "fetch_id"))
+    with cached(news_payloads(news.join(admitted, "fetch_id", "left_semi")).drop("raw")) as responses:
+        queued = continue_backlog(store.read(BACKLOG), responses)
+        store.append(BACKLOG, queued.select("seq", *ARTICLE_COLUMNS, F.col("origin_id").alias("fetch_id")))
     store.merge_small_folders()
     store.commit()
     return store.read(BACKLOG)

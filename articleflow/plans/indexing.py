@@ -26,8 +26,8 @@ from articleflow.operators.messages import dedup_articles, deliveries
 from articleflow.operators.revisions import latest_versions, newer_versions
 from articleflow.operators.text_search import build_postings
 from articleflow.operators.vector_cells import VectorCells, build_cells
-from articleflow.operators.vector_search import usable
-from articleflow.scaling.scratch import cached
+from articleflow.operators.vector_search import packed, usable
+from articleflow.scaling.scratch import cached, materialize
 from articleflow.scaling.skew import partition_by
 from articleflow.schemas import DIMS
 from articleflow.sources.connectors import read_exported
@@ -120,7 +120,7 @@ def store_postings(documents: DataFrame, location: str) -> DataFrame:
 def store_vector_cells(documents: DataFrame, location: str, dims: int = DIMS) -> VectorCells:
     """Store cell centres and each searchable document's cell, for approximate search."""
     store = Store(documents.sparkSession, location)
-    with cached(usable(documents.select("doc_id", "vector"), dims)) as searchable:
+    with cached(packed(usable(documents.select("doc_id", "vector"), dims))) as searchable:
         cells = build_cells(searchable, settle=True)
         store.replace(CENTRES, cells.centre_table().coalesce(1))
         members = store.replace(MEMBERS, cells.members.sortWithinPartitions("cell"))
@@ -128,8 +128,23 @@ def store_vector_cells(documents: DataFrame, location: str, dims: int = DIMS) ->
     return VectorCells(cells.centres, members)
 
 
+def update_vector_cells(documents: DataFrame, location: str, dims: int = DIMS) -> VectorCells:
+    """Put the documents that the stored cells lack into their closest cell. The centres stay as they are."""
+    store = Store(documents.sparkSession, location)
+    if not store.exists or store.read(CENTRES).isEmpty():
+        return store_vector_cells(documents, location, dims)
+    cells = load_vector_cells(store)
+    # The new ids are found first, so that the vectors of the other documents are not shuffled.
+    new_ids = materialize(documents.select("doc_id").join(cells.members, "doc_id", "left_anti"))
+    arrivals = usable(documents.select("doc_id", "vector").join(new_ids, "doc_id", "left_semi"), dims)
+    store.append(MEMBERS, cells.place(packed(arrivals)).sortWithinPartitions("cell"))
+    store.merge_small_folders()
+    store.commit()
+    return VectorCells(cells.centres, store.read(MEMBERS))
+
+
 def load_vector_cells(store: Store) -> VectorCells:
-    """What ``store_vector_cells`` stored. Documents that were indexed since are not among the members."""
+    """The stored cells. Documents that were indexed since are missing until ``update_vector_cells`` has run."""
     return VectorCells.from_tables(store.read(CENTRES), store.read(MEMBERS).drop("similarity"))
 
 

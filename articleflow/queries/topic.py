@@ -42,7 +42,7 @@ def dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Texts compare exactly, and the URL plays no role.
     """
-    articles = messages.deliveries(records(spark, data_dir)).select(
+    articles = messages.deliveries(records(spark, data_dir), ["url", "source", "title"]).select(
         "doc_key", "text", "record_id", "kafka_timestamp", "url", source_name(), "title"
     )
     earliest = messages.dedup_articles(articles, F.count_distinct("record_id").alias("deliveries"))
@@ -51,7 +51,7 @@ def dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_enrichments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record whose text is indexed, with that text's stored category and keywords."""
-    articles = messages.deliveries(records(spark, data_dir)).select("record_id", "url", "doc_key").distinct()
+    articles = messages.deliveries(records(spark, data_dir), ["url"]).select("record_id", "url", "doc_key").distinct()
     stored = documents(spark, data_dir).select(
         doc_key("text").alias("doc_key"), "doc_id", "category", distinct_keywords().alias("unique_keywords")
     )
@@ -64,7 +64,7 @@ def link_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Revisions share a URL and reprints share a text, so a story is any chain of texts with shared URLs.
     """
-    return link_versions(messages.deliveries(records(spark, data_dir)))
+    return link_versions(messages.deliveries(records(spark, data_dir), ["url"]))
 
 
 def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:

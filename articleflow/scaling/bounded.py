@@ -27,9 +27,15 @@ def pin_bounded(rows: DataFrame, max_rows: int, what: str) -> DataFrame:
     return rows.sparkSession.createDataFrame(collect_bounded(rows, max_rows, what), rows.schema)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A join side that is broadcast if it proves small. A larger one is returned as it is, and the join shuffles."""
+def try_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
+    """The rows as a join side that will be broadcast, or ``None`` if they are too many or too large for that."""
     table = collect_if_small(rows, max_rows)
     if table is None or table.nbytes > BROADCAST_BYTES:
-        return rows
+        return None
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A join side that is broadcast if it proves small. A larger one is returned as it is, and the join shuffles."""
+    small = try_broadcast(rows, max_rows)
+    return rows if small is None else small

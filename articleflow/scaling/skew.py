@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from articleflow.scaling.bounded import BROADCAST_ROWS, broadcast_if_small
+from articleflow.scaling.bounded import BROADCAST_ROWS, broadcast_if_small, try_broadcast
 from articleflow.scaling.scratch import materialize
 
 
@@ -39,6 +39,12 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join with a lookup that is usually small: by broadcast if it proves so, else ``join_salted``."""
+    small = try_broadcast(lookup)
+    return join_salted(rows, lookup, keys, spread_by) if small is None else rows.join(small, list(keys))
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_keys: int = BROADCAST_ROWS) -> DataFrame:
     """Add the number of rows that share each row's non-null key. ``rows`` is read more than once.
 
@@ -47,8 +53,8 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_keys: i
     """
     keys = list(keys)
     sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias(name)))
-    if sizes.count() <= hot_keys:
-        return rows.join(broadcast_if_small(sizes, hot_keys), keys)
+    if (few := try_broadcast(sizes, hot_keys)) is not None:
+        return rows.join(few, keys)
     largest = broadcast_if_small(sizes.where(F.col(name) > rows.count() / hot_keys), hot_keys)
     return rows.join(largest, keys).unionByName(rows.join(largest, keys, "left_anti").join(sizes, keys))
 

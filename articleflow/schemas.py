@@ -1,5 +1,7 @@
 """Shared constants, and the declared shapes of the data as Spark DDL. No job infers a schema."""
 
+from collections.abc import Sequence
+
 DIMS = 384
 SEED = 42
 CATEGORIES = ("business", "tech", "sport", "other", "politics")
@@ -27,17 +29,23 @@ ARTICLE_KEYS = {
 }
 ARTICLE_COLUMNS = tuple(ARTICLE_KEYS)
 
-JSON_ARTICLE = f"""STRUCT<
-    url: STRING, publishedAt: STRING, description: STRING, source: {SOURCE},
-    title: STRING, urlToImage: STRING, content: STRING, author: STRING>"""
 
-# An envelope lists articles; a message is an envelope split down to one article.
+def article_schema(columns: Sequence[str]) -> str:
+    """The JSON shape of an article that has these columns."""
+    fields = (f"{ARTICLE_KEYS[column]}: {SOURCE if column == 'source' else 'STRING'}" for column in columns)
+    return f"STRUCT<{', '.join(fields)}>"
+
+
+def message_schema(columns: Sequence[str]) -> str:
+    """A message is an envelope split down to one article."""
+    header = "`@timestamp`: STRING, timestamp: STRING, status: STRING, totalResults: STRING"
+    return f"STRUCT<{header}, articles: {article_schema(columns)}>"
+
+
+JSON_ARTICLE = article_schema(ARTICLE_COLUMNS)
 ENVELOPE = f"""STRUCT<
     `@timestamp`: STRING, `@version`: STRING, status: STRING, totalResults: STRING,
     articles: ARRAY<{JSON_ARTICLE}>>"""
-MESSAGE = f"""STRUCT<
-    `@timestamp`: STRING, timestamp: STRING, status: STRING, totalResults: STRING,
-    articles: {JSON_ARTICLE}>"""
 
 NEWS_RESPONSE = """STRUCT<items: ARRAY<STRUCT<
     title: STRING, snippet: STRING, publisher: STRING, timestamp: STRING, newsUrl: STRING,

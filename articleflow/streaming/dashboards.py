@@ -38,7 +38,7 @@ def count_categories(
         name = F.concat_ws("@", subject, F.unix_seconds(hour))
         return F.struct(name.alias("fact"), hour.alias("hour_start"), F.lit(is_text).alias("is_text"))
 
-    hourly = deliveries(records).withColumn("hour", floor_time("kafka_timestamp", HOUR))
+    hourly = deliveries(records, []).withColumn("hour", floor_time("kafka_timestamp", HOUR))
     gathered = gather_local_repeats(hourly.select("doc_key", "text", "record_id", "hour"), ["doc_key", "text"])
     texts = categorize(gathered, encoder, classifier)
     delivered = F.zip_with("hour", "record_id", lambda hour, record_id: fact(hour, record_id, False))
@@ -108,5 +108,5 @@ def follow_questions(
         distinct = contenders.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
         store.replace(BEST_HITS, rank_hits(distinct, k))
 
-    texts = deliveries(records).select(F.col("doc_key").alias("doc_id"), "text")
+    texts = deliveries(records, []).select(F.col("doc_key").alias("doc_id"), "text")
     return run_into_store(texts, update_hits, location, checkpoint, every)

@@ -43,7 +43,7 @@ def dedup_within_horizon(
     def extend_runs(batch: DataFrame, store: Store) -> None:
         _extend_runs(_log_unseen(batch, store), store, horizon, lateness)
 
-    arrivals = deliveries(records).select("record_id", "doc_key", F.col("kafka_timestamp").alias("time"))
+    arrivals = deliveries(records, []).select("record_id", "doc_key", F.col("kafka_timestamp").alias("time"))
     return run_into_store(arrivals, extend_runs, location, checkpoint, every)
 
 

@@ -39,7 +39,9 @@ def join_enrichments(
     tolerance: timedelta = ENRICHMENT_TOLERANCE,
 ) -> StreamingQuery:
     """Keep table ``enriched`` current: each record with the first indexed document of its text within ``tolerance``."""
-    articles = deliveries(records).select(*_arrival("record_id", "kafka_timestamp", F.lit(True)), "doc_key", "url")
+    articles = deliveries(records, ["url"]).select(
+        *_arrival("record_id", "kafka_timestamp", F.lit(True)), "doc_key", "url"
+    )
     documents = enrichments.withColumn("doc_key", doc_key("text")).select(
         *_arrival("doc_id", "kafka_timestamp", F.lit(False)), "doc_key", "category", "unique_keywords"
     )

@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        # The jobs are too short for the optimizing compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -51,3 +50,11 @@ def large_dir():
 @pytest.fixture(scope="session")
 def enricher(spark, tiny_dir):
     return inputs.enricher(spark, tiny_dir)
+
+
+@pytest.fixture
+def folder(tmp_path, tiny_dir):
+    """A data folder that holds only the saved encoder and classifier, for a test to add its own tables to."""
+    for name in ("token_vectors.parquet", "classifier_units.parquet"):
+        (tmp_path / name).symlink_to(Path(tiny_dir, name).resolve())
+    return tmp_path

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from articleflow.schemas import DIMS, TABLES
 
@@ -22,9 +24,15 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    shape = StructType.fromDDL(schema)
+    named = [row if isinstance(row, dict) else dict(zip(shape.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(shape)), shape)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows in the shape of an input table; columns left out are null."""
-    return spark.createDataFrame(list(rows), TABLES[name])
+    return frame(spark, TABLES[name], rows)
 
 
 def record(record_id: int, text: str | None, time: datetime = START, feed_id: int = 1, **fields) -> dict:
@@ -32,6 +40,31 @@ def record(record_id: int, text: str | None, time: datetime = START, feed_id: in
     return {"record_id": record_id, "feed_id": feed_id, "kafka_timestamp": time, "value": value}
 
 
+def document(doc_id: int, text: str, time: datetime = START, **fields) -> dict:
+    return {"doc_id": doc_id, "text": text, "kafka_timestamp": time, "vector": vector(1), **fields}
+
+
+def fetch(fetch_id: int, kind: str, body: str | None, time: datetime = START, **fields) -> dict:
+    response = {"http_status": 200, "elapsed_ms": 50, "body": body}
+    return {"fetch_id": fetch_id, "feed_id": 1, "feed_kind": kind, "fetched_at": time, **response, **fields}
+
+
+def turn(message_id: int, number: int, role: str, text: str | None, conv_id: int = 1) -> dict:
+    return {"message_id": message_id, "conv_id": conv_id, "turn": number, "role": role, "text": text, "sent_at": START}
+
+
+def atom_feed(*entries: str) -> str:
+    listed = "".join(f"<entry>{entry}</entry>" for entry in entries)
+    return f'<feed xmlns="http://www.w3.org/2005/Atom"><id>feed</id><title>Feed</title>{listed}</feed>'
+
+
+def land(spark: SparkSession, folder: Path, **tables: Iterable[dict]) -> str:
+    """Add rows to the input tables in a folder, and return it as a data folder."""
+    for name, rows in tables.items():
+        table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def vector(*leading: float) -> list[float]:
     return [float(value) for value in leading] + [0.0] * (DIMS - len(leading))
 
@@ -74,7 +107,8 @@ def _order(value) -> tuple:
 
 def _same(actual, expected) -> bool:
     if isinstance(expected, float) and isinstance(actual, float):
-        return math.isclose(actual, expected, rel_tol=1e-6, abs_tol=1e-7) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-6, abs_tol=1e-7)
     if isinstance(expected, list) and isinstance(actual, list):
         return actual == expected or (len(actual) == len(expected) and all(map(_same, actual, expected)))
     return actual == expected
@@ -108,7 +142,8 @@ def unit(values) -> np.ndarray:
 
 def searchable_rows(data_dir: str) -> list[dict]:
     def is_usable(values: list | None) -> bool:
-        return values is not None and len(values) == DIMS and None not in values and np.isfinite(values).all() and any(values)
+        complete = values is not None and len(values) == DIMS and None not in values
+        return complete and np.isfinite(values).all() and any(values)
 
     return [row for row in read_rows(data_dir, "article_index") if is_usable(row["vector"])]
 
