@@ -41,6 +41,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cores(documents(spark, data_dir))
 
 
+def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_postings(_texts(spark, data_dir), new_location(spark, "postings"))
+
+
 def _per_request(result: DataFrame) -> DataFrame:
     return result.withColumnRenamed("query_id", "request_id")
 
@@ -110,6 +114,11 @@ def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_request(text_search.match_text(_word_queries(spark, data_dir), _texts(spark, data_dir)))
 
 
+def match_text_in_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of ``match_text`` from the stored inverted index, without reading any text."""
+    return _per_request(text_search.match_text_in_postings(_word_queries(spark, data_dir), _postings(spark, data_dir)))
+
+
 def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a saved question's words as one unbroken phrase, how often, and where first."""
     return _per_request(text_search.match_phrase(_word_queries(spark, data_dir), _texts(spark, data_dir)))
@@ -117,7 +126,7 @@ def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_phrase_in_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of ``match_phrase`` from the stored inverted index, which is the way to run many searches."""
-    postings = store_postings(_texts(spark, data_dir), new_location(spark, "postings"))
+    postings = _postings(spark, data_dir)
     return _per_request(text_search.match_phrase_in_postings(_word_queries(spark, data_dir), postings))
 
 
