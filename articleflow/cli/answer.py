@@ -11,7 +11,7 @@ from articleflow.operators.answers import Generator, quote_context
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.text_search import match_phrase_in_postings, match_text_in_postings
 from articleflow.plans.answering import Retriever, answer_questions, complete_prompts
-from articleflow.plans.indexing import POSTINGS, load_vector_cells
+from articleflow.plans.indexing import load_vector_cells, load_word_index
 from articleflow.sources.external_models import ChatCompletionClient
 from articleflow.sources.models import load_encoder
 from articleflow.sources.store import Store, publish
@@ -90,8 +90,9 @@ def chat(
 def search_words(spark: SparkSession, questions: str, postings: str, output: str, phrase: bool = False) -> DataFrame:
     """Store each question's best documents by BM25, or its phrase matches, from the inverted word index."""
     queries = _questions(spark, questions).withColumnRenamed("question", "text")
-    match = match_phrase_in_postings if phrase else match_text_in_postings
-    return publish(output, "hits", match(queries, Store(spark, postings).read(POSTINGS)))
+    index = load_word_index(Store(spark, postings))
+    hits = match_phrase_in_postings(queries, index.postings) if phrase else match_text_in_postings(queries, index)
+    return publish(output, "hits", hits)
 
 
 def follow_questions(

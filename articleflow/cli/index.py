@@ -112,7 +112,8 @@ def track_revisions(spark: SparkSession, topic: str, output: str) -> str:
 
 def build_postings(spark: SparkSession, index: str, output: str) -> str:
     """Build the inverted word index of the index's title, description and text."""
-    return f"Stored {indexing.store_postings(keyed_documents(Store(spark, index)), output).count()} postings"
+    stored = indexing.store_word_index(keyed_documents(Store(spark, index)), output)
+    return f"Stored {stored.postings.count()} postings"
 
 
 def build_cells(spark: SparkSession, index: str, output: str, update: bool = False) -> str:

@@ -19,7 +19,6 @@ from articleflow.operators.vector_search import (
     Condition,
     document_columns,
     nearest,
-    nearest_if_few,
     packed,
     query_columns,
     rank_hits,
@@ -64,10 +63,10 @@ def approximate_nearest(
     Up to ``scan_queries`` queries are answered exactly in one pass. More go through the documents'
     ``cells``, which are built unless they are given.
     """
-    exact = nearest_if_few(queries, documents, k, conditions, scan_queries)
-    if exact is not None:
-        return materialize(exact.select(*HIT_COLUMNS))
-    return nearest_in_cells(queries, cells or search_index(documents, k, conditions), k, conditions)
+    with cached(packed(queries.select("query_id", "vector", *query_columns(conditions)))) as asked:
+        if asked.count() <= scan_queries:
+            return materialize(nearest(asked, documents, k, conditions).select(*HIT_COLUMNS))
+        return nearest_in_cells(asked, cells or search_index(documents, k, conditions), k, conditions)
 
 
 def nearest_in_cells(
@@ -81,13 +80,13 @@ def nearest_in_cells(
     """Materialized ``(query_id, rank, doc_id, score)``: ``k`` hits per query, about ``recall`` of them its true best.
 
     Equal queries are searched once. A sample that holds the popular ones is searched exactly, and
-    shows how many cells the others must probe.
+    shows how many cells the others must probe. The queries are read more than once.
     """
     asked = query_columns(conditions)
     identity = _identity(asked).alias("query_id")
-    named = packed(queries).select(F.col("query_id").alias("asker"), "vector", *asked, identity)
+    askers = packed(queries).select(F.col("query_id").alias("asker"), "vector", *asked, identity)
     popularity = F.count("*").alias("weight")
-    with cached(named) as askers, cached(first_per_group(askers, ["query_id"], ["asker"], popularity)) as distinct:
+    with cached(first_per_group(askers, ["query_id"], ["asker"], popularity)) as distinct:
         # Weighted sampling without replacement (Efraimidis and Spirakis 2006).
         drawn = distinct.orderBy(-F.ln(uniform_draw("query_id")) / F.col("weight"), "query_id")
         sample = pin_bounded(drawn.limit(calibration_queries), calibration_queries, "calibration queries")

@@ -51,7 +51,8 @@ def chat_history(turns: DataFrame) -> DataFrame:
         F.concat_ws("", F.collect_list(F.concat_ws("", "messages.line")).over(before)).alias("earlier"),
         F.coalesce(F.sum(F.size("messages")).over(before), F.lit(0)).alias("n_earlier"),
     )
-    listed = partition_by(segments, "conv_id", "segment").select("*", F.posexplode("messages").alias("place", "message"))
+    spread = partition_by(segments, "conv_id", "segment")
+    listed = spread.select("*", F.posexplode("messages").alias("place", "message"))
     count = F.col("place") + 1
     return listed.where(F.col("message.role") == USER).select(
         "message.message_id",
@@ -78,13 +79,14 @@ def chat_sessions(turns: DataFrame) -> DataFrame:
     ``unanswered`` counts the user messages that no assistant message directly follows.
     """
     sessions = turns.groupBy("conv_id").agg(ordered_messages().alias("messages"), F.max("sent_at").alias("last_active"))
-    roles = F.col("roles")
-    left_open = F.filter(roles, lambda role, place: (role == USER) & ~F.get(roles, place + 1).eqNullSafe(ASSISTANT))
-    return sessions.withColumn("roles", F.col("messages.role")).select(
+    roles = F.col("messages.role")
+    next_roles = F.slice(roles, 2, F.size(roles))
+    waits = F.zip_with(roles, next_roles, lambda role, following: (role == USER) & ~following.eqNullSafe(ASSISTANT))
+    return sessions.select(
         "conv_id",
         F.size("messages").cast("long").alias("n_messages"),
         "last_active",
         (F.element_at(roles, -1) == USER).alias("awaiting_reply"),
-        F.size(left_open).cast("long").alias("unanswered"),
+        F.size(F.array_remove(waits, False)).cast("long").alias("unanswered"),
         F.concat_ws("", "messages.line").alias("transcript"),
     )

@@ -5,6 +5,7 @@ of the documents drops every other word before anything is shuffled.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from articleflow.functions.articles import explode_buckets
 from articleflow.functions.expressions import grade, once
 from articleflow.functions.text import doc_key, term_positions, words
 from articleflow.operators.vector_search import SCORE_DECIMALS, rank_hits
-from articleflow.scaling.bounded import broadcast_if_small
+from articleflow.scaling.bounded import broadcast_if_small, prefilter
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import join_lookup, partition_by, top_per_group, with_group_size
 
@@ -27,6 +28,14 @@ FUSION_OFFSET = 60
 FUSION_DECIMALS = 9
 
 
+@dataclass(frozen=True)
+class WordIndex:
+    """Stored ``postings``, and their ``field_totals``, so that a search reads only the postings of its own words."""
+
+    postings: DataFrame
+    totals: DataFrame
+
+
 def _field_words(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     values = F.array(*(F.struct(F.lit(field).alias("field"), words(field).alias("words")) for field in fields))
     return documents.select("doc_id", F.inline(values))
@@ -45,6 +54,15 @@ def build_postings(documents: DataFrame, fields: Sequence[str] = TEXT_FIELDS) ->
     return with_group_size(materialize(postings_of(documents, fields)), ["field", "term"], "doc_freq")
 
 
+def field_totals(postings: DataFrame) -> DataFrame:
+    """Per field: the ``n`` documents that have words in it, and their ``average`` length."""
+    return _totals(postings.where(F.get("positions", 0) == 0))
+
+
+def _totals(first_words: DataFrame) -> DataFrame:
+    return first_words.groupBy("field").agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
+
+
 def query_terms(queries: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
     """Each query's distinct words, in column ``term``, without any stopwords."""
     terms = queries.select("query_id", F.explode(F.array_distinct(words("text"))).alias("term"))
@@ -56,25 +74,30 @@ def match_text(
 ) -> DataFrame:
     """The ``k`` best documents per query and field by BM25, from one pass over the texts."""
     terms = query_terms(queries)
-    occurrences = _field_words(documents, fields).select(
-        "field", "doc_id", F.size("words").alias("field_length"), F.posexplode("words").alias("position", "term")
+    vocabulary = broadcast_if_small(terms.select("term", F.col("term").alias("word")).distinct())
+    opens = F.col("position") == 0
+    # A field's first word is kept even if nobody asks for it: it stands for the document in the field's totals.
+    postings = materialize(
+        _field_words(documents, fields)
+        .withColumn("field_length", F.size("words"))
+        .select("*", F.posexplode("words").alias("position", "word"))
+        .join(vocabulary, "word", "left")
+        .where(F.col("term").isNotNull() | opens)
+        .groupBy("field", "term", "doc_id", "field_length")
+        .agg(F.count("*").alias("tf"), F.bool_or(opens).alias("opens"))
     )
-    grouped = _relevant(occurrences, terms, F.col("position")).groupBy("field", "term", "doc_id", "field_length")
-    return _rank_bm25(terms, grouped.agg(F.count("*").alias("tf"), F.bool_or("opens").alias("opens")), k)
+    return _rank_bm25(terms, postings, _totals(postings.where("opens")), k)
 
 
-def match_text_in_postings(queries: DataFrame, postings: DataFrame, k: int = TEXT_HITS) -> DataFrame:
-    """``match_text`` on stored postings, without reading any text."""
+def match_text_in_postings(queries: DataFrame, index: WordIndex, k: int = TEXT_HITS) -> DataFrame:
+    """``match_text`` on a stored index, without reading any text."""
     terms = query_terms(queries)
-    return _rank_bm25(terms, _relevant(postings, terms, F.get("positions", 0)).drop("positions", "doc_freq"), k)
+    return _rank_bm25(terms, materialize(_look_up(index.postings.drop("positions"), terms)), index.totals, k)
 
 
-def _relevant(rows: DataFrame, terms: DataFrame, position: Column) -> DataFrame:
-    """The rows whose term is asked for. The one that ``opens`` a field stays too, to count in the field's totals."""
-    vocabulary = broadcast_if_small(terms.select("term", F.lit(True).alias("wanted")).distinct())
-    marked = rows.join(vocabulary, "term", "left").withColumn("opens", position == 0)
-    kept = marked.where(F.col("wanted") | F.col("opens"))
-    return kept.withColumn("term", F.when(F.col("wanted"), F.col("term"))).drop("wanted")
+def _look_up(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    vocabulary = terms.select("term").distinct()
+    return prefilter(postings, vocabulary).join(broadcast_if_small(vocabulary), "term", "left_semi")
 
 
 def _gain() -> Column:
@@ -83,14 +106,12 @@ def _gain() -> Column:
     return F.col("rarity") * F.col("tf") / (F.col("tf") + damping)
 
 
-def _term_weights(postings: DataFrame, k: int) -> DataFrame:
+def _term_weights(postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
     """Per field and term: the field's ``average`` length, the term's ``rarity``, and its ``k``-th highest gain.
 
     Postings with equal counts gain the same, so the windows run over a histogram and not over documents.
     """
     n, doc_freq = F.col("n"), F.sum("count").over(Window.partitionBy("field", "term"))
-    fields = postings.where("opens").groupBy("field")
-    totals = fields.agg(F.count("*").alias("n"), F.avg("field_length").alias("average"))
     as_good = F.sum("count").over(Window.partitionBy("field", "term").orderBy(F.desc("gain")))
     return (
         postings.groupBy("field", "term", "tf", "field_length")
@@ -104,11 +125,10 @@ def _term_weights(postings: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _rank_bm25(terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    postings = materialize(postings)
+def _rank_bm25(terms: DataFrame, postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
     # One term alone lifts k documents to the bar, so a score below it need not be sorted.
     bar = F.max("kth_gain").over(Window.partitionBy("query_id", "field")) - 10**-SCORE_DECIMALS
-    weights = _term_weights(postings, k).join(terms, "term").withColumn("bar", bar)
+    weights = _term_weights(postings, totals, k).join(terms, "term").withColumn("bar", bar)
     # Postings are shuffled before they multiply by the queries that ask for them, not after.
     scores = (
         join_lookup(partition_by(postings, "doc_id"), weights, ["field", "term"], ["doc_id"])
@@ -155,8 +175,7 @@ def match_phrase_in_postings(queries: DataFrame, postings: DataFrame, field: str
     parts = _each_word(queries).select(
         "query_id", F.col("position").alias("offset"), F.col("word").alias("term"), F.size("words").alias("n_parts")
     )
-    vocabulary = broadcast_if_small(parts.select("term").distinct())
-    matched = postings.where(F.col("field") == field).join(vocabulary, "term", "left_semi")
+    matched = _look_up(postings.where(F.col("field") == field), parts)
     spread = partition_by(matched.select("doc_id", "term", "positions"), "doc_id")
     return _phrase_starts(spread.withColumn("position", F.explode("positions")), parts)
 

@@ -59,7 +59,7 @@ def usable(rows: DataFrame, dims: int = DIMS) -> DataFrame:
 
 def packed(rows: DataFrame) -> DataFrame:
     """``usable`` rows with their vectors as bytes, for work that caches or shuffles them. Searches take either form."""
-    return rows.withColumn("vector", pack(F.col("vector")))
+    return rows if ("vector", "binary") in rows.dtypes else rows.withColumn("vector", pack(F.col("vector")))
 
 
 def nearest(
@@ -71,24 +71,16 @@ def nearest(
 ) -> DataFrame:
     """Exactly the ``k`` most similar admitted documents of each query. Both sides must be ``usable``.
 
-    Up to ``broadcast_rows`` queries are broadcast; more are shuffled against the documents in tiles.
-    Either way the work grows with queries times documents, so for many see ``approximate_search``.
+    Up to ``broadcast_rows`` queries are broadcast, and one pass over the documents, which are not
+    shuffled, answers them all. More are shuffled against the documents in tiles. Either way the work
+    grows with queries times documents, so for many queries see ``approximate_search``.
     """
-    hits = nearest_if_few(queries, documents, k, conditions, broadcast_rows)
-    if hits is not None:
-        return hits
-    stored = materialize(queries.select("query_id", "vector", *query_columns(conditions)))
-    as_one_cell = [rows.withColumn("cell", F.lit(0)) for rows in (stored, documents)]
-    return rank_hits(search_cells(*as_one_cell, k, conditions).drop("cell"), k)
-
-
-def nearest_if_few(
-    queries: DataFrame, documents: DataFrame, k: int, conditions: Sequence[Condition], max_queries: int
-) -> DataFrame | None:
-    """Exact hits from one pass over the unshuffled documents, or ``None`` if there are over ``max_queries``."""
-    few = collect_if_small(queries.select("query_id", "vector", *query_columns(conditions)), max_queries)
+    queries = queries.select("query_id", "vector", *query_columns(conditions))
+    few = collect_if_small(queries, broadcast_rows)
     if few is None:
-        return None
+        as_one_cell = [materialize(packed(rows)).withColumn("cell", F.lit(0)) for rows in (queries, documents)]
+        return rank_hits(search_cells(*as_one_cell, k, conditions).drop("cell"), k)
+
     shared = documents.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

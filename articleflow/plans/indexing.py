@@ -24,7 +24,7 @@ from articleflow.operators.documents import (
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.messages import dedup_articles, deliveries
 from articleflow.operators.revisions import latest_versions, newer_versions
-from articleflow.operators.text_search import build_postings
+from articleflow.operators.text_search import WordIndex, build_postings, field_totals
 from articleflow.operators.vector_cells import VectorCells, build_cells
 from articleflow.operators.vector_search import packed, usable
 from articleflow.scaling.scratch import cached, materialize
@@ -32,10 +32,11 @@ from articleflow.scaling.skew import partition_by
 from articleflow.schemas import DIMS
 from articleflow.sources.connectors import read_exported
 from articleflow.sources.index import DOCUMENTS, QUARANTINE, open_index, require_encoder
-from articleflow.sources.store import Store, publish
+from articleflow.sources.store import Store
 
 LATEST = "latest"
 POSTINGS = "postings"
+FIELD_TOTALS = "field_totals"
 CENTRES = "centres"
 MEMBERS = "members"
 
@@ -112,9 +113,17 @@ def upsert_by_url(articles: DataFrame, location: str) -> DataFrame:
     return store.read(LATEST)
 
 
-def store_postings(documents: DataFrame, location: str) -> DataFrame:
+def store_word_index(documents: DataFrame, location: str) -> WordIndex:
     """Store the inverted word index. Every file is sorted by term, so a lookup can skip most of its pages."""
-    return publish(location, POSTINGS, build_postings(documents).sortWithinPartitions("term", "field", "doc_id"))
+    store = Store(documents.sparkSession, location)
+    postings = store.replace(POSTINGS, build_postings(documents).sortWithinPartitions("term"))
+    store.replace(FIELD_TOTALS, field_totals(postings))
+    store.commit()
+    return load_word_index(store)
+
+
+def load_word_index(store: Store) -> WordIndex:
+    return WordIndex(store.read(POSTINGS), store.read(FIELD_TOTALS))
 
 
 def store_vector_cells(documents: DataFrame, location: str, dims: int = DIMS) -> VectorCells:

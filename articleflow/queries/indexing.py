@@ -7,7 +7,7 @@ from articleflow.operators.documents import origin_id
 from articleflow.operators.messages import deliveries
 from articleflow.operators.revisions import describe_changes
 from articleflow.plans import indexing
-from articleflow.queries.inputs import documents, encoder, enricher, records, source_name
+from articleflow.queries.inputs import documents, encoder, enricher, records, source_name, word_index
 from articleflow.scaling.scratch import new_location
 from articleflow.scaling.skew import fill_cores, with_group_size
 from articleflow.sources.index import describe_mapping, ensure_index
@@ -111,7 +111,7 @@ def export_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_text_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored inverted index of title, description and text, with what ranked and phrase search need."""
-    return indexing.store_postings(fill_cores(documents(spark, data_dir)), new_location(spark, "postings"))
+    return word_index(spark, data_dir).postings
 
 
 def build_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:

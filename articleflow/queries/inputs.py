@@ -8,8 +8,11 @@ from articleflow.operators.classifier import Classifier
 from articleflow.operators.documents import Enricher
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.keywords import stopword_list
+from articleflow.operators.text_search import WordIndex
 from articleflow.operators.vector_search import usable
 from articleflow.plans.answering import Retriever
+from articleflow.plans.indexing import store_word_index
+from articleflow.scaling.scratch import new_location
 from articleflow.scaling.skew import fill_cores
 from articleflow.sources.models import load_encoder, load_enricher
 from articleflow.sources.tables import read_table, table_location
@@ -48,6 +51,11 @@ def searchable(spark: SparkSession, data_dir: str, *columns: Column | str) -> Da
     return usable(documents(spark, data_dir).select("doc_id", "vector", *columns))
 
 
+def word_index(spark: SparkSession, data_dir: str) -> WordIndex:
+    """The documents' inverted index, built and stored now."""
+    return store_word_index(fill_cores(documents(spark, data_dir)), new_location(spark, "postings"))
+
+
 def saved_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_requests").withColumnRenamed("request_id", "query_id")
 

@@ -13,7 +13,6 @@ from articleflow.operators.chat import USER
 from articleflow.operators.filters import FILTER_CONDITIONS, apply_filters, filter_fields
 from articleflow.operators.index_reports import retrieval_shares
 from articleflow.operators.vector_search import HITS, Condition, nearest
-from articleflow.plans.indexing import store_postings
 from articleflow.queries.inputs import (
     chat_questions,
     documents,
@@ -23,8 +22,8 @@ from articleflow.queries.inputs import (
     saved_questions,
     searchable,
     stopwords,
+    word_index,
 )
-from articleflow.scaling.scratch import new_location
 from articleflow.scaling.skew import fill_cores
 from articleflow.sources.tables import read_table
 
@@ -41,10 +40,6 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cores(documents(spark, data_dir))
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_postings(_texts(spark, data_dir), new_location(spark, "postings"))
-
-
 def _per_request(result: DataFrame) -> DataFrame:
     return result.withColumnRenamed("query_id", "request_id")
 
@@ -116,7 +111,8 @@ def match_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_text_in_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of ``match_text`` from the stored inverted index, without reading any text."""
-    return _per_request(text_search.match_text_in_postings(_word_queries(spark, data_dir), _postings(spark, data_dir)))
+    index = word_index(spark, data_dir)
+    return _per_request(text_search.match_text_in_postings(_word_queries(spark, data_dir), index))
 
 
 def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +122,7 @@ def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_phrase_in_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of ``match_phrase`` from the stored inverted index, which is the way to run many searches."""
-    postings = _postings(spark, data_dir)
+    postings = word_index(spark, data_dir).postings
     return _per_request(text_search.match_phrase_in_postings(_word_queries(spark, data_dir), postings))
 
 

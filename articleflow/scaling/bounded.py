@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
+LISTED_VALUES = 1_000
 
 
 def collect_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> pa.Table | None:
@@ -39,3 +40,13 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     """A join side that is broadcast if it proves small. A larger one is returned as it is, and the join shuffles."""
     small = try_broadcast(rows, max_rows)
     return rows if small is None else small
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, max_values: int = LISTED_VALUES) -> DataFrame:
+    """At least the rows whose value is in ``wanted``, a single column that they have too.
+
+    A few values become a filter that reaches the scan, so that sorted files are mostly skipped.
+    With more than ``max_values``, all rows are returned.
+    """
+    (name,), listed = wanted.columns, collect_if_small(wanted.distinct(), max_values)
+    return rows if listed is None else rows.where(F.col(name).isin(listed[name].to_pylist()))

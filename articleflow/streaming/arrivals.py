@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.dates import DAY, micros, time_bucket
 from articleflow.functions.expressions import floor_div
-from articleflow.scaling.bounded import collect_if_small
+from articleflow.scaling.bounded import prefilter
 from articleflow.sources.store import Store
 
 ARRIVALS = "arrivals"
-# A batch that touches more days than this reads the whole log.
-MAX_LISTED_DAYS = 1_000
 
 
 def earlier_arrivals(store: Store) -> DataFrame | None:
@@ -32,6 +30,4 @@ def log_arrivals(store: Store, rows: DataFrame) -> DataFrame:
 def logged_around(log: DataFrame, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
     """At least what was logged on the UTC days within ``margin`` of any of these rows' ``time``."""
     first, last = (floor_div(F.unix_micros("time") + micros(shift), micros(DAY)) for shift in (-margin, margin))
-    days = collect_if_small(rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct(), MAX_LISTED_DAYS)
-    nearby = log if days is None else log.where(F.col("day").isin(days["day"].to_pylist()))
-    return nearby.drop("day")
+    return prefilter(log, rows.select(F.explode(F.sequence(first, last)).alias("day"))).drop("day")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from articleflow.operators import text_search
 from articleflow.operators.approximate_search import approximate_nearest, nearest_in_cells, search_index
 from articleflow.operators.vector_search import HIT_COLUMNS, Condition, nearest, rank_hits, search_cells
-from articleflow.plans.indexing import load_vector_cells, update_vector_cells
+from articleflow.plans.indexing import load_vector_cells, store_word_index, update_vector_cells
 from articleflow.queries import indexing, search
 from articleflow.sources.store import Store
 from tests.support import (
@@ -19,6 +19,7 @@ from tests.support import (
     document,
     frame,
     land,
+    plan_of,
     read_rows,
     rows_of,
     searchable_rows,
@@ -158,7 +159,7 @@ def test_recall_and_effort_grow_with_the_probes(spark, data_dir):
     assert list(recall) == sorted(recall) and recall[2] >= 0.7 and recall[-1] == 1
 
 
-def test_bm25_from_texts_and_from_postings_equals_brute_force(spark):
+def test_bm25_from_texts_and_from_postings_equals_brute_force(spark, tmp_path):
     texts = ["a b", "a b", "a b", "a a a c", "c " * 40 + "b", "b", "d", "", "?"]
     documents = table(spark, "article_index", [document(n, text) for n, text in enumerate(texts)])
     questions = ["A", "b c b", "d unknown", "", None]
@@ -181,7 +182,9 @@ def test_bm25_from_texts_and_from_postings_equals_brute_force(spark):
             for rank, doc in enumerate(best, start=1)
         ]
     assert_same_rows(text_search.match_text(queries, documents, k=2), expected)
-    assert_same_rows(text_search.match_text_in_postings(queries, text_search.build_postings(documents), k=2), expected)
+    index = store_word_index(documents, str(tmp_path))
+    assert_same_rows(text_search.match_text_in_postings(queries, index, k=2), expected)
+    assert "In(term" in plan_of(text_search.match_phrase_in_postings(queries, index.postings))
 
 
 def test_phrases_count_overlaps_and_ignore_punctuation(spark):
