@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from articleflow.operators.answers import Generator, quote_context
 from articleflow.operators.embedding import Encoder
+from articleflow.operators.filters import FILTER_CONDITIONS, filter_fields
 from articleflow.operators.text_search import match_phrase_in_postings, match_text_in_postings
+from articleflow.operators.vector_search import HIT_COLUMNS, HITS, nearest, usable
 from articleflow.plans.answering import Retriever, answer_questions, complete_prompts
 from articleflow.plans.indexing import load_vector_cells, load_word_index
 from articleflow.sources.external_models import ChatCompletionClient
+from articleflow.sources.index import keyed_documents, require_encoder
 from articleflow.sources.models import load_encoder
 from articleflow.sources.store import Store, publish
 from articleflow.sources.tables import read_parquet, stream_parquet
@@ -21,8 +24,12 @@ from articleflow.streaming import dashboards
 from articleflow.streaming.chat import answer_chat
 
 
+def _requests(spark: SparkSession, location: str) -> DataFrame:
+    return read_parquet(spark, location, "search_requests").withColumnRenamed("request_id", "query_id")
+
+
 def _questions(spark: SparkSession, location: str) -> DataFrame:
-    return read_parquet(spark, location, "search_requests").select(F.col("request_id").alias("query_id"), "question")
+    return _requests(spark, location).select("query_id", "question")
 
 
 def _generator(model_url: str | None, model: str | None) -> Generator:
@@ -87,6 +94,15 @@ def chat(
     return answer_chat(messages, current_retriever, generator, output, checkpoint, every)
 
 
+def search(spark: SparkSession, questions: str, index: str, encoder: str, output: str) -> DataFrame:
+    """Store each question's three closest documents among those that pass its filters."""
+    stored, embedding = Store(spark, index), load_encoder(spark, encoder)
+    require_encoder(stored, embedding.describe())
+    asked = usable(embedding.embed(_requests(spark, questions), "question"), embedding.dims)
+    candidates = usable(keyed_documents(stored).select("doc_id", "title", "vector", *filter_fields()), embedding.dims)
+    return publish(output, "hits", nearest(asked, candidates, HITS, FILTER_CONDITIONS).select(*HIT_COLUMNS, "title"))
+
+
 def search_words(spark: SparkSession, questions: str, postings: str, output: str, phrase: bool = False) -> DataFrame:
     """Store each question's best documents by BM25, or its phrase matches, from the inverted word index."""
     queries = _questions(spark, questions).withColumnRenamed("question", "text")

@@ -61,6 +61,12 @@ def relay(
     return publishing.relay_envelopes(arriving, open_topic(topic), checkpoint, every)
 
 
+def relay_outbox(spark: SparkSession, outbox: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Publish the articles of the envelopes that were served since the last run."""
+    served = read_envelope_lines(spark, Store(spark, outbox).pattern(collection.ENVELOPES), streaming=True)
+    return publishing.relay_envelopes(served, open_topic(topic), checkpoint)
+
+
 def audit_envelopes(spark: SparkSession, lines: str, output: str, json_lines: bool = False) -> DataFrame:
     """Check each envelope's header against its list, and quarantine the malformed lines."""
     received = read_envelope_lines(spark, lines) if json_lines else read_parquet(spark, lines, "envelope_lines")

@@ -24,6 +24,7 @@ OPTIONS = {
     "cells": "store written by build-cells; saves building cells when there are many questions",
     "checkpoint": "the stream's checkpoint folder; reuse it to resume",
     "classifier": "store written by train, or a Parquet table of classifier units",
+    "close_after_hours": "bound the state by ignoring rows whose period ended longer ago than this; else all count",
     "connector": "es://host:port/index, or a folder for JSON lines",
     "corpus": "labelled texts, as Parquet or with --csv as CSV files",
     "csv": "read the corpus as CSV",
@@ -46,6 +47,7 @@ OPTIONS = {
     "name": "a name from list-queries",
     "network": "folder of a MultilayerPerceptronClassificationModel saved by MLlib",
     "once": "poll once instead of on the schedule of the feed kind",
+    "outbox": "store written by serve-backlog or pack-atom-polls",
     "output": "where the result is stored",
     "phrase": "find the question's words as one unbroken phrase",
     "postings": "store written by build-postings",

@@ -18,6 +18,10 @@ def _records(spark: SparkSession, topic: str) -> DataFrame:
     return open_topic(topic).read(spark, streaming=True)
 
 
+def _lateness(hours: float | None) -> timedelta | None:
+    return None if hours is None else timedelta(hours=hours)
+
+
 def dedup(spark: SparkSession, topic: str, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each text of the topic to a Parquet folder exactly once."""
     return enrichment.dedup_stream(_records(spark, topic), output, checkpoint, every)
@@ -60,18 +64,25 @@ def count_categories(
     output: str,
     checkpoint: str,
     every: str | None = None,
+    close_after_hours: float | None = None,
 ) -> StreamingQuery:
     """Keep hourly counts of the topic's articles per predicted category."""
     embedding = load_encoder(spark, encoder)
-    saved = load_classifier(spark, classifier, embedding)
-    return dashboards.count_categories(_records(spark, topic), embedding, saved, output, checkpoint, every)
+    inputs = _records(spark, topic), embedding, load_classifier(spark, classifier, embedding)
+    return dashboards.count_categories(*inputs, output, checkpoint, every, _lateness(close_after_hours))
 
 
 def hot_keywords(
-    spark: SparkSession, documents: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    close_after_hours: float | None = None,
 ) -> StreamingQuery:
     """Keep the five hottest keywords of every 24-hour window current."""
-    return dashboards.rank_hot_keywords(stream_parquet(spark, documents, "article_index"), output, checkpoint, every)
+    indexed = stream_parquet(spark, documents, "article_index")
+    return dashboards.rank_hot_keywords(indexed, output, checkpoint, every, _lateness(close_after_hours))
 
 
 def track_sessions(

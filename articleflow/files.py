@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Embedding values never repeat, so building a dictionary of them is wasted work.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#vector.list.element": "false"}
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The file system that holds a location, and the location's path in it."""

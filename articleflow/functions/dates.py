@@ -50,7 +50,7 @@ def parse_instant(text: Column) -> Column:
     zone = F.regexp_extract(text, _ZONE, 1)
     clock = F.regexp_replace(text, _ZONE, "")
     as_if_utc = F.concat(clock, F.when(clock.contains("T"), "Z").otherwise("T00:00:00Z")).try_cast("timestamp")
-    minutes = F.substring(zone, 2, 2).try_cast("long") * 60 + F.substring(zone, 5, 2).try_cast("long")
-    offset = F.coalesce(F.when(zone.startswith("-"), -minutes).otherwise(minutes), F.lit(0))
+    minutes = F.substring(zone, 2, 2).cast("long") * 60 + F.substring(zone, 5, 2).cast("long")
+    offset = F.when(zone.startswith("-"), -minutes).when(zone.startswith("+"), minutes).otherwise(0)
     instant = F.timestamp_micros(F.unix_micros(as_if_utc) - offset * micros(timedelta(minutes=1)))
     return F.when(text.rlike(_ISO_INSTANT), instant)

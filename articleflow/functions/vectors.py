@@ -23,7 +23,7 @@ def vector_fault(vector: Column, dims: int = DIMS) -> Column:
         F.when(vector.isNull(), "no_vector")
         .when(F.size(vector) != dims, "wrong_dims")
         .when(nan_or_null | (magnitude == math.inf), "bad_value")
-        .when(magnitude == 0, "zero_vector")
+        .when(vector == F.array_repeat(F.lit(0).cast("float"), dims), "zero_vector")
     )
 
 

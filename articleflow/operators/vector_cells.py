@@ -130,7 +130,8 @@ def _refine(documents: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
             yield pa.record_batch([cells, from_matrix(sums), counts], ["cell", "total", "unsettled"])
 
     partial = documents.select("vector").mapInArrow(cell_sums, "cell INT, total ARRAY<DOUBLE>, unsettled BIGINT")
-    combined = partial.groupBy("cell").agg(sum_vectors(F.col("total")).alias("total"), F.sum("unsettled").alias("n"))
+    total = sum_vectors(F.col("total")).cast("array<float>")
+    combined = partial.groupBy("cell").agg(total.alias("total"), F.sum("unsettled").alias("n"))
     totals = collect_bounded(combined, MAX_CELLS, "cells")
     shared.unpersist()
     refined = centres.copy()

@@ -20,7 +20,8 @@ CORPUS_ASSIGNMENTS = f"""
 WITH {_CORPUS}
 SELECT sha256(text) AS doc_key, count(*) AS copies,
        CASE WHEN ('0x' || sha256('sample:42:' || doc_key)[1:12])::BIGINT >= 0.5 * 16 ** 12 THEN 'unused'
-            WHEN ('0x' || sha256('split:42:' || doc_key)[1:12])::BIGINT < 0.7 * 16 ** 12 THEN 'train' ELSE 'test' END AS assignment
+            WHEN ('0x' || sha256('split:42:' || doc_key)[1:12])::BIGINT < 0.7 * 16 ** 12
+                THEN 'train' ELSE 'test' END AS assignment
 FROM corpus WHERE text IS NOT NULL GROUP BY text
 """
 
@@ -32,13 +33,15 @@ FROM dictionary JOIN corpus USING (category) LEFT JOIN vectors USING (text) GROU
 
 ENCODED_LABELS = f"""
 WITH {_DICTIONARY}
-SELECT doc_id, a.category, coalesce(label, (SELECT count(*) FROM dictionary))::INT AS label, coalesce(d.category, 'unknown') AS decoded
+SELECT doc_id, a.category, coalesce(label, (SELECT count(*) FROM dictionary))::INT AS label,
+       coalesce(d.category, 'unknown') AS decoded
 FROM article_index a LEFT JOIN dictionary d ON a.category = d.category
 """
 
 CLASSIFIED_ARTICLES = f"""
 WITH {embedded("vectors", "SELECT content AS text FROM news_backlog")}, {classified("vectors")}
-SELECT seq, prediction AS class_index, predicted_category AS category, probability FROM news_backlog JOIN classified ON content = text
+SELECT seq, prediction AS class_index, predicted_category AS category, probability FROM news_backlog
+JOIN classified ON content = text
 """
 
 PREDICTIONS = f"WITH {_PREDICTIONS} SELECT * FROM predictions"
@@ -49,7 +52,8 @@ WITH {_PREDICTIONS}, cells AS (
            (SELECT count(*) FROM predictions r WHERE r.label = t.label AND r.prediction = p.label) AS n
     FROM outputs t, outputs p
 ), per_class AS (
-    SELECT category, sum(n)::BIGINT AS support, (SELECT sum(n) FROM cells o WHERE o.guess = c.truth)::BIGINT AS predicted,
+    SELECT category, sum(n)::BIGINT AS support,
+           (SELECT sum(n) FROM cells o WHERE o.guess = c.truth)::BIGINT AS predicted,
            max(n) FILTER (truth = guess) AS correct, list(n ORDER BY guess) AS confusion
     FROM cells c GROUP BY category, truth
 )

@@ -5,18 +5,22 @@ from articleflow.queries.common_sql import iso_text, json_object, utc
 _NEWS = rf"""
 items AS (
     SELECT fetch_id, feed_id, fetched_at, (generate_subscripts(list, 1) - 1)::INT AS position, unnest(list) AS item
-    FROM (SELECT *, json_extract({json_object("body")}, '$.items[*]') AS list FROM feed_fetches WHERE feed_kind = 'news')
+    FROM (SELECT *, json_extract({json_object("body")}, '$.items[*]') AS list FROM feed_fetches
+          WHERE feed_kind = 'news')
 ), timed AS (
     SELECT *, epoch_ms(CASE WHEN regexp_full_match(item ->> '$.timestamp', '[0-9]{{1,13}}')
                             THEN (item ->> '$.timestamp')::BIGINT ELSE 0 END) AS published
     FROM items
 ), news AS (
-    SELECT fetch_id, position, coalesce(item ->> '$.newsUrl', 'No URL available') AS url, {iso_text("published")} AS published_at,
+    SELECT fetch_id, position, coalesce(item ->> '$.newsUrl', 'No URL available') AS url,
+           {iso_text("published")} AS published_at,
            coalesce(item ->> '$.snippet', 'No description available') AS description,
            coalesce(item ->> '$.publisher', 'No publisher') AS source_name, NULL::VARCHAR AS source_id,
            coalesce(item ->> '$.title', 'No title available') AS title, item ->> '$.images.thumbnail' AS url_to_image,
-           coalesce(item ->> '$.snippet', 'No content available') || chr(10) || chr(10) || coalesce(array_to_string(list_filter(
-               list_transform(json_extract(item, '$.subnews[*]'), lambda s: (s ->> '$.title') || ': ' || (s ->> '$.snippet')),
+           coalesce(item ->> '$.snippet', 'No content available') || chr(10) || chr(10)
+               || coalesce(array_to_string(list_filter(
+               list_transform(json_extract(item, '$.subnews[*]'),
+                   lambda s: (s ->> '$.title') || ': ' || (s ->> '$.snippet')),
                lambda s: s IS NOT NULL), chr(10) || chr(10)), '') AS content,
            source_name AS author
     FROM timed
@@ -40,7 +44,8 @@ WITH events AS (
 )
 SELECT line_id, position::INT AS position, j ->> '$."@timestamp"' AS sent_at, j ->> '$.status' AS status,
        j ->> '$.totalResults' AS total_results, a ->> '$.url' AS url, a ->> '$.publishedAt' AS published_at,
-       a ->> '$.source.name' AS source_name, a ->> '$.title' AS title, a ->> '$.author' AS author, a ->> '$.content' AS content
+       a ->> '$.source.name' AS source_name, a ->> '$.title' AS title, a ->> '$.author' AS author,
+       a ->> '$.content' AS content
 FROM split
 """
 

@@ -62,18 +62,21 @@ def embedded(name: str, texts: str) -> str:
     """``name(text, n_words, n_known, vector)`` for the distinct values of a query's ``text`` column."""
     return f"""
 {name}_texts AS (
-    SELECT row_number() OVER (ORDER BY text) AS id, text, {words("text")} AS words FROM (SELECT DISTINCT text FROM ({texts}))
+    SELECT row_number() OVER (ORDER BY text) AS id, text, {words("text")} AS words
+    FROM (SELECT DISTINCT text FROM ({texts}))
 ), {name}_counts AS (
     SELECT id, token, count(*) AS n FROM (SELECT id, unnest(words) AS token FROM {name}_texts) GROUP BY ALL
 ), {name}_means AS (
     SELECT id, slot, sum(n * x::DOUBLE) / sum(n) AS mean, sum(n) AS n_known
-    FROM (SELECT id, n, unnest(vector) AS x, unnest(range(384)) AS slot FROM {name}_counts JOIN token_vectors USING (token))
+    FROM (SELECT id, n, unnest(vector) AS x, unnest(range(384)) AS slot FROM {name}_counts
+          JOIN token_vectors USING (token))
     GROUP BY id, slot
 ), {name} AS (
     SELECT text, len(words)::INT AS n_words, coalesce(n_known, 0)::INT AS n_known,
            coalesce(vector, list_transform(range(384), lambda i: 0.0::DOUBLE)) AS vector
     FROM {name}_texts
-    LEFT JOIN (SELECT id, max(n_known) AS n_known, list(mean ORDER BY slot) AS vector FROM {name}_means GROUP BY id) USING (id)
+    LEFT JOIN (SELECT id, max(n_known) AS n_known, list(mean ORDER BY slot) AS vector FROM {name}_means
+          GROUP BY id) USING (id)
 )"""
 
 
@@ -101,19 +104,24 @@ def tokenized(texts: str) -> str:
     return rf"""
 pieces AS (
     SELECT id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS piece_no
-    FROM (SELECT id, regexp_split_to_array(regexp_replace(text, '([.!?])[ \t]', '\1' || chr(10), 'g'), '[\n\r]') AS parts FROM ({texts}))
+    FROM (SELECT id, regexp_split_to_array(regexp_replace(text, '([.!?])[ \t]', '\1' || chr(10), 'g'),
+                 '[\n\r]') AS parts FROM ({texts}))
 ), located AS (
     SELECT id, piece_no, trim(piece, ' ' || chr(9)) AS sentence,
-           sum(length(piece) + 1) OVER (PARTITION BY id ORDER BY piece_no) - 1 - length(ltrim(piece, ' ' || chr(9))) AS start_offset
+           sum(length(piece) + 1) OVER (PARTITION BY id ORDER BY piece_no) - 1
+               - length(ltrim(piece, ' ' || chr(9))) AS start_offset
     FROM pieces
 ), sentences AS (
-    SELECT id, (row_number() OVER (PARTITION BY id ORDER BY piece_no) - 1)::INT AS sentence_no, sentence, start_offset::INT AS start_offset
+    SELECT id, (row_number() OVER (PARTITION BY id ORDER BY piece_no) - 1)::INT AS sentence_no, sentence,
+           start_offset::INT AS start_offset
     FROM located WHERE sentence <> ''
 ), chunked AS (
     SELECT id, sentence_no, flatten(list_transform(
         list_transform(regexp_extract_all(sentence, '[^ \t]+'),
-                       lambda chunk: regexp_extract(chunk, '(?s)^([()?!.,]*)(.*?)([()?!.,]*)$', ['head', 'core', 'tail'])),
-        lambda c: list_filter(string_split(c.head, '') || [c.core] || string_split(c.tail, ''), lambda t: t <> ''))) AS list
+                       lambda chunk: regexp_extract(chunk, '(?s)^([()?!.,]*)(.*?)([()?!.,]*)$',
+                           ['head', 'core', 'tail'])),
+        lambda c: list_filter(string_split(c.head, '') || [c.core] || string_split(c.tail, ''),
+            lambda t: t <> ''))) AS list
     FROM sentences
 ), tokens AS (
     SELECT id, sentence_no, (generate_subscripts(list, 1) - 1)::INT AS token_no, unnest(list) AS token FROM chunked
@@ -132,15 +140,18 @@ def keyworded(texts: str) -> str:
            greatest(count(*) FILTER (token_no > 0 AND regexp_matches(token, '^\p{{Lu}}')),
                     count(*) FILTER (regexp_full_match(token, '\p{{Lu}}{{2,}}'))) AS stressed,
            median(DISTINCT sentence_no::DOUBLE) AS middle, count(DISTINCT sentence_no) AS n_holding,
-           count(DISTINCT before) / greatest(count(before), 1) + count(DISTINCT after) / greatest(count(after), 1) AS variety
+           count(DISTINCT before) / greatest(count(before), 1) + count(DISTINCT after)
+               / greatest(count(after), 1) AS variety
     FROM neighboured WHERE term IS NOT NULL GROUP BY id, term
 ), document_counts AS (
     SELECT id, max(tf) AS max_tf, avg(tf) FILTER (NOT is_stopword) + stddev_pop(tf) FILTER (NOT is_stopword) AS usual_tf
     FROM term_counts GROUP BY id
 ), term_scores AS (
     SELECT id, term, tf::INT AS tf, 1 + variety * tf / max_tf AS rel,
-           rel * ln(ln(3 + middle)) / (stressed / (1 + ln(tf)) + (tf / usual_tf + n_holding / n_sentences) / rel) AS score
-    FROM term_counts JOIN document_counts USING (id) JOIN (SELECT id, count(*) AS n_sentences FROM sentences GROUP BY id) USING (id)
+           rel * ln(ln(3 + middle)) / (stressed / (1 + ln(tf)) + (tf / usual_tf + n_holding / n_sentences)
+               / rel) AS score
+    FROM term_counts JOIN document_counts USING (id)
+    JOIN (SELECT id, count(*) AS n_sentences FROM sentences GROUP BY id) USING (id)
     WHERE NOT is_stopword
 ), candidates AS (
     SELECT id, terms, count(*) AS occurrences
@@ -152,7 +163,8 @@ def keyworded(texts: str) -> str:
     FROM (SELECT *, unnest(terms) AS term FROM candidates) JOIN term_scores USING (id, term)
     GROUP BY id, terms, occurrences HAVING bool_or(term = terms[1]) AND bool_or(term = terms[-1])
 ), keywords AS (
-    SELECT id, (row_number() OVER (PARTITION BY id ORDER BY round(score, 9), phrase))::INT AS rank, phrase, occurrences, score
+    SELECT id, (row_number() OVER (PARTITION BY id ORDER BY round(score, 9), phrase))::INT AS rank, phrase,
+           occurrences, score
     FROM phrases QUALIFY rank <= 6
 )"""
 
@@ -168,8 +180,10 @@ def hits(documents: str = "searchable", key: str = "doc_id", admitted: str = "tr
     """``hits``: the best ``k`` rows ``d`` of a relation for each row ``q`` of ``QUESTIONS``."""
     return f"""
 hits AS (
-    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, {key}))::INT AS rank, {key}, score
-    FROM (SELECT request_id, d.{key}, list_cosine_similarity(q.vector, d.vector) AS score FROM questions q, {documents} d WHERE {admitted})
+    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, {key}))::INT AS rank,
+           {key}, score
+    FROM (SELECT request_id, d.{key}, list_cosine_similarity(q.vector, d.vector) AS score
+          FROM questions q, {documents} d WHERE {admitted})
     QUALIFY rank <= {k}
 )"""
 

@@ -6,7 +6,8 @@ _DIMENSIONS = f"unnest(['category', 'source']) AS dimension, unnest([{CATEGORY_L
 
 ARTICLES_PER_DAY = f"""
 SELECT day, dimension, bucket, count(*) AS articles
-FROM (SELECT {utc(instant("published_at"))}::DATE AS day, {_DIMENSIONS} FROM article_index) WHERE day IS NOT NULL GROUP BY ALL
+FROM (SELECT {utc(instant("published_at"))}::DATE AS day, {_DIMENSIONS} FROM article_index) WHERE day IS NOT NULL
+GROUP BY ALL
 """
 
 CATEGORY_TIMELINE = f"""
@@ -25,15 +26,18 @@ FROM daily
 """
 
 TOP_SOURCES = f"""
-SELECT category, (row_number() OVER (PARTITION BY category ORDER BY articles DESC, source_name))::INT AS rank, source_name, articles,
+SELECT category, (row_number() OVER (PARTITION BY category ORDER BY articles DESC, source_name))::INT AS rank,
+       source_name, articles,
        articles / sum(articles) OVER (PARTITION BY category) AS share
-FROM (SELECT {CATEGORY_LABEL} AS category, {SOURCE_LABEL} AS source_name, count(DISTINCT text) AS articles FROM article_index GROUP BY 1, 2)
+FROM (SELECT {CATEGORY_LABEL} AS category, {SOURCE_LABEL} AS source_name, count(DISTINCT text) AS articles
+      FROM article_index GROUP BY 1, 2)
 QUALIFY rank <= 10
 """
 
 TOP_KEYWORDS = f"""
 WITH {KEYWORD_MENTIONS}
-SELECT dimension, bucket, (row_number() OVER (PARTITION BY dimension, bucket ORDER BY count(*) DESC, keyword))::INT AS rank,
+SELECT dimension, bucket, (row_number() OVER (PARTITION BY dimension, bucket ORDER BY count(*) DESC,
+             keyword))::INT AS rank,
        keyword, count(*) AS documents
 FROM (SELECT keyword, {_DIMENSIONS} FROM mentions) GROUP BY dimension, bucket, keyword QUALIFY rank <= 10
 """
@@ -45,7 +49,8 @@ WITH {KEYWORD_MENTIONS}, weekly AS (
     SELECT a.week, a.keyword, a.documents, coalesce(b.documents, 0) AS previous, a.documents - previous AS gain
     FROM weekly a LEFT JOIN weekly b ON a.keyword = b.keyword AND a.week = b.week + 7
 )
-SELECT week, (row_number() OVER (PARTITION BY week ORDER BY gain DESC, previous, keyword))::INT AS rank, keyword, documents, previous, gain
+SELECT week, (row_number() OVER (PARTITION BY week ORDER BY gain DESC, previous, keyword))::INT AS rank, keyword,
+       documents, previous, gain
 FROM gains WHERE gain > 0 AND week > (SELECT min({week("kafka_timestamp")}) FROM article_index) QUALIFY rank <= 20
 """
 
@@ -53,7 +58,8 @@ KEYWORD_PAIRS = f"""
 WITH {KEYWORD_MENTIONS}, firsts AS (SELECT min(doc_id) AS doc_id FROM article_index GROUP BY text), held AS (
     SELECT doc_id, keyword, count(*) OVER (PARTITION BY keyword) AS documents FROM mentions JOIN firsts USING (doc_id)
 )
-SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS together, a.documents AS documents_a, b.documents AS documents_b,
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS together, a.documents AS documents_a,
+       b.documents AS documents_b,
        count(*) * (SELECT count(*) FROM firsts) / (a.documents * b.documents) AS lift
 FROM held a JOIN held b ON a.doc_id = b.doc_id AND a.keyword < b.keyword GROUP BY 1, 2, 4, 5 HAVING count(*) >= 2
 """
@@ -61,14 +67,16 @@ FROM held a JOIN held b ON a.doc_id = b.doc_id AND a.keyword < b.keyword GROUP B
 AUTHOR_PROFILES = f"""
 WITH credits AS (
     SELECT DISTINCT * FROM (
-        SELECT doc_id, text, kafka_timestamp, {CATEGORY_LABEL} AS category, trim(unnest(string_split(author, ', ')), ' ') AS author
+        SELECT doc_id, text, kafka_timestamp, {CATEGORY_LABEL} AS category,
+               trim(unnest(string_split(author, ', ')), ' ') AS author
         FROM article_index
     ) WHERE author NOT IN ('', 'No publisher')
 ), main AS (
     SELECT author, category AS main_category FROM credits GROUP BY author, category
     QUALIFY row_number() OVER (PARTITION BY author ORDER BY count(*) DESC, category) = 1
 )
-SELECT a.author, count(DISTINCT a.text) AS articles, count(DISTINCT b.author) - 1 AS coauthors, any_value(main_category) AS main_category,
+SELECT a.author, count(DISTINCT a.text) AS articles, count(DISTINCT b.author) - 1 AS coauthors,
+       any_value(main_category) AS main_category,
        min(a.kafka_timestamp) AS first_seen, max(a.kafka_timestamp) AS last_seen
 FROM credits a JOIN credits b USING (doc_id) JOIN main ON main.author = a.author GROUP BY a.author
 """

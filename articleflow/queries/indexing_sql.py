@@ -7,8 +7,10 @@ _CLASSIFIED_TOPIC = f"""{MESSAGES}, {embedded("vectors", "SELECT text FROM earli
 INDEX_MAPPING = """
 WITH counts AS (
     SELECT count(*) AS documents, [
-        ('url', 'keyword', count(url)), ('source.name', 'keyword', count(source.name)), ('source.id', 'keyword', count(source.id)),
-        ('urlToImage', 'keyword', count(url_to_image)), ('author', 'keyword', count(author)), ('publishedAt', 'date', count(published_at)),
+        ('url', 'keyword', count(url)), ('source.name', 'keyword', count(source.name)),
+        ('source.id', 'keyword', count(source.id)),
+        ('urlToImage', 'keyword', count(url_to_image)), ('author', 'keyword', count(author)),
+        ('publishedAt', 'date', count(published_at)),
         ('description', 'text', count(description)), ('title', 'text', count(title)), ('text', 'text', count(text)),
         ('metadata', 'object', count(*)), ('vector', 'dense_vector', count(vector))] AS fields
     FROM article_index
@@ -21,7 +23,8 @@ FROM (SELECT documents, unnest(fields) AS f FROM counts)
 CONFORMED_DOCUMENTS = f"""
 SELECT doc_id, {instant("published_at")} AS published,
        CASE WHEN published_at IS NOT NULL AND published IS NULL THEN 'bad_date' WHEN vector IS NULL THEN 'no_vector'
-            WHEN len(vector) <> 384 THEN 'wrong_dims' WHEN len(list_filter(vector, lambda x: isfinite(x))) < 384 THEN 'bad_value'
+            WHEN len(vector) <> 384 THEN 'wrong_dims'
+            WHEN len(list_filter(vector, lambda x: isfinite(x))) < 384 THEN 'bad_value'
             WHEN NOT {USABLE} THEN 'zero_vector' END AS reject_reason
 FROM article_index
 """
@@ -30,7 +33,8 @@ BACKFILLED_INDEX = f"""
 WITH {_CLASSIFIED_TOPIC}, {keyworded("SELECT record_id AS id, text FROM earliest")}
 SELECT doc_key, record_id, kafka_timestamp, url, source_name, {instant("published_at")} AS published, text,
        vector::FLOAT[] AS vector, predicted_category AS category, coalesce(phrases, []) AS unique_keywords,
-       CASE WHEN published_at IS NOT NULL AND published IS NULL THEN 'bad_date' WHEN NOT {USABLE} THEN 'zero_vector' END AS reject_reason
+       CASE WHEN published_at IS NOT NULL AND published IS NULL THEN 'bad_date'
+       WHEN NOT {USABLE} THEN 'zero_vector' END AS reject_reason
 FROM earliest JOIN vectors USING (text) JOIN classified USING (text)
 LEFT JOIN (SELECT id AS record_id, list(phrase ORDER BY rank) AS phrases FROM keywords GROUP BY id) USING (record_id)
 """
@@ -48,7 +52,8 @@ WITH {MESSAGES}, starting AS (
     SELECT url, kafka_timestamp, title, text, 0 AS from_topic, doc_id AS id FROM article_index WHERE {REAL_URL}
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY kafka_timestamp DESC, doc_id DESC) = 1
 ), winners AS (
-    SELECT * FROM (FROM starting UNION ALL SELECT url, kafka_timestamp, title, text, 1, record_id FROM deliveries WHERE {REAL_URL})
+    SELECT * FROM (FROM starting UNION ALL SELECT url, kafka_timestamp, title, text, 1, record_id FROM deliveries
+          WHERE {REAL_URL})
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY kafka_timestamp DESC, from_topic DESC, id DESC) = 1
 )
 SELECT url, w.kafka_timestamp, w.title, w.text,
@@ -81,9 +86,11 @@ FROM article_index WHERE {USABLE} QUALIFY doc_id = min(doc_id) OVER (PARTITION B
 TEXT_POSTINGS = f"""
 WITH fields AS (
     SELECT doc_id, field, {words("value")} AS words
-    FROM (SELECT doc_id, unnest(['title', 'description', 'text']) AS field, unnest([title, description, text]) AS value FROM article_index)
+    FROM (SELECT doc_id, unnest(['title', 'description', 'text']) AS field, unnest([title, description, text]) AS value
+          FROM article_index)
 ), occurrences AS (
-    SELECT doc_id, field, len(words)::INT AS field_length, unnest(words) AS term, (generate_subscripts(words, 1) - 1)::INT AS position
+    SELECT doc_id, field, len(words)::INT AS field_length, unnest(words) AS term,
+           (generate_subscripts(words, 1) - 1)::INT AS position
     FROM fields
 )
 SELECT field, term, doc_id, count(*)::INT AS tf, list(position ORDER BY position) AS positions, field_length,

@@ -1,9 +1,19 @@
 """DuckDB statements of what the exact queries in ``search`` return. They compare all pairs."""
 
-from articleflow.queries.common_sql import CATEGORY_LABEL, QUESTIONS, SEARCHABLE, SOURCE_LABEL, hits, instant, week, words
+from articleflow.queries.common_sql import (
+    CATEGORY_LABEL,
+    QUESTIONS,
+    SEARCHABLE,
+    SOURCE_LABEL,
+    hits,
+    instant,
+    week,
+    words,
+)
 from articleflow.queries.indexing_sql import TEXT_POSTINGS
 
-_PASSES_FILTERS = f"""(q.source_name IS NULL OR q.source_name = d.source.name) AND (q.author IS NULL OR q.author = d.author)
+_PASSES_FILTERS = f"""(q.source_name IS NULL OR q.source_name = d.source.name)
+AND (q.author IS NULL OR q.author = d.author)
     AND (q.category IS NULL OR q.category = d.category)
     AND (q.published_from IS NULL OR {instant("d.published_at")} >= q.published_from)
     AND (q.published_to IS NULL OR {instant("d.published_at")} <= q.published_to)"""
@@ -12,11 +22,13 @@ _BM25 = f"""postings AS ({TEXT_POSTINGS}), totals AS (
     SELECT field, count(DISTINCT doc_id) AS n, sum(tf) / count(DISTINCT doc_id) AS average FROM postings GROUP BY field
 ), bm25 AS (
     SELECT request_id, field, doc_id,
-           sum(ln(1 + (n - doc_freq + 0.5) / (doc_freq + 0.5)) * tf / (tf + 1.2 * (0.25 + 0.75 * field_length / average))) AS score
+           sum(ln(1 + (n - doc_freq + 0.5) / (doc_freq + 0.5)) * tf
+               / (tf + 1.2 * (0.25 + 0.75 * field_length / average))) AS score
     FROM (SELECT request_id, unnest(list_distinct({words("question")})) AS term FROM search_requests)
     JOIN postings USING (term) JOIN totals USING (field) GROUP BY ALL
 ), word_hits AS (
-    SELECT request_id, field, (row_number() OVER (PARTITION BY request_id, field ORDER BY round(score, 6) DESC, doc_id))::INT AS rank,
+    SELECT request_id, field, (row_number() OVER (PARTITION BY request_id, field ORDER BY round(score, 6) DESC,
+                 doc_id))::INT AS rank,
            doc_id, score
     FROM bm25 QUALIFY rank <= 10
 )"""
@@ -56,7 +68,8 @@ BM25_HITS = f"WITH {_BM25} SELECT * FROM word_hits"
 PHRASE_MATCHES = f"""
 WITH phrases AS (SELECT request_id, {words("question")} AS phrase FROM search_requests),
 texts AS (SELECT doc_id, {words("text")} AS words FROM article_index),
-wanted AS (SELECT request_id, len(phrase) AS n, unnest(phrase) AS word, generate_subscripts(phrase, 1) AS place FROM phrases),
+wanted AS (SELECT request_id, len(phrase) AS n, unnest(phrase) AS word, generate_subscripts(phrase, 1) AS place
+      FROM phrases),
 held AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 starts AS (
     SELECT request_id, doc_id, held.place - wanted.place AS start FROM wanted JOIN held USING (word)
@@ -79,7 +92,8 @@ FROM fused QUALIFY rank <= 3
 FACET_COUNTS = f"""
 WITH {_STOPWORDS}, searches AS (SELECT request_id, {_key_words("question")} AS wanted FROM search_requests, stop),
 texts AS (
-    SELECT {words("text")} AS words, [{CATEGORY_LABEL}, {SOURCE_LABEL}, {week("kafka_timestamp")}::VARCHAR] AS buckets FROM article_index
+    SELECT {words("text")} AS words, [{CATEGORY_LABEL}, {SOURCE_LABEL}, {week("kafka_timestamp")}::VARCHAR] AS buckets
+    FROM article_index
 )
 SELECT request_id, facet, bucket, count(*) AS documents
 FROM (SELECT request_id, unnest(['category', 'source', 'week']) AS facet, unnest(buckets) AS bucket

@@ -20,7 +20,8 @@ from articleflow.scaling.scratch import new_location
 from articleflow.sources.connectors import open_connector, read_exported
 from articleflow.sources.index import DOCUMENTS
 from articleflow.sources.store import Store
-from articleflow.sources.tables import stream_table
+from articleflow.sources.tables import stream_table, table_location
+from articleflow.sources.topic import FolderTopic
 from articleflow.streaming import chat, dashboards, enrichment, horizon, matching
 
 
@@ -36,7 +37,7 @@ def _stored(spark: SparkSession, table: str, job: Callable[..., StreamingQuery],
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_records")
+    return FolderTopic(table_location(data_dir, "topic_records")).read(spark, streaming=True)
 
 
 def enrich_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,8 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hottest keywords of every 24-hour window; a window starts every six hours."""
-    return _stored(spark, dashboards.RANKING, dashboards.rank_hot_keywords, stream_table(spark, data_dir, "article_index"))
+    indexed = stream_table(spark, data_dir, "article_index")
+    return _stored(spark, dashboards.RANKING, dashboards.rank_hot_keywords, indexed)
 
 
 def standing_questions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ HASHED_EMBEDDINGS = f"""
 WITH worded AS (
     SELECT doc_id, {words("text")} AS words FROM documents
 ), sums AS (
-    SELECT doc_id, ('0x' || digest[1:8])::BIGINT % 384 AS slot, sum(1 - 2 * (('0x' || digest[9])::INT % 2))::DOUBLE AS total
+    SELECT doc_id, ('0x' || digest[1:8])::BIGINT % 384 AS slot,
+           sum(1 - 2 * (('0x' || digest[9])::INT % 2))::DOUBLE AS total
     FROM (SELECT doc_id, md5(unnest(words)) AS digest FROM worded) GROUP BY ALL
 ), dense AS (
     SELECT doc_id, list(coalesce(total, 0) ORDER BY slot) AS totals, sqrt(sum(total * total)) AS length

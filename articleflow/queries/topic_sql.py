@@ -24,7 +24,8 @@ WITH {MESSAGES}, representatives AS (
     SELECT * FROM article_index QUALIFY doc_id = min(doc_id) OVER (PARTITION BY text)
 )
 SELECT record_id, deliveries.url, doc_id, category,
-       coalesce(list_filter(unique_keywords, lambda k, i: k IS NOT NULL AND list_position(unique_keywords, k) = i), []) AS unique_keywords
+       coalesce(list_filter(unique_keywords, lambda k, i: k IS NOT NULL AND list_position(unique_keywords, k) = i),
+           []) AS unique_keywords
 FROM deliveries JOIN representatives USING (text)
 """
 
@@ -33,7 +34,8 @@ WITH RECURSIVE {MESSAGES}, sightings AS (
     SELECT DISTINCT doc_key, url FROM deliveries WHERE {REAL_URL}
 ), reached(doc_key, other) AS (
     SELECT doc_key, doc_key FROM earliest
-    UNION SELECT reached.doc_key, b.doc_key FROM reached JOIN sightings a ON a.doc_key = other JOIN sightings b ON a.url = b.url
+    UNION SELECT reached.doc_key, b.doc_key FROM reached JOIN sightings a ON a.doc_key = other
+    JOIN sightings b ON a.url = b.url
 )
 SELECT doc_key, (SELECT count(*) FROM sightings s WHERE s.doc_key = reached.doc_key) AS n_urls,
        min(other) AS story_key, count(*) AS story_size
@@ -60,7 +62,8 @@ WITH delays AS (
     SELECT feed_id, max(time) OVER (PARTITION BY feed_id ORDER BY record_id) - time AS micros
     FROM (SELECT DISTINCT feed_id, record_id, epoch_us(kafka_timestamp) AS time FROM topic_records)
 )
-SELECT feed_id, count(*) AS records, count(*) FILTER (micros > 0) AS late, count(*) FILTER (micros > 3600e6) AS over_hour,
+SELECT feed_id, count(*) AS records, count(*) FILTER (micros > 0) AS late,
+       count(*) FILTER (micros > 3600e6) AS over_hour,
        count(*) FILTER (micros > 86400e6) AS over_day, max(micros) // 1000000 AS max_late_seconds
 FROM delays GROUP BY feed_id
 """

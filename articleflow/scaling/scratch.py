@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from articleflow.files import hadoop_path
+from articleflow.files import PARQUET_OPTIONS, hadoop_path
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     optimizer the true size, on which it decides whether a join side may be broadcast.
     """
     location = new_location(rows.sparkSession, "rows")
-    rows.write.parquet(location)
+    rows.write.options(**PARQUET_OPTIONS).parquet(location)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(location)
 
 

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +52,10 @@ class Store:
         """Where the table's current files are, for readers outside this library."""
         return [f"{self.location}/data/{folder}" for folder in self._tables[table].folders]
 
+    def pattern(self, table: str) -> str:
+        """The ``folders`` as one glob pattern, which a file stream can take."""
+        return f"{self.location}/data/{{{','.join(self._tables[table].folders)}}}"
+
     def read(self, table: str, empty_schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. One that was never written is empty if a schema is given, else an error."""
         if table not in self._tables:
@@ -87,7 +91,8 @@ class Store:
     def replace_split(self, tables: Sequence[str], rows: DataFrame, table_of_row: Column) -> None:
         """Replace several tables in one pass over the rows, each of which goes to the table it names."""
         parent = uuid.uuid4().hex
-        rows.withColumn("table", table_of_row).write.partitionBy("table").parquet(f"{self.location}/data/{parent}")
+        writer = rows.withColumn("table", table_of_row).write.options(**files.PARQUET_OPTIONS)
+        writer.partitionBy("table").parquet(f"{self.location}/data/{parent}")
         for table in tables:
             folder = f"{parent}/table={table}"
             filled = files.exists(self.spark, f"{self.location}/data/{folder}")
@@ -145,7 +150,7 @@ class Store:
 
     def _write(self, entry: _Table, rows: DataFrame, writes: int = 1) -> DataFrame:
         folder = uuid.uuid4().hex
-        rows.write.format(entry.file_format).save(f"{self.location}/data/{folder}")
+        rows.write.format(entry.file_format).options(**files.PARQUET_OPTIONS).save(f"{self.location}/data/{folder}")
         entry.folders[folder] = writes
         return self._scan(rows.schema, entry.file_format, [folder])
 
@@ -154,9 +159,9 @@ class Store:
         rows = self._scan(StructType.fromJson(entry.schema), entry.file_format, folders)
         if not entry.keys or len(folders) < 2:
             return rows
-        values = F.struct(*(name for name in rows.columns if name not in entry.keys))
-        latest = rows.groupBy(*entry.keys).agg(F.max_by(values, "_write").alias("row"))
-        return latest.select(*entry.keys, "row.*").select(*rows.columns)
+        # A key has one row per folder at most. Unlike an aggregate, the window lets unused columns be pruned.
+        age = F.row_number().over(Window.partitionBy(*entry.keys).orderBy(F.desc("_write")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def publish(location: str, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:

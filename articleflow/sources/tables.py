@@ -26,13 +26,15 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
-def follow_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def follow_parquet(
+    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None, **options: str
+) -> DataFrame:
     """Follow a folder as files arrive in it, starting with those that are there. A single file is read once."""
     if is_file(spark, location):
         # The file source takes folders and glob patterns only.
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
-    return file_stream(spark, files_per_batch).schema(schema).parquet(location)
+    return file_stream(spark, files_per_batch).schema(schema).options(**options).parquet(location)
 
 
 def stream_parquet(spark: SparkSession, location: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -26,9 +26,12 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
-        """The messages, each with ``origin``, ``origin_id`` and ``position`` beside it."""
+        """The messages, each with ``origin``, ``origin_id`` and ``position`` beside it.
+
+        A stream starts at the earliest file, and goes on if retention has removed some.
+        """
         if streaming:
-            rows = follow_parquet(spark, self.location, _FOLDER_SCHEMA, self.files_per_batch)
+            rows = follow_parquet(spark, self.location, _FOLDER_SCHEMA, self.files_per_batch, ignoreMissingFiles="true")
         else:
             rows = spark.read.schema(_FOLDER_SCHEMA).parquet(self.location)
         # Records that were exported from a broker have no lane.

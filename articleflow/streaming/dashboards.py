@@ -1,10 +1,16 @@
-"""Tables that stay current for live dashboards. No watermark is set, so late rows always count."""
+"""Tables that stay current for live dashboards.
+
+Late rows always count, so the state of the counting jobs keeps growing. Giving them a ``lateness``
+bounds it: periods that ended longer ago than that are closed, and their late rows are ignored.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from articleflow.functions.dates import HOUR, floor_time
+from articleflow.functions.dates import HOUR, SECOND, floor_time
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.documents import categorize
 from articleflow.operators.embedding import Encoder
@@ -20,6 +26,11 @@ RANKING = "ranking"
 BEST_HITS = "hits"
 
 
+def _closing(rows: DataFrame, time: str, lateness: timedelta | None, period: timedelta = timedelta()) -> DataFrame:
+    """The rows with a watermark on ``time``, which is the start of a ``period``, if there is a ``lateness``."""
+    return rows if lateness is None else rows.withWatermark(time, f"{(lateness + period) // SECOND} seconds")
+
+
 def count_categories(
     records: DataFrame,
     encoder: Encoder,
@@ -27,6 +38,7 @@ def count_categories(
     location: str,
     checkpoint: str,
     every: str | None = None,
+    lateness: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep table ``counts`` current: ``deliveries`` and distinct ``articles`` per UTC hour and category.
 
@@ -35,8 +47,8 @@ def count_categories(
     """
 
     def fact(hour: Column, subject: Column, is_text: bool) -> Column:
-        name = F.concat_ws("@", subject, F.unix_seconds(hour))
-        return F.struct(name.alias("fact"), hour.alias("hour_start"), F.lit(is_text).alias("is_text"))
+        named = subject.cast("string").alias("subject")
+        return F.struct(hour.alias("hour_start"), named, F.lit(is_text).alias("is_text"))
 
     hourly = deliveries(records, []).withColumn("hour", floor_time("kafka_timestamp", HOUR))
     gathered = gather_local_repeats(hourly.select("doc_key", "text", "record_id", "hour"), ["doc_key", "text"])
@@ -44,8 +56,8 @@ def count_categories(
     delivered = F.zip_with("hour", "record_id", lambda hour, record_id: fact(hour, record_id, False))
     came = F.transform(F.array_distinct("hour"), lambda hour: fact(hour, F.col("doc_key"), True))
     counts = (
-        texts.select("category", F.inline(F.concat(delivered, came)))
-        .dropDuplicates(["fact"])
+        _closing(texts.select("category", F.inline(F.concat(delivered, came))), "hour_start", lateness, HOUR)
+        .dropDuplicates(["hour_start", "subject"])
         .groupBy("hour_start", "category")
         .agg(F.count_if(~F.col("is_text")).alias("deliveries"), F.count_if("is_text").alias("articles"))
     )
@@ -61,6 +73,7 @@ def rank_hot_keywords(
     location: str,
     checkpoint: str,
     every: str | None = None,
+    lateness: timedelta | None = None,
     window: str = "24 hours",
     slide: str = "6 hours",
     n: int = 5,
@@ -70,7 +83,7 @@ def rank_hot_keywords(
     Counts only grow, so a window's new leaders are among its stored leaders and its changed counts.
     """
     counts = (
-        keyword_rows(documents, "kafka_timestamp")
+        keyword_rows(_closing(documents, "kafka_timestamp", lateness), "kafka_timestamp")
         .groupBy(F.window("kafka_timestamp", window, slide), "keyword")
         .agg(F.count("*").alias("documents"))
         .select(F.col("window.start").alias("window_start"), "keyword", "documents")

@@ -48,7 +48,7 @@ def join_enrichments(
 
     def enrich_records(batch: DataFrame, store: Store) -> None:
         matched, offered = _rematch(batch, store, ["doc_key"], tolerance)
-        found = matched.where(F.col("matches") > 0).select("id", "first_match", "url").toDF("record_id", "doc_id", "url")
+        found = matched.select("id", "first_match", "url").toDF("record_id", "doc_id", "url").dropna(subset="doc_id")
         details = offered.select(F.col("id").alias("doc_id"), "category", "unique_keywords")
         store.upsert(ENRICHED, join_salted(materialize(found), details, ["doc_id"], ["record_id"]), ["record_id"])
 

@@ -12,7 +12,8 @@ from articleflow.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[4, 2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         # Far from UTC, so that any dependence on the session's zone shows.

@@ -28,7 +28,8 @@ def corpus(spark, tmp_path):
     turns = [turn(1, 0, "user", "rain"), turn(2, 1, "assistant", None), turn(3, 2, "user", "{sun} %s")]
     turns += [turns[2], turn(4, 3, "assistant", "later"), turn(5, 0, "user", None, 2), turn(6, 0, "assistant", "", 3)]
     requests = [{"request_id": n, "question": text} for n, text in enumerate(["Sun?", "rain", "unknown", None])]
-    return land(spark, tmp_path, token_vectors=tokens, article_index=documents, chat_turns=turns, search_requests=requests)
+    land(spark, tmp_path, token_vectors=tokens, article_index=documents)
+    return land(spark, tmp_path, chat_turns=turns, search_requests=requests)
 
 
 @pytest.fixture

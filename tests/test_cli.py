@@ -3,9 +3,12 @@
 import pytest
 
 from articleflow.cli import main as cli
+from articleflow.operators.messages import decode_messages
 from articleflow.queries.catalog import QUERIES
+from articleflow.schemas import ARTICLE_COLUMNS
 from articleflow.sources.store import Store
-from tests.support import read_rows, rows_of
+from articleflow.sources.topic import FolderTopic
+from tests.support import read_rows, rows_of, tuples
 
 
 @pytest.fixture
@@ -24,8 +27,8 @@ def test_commands_chain_from_feeds_to_answers(spark, run, tiny_dir, tmp_path):
         return f"{tiny_dir}/{name}.parquet"
 
     topic, model, index, answers = (f"{tmp_path}/{name}" for name in ("topic", "model", "index", "answers"))
-    encoder = given("token_vectors")
-    run("ingest", fetches=given("feed_fetches"), uploads=given("manual_uploads"), topic=topic, checkpoint=tmp_path / "a")
+    fetches, encoder = given("feed_fetches"), given("token_vectors")
+    run("ingest", fetches=fetches, uploads=given("manual_uploads"), topic=topic, checkpoint=tmp_path / "a")
     run("train", corpus=given("labeled_texts"), encoder=encoder, output=model)
     run("enrich", topic=topic, encoder=encoder, classifier=model, index=index, checkpoint=tmp_path / "b")
     run("answer", questions=given("search_requests"), index=index, encoder=encoder, output=answers)
@@ -33,6 +36,7 @@ def test_commands_chain_from_feeds_to_answers(spark, run, tiny_dir, tmp_path):
     stored = rows_of(Store(spark, answers).read("answers"))
     assert len(stored) == len(read_rows(tiny_dir, "search_requests"))
     assert all(row["answer"] for row in stored) and any(len(row["doc_ids"]) == 3 for row in stored)
+    assert "score" in run("search", questions=given("search_requests"), index=index, encoder=encoder, output=answers)
     assert "already there" in run("create-index", index=index)
     assert "keyword" in run("report-index", report="keywords", index=index)
     assert "max_late_seconds" in run("report-topic", report="lateness", topic=topic)
@@ -40,6 +44,17 @@ def test_commands_chain_from_feeds_to_answers(spark, run, tiny_dir, tmp_path):
     assert "ok" in states and "not_indexed" not in states and "duplicated" not in states
 
 
+def test_every_backlog_article_reaches_the_topic_once(spark, run, tiny_dir, tmp_path):
+    backlog, outbox, topic = (f"{tmp_path}/{name}" for name in ("backlog", "outbox", "topic"))
+    run("collect-news", fetches=f"{tiny_dir}/feed_fetches.parquet", backlog=backlog)
+    for max_pages in (1, 1_000):
+        run("serve-backlog", backlog=backlog, output=outbox, max_pages=max_pages)
+        run("relay-outbox", outbox=outbox, topic=topic, checkpoint=tmp_path / "checkpoint")
+    queued = tuples(Store(spark, backlog).read("articles"), *ARTICLE_COLUMNS)
+    assert len(queued) > 10
+    assert tuples(decode_messages(FolderTopic(topic).read(spark)), *ARTICLE_COLUMNS) == queued
+
+
 def test_a_named_query_is_listed_and_written(spark, run, tiny_dir, tmp_path):
     assert len(run("list-queries").splitlines()) == len(QUERIES)
     run("query", name="chat_transcripts", data=tiny_dir, output=tmp_path / "result")

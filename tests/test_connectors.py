@@ -26,7 +26,8 @@ def test_csv_fields_keep_quotes_line_breaks_and_edge_spaces(spark, tmp_path):
 
 
 def test_envelope_files_are_checked_and_malformed_lines_kept(spark, tmp_path):
-    lines = ['{"totalResults": "1", "articles": [null]}', '{"totalResults": "01", "articles": [{}]}', "{}", " \t", ' {"a']
+    lines = ['{"totalResults": "1", "articles": [null]}', '{"totalResults": "01", "articles": [{}]}']
+    lines += ["{}", " \t", ' {"a']
     (tmp_path / "lines.json").write_text("\n".join(lines))
     checked = audit_envelopes(read_envelope_lines(spark, f"{tmp_path}/lines.json"), f"{tmp_path}/audit")
     expected = [("count_mismatch", 1), ("malformed", None), ("no_list", None), ("ok", 1)]

@@ -57,7 +57,7 @@ def test_words_are_lower_cased_runs_of_letters_and_digits(spark):
 
 
 def test_sentences_end_at_line_breaks_and_punctuation_before_a_blank(spark):
-    cases = [(" Dr. No!\tPi is 3.14?\r\n\r\n \t\nEnd ", ["Dr.", "No!", "Pi is 3.14?", "End "]), (" ", [])]
+    cases = [(" Dr. No!\tPi is 3.14?\r\n\r\n \t\nEnd\xa0", ["Dr.", "No!", "Pi is 3.14?", "End\xa0"]), (" ", [])]
     check(spark, "STRING", text.sentences, cases)
 
 

@@ -7,15 +7,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from articleflow.operators.stories import connected_components
 from articleflow.queries import dashboards, search, text, topic
 from articleflow.scaling.bounded import broadcast_if_small, collect_bounded
-from articleflow.scaling.running import matches_within, with_running
+from articleflow.scaling.running import matches_within, with_position, with_running
 from articleflow.scaling.scratch import materialize, new_location, scratch_scope
 from articleflow.scaling.skew import join_salted, with_group_size
+from articleflow.sources.store import publish
 from tests.support import assert_same_rows, at, frame, plan_of, tuples
 
 
@@ -34,6 +36,20 @@ def test_running_aggregates_equal_a_window(skewed):
     assert_same_rows(actual, expected)
 
 
+def test_failed_tasks_leave_no_gaps_or_repeats_in_a_numbered_table(skewed, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_at_first, rows.schema)
+
+    numbered = with_position(unreliable(skewed), [], ["id"], "place")
+    stored = publish(str(tmp_path), "rows", unreliable(numbered))
+    assert tuples(stored, "id", "place") == [(n, n) for n in range(300)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = frame(spark, "key BIGINT, name STRING", [(0, "hot"), (0, "twice"), (None, "null"), (-1, "unused")])

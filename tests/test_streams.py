@@ -109,6 +109,15 @@ def test_hourly_counts_take_each_record_once(replay, enricher, data_dir):
     assert_same_rows(store.read(dashboards.COUNTS), sql_rows(data_dir, streams_sql.HOURLY_CATEGORY_COUNTS))
 
 
+def test_with_a_lateness_only_closed_hours_ignore_their_records(spark, tmp_path, places, enricher):
+    late = [record(3, "a"), record(4, "a", at(hours=9, minutes=30))]
+    for records in ([record(1, "a"), record(2, "a", at(hours=10))], late):
+        sources = arriving(spark, tmp_path, *records), enricher.encoder, enricher.classifier
+        dashboards.count_categories(*sources, *places, lateness=timedelta(hours=1)).awaitTermination()
+    counts = tuples(Store(spark, places[0]).read(dashboards.COUNTS), "hour_start", "deliveries")
+    assert counts == [(START, 1), (at(hours=9), 1), (at(hours=10), 1)]
+
+
 def test_late_documents_change_the_ranking_of_their_windows(replay, data_dir):
     ranking = replay(dashboards.rank_hot_keywords, ["article_index"]).read(dashboards.RANKING)
     assert_same_rows(ranking, sql_rows(data_dir, streams_sql.HOT_KEYWORDS))
