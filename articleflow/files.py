@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.isFile(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    files, path = hadoop_path(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, sorted."""
     files, path = hadoop_path(spark, pattern)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import category_label
-from articleflow.functions.expressions import elements_after
 from articleflow.functions.text import doc_key
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import first_per_group, join_salted
@@ -38,29 +37,23 @@ def author_profiles(documents: DataFrame) -> DataFrame:
 def _count_coauthors(bylines: DataFrame) -> DataFrame:
     """Per ``author``, the distinct other names on their bylines, from distinct sorted ``names`` lists.
 
-    A name on a single byline cannot be met twice, so it is counted, never paired. Only names that
-    recur are paired, once per distinct set of them, to find which of them meet more than once.
+    Names are never paired. Authors who are on exactly the same bylines form a *team*, such as the
+    members of a large collaboration or the names that appear on one paper only, and teams meet.
     """
     keyed = bylines.withColumn("byline", doc_key(F.to_json("names")))
     listed = materialize(keyed.select("byline", F.explode("names").alias("author")))
-    recurrence = listed.groupBy("author").agg((F.count("*") > 1).alias("recurs"))
-    flagged = join_salted(listed, recurrence, ["author"], ["byline"])
-    split = materialize(
-        flagged.groupBy("byline").agg(
-            F.sort_array(F.collect_list(F.when(F.col("recurs"), F.col("author")))).alias("regulars"),
-            F.collect_list(F.when(~F.col("recurs"), F.col("author"))).alias("guests"),
-        )
-    )
-    n_guests = F.size("guests")
-    met_by_guests = split.select(F.explode("guests").alias("author"), (n_guests - 1 + F.size("regulars")).alias("met"))
-    guests_met = split.select(F.explode("regulars").alias("author"), n_guests.alias("met"))
-    regulars_met = (
-        split.select("regulars")
-        .distinct()
-        .select("*", F.posexplode("regulars").alias("place", "a"))
-        .select("a", F.explode(elements_after("regulars", "place")).alias("b"))
+    # 128 bits that depend on the set of an author's bylines, without gathering that set.
+    fingerprint = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "byline")) for half in range(2)))
+    members = materialize(listed.groupBy("author").agg(fingerprint.alias("team")))
+    teams = members.groupBy("team").agg(F.min("author").alias("author"), F.count("*").alias("size"))
+    circles = (
+        join_salted(listed, teams, ["author"], ["byline"])
+        .groupBy("byline")
+        .agg(F.collect_list(F.struct("team", "size")).alias("teams"))
+        .select("teams", F.explode("teams.team").alias("team"))
+        .select("team", F.explode("teams").alias("met"))
         .distinct()
-        .select(F.explode(F.array("a", "b")).alias("author"), F.lit(1).alias("met"))
+        .groupBy("team")
+        .agg((F.sum("met.size") - 1).alias("coauthors"))
     )
-    meetings = met_by_guests.unionByName(guests_met).unionByName(regulars_met)
-    return meetings.groupBy("author").agg(F.sum("met").alias("coauthors"))
+    return members.join(circles, "team").drop("team")

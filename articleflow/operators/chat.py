@@ -76,7 +76,9 @@ def latest_questions(turns: DataFrame) -> DataFrame:
 def chat_sessions(turns: DataFrame) -> DataFrame:
     """Per conversation: its ``transcript``, ``last_active`` time and who is waiting. Also runs on a stream.
 
-    ``unanswered`` counts the user messages that no assistant message directly follows.
+    ``unanswered`` counts the user messages that no assistant message directly follows. A stream
+    allows one aggregate only, so there are no segments here: a conversation's state is one row, of
+    about the size of its transcript.
     """
     sessions = turns.groupBy("conv_id").agg(ordered_messages().alias("messages"), F.max("sent_at").alias("last_active"))
     roles = F.col("messages.role")

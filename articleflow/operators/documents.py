@@ -26,8 +26,8 @@ class Enricher:
 
     def enrich(self, articles: DataFrame) -> DataFrame:
         """Index documents for a batch or a stream of articles, in one pass without a join or a shuffle."""
-        categorized = categorize(articles, self.encoder, self.classifier)
-        return to_index_documents(self.tagger.tag(categorized), self.encoder.dims)
+        categorized = categorize(self.tagger.tag(articles), self.encoder, self.classifier)
+        return to_index_documents(categorized, self.encoder.dims)
 
 
 def categorize(articles: DataFrame, encoder: Encoder, classifier: Classifier) -> DataFrame:

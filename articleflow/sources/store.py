@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from articleflow import files
 
 FOLDERS_PER_MERGE = 16
+SMALL_FOLDER_BYTES = 1 << 30
 
 
 @dataclass
@@ -29,12 +30,18 @@ class _Table:
 
 
 class Store:
-    """The latest version at a location, plus the changes staged through this object. One writer at a time."""
+    """The latest version at a location, plus the changes staged through this object. One writer at a time.
 
-    def __init__(self, spark: SparkSession, location: str):
+    A caller that passes the ``last_seen`` version saves listing all of them, unless a newer one has appeared.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, last_seen: int = 0):
         self.spark = spark
         self.location = location.rstrip("/")
-        latest = files.last_match(spark, f"{self.location}/versions/*.json")
+        if last_seen and not files.exists(spark, self._version_file(last_seen + 1)):
+            latest = self._version_file(last_seen)
+        else:
+            latest = files.last_match(spark, f"{self.location}/versions/*.json")
         saved = json.loads(files.read_text(spark, latest)) if latest else {}
         self.version: int = saved.get("version", 0)
         self.properties: dict = saved.get("properties", {})
@@ -50,11 +57,11 @@ class Store:
 
     def folders(self, table: str) -> list[str]:
         """Where the table's current files are, for readers outside this library."""
-        return [f"{self.location}/data/{folder}" for folder in self._tables[table].folders]
+        return [self._data(folder) for folder in self._tables[table].folders]
 
     def pattern(self, table: str) -> str:
         """The ``folders`` as one glob pattern, which a file stream can take."""
-        return f"{self.location}/data/{{{','.join(self._tables[table].folders)}}}"
+        return self._data("{" + ",".join(self._tables[table].folders) + "}")
 
     def read(self, table: str, empty_schema: StructType | str | None = None) -> DataFrame:
         """A table's rows. One that was never written is empty if a schema is given, else an error."""
@@ -92,10 +99,10 @@ class Store:
         """Replace several tables in one pass over the rows, each of which goes to the table it names."""
         parent = uuid.uuid4().hex
         writer = rows.withColumn("table", table_of_row).write.options(**files.PARQUET_OPTIONS)
-        writer.partitionBy("table").parquet(f"{self.location}/data/{parent}")
+        writer.partitionBy("table").parquet(self._data(parent))
         for table in tables:
             folder = f"{parent}/table={table}"
-            filled = files.exists(self.spark, f"{self.location}/data/{folder}")
+            filled = files.exists(self.spark, self._data(folder))
             self._tables[table] = _Table(rows.schema.jsonValue(), folders={folder: 1} if filled else {})
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], remove: DataFrame | None = None) -> None:
@@ -108,14 +115,16 @@ class Store:
         self.append(table, changes.withColumn("_write", F.lit(earlier_writes)))
         self._tables[table].keys = list(keys)
 
-    def merge_small_folders(self, at_once: int = FOLDERS_PER_MERGE) -> None:
-        """Rewrite a table's newest folders as one whenever ``at_once`` of them hold equally many writes.
+    def merge_small_folders(self, at_once: int = FOLDERS_PER_MERGE, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Rewrite a table's newest folders as one whenever ``at_once`` small ones hold equally many writes.
 
-        A stream calls this after every micro-batch, so its folders grow with the logarithm of its age.
+        A stream calls this after every micro-batch, so small files do not pile up. Large folders stay.
         """
         for entry in self._tables.values():
             newest = list(entry.folders)[-at_once:]
             while len(newest) == at_once and len({entry.folders[folder] for folder in newest}) == 1:
+                if sum(files.size_of(self.spark, self._data(folder)) for folder in newest) > at_once * small_bytes:
+                    break
                 writes = sum(entry.folders.pop(folder) for folder in newest)
                 self._write(entry, self._combined(entry, newest), writes)
                 newest = list(entry.folders)[-at_once:]
@@ -125,8 +134,8 @@ class Store:
         version, merged = self.version + 1, self.properties | properties
         tables = {name: asdict(entry) for name, entry in self._tables.items()}
         text = json.dumps({"version": version, "properties": merged, "tables": tables})
-        folder = f"{self.location}/versions"
-        files.publish_text(self.spark, f"{folder}/{version:012d}.json", f"{folder}/{uuid.uuid4().hex}.draft", text)
+        draft = f"{self.location}/versions/{uuid.uuid4().hex}.draft"
+        files.publish_text(self.spark, self._version_file(version), draft, text)
         self.version, self.properties = version, merged
 
     def unused(self) -> list[str]:
@@ -138,6 +147,12 @@ class Store:
         present = files.matches(self.spark, f"{self.location}/{{data,versions}}/*")
         return [location for location in present if location.rpartition("/")[2] not in needed]
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.location}/versions/{version:012d}.json"
+
+    def _data(self, folder: str) -> str:
+        return f"{self.location}/data/{folder}"
+
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         # The limit tells the optimizer that there are no rows, so it drops joins and unions with them.
         return self.spark.createDataFrame([], schema).limit(0)
@@ -145,12 +160,11 @@ class Store:
     def _scan(self, schema: StructType, file_format: str, folders: list[str]) -> DataFrame:
         if not folders:
             return self._no_rows(schema)
-        locations = [f"{self.location}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).format(file_format).load(locations)
+        return self.spark.read.schema(schema).format(file_format).load([self._data(folder) for folder in folders])
 
     def _write(self, entry: _Table, rows: DataFrame, writes: int = 1) -> DataFrame:
         folder = uuid.uuid4().hex
-        rows.write.format(entry.file_format).options(**files.PARQUET_OPTIONS).save(f"{self.location}/data/{folder}")
+        rows.write.format(entry.file_format).options(**files.PARQUET_OPTIONS).save(self._data(folder))
         entry.folders[folder] = writes
         return self._scan(rows.schema, entry.file_format, [folder])
 

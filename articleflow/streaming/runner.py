@@ -43,10 +43,11 @@ def run_into_store(
     Spark replays a batch if the job stopped before its checkpoint was written. The number in the
     store tells whether that batch is already in. ``apply`` must read its batch whole, and should read it once.
     """
-    spark = stream.sparkSession
+    spark, last_seen = stream.sparkSession, 0
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        store = Store(spark, location)
+        nonlocal last_seen
+        store = Store(spark, location, last_seen)
         committed = store.properties.get("batches", {})
         if batch_id <= committed.get(stream_id(spark), -1):
             # Even a replayed batch must be computed, or Spark would not save the operators' state.
@@ -56,5 +57,6 @@ def run_into_store(
             apply(batch, store)
         store.merge_small_folders()
         store.commit(batches=committed | {stream_id(spark): batch_id})
+        last_seen = store.version
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch), checkpoint, every)

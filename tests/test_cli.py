@@ -44,9 +44,9 @@ def test_commands_chain_from_feeds_to_answers(spark, run, tiny_dir, tmp_path):
     assert "ok" in states and "not_indexed" not in states and "duplicated" not in states
 
 
-def test_every_backlog_article_reaches_the_topic_once(spark, run, tiny_dir, tmp_path):
+def test_every_backlog_article_reaches_the_topic_once(spark, run, data_dir, tmp_path):
     backlog, outbox, topic = (f"{tmp_path}/{name}" for name in ("backlog", "outbox", "topic"))
-    run("collect-news", fetches=f"{tiny_dir}/feed_fetches.parquet", backlog=backlog)
+    run("collect-news", fetches=f"{data_dir}/feed_fetches.parquet", backlog=backlog)
     for max_pages in (1, 1_000):
         run("serve-backlog", backlog=backlog, output=outbox, max_pages=max_pages)
         run("relay-outbox", outbox=outbox, topic=topic, checkpoint=tmp_path / "checkpoint")

@@ -38,6 +38,24 @@ def test_the_second_of_two_writers_is_refused(spark, location):
     assert Store(spark, location).properties == {"writer": "first"}
 
 
+def test_a_version_newer_than_the_last_seen_is_found(spark, location):
+    for _ in range(3):
+        Store(spark, location).commit()
+    assert [Store(spark, location, last_seen).version for last_seen in range(4)] == [3] * 4
+
+
+def test_only_small_folders_are_merged_and_what_they_leave_is_listed(spark, location):
+    store = Store(spark, location)
+    for start in (0, 2):
+        store.append("table", spark.range(start, start + 2))
+    store.merge_small_folders(at_once=2, small_bytes=1)
+    originals = store.folders("table")
+    store.merge_small_folders(at_once=2)
+    store.commit()
+    assert len(originals) == 2 and store.unused() == sorted(f"file:{folder}" for folder in originals)
+    assert tuples(store.read("table")) == [(0,), (1,), (2,), (3,)]
+
+
 def test_upserts_and_removals_survive_the_merging_of_folders(spark, location):
     store = Store(spark, location)
     for step in range(5):

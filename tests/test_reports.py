@@ -51,6 +51,14 @@ def test_coauthors_count_once_however_often_they_meet(spark, tmp_path):
     assert tuples(profiles, "author", "articles", "coauthors") == expected
 
 
+def test_a_huge_collaboration_is_counted_without_pairing_its_names(spark, tmp_path):
+    names = [f"N{n}" for n in range(30_000)]
+    bylines = [names[:20_000], names[10_000:], ["N0", "N29999"]]
+    documents = [document(n, str(n), author=", ".join(byline)) for n, byline in enumerate(bylines)]
+    profiles = dashboards.author_profiles(spark, land(spark, tmp_path, article_index=documents))
+    assert tuples(profiles.groupBy("coauthors").count()) == [(19_999, 19_998), (20_000, 2), (29_999, 10_000)]
+
+
 def test_placeholder_urls_link_no_stories(spark, tmp_path):
     sightings = [("a", "u"), ("b", "u"), ("b", "v"), ("c", "v"), ("d", ""), ("e", ""), ("e", "No URL available")]
     records = [record(n, text, url=url) for n, (text, url) in enumerate(sightings)]

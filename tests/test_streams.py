@@ -175,6 +175,16 @@ def test_a_crash_in_a_batch_neither_loses_nor_repeats_it(spark, tmp_path, places
     assert tuples(Store(spark, places[0]).read("ids")) == [(1,), (2,)]
 
 
+def test_one_run_of_many_batches_indexes_each_text_once(spark, tmp_path, places, enricher):
+    for record_id, text in enumerate("abac"):
+        land(spark, tmp_path, topic_records=[record(record_id, text)])
+    stream = FolderTopic(f"{tmp_path}/topic_records.parquet", files_per_batch=1).read(spark, streaming=True)
+    query = enrichment.enrich_stream(stream, enricher, *places)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 3
+    assert tuples(read_documents(spark, places[0]), "text") == [("a",), ("b",), ("c",)]
+
+
 def test_a_new_classifier_labels_only_texts_that_the_index_lacks(spark, tmp_path, places, enricher):
     running = enrichment.enrich_stream(arriving(spark, tmp_path, record(1, "before")), enricher, *places)
     running.awaitTermination()
