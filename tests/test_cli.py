@@ -52,7 +52,9 @@ def test_every_backlog_article_reaches_the_topic_once(spark, run, data_dir, tmp_
         run("relay-outbox", outbox=outbox, topic=topic, checkpoint=tmp_path / "checkpoint")
     queued = tuples(Store(spark, backlog).read("articles"), *ARTICLE_COLUMNS)
     assert len(queued) > 10
-    assert tuples(decode_messages(FolderTopic(topic).read(spark)), *ARTICLE_COLUMNS) == queued
+    messages = decode_messages(FolderTopic(topic).read(spark), with_header=True)
+    closing = ("no more articles", *[None] * len(ARTICLE_COLUMNS))
+    assert tuples(messages, "status", *ARTICLE_COLUMNS) == [closing, *(("ok", *article) for article in queued)]
 
 
 def test_a_named_query_is_listed_and_written(spark, run, tiny_dir, tmp_path):
