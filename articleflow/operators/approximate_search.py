@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.expressions import uniform_draw
-from articleflow.functions.vectors import unit_rows
+from articleflow.operators.cell_routing import Router
 from articleflow.operators.vector_cells import VectorCells, build_cells
 from articleflow.operators.vector_search import (
     HIT_COLUMNS,
@@ -90,10 +90,11 @@ def nearest_in_cells(
         # Weighted sampling without replacement (Efraimidis and Spirakis 2006).
         drawn = distinct.orderBy(-F.ln(uniform_draw("query_id")) / F.col("weight"), "query_id")
         sample = pin_bounded(drawn.limit(calibration_queries), calibration_queries, "calibration queries")
-        true_hits, probes = _calibrate(sample, cells, k, conditions, recall, calibration_queries)
+        router = Router.of(cells, conditions)
+        true_hits, probes = _calibrate(sample, cells.members, router, k, conditions, recall, calibration_queries)
 
         others = distinct.join(F.broadcast(sample), "query_id", "left_anti").select("query_id", "vector", *asked)
-        hits = true_hits.unionByName(_probe(others, cells, probes, k, conditions))
+        hits = true_hits.unionByName(_probe(others, cells.members, router, probes, k, conditions))
         spread = join_salted(askers.select("asker", "query_id"), hits, ["query_id"], ["asker"])
         return materialize(spread.withColumn("query_id", F.col("asker")).select(*HIT_COLUMNS))
 
@@ -105,7 +106,7 @@ def measure_recall(
     with cached(packed(documents)) as vectors:
         cells = build_cells(vectors, n_cells, settle=True)
         members = materialize(cells.members.drop("similarity"))
-    routed = materialize(cells.route(queries.select("query_id", "vector"), max(levels)))
+    routed = materialize(Router.of(cells).route(queries.select("query_id", "vector"), max(levels)))
     n_questions, n_documents = routed.count(), members.count()
 
     every_level = F.explode(F.lit(list(levels))).alias("probes")
@@ -146,26 +147,31 @@ def _per_cell(routed: DataFrame) -> DataFrame:
 
 
 def _calibrate(
-    sample: DataFrame, cells: VectorCells, k: int, conditions: Sequence[Condition], recall: float, sample_size: int
+    sample: DataFrame,
+    members: DataFrame,
+    router: Router,
+    k: int,
+    conditions: Sequence[Condition],
+    recall: float,
+    sample_size: int,
 ) -> tuple[DataFrame, int]:
     """The sample's true hits, and the fewest probes that would have found the wanted share of them."""
-    exact = nearest(sample, cells.members, k, conditions).select(*HIT_COLUMNS, "cell")
-    with_vectors = exact.join(F.broadcast(sample.select("query_id", "vector")), "query_id")
-    found = collect_bounded(with_vectors, sample_size * k, "calibration hits")
+    exact = nearest(sample, members, k, conditions).select(*HIT_COLUMNS, "cell")
+    found = collect_bounded(exact.join(F.broadcast(sample), "query_id"), sample_size * k, "calibration hits")
     true_hits = sample.sparkSession.createDataFrame(found.select(HIT_COLUMNS))
     if not len(found):
         return true_hits, 1
-    askers = unit_rows(found["vector"]).astype(np.float32)
-    closeness = (cells.centres @ asker for asker in askers)
-    needed = [(row >= row[cell]).sum() for row, cell in zip(closeness, found["cell"].to_numpy())]
+    needed = router.probes_needed(found, found["cell"].to_numpy())
     return true_hits, int(np.quantile(needed, recall, method="higher"))
 
 
-def _probe(queries: DataFrame, cells: VectorCells, probes: int, k: int, conditions: Sequence[Condition]) -> DataFrame:
-    """The best hits in each query's closest cells. A query that finds fewer than ``k`` there is searched exactly."""
-    with cached(cells.route(queries, probes)) as routed:
-        candidates = search_cells(_per_cell(routed), cells.members, k, conditions)
+def _probe(
+    queries: DataFrame, members: DataFrame, router: Router, probes: int, k: int, conditions: Sequence[Condition]
+) -> DataFrame:
+    """The best hits in each query's first cells. A query that finds fewer than ``k`` there is searched exactly."""
+    with cached(router.route(queries, probes)) as routed:
+        candidates = search_cells(_per_cell(routed), members, k, conditions)
         probed = materialize(rank_hits(candidates, k).select(*HIT_COLUMNS))
     served = probed.where(F.col("rank") == k).select("query_id")
-    completed = nearest(queries.join(served, "query_id", "left_anti"), cells.members, k, conditions)
+    completed = nearest(queries.join(served, "query_id", "left_anti"), members, k, conditions)
     return probed.join(served, "query_id", "left_semi").unionByName(completed.select(*HIT_COLUMNS))

@@ -51,19 +51,6 @@ class VectorCells:
         """Add the closest ``cell``, and the ``similarity`` to its centre, to further documents."""
         return _assign(documents, self.centres, self.centres)
 
-    def route(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Add ``cells`` to each query: the ``probes`` cells with the closest centres, closest first."""
-        count = min(probes, len(self.centres))
-        if not count:
-            return queries.withColumn("cells", F.array().cast("array<int>"))
-        shared = queries.sparkSession.sparkContext.broadcast(self.centres)
-
-        @F.arrow_udf("array<int>")
-        def closest_cells(vectors: pa.Array) -> pa.Array:
-            return from_matrix(_closest(unit_rows(vectors), shared.value, count))
-
-        return queries.withColumn("cells", closest_cells("vector"))
-
 
 def build_cells(documents: DataFrame, n_cells: int | None = None, settle: bool = False) -> VectorCells:
     """Group ``usable`` documents, which are read several times, into cells: the root of their number by default.
@@ -120,8 +107,8 @@ def _refine(documents: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
         current, previous = shared.value
         for batch in batches:
             units = unit_rows(batch["vector"], current.shape[1])
-            best = _closest(units, current)[:, 0]
-            own = best if previous is None else _closest(units, previous)[:, 0]
+            best = _closest(units, current)
+            own = best if previous is None else _closest(units, previous)
             unsettled = (units * (current[best] - current[own])).sum(axis=1) > SETTLED_MARGIN
             order = np.argsort(best, kind="stable")
             cells, starts = np.unique(best[order], return_index=True)
@@ -147,25 +134,26 @@ def _assign(documents: DataFrame, routes: np.ndarray, centres: np.ndarray) -> Da
     def locate(vectors: pa.Array) -> pa.Array:
         routing, means = shared.value
         units = unit_rows(vectors, routing.shape[1])
-        cells = _closest(units, routing)[:, 0]
+        cells = _closest(units, routing)
         similarity = (units * scale_to_unit(means[cells].astype(np.float64))).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(cells), pa.array(similarity)], ["cell", "similarity"])
 
     return documents.select("*", fields_once(locate("vector")))
 
 
-def _closest(units: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each unit vector the numbers of its ``count`` closest centres, closest first."""
-    closest = np.empty((len(units), count), dtype=np.int32)
+def centre_distances(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Blocks of bounded size: some rows of the unit vectors, and their negated cosines with every centre."""
     step = max(64, SCORES_AT_ONCE // len(centres))
     transposed = centres.T.astype(np.float64)
     for start in range(0, len(units), step):
+        rows = slice(start, start + step)
         # Rounding keeps equal vectors together when two centres tie up to the last bits.
-        distances = -(units[start : start + step] @ transposed).round(9)
-        if count == 1:
-            closest[start : start + step, 0] = distances.argmin(axis=1)
-        else:
-            some = np.argpartition(distances, count - 1, axis=1)[:, :count]
-            order = np.lexsort((some, np.take_along_axis(distances, some, axis=1)))
-            closest[start : start + step] = np.take_along_axis(some, order, axis=1)
+        yield rows, -(units[rows] @ transposed).round(9)
+
+
+def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each unit vector the number of its closest centre."""
+    closest = np.empty(len(units), dtype=np.int32)
+    for rows, distances in centre_distances(units, centres):
+        closest[rows] = distances.argmin(axis=1)
     return closest

@@ -132,7 +132,7 @@ def _hit_schema(queries: DataFrame, documents: DataFrame) -> StructType:
     return StructType([StructField(field.name, field.dataType) for field in fields])
 
 
-def _admitted(queries: pa.Table, documents: pa.Table, condition: Condition) -> np.ndarray:
+def admitted(queries: pa.Table, documents: pa.Table, condition: Condition) -> np.ndarray:
     """A matrix of queries by documents that tells where the condition holds. Values of any type compare by rank."""
     asked, offered = queries[condition.query_column], documents[condition.document_column]
     both = pa.chunked_array(asked.chunks + offered.cast(asked.type).chunks, asked.type)
@@ -152,7 +152,7 @@ def _best_hits(queries: pa.Table, documents: pa.Table, k: int, conditions: Seque
         scores = unit_rows(some["vector"]) @ offered
         grades = np.floor(scores * 10**SCORE_DECIMALS + 0.5)
         for condition in conditions:
-            grades[~_admitted(some, documents, condition)] = -np.inf
+            grades[~admitted(some, documents, condition)] = -np.inf
         rows = np.arange(len(some))
         for _ in range(k):
             best = grades.argmax(axis=1)

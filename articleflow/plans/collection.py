@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from articleflow.functions.payloads import to_json
 from articleflow.operators.backlog import PAGE_SIZE, continue_backlog, page_backlog
 from articleflow.operators.envelopes import STATUS_DRAINED, check_envelopes, envelope, pack_envelopes, parse_envelopes
-from articleflow.operators.feeds import atom_payloads, news_payloads, payload_articles
+from articleflow.operators.feeds import atom_payloads, news_payloads
 from articleflow.operators.messages import undeliverable
 from articleflow.operators.polling import POLL_ORDER, assign_search_terms, gate_daily, number_polls
 from articleflow.scaling.scratch import cached, materialize

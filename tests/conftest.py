@@ -43,11 +43,6 @@ def data_dir():
     return _sample("odd") if Path(_sample("odd")).is_dir() else _sample("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_dir():
-    return _sample("sf0.1")
-
-
 @pytest.fixture(scope="session")
 def enricher(spark, tiny_dir):
     return inputs.enricher(spark, tiny_dir)

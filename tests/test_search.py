@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from articleflow.operators import text_search
 from articleflow.operators.approximate_search import approximate_nearest, nearest_in_cells, search_index
+from articleflow.operators.cell_routing import Router
+from articleflow.operators.vector_cells import VectorCells
 from articleflow.operators.vector_search import HIT_COLUMNS, Condition, nearest, rank_hits, search_cells
 from articleflow.plans.indexing import load_vector_cells, store_word_index, update_vector_cells
 from articleflow.queries import indexing, search
@@ -98,6 +100,13 @@ def test_a_query_whose_cells_hold_too_few_documents_is_searched_exactly(spark):
     assert recall_of(tuples(hits), across_groups(axes)) == 1
 
 
+def test_cells_that_hold_only_excluded_documents_are_probed_last(spark):
+    members = frame(spark, "cell INT, group INT", [(0, 7), (0, 7), (0, None), (1, 7), (1, 8), (2, 8)])
+    router = Router.of(VectorCells(np.eye(3, dtype=np.float32), members), OTHER_GROUP)
+    queries = frame(spark, "group INT, vector ARRAY<FLOAT>", [(group, [3.0, 2.0, 1.0]) for group in (None, 7, 9)])
+    assert tuples(router.route(queries, 2), "group", "cells") == [(None, [0, 1]), (7, [1, 2]), (9, [0, 1])]
+
+
 def test_stored_cells_take_in_new_documents_and_serve_later_searches(spark, points, tmp_path):
     for indexed in (points[:500], points):
         cells = update_vector_cells(as_rows(spark, indexed, "doc_id"), str(tmp_path), dims=16)
