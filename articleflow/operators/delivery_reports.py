@@ -110,7 +110,11 @@ def ingest_lag(records: DataFrame) -> DataFrame:
 
 
 def late_arrivals(records: DataFrame) -> DataFrame:
-    """Per feed: how many records were older than one that had arrived before them, and by how much."""
+    """Per feed: how many records were older than one that had arrived before them, and by how much.
+
+    ``record_id`` must give the order of arrival, as a broker's offsets do. The hashed ids that
+    ``envelopes.to_records`` writes to a folder do not.
+    """
     distinct = records.select("feed_id", "record_id", F.unix_micros("kafka_timestamp").alias("time")).distinct()
     tracked = with_running(distinct, ["feed_id"], ["record_id"], newest=("max", F.col("time")))
     lateness = F.col("newest") - F.col("time")

@@ -28,7 +28,7 @@ _SKETCH_BITS = 14
 
 def article_histogram(documents: DataFrame) -> DataFrame:
     """Articles per UTC day of publication, by category and by source. Unreadable dates are left out."""
-    dated = documents.select("*", once(parse_instant(F.col("published_at")), "published"))
+    dated = documents.select("category", "source", once(parse_instant(F.col("published_at")), "published"))
     buckets = dated.where(F.col("published").isNotNull()).select("published", category_and_source())
     return buckets.groupBy(utc_day("published").alias("day"), "dimension", "bucket").agg(F.count("*").alias("articles"))
 

@@ -36,8 +36,8 @@ QUALIFY rank <= 10
 
 TOP_KEYWORDS = f"""
 WITH {KEYWORD_MENTIONS}
-SELECT dimension, bucket, (row_number() OVER (PARTITION BY dimension, bucket ORDER BY count(*) DESC,
-             keyword))::INT AS rank,
+SELECT dimension, bucket,
+       (row_number() OVER (PARTITION BY dimension, bucket ORDER BY count(*) DESC, keyword))::INT AS rank,
        keyword, count(*) AS documents
 FROM (SELECT keyword, {_DIMENSIONS} FROM mentions) GROUP BY dimension, bucket, keyword QUALIFY rank <= 10
 """

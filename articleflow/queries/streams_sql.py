@@ -21,8 +21,8 @@ WITH {MESSAGES}, gaps AS (
                - epoch_us(lag(kafka_timestamp) OVER (PARTITION BY doc_key ORDER BY kafka_timestamp, record_id)) AS gap
     FROM deliveries
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > {4 * _HOUR}) OVER (PARTITION BY doc_key ORDER BY kafka_timestamp,
-                 record_id) AS run FROM gaps
+    SELECT *, count(*) FILTER (gap > {4 * _HOUR}) OVER w AS run
+    FROM gaps WINDOW w AS (PARTITION BY doc_key ORDER BY kafka_timestamp, record_id)
 )
 SELECT doc_key, min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen, count(*) - 1 AS suppressed
 FROM numbered GROUP BY doc_key, run
@@ -57,8 +57,9 @@ FROM deliveries JOIN classified USING (text) GROUP BY ALL
 
 HOT_KEYWORDS = f"""
 WITH {KEYWORD_MENTIONS}, windowed AS (
-    SELECT to_timestamp((floor(epoch_us(kafka_timestamp) / {6 * _HOUR}) - unnest(range(4))) * 6
-                 * 3600) AS window_start, keyword FROM mentions
+    SELECT to_timestamp((floor(epoch_us(kafka_timestamp) / {6 * _HOUR}) - unnest(range(4))) * 6 * 3600)
+           AS window_start, keyword
+    FROM mentions
 )
 SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, keyword))::INT AS rank,
        keyword, count(*) AS documents

@@ -1,12 +1,16 @@
 """The command line, from raw feeds to answers."""
 
+from functools import partial
+
 import pytest
 
 from articleflow.cli import main as cli
+from articleflow.cli.report import INDEX_REPORTS
 from articleflow.operators.messages import decode_messages
 from articleflow.queries.catalog import QUERIES
 from articleflow.schemas import ARTICLE_COLUMNS
 from articleflow.sources.store import Store
+from articleflow.sources.tables import table_location
 from articleflow.sources.topic import FolderTopic
 from tests.support import read_rows, rows_of, tuples
 
@@ -16,16 +20,19 @@ def run(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
 
     def run_command(command: str, **options) -> str:
-        cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+        flags = {f"--{name.replace('_', '-')}": value for name, value in options.items()}
+        cli.main([command, *(flag if value is True else f"{flag}={value}" for flag, value in flags.items())])
         return capsys.readouterr().out
 
     return run_command
 
 
-def test_commands_chain_from_feeds_to_answers(spark, run, tiny_dir, tmp_path):
-    def given(name: str) -> str:
-        return f"{tiny_dir}/{name}.parquet"
+@pytest.fixture
+def given(tiny_dir):
+    return partial(table_location, tiny_dir)
+
 
+def test_commands_chain_from_feeds_to_answers(spark, run, given, tiny_dir, tmp_path):
     topic, model, index, answers = (f"{tmp_path}/{name}" for name in ("topic", "model", "index", "answers"))
     fetches, encoder = given("feed_fetches"), given("token_vectors")
     run("ingest", fetches=fetches, uploads=given("manual_uploads"), topic=topic, checkpoint=tmp_path / "a")
@@ -39,11 +46,66 @@ def test_commands_chain_from_feeds_to_answers(spark, run, tiny_dir, tmp_path):
     assert "score" in run("search", questions=given("search_requests"), index=index, encoder=encoder, output=answers)
     assert "already there" in run("create-index", index=index)
     assert "keyword" in run("report-index", report="keywords", index=index)
-    assert "max_late_seconds" in run("report-topic", report="lateness", topic=topic)
+    assert "wasted_share" in run("report-topic", report="duplicates", topic=topic)
+    assert "max_late_seconds" in run("report-topic", report="lateness", topic=given("topic_records"))
     states = run("reconcile", topic=topic, index=index)
     assert "ok" in states and "not_indexed" not in states and "duplicated" not in states
 
 
+def test_a_stored_index_is_maintained_searched_and_reported_on(spark, run, given, tmp_path):
+    def count(store: str, table: str) -> int:
+        return Store(spark, store).read(table).count()
+
+    index, cells, postings, output = (f"{tmp_path}/{name}" for name in ("index", "cells", "postings", "output"))
+    encoder, questions = given("token_vectors"), given("search_requests")
+    models = {"encoder": encoder, "classifier": given("classifier_units")}
+    run("load-index", documents=given("article_index"), index=index)
+    run("reembed", index=index, encoder=encoder)
+    run("compact", index=index)
+    run("build-cells", index=index, output=cells)
+    loaded = count(cells, "members")
+    run("merge", topic=given("topic_records"), index=index, **models)
+    run("relabel", index=index, **models)
+    run("build-cells", index=index, output=cells, update=True)
+    exported = run("export", index=index, output=output).strip()
+    assert loaded < count(cells, "members") == spark.read.text(exported).count()
+
+    run("build-postings", index=index, output=postings)
+    run("search-words", questions=questions, postings=postings, output=output)
+    run("complete", questions=questions, index=index, encoder=encoder, cells=cells, output=output)
+    for report in INDEX_REPORTS:
+        run("report-index", report=report, index=index, output=output)
+    assert all(count(output, table) for table in ["hits", "completions", *INDEX_REPORTS])
+    assert exported in run("show", store=output)
+    assert f"{index}/data/" in run("list-unused", store=index)
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "table"),
+    [
+        ("dedup-within-horizon", {"topic": "topic_records"}, "runs"),
+        ("join-enrichments", {"topic": "topic_records", "documents": "article_index"}, "enriched"),
+        ("pair-deliveries", {"lines": "envelope_lines"}, "pairs"),
+        ("hot-keywords", {"documents": "article_index"}, "ranking"),
+        ("track-sessions", {"turns": "chat_turns"}, "sessions"),
+        (
+            "count-categories",
+            {"topic": "topic_records", "encoder": "token_vectors", "classifier": "classifier_units"},
+            "counts",
+        ),
+        (
+            "follow-questions",
+            {"topic": "topic_records", "encoder": "token_vectors", "questions": "search_requests"},
+            "hits",
+        ),
+    ],
+)
+def test_a_live_table_is_filled(spark, run, given, tmp_path, command, inputs, table):
+    options = {option: given(name) for option, name in inputs.items()}
+    run(command, output=tmp_path / "output", checkpoint=tmp_path / "checkpoint", **options)
+    assert Store(spark, f"{tmp_path}/output").read(table).count() > 0
+
+
 def test_every_backlog_article_reaches_the_topic_once(spark, run, data_dir, tmp_path):
     backlog, outbox, topic = (f"{tmp_path}/{name}" for name in ("backlog", "outbox", "topic"))
     run("collect-news", fetches=f"{data_dir}/feed_fetches.parquet", backlog=backlog)
