@@ -1,76 +1,14 @@
 """Stories: texts that are linked by any chain of shared URLs."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import has_url
+from articleflow.scaling.components import connected_components
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import join_salted
 
 
-def _merge_batch(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """Replace a batch of edges by stars around the smallest node of each of its components."""
-    ends = pa.concat_arrays([edges["node"], edges["parent"]])
-    nodes = pc.unique(ends).sort()
-    a, b = np.split(pc.index_in(ends, value_set=nodes).to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    children = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch([nodes.take(children), nodes.take(root[children])], ["node", "parent"])
-
-
-def _contract(edges: DataFrame) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_merge_batch, batches)
-
-    distinct = edges.where(F.col("node") != F.col("parent")).select("node", "parent").distinct()
-    return materialize(distinct.mapInArrow(merge, distinct.schema))
-
-
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node at its parent's lowest parent."""
-    upward = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    joined = join_salted(edges, upward, ["parent"], ["node"], "left")
-    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node, and all its parents, at the lowest of them."""
-    joined = join_salted(edges, _lowest_parents(edges), ["node"], ["parent"])
-    return joined.select(F.explode(F.array("node", "parent")).alias("node"), F.col("lowest").alias("parent"))
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent is part of that one edge alone."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "id"))
-    uses = ends.groupBy("id").agg(F.count("*").alias("edges"), F.min("end").alias("first_end"))
-    return uses.where((F.col("first_end") == 0) & (F.col("edges") > 1)).isEmpty()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges ``(node, parent)`` with ``parent <= node``, each node's smallest connected node, if smaller.
-
-    Large-star and small-star steps alternate (Kiveris et al. 2014), so the number of passes is
-    about logarithmic in the longest chain. Tasks also merge the edges within each Arrow batch.
-    """
-    edges = _contract(edges)
-    while not _only_stars(edges):
-        edges = _contract(_small_star(_contract(_large_star(edges))))
-    return edges
-
-
 def link_versions(articles: DataFrame) -> DataFrame:
     """Per text: ``n_urls``, the smallest ``doc_key`` of its story as ``story_key``, and ``story_size``."""
     sightings = materialize(articles.select("doc_key", F.when(has_url(), F.col("url")).alias("url")).distinct())

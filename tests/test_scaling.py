@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from articleflow.operators.stories import connected_components
+from articleflow.scaling.components import connected_components
 from articleflow.queries import dashboards, search, text, topic
 from articleflow.scaling.bounded import broadcast_if_small, collect_bounded
 from articleflow.scaling.running import matches_within, with_position, with_running
