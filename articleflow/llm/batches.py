@@ -69,3 +69,10 @@ def fields_of(rows: pa.StructArray | pa.RecordBatch | pa.Table, *names: str) ->
     """Columns without nulls as NumPy arrays."""
     column = rows.field if isinstance(rows, pa.StructArray) else rows.column
     return [column(name).to_numpy(zero_copy_only=False) for name in names]
+
+
+def cut_out(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of bytes at ``starts``, concatenated."""
+    view = memoryview(data)
+    stretches = [view[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist())]
+    return np.frombuffer(b"".join(stretches), np.uint8)
