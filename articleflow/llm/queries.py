@@ -1,10 +1,23 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)`` over a whole input table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from articleflow.llm import bit_slices, exact_dedup, line_dedup, sharding, simhash
-from articleflow.scaling.scratch import materialize
+from articleflow.llm import (
+    bit_slices,
+    exact_dedup,
+    line_dedup,
+    packing,
+    sentence_pieces,
+    sharding,
+    simhash,
+    suffix_dedup,
+    token_pieces,
+    toxicity,
+    web_archives,
+)
+from articleflow.llm.vocabulary import vocabulary_file
+from articleflow.scaling.scratch import materialize, new_location
 from articleflow.sources.tables import table_location
 
 TABLES = {
@@ -13,6 +26,8 @@ TABLES = {
     "pages": "page_id BIGINT, url STRING, html STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
 }
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 8
 QUERY_EVERY = 20
 NEIGHBOURS = 20
@@ -23,6 +38,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_location(data_dir, table))
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages into ZIP-packaged web archives, read those back by range, and describe each page's payload."""
+    archives = web_archives.write_archives(read_table(spark, data_dir, "pages"), new_location(spark, "archives"))
+    records = web_archives.read_records(web_archives.locate_records(archives))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": web_archives.payload_digest("payload")}
+    described = records.withColumns(measures).select("record_id", "record_type", "refers_to", "page_id", *measures)
+    is_revisit = F.col("record_type") == "revisit"
+    return web_archives.resolve_revisits(materialize(described)).select(
+        "page_id",
+        *(F.when(is_revisit, F.col("original")[name]).otherwise(F.col(name)).alias(name) for name in measures),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the documents into eight shards of equal row counts that each have the corpus's mixture of sources."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -34,6 +64,13 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the documents' tokens into sequences of 2048, and give each piece's place and the checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = token_pieces.cut_into_pieces(docs, vocabulary_file(PACKING_TOKENIZER))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that three or more documents share, and give the digest of what each document keeps."""
     cleaned = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"))
@@ -45,6 +82,35 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that never saw the labels of the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
+    return toxicity.score(docs, model).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 100 bytes that also starts earlier, and give the digest of what each document keeps."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return suffix_dedup.mark_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.without_spans(whole_characters=False), 256).alias("kept_sha256"),
+    )
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the SentencePiece model, and say whether decoding the ids restores it."""
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), vocabulary_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect the documents whose SimHash fingerprints of three-word shingles differ in at most two bits."""
     components = simhash.find_near_copies(read_table(spark, data_dir, "documents"))
