@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import explode_buckets
-from articleflow.functions.expressions import grade, once
+from articleflow.functions.expressions import elements_after, grade, let, once
 from articleflow.functions.text import doc_key, term_positions, words
 from articleflow.operators.vector_search import SCORE_DECIMALS, rank_hits
 from articleflow.scaling.bounded import broadcast_if_small, prefilter
@@ -100,14 +100,14 @@ def _look_up(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return prefilter(postings, vocabulary).join(broadcast_if_small(vocabulary), "term", "left_semi")
 
 
-def _gain() -> Column:
+def _gain(rarity: Column, tf: Column) -> Column:
     """What one term adds to a document's BM25 score."""
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("field_length") / F.col("average"))
-    return F.col("rarity") * F.col("tf") / (F.col("tf") + damping)
+    return rarity * tf / (tf + damping)
 
 
 def _term_weights(postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
-    """Per field and term: the field's ``average`` length, the term's ``rarity``, and its ``k``-th highest gain.
+    """Per field and term: the field's ``average`` length, the term's ``rarity``, and its highest and ``k``-th gain.
 
     Postings with equal counts gain the same, so the windows run over a histogram and not over documents.
     """
@@ -118,25 +118,52 @@ def _term_weights(postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
         .count()
         .join(totals, "field")
         .withColumn("rarity", F.ln(1 + (n - doc_freq + 0.5) / (doc_freq + 0.5)))
-        .withColumn("gain", _gain())
+        .withColumn("gain", _gain(F.col("rarity"), F.col("tf")))
         .withColumn("kth_gain", F.when(as_good >= k, F.col("gain")).otherwise(0.0))
         .groupBy("field", "term")
-        .agg(*(F.max(name).alias(name) for name in ("average", "rarity", "kth_gain")))
+        .agg(*(F.max(name).alias(name) for name in ("average", "rarity", "gain", "kth_gain")))
     )
 
 
-def _rank_bm25(terms: DataFrame, postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
-    # One term alone lifts k documents to the bar, so a score below it need not be sorted.
-    bar = F.max("kth_gain").over(Window.partitionBy("query_id", "field")) - 10**-SCORE_DECIMALS
-    weights = _term_weights(postings, totals, k).join(terms, "term").withColumn("bar", bar)
-    # Postings are shuffled before they multiply by the queries that ask for them, not after.
-    scores = (
-        join_lookup(partition_by(postings, "doc_id"), weights, ["field", "term"], ["doc_id"])
-        .groupBy("query_id", "field", "doc_id")
-        .agg(F.sum(_gain()).alias("score"), F.max("bar").alias("bar"))
-        .where(F.col("score") >= F.col("bar"))
+def _held_terms(postings: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The postings, each with ``held``: a map from all of its document's terms among them to their ``value``."""
+    held = F.map_from_entries(F.collect_list(F.struct("term", value))).alias("held")
+    documents = partition_by(postings.where(F.col("term").isNotNull()), "doc_id").groupBy("doc_id", *keys).agg(held)
+    return documents.select("*", F.explode("held").alias("term", value))
+
+
+def bm25_candidates(terms: DataFrame, postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    """``query_id, field, doc_id, score`` for few documents, among them each query's ``k`` best (Turtle and Flood 1995).
+
+    One term alone lifts ``k`` documents to a bar. Take a query's terms by their highest gain, lowest first: the
+    last one that a document holds must make up what all before it cannot, and only a posting that gains that
+    much makes its document a candidate. So common words name hardly any, and are only looked up in the others.
+    """
+    query = Window.partitionBy("query_id", "field")
+    weakest_first = query.orderBy("gain", "term")
+    weaker = F.sum("gain").over(weakest_first.rowsBetween(Window.unboundedPreceding, -1))
+    all_terms = weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    plans = _term_weights(postings, totals, k).join(terms, "term").select(
+        *("query_id", "field", "term", "average", "rarity", "gain"),
+        (F.max("kth_gain").over(all_terms) - F.zeroifnull(weaker) - 10**-SCORE_DECIMALS).alias("needed"),
+        F.collect_list(F.struct("term", "rarity")).over(all_terms).alias("asked"),
+        (F.row_number().over(weakest_first) - 1).alias("place"),
     )
-    return rank_hits(scores, k, ["query_id", "field"]).select("query_id", "field", "rank", "doc_id", "score")
+    leading = plans.where(F.col("gain") >= F.col("needed"))
+    met = join_lookup(_held_terms(postings, ["field", "field_length"], "tf"), leading, ["field", "term"], ["doc_id"])
+
+    def tf(asked: Column) -> Column:
+        return F.try_element_at("held", asked["term"])
+
+    is_last = F.forall(elements_after("asked", "place"), lambda asked: tf(asked).isNull())
+    score = F.aggregate("asked", F.lit(0.0), lambda total, own: total + F.zeroifnull(_gain(own["rarity"], tf(own))))
+    candidates = met.where((_gain(F.col("rarity"), F.col("tf")) >= F.col("needed")) & is_last)
+    return candidates.select("query_id", "field", "doc_id", score.alias("score"))
+
+
+def _rank_bm25(terms: DataFrame, postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    best = rank_hits(bm25_candidates(terms, postings, totals, k), k, ["query_id", "field"])
+    return best.select("query_id", "field", "rank", "doc_id", "score")
 
 
 def _phrase_starts(occurrences: DataFrame, parts: DataFrame) -> DataFrame:
@@ -171,13 +198,26 @@ def match_phrase(queries: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def match_phrase_in_postings(queries: DataFrame, postings: DataFrame, field: str = "text") -> DataFrame:
-    """``match_phrase`` on stored postings, without reading any text."""
-    parts = _each_word(queries).select(
-        "query_id", F.col("position").alias("offset"), F.col("word").alias("term"), F.size("words").alias("n_parts")
-    )
-    matched = _look_up(postings.where(F.col("field") == field), parts)
-    spread = partition_by(matched.select("doc_id", "term", "positions"), "doc_id")
-    return _phrase_starts(spread.withColumn("position", F.explode("positions")), parts)
+    """``match_phrase`` on stored postings, without reading any text.
+
+    A phrase meets only the documents that hold its rarest word, and the positions of the others are checked there.
+    """
+    terms = query_terms(queries)
+    matched = _look_up(postings.where(F.col("field") == field), terms)
+    counted = terms.join(matched.groupBy("term").count(), "term", "left").fillna({"count": 0})
+    rarest = counted.groupBy("query_id").agg(F.min_by("term", F.struct("count", "term")).alias("term"))
+    phrases = queries.select("query_id", words("text").alias("words")).join(rarest, "query_id")
+    met = join_lookup(_held_terms(matched, [], "positions"), phrases, ["term"], ["doc_id"])
+
+    def possible_starts(word: Column, offset: Column) -> Column:
+        return F.transform(F.try_element_at("held", word), lambda position: position - offset)
+
+    def common(lists: Column) -> Column:
+        return F.aggregate(lists, lists[0], lambda starts, others: F.array_intersect(starts, others))
+
+    found = met.select("query_id", "doc_id", once(let(F.transform("words", possible_starts), common), "starts"))
+    measures = {"matches": F.size("starts"), "first_position": F.array_min("starts")}
+    return found.withColumns(measures).where(F.col("matches") > 0).drop("starts")
 
 
 def _shared_terms(terms: DataFrame, documents: DataFrame) -> DataFrame:
