@@ -60,4 +60,5 @@ def publish_text(spark: SparkSession, location: str, draft_location: str, text:
     finally:
         stream.close()
     if files.exists(path) or not files.rename(draft, path):
+        files.delete(draft, False)
         raise FileExistsError(f"{location} was published by another writer")

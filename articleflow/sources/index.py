@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from articleflow.schemas import DIMS, INDEX_COLUMNS
 from articleflow.sources.store import Store
+from articleflow.sources.tables import follow_parquet
 
 DOCUMENTS = "documents"
 QUARANTINE = "quarantine"
 SIMILARITY = "cosine"
+_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INDEX_COLUMNS.items())
 
 # The mapping: each searchable field, the column that holds it, and how it is searched.
 MAPPING = (
@@ -31,7 +33,7 @@ def ensure_index(spark: SparkSession, location: str, dims: int = DIMS) -> bool:
     store = Store(spark, location)
     if store.exists:
         return False
-    store.declare(DOCUMENTS, ", ".join(f"{name} {kind}" for name, kind in INDEX_COLUMNS.items()))
+    store.declare(DOCUMENTS, _SCHEMA)
     store.commit(mapping=MAPPING, dims=dims, similarity=SIMILARITY)
     return True
 
@@ -47,9 +49,27 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     return Store(spark, location).read(DOCUMENTS)
 
 
+def with_search_ids(documents: DataFrame) -> DataFrame:
+    """Stored documents with a ``doc_id`` that is unique and lasts: the ``doc_key``, and after it any loaded id.
+
+    The topic gives each text one document, whereas loaded ones may be copies that only their own id tells apart.
+    """
+    return documents.withColumn("doc_id", F.concat_ws("/", "doc_key", "doc_id"))
+
+
 def keyed_documents(index: Store) -> DataFrame:
-    """The documents as searches and their structures see them: with ``doc_key`` as their ``doc_id``."""
-    return index.read(DOCUMENTS).withColumn("doc_id", F.col("doc_key"))
+    """The documents as searches and their structures see them; see ``with_search_ids``."""
+    return with_search_ids(index.read(DOCUMENTS))
+
+
+def stream_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document that is or was written to an index, once and as first read, in the shape of ``article_index``.
+
+    One that came by the topic has its record's id as ``doc_id``. The stream's state is one id per document.
+    """
+    written = follow_parquet(spark, f"{location}/data", _SCHEMA, recursiveFileLookup="true", ignoreMissingFiles="true")
+    indexed = written.where(~F.col("_metadata.file_path").contains(f"/table={QUARANTINE}/"))
+    return indexed.dropDuplicates(["doc_key", "doc_id"]).withColumn("doc_id", F.coalesce("doc_id", "record_id"))
 
 
 def require_encoder(store: Store, encoder: dict) -> None:

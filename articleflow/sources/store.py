@@ -8,6 +8,7 @@ version, so a job may stop at any point. Nothing is overwritten or deleted.
 import json
 import uuid
 from collections.abc import Sequence
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +31,7 @@ class _Table:
 
 
 class Store:
-    """The latest version at a location, plus the changes staged through this object. One writer at a time.
+    """The latest version at a location, plus the changes staged through this object.
 
     A caller that passes the ``last_seen`` version saves listing all of them, unless a newer one has appeared.
     """
@@ -46,6 +47,9 @@ class Store:
         self.version: int = saved.get("version", 0)
         self.properties: dict = saved.get("properties", {})
         self._tables = {name: _Table(**entry) for name, entry in saved.get("tables", {}).items()}
+        # The last version that did more than ``tidy``, and what this object's staged changes start from.
+        self._changed_at: int = saved.get("changed_at", self.version)
+        self._base = deepcopy(self._tables)
 
     @property
     def exists(self) -> bool:
@@ -73,6 +77,23 @@ class Store:
         rows = self._combined(entry, list(entry.folders))
         return rows.where(~F.col("_removed")).drop("_write", "_removed") if entry.keys else rows
 
+    def contents(self, table: str) -> list[str]:
+        """The names of the table's folders, which a follower keeps to ask for the ``changes`` later."""
+        return list(self._tables[table].folders)
+
+    def changes(self, table: str, seen: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that a table without keys has gained, and those it has lost, since its ``contents`` were ``seen``.
+
+        Only the folders that differ are read; a row that was merely rewritten is on both sides. There is no
+        answer if a lost folder has been deleted.
+        """
+        entry = self._tables[table]
+        gained, lost = sorted(entry.folders.keys() - set(seen)), sorted(set(seen) - entry.folders.keys())
+        if not all(files.exists(self.spark, self._data(folder)) for folder in lost):
+            return None
+        schema = StructType.fromJson(entry.schema)
+        return self._scan(schema, entry.file_format, gained), self._scan(schema, entry.file_format, lost)
+
     def declare(self, table: str, schema: str) -> None:
         """Start an empty table, unless it is there."""
         self._tables.setdefault(table, _Table(StructType.fromDDL(schema).jsonValue()))
@@ -129,14 +150,40 @@ class Store:
                 self._write(entry, self._combined(entry, newest), writes)
                 newest = list(entry.folders)[-at_once:]
 
-    def commit(self, **properties) -> None:
-        """Publish all staged changes, and these properties, as the next version."""
-        version, merged = self.version + 1, self.properties | properties
-        tables = {name: asdict(entry) for name, entry in self._tables.items()}
-        text = json.dumps({"version": version, "properties": merged, "tables": tables})
-        draft = f"{self.location}/versions/{uuid.uuid4().hex}.draft"
-        files.publish_text(self.spark, self._version_file(version), draft, text)
-        self.version, self.properties = version, merged
+    def commit(self, tidy: bool = False, **properties) -> None:
+        """Publish all staged changes, and these properties, as the next version.
+
+        A job that only ``tidy``s rewrites rows without adding any, and sets no properties. It can run beside one
+        other writer: whichever commits second takes over the other's folders and tries again. Any other second
+        writer is refused, as is one that rewrote the same folders.
+        """
+        while True:
+            version, merged = self.version + 1, self.properties | properties
+            state = {"version": version, "changed_at": self._changed_at if tidy else version, "properties": merged}
+            text = json.dumps(state | {"tables": {name: asdict(entry) for name, entry in self._tables.items()}})
+            draft = f"{self.location}/versions/{uuid.uuid4().hex}.draft"
+            try:
+                files.publish_text(self.spark, self._version_file(version), draft, text)
+                break
+            except FileExistsError:
+                if not self._catch_up(Store(self.spark, self.location), tidy):
+                    raise
+        self.version, self.properties, self._changed_at = version, merged, state["changed_at"]
+        self._base = deepcopy(self._tables)
+
+    def _catch_up(self, latest: "Store", tidy: bool) -> bool:
+        """Move the staged changes on top of a newer version, if the two go together."""
+        if not (tidy or latest._changed_at == self._changed_at) or latest._tables.keys() != self._base.keys():
+            return False
+        for name, base in self._base.items():
+            own, theirs = self._tables[name].folders, latest._tables[name].folders
+            if base.folders.keys() - own.keys() - theirs.keys():
+                return False
+            gone = base.folders.keys() - (own.keys() & theirs.keys())
+            self._tables[name].folders = {folder: n for folder, n in (theirs | own).items() if folder not in gone}
+        self.properties = latest.properties if tidy else self.properties
+        self.version, self._changed_at, self._base = latest.version, latest._changed_at, latest._tables
+        return True
 
     def unused(self) -> list[str]:
         """What earlier versions and stopped jobs left behind. It can be removed while no job uses the store."""
