@@ -113,8 +113,10 @@ def late_arrivals(records: DataFrame) -> DataFrame:
     """Per feed: how many records were older than one that had arrived before them, and by how much.
 
     ``record_id`` must give the order of arrival, as a broker's offsets do. The hashed ids that
-    ``envelopes.to_records`` writes to a folder do not.
+    ``envelopes.to_records`` writes to a folder do not, so such records, which have an ``origin``, are refused.
     """
+    if "origin" in records.columns and not records.where(F.col("origin").isNotNull()).isEmpty():
+        raise ValueError("These records did not come through a broker, so their ids do not tell the order of arrival")
     distinct = records.select("feed_id", "record_id", F.unix_micros("kafka_timestamp").alias("time")).distinct()
     tracked = with_running(distinct, ["feed_id"], ["record_id"], newest=("max", F.col("time")))
     lateness = F.col("newest") - F.col("time")

@@ -6,6 +6,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,16 +20,25 @@ Transport = Callable[[dict], tuple[int, str | None]]
 _RESPONSE = "http_status INT, elapsed_ms INT, body STRING, error STRING"
 
 
+def http_host(url: str | None) -> str:
+    """The host of an HTTP or HTTPS address. Anything else is refused."""
+    address = urlsplit(url or "")
+    if address.scheme not in ("http", "https") or not address.hostname:
+        raise ValueError(f"Not an HTTP address: {url}")
+    return address.hostname
+
+
 @dataclass(frozen=True)
 class HttpGet:
-    """The default transport. ``headers`` go with every request, for example an API key."""
+    """The default transport. ``headers`` are listed by host, so that an access key goes to no other, even by redirect."""
 
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
 
     def __call__(self, request: dict) -> tuple[int, str]:
-        if not request["url"].startswith(("http://", "https://")):
-            raise ValueError(f"Not an HTTP address: {request['url']}")
-        call = urllib.request.Request(request["url"], headers=dict(self.headers))
+        headers = self.headers.get(http_host(request["url"]), {})
+        call = urllib.request.Request(request["url"])
+        for name, value in headers.items():
+            call.add_unredirected_header(name, value)
         try:
             response = urllib.request.urlopen(call, timeout=request["timeout_ms"] / 1000)
         except urllib.error.HTTPError as refusal:

@@ -1,5 +1,10 @@
 """Files that other systems deliver: envelopes as JSON lines and the labelled corpus as CSV."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +23,31 @@ CSV_OPTIONS = {
 }
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's ``place`` in its ``split`` of a file, which one task reads in order."""
+    counters = defaultdict(count)
+    for batch in batches:
+        places = [next(counters[split]) for split in batch["split"].to_pylist()]
+        yield batch.append_column("place", pa.array(places, pa.int64()))
+
+
 def read_envelope_lines(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
     """The non-blank lines of a landing folder, verbatim, in the shape of table ``envelope_lines``.
 
-    A line counts as received when its file was written. Equal lines of one file share a ``line_id``.
+    A line counts as received when its file was written. Its ``line_id`` stands for its place in that file, so
+    equal lines are separate deliveries.
     """
-    lines = (file_stream(spark) if streaming else spark.read).text(location)
-    return lines.where(trim_blanks("value") != "").select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
+    lines = (file_stream(spark) if streaming else spark.read).text(location).select(
+        "value",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+    numbered = lines.mapInArrow(_number_lines, "value STRING, split BIGINT, received_at TIMESTAMP, place BIGINT")
+    return numbered.where(trim_blanks("value") != "").select(
+        F.xxhash64("split", "place", "value").alias("line_id"),
         F.lit(None).cast("bigint").alias("feed_id"),
         F.lit("file").alias("channel"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
+        "received_at",
         F.col("value").alias("envelope"),
     )
 
