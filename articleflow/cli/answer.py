@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from articleflow.operators.answers import Generator, quote_context
 from articleflow.operators.embedding import Encoder
-from articleflow.operators.filters import FILTER_CONDITIONS, filter_fields
+from articleflow.operators.filters import FILTER_CONDITIONS, apply_filters, filter_fields
 from articleflow.operators.text_search import match_phrase_in_postings, match_text_in_postings
 from articleflow.operators.vector_search import HIT_COLUMNS, HITS, nearest, usable
 from articleflow.plans.answering import Retriever, answer_questions, complete_prompts
-from articleflow.plans.indexing import load_vector_cells, load_word_index
+from articleflow.plans.indexing import current_cells, load_word_index
 from articleflow.sources.external_models import ChatCompletionClient
 from articleflow.sources.index import keyed_documents, require_encoder
 from articleflow.sources.models import load_encoder
@@ -39,7 +39,9 @@ def _generator(model_url: str | None, model: str | None) -> Generator:
 
 
 def _retriever(spark: SparkSession, index: str, encoder: Encoder, cells: str | None) -> Retriever:
-    stored_cells = load_vector_cells(Store(spark, cells)) if cells else None
+    if not cells:
+        return Retriever.of_index(spark, index, encoder)
+    stored_cells = current_cells(Store(spark, index), cells)
     return Retriever.of_index(spark, index, encoder).approximate(stored_cells)
 
 
@@ -99,10 +101,17 @@ def search(spark: SparkSession, questions: str, index: str, encoder: str, output
     stored, embedding = Store(spark, index), load_encoder(spark, encoder)
     require_encoder(stored, embedding.describe())
     asked = usable(embedding.embed(_requests(spark, questions), "question"), embedding.dims)
-    candidates = usable(keyed_documents(stored).select("doc_id", "title", "vector", *filter_fields()), embedding.dims)
+    documents = keyed_documents(stored)
+    candidates = usable(documents.select("doc_id", "title", "vector", *filter_fields(documents)), embedding.dims)
     return publish(output, "hits", nearest(asked, candidates, HITS, FILTER_CONDITIONS).select(*HIT_COLUMNS, "title"))
 
 
+def search_filters(spark: SparkSession, questions: str, index: str, output: str) -> DataFrame:
+    """Store all documents that pass each request's filters on source, author, category and time."""
+    requests = read_parquet(spark, questions, "search_requests")
+    return publish(output, "hits", apply_filters(requests, keyed_documents(Store(spark, index))))
+
+
 def search_words(spark: SparkSession, questions: str, postings: str, output: str, phrase: bool = False) -> DataFrame:
     """Store each question's best documents by BM25, or its phrase matches, from the inverted word index."""
     queries = _questions(spark, questions).withColumnRenamed("question", "text")

@@ -1,11 +1,15 @@
 """Commands that bring articles from the feeds to the topic."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from articleflow.files import read_text
 from articleflow.operators.polling import POLL_INTERVALS
 from articleflow.plans import collection
+from articleflow.sources.http import HttpGet
 from articleflow.sources.landing import read_envelope_lines
 from articleflow.sources.store import Store
 from articleflow.sources.tables import read_parquet, stream_parquet
@@ -14,14 +18,22 @@ from articleflow.streaming import publishing
 
 
 def poll(
-    spark: SparkSession, feeds: str, kind: str, terms: str, fetches: str, checkpoint: str, once: bool = False
+    spark: SparkSession,
+    feeds: str,
+    kind: str,
+    terms: str,
+    fetches: str,
+    checkpoint: str,
+    once: bool = False,
+    headers: str | None = None,
 ) -> StreamingQuery:
     """Request the subscribed feeds of one kind on their schedule, and record each response or error."""
     if kind not in POLL_INTERVALS:
         raise SystemExit(f"--kind must be one of: {', '.join(POLL_INTERVALS)}")
     subscribed = read_parquet(spark, feeds, "feeds").where(F.col("feed_kind") == kind)
     rotation, every = read_parquet(spark, terms, "search_terms"), None if once else POLL_INTERVALS[kind]
-    return publishing.poll_on_schedule(subscribed, rotation, fetches, checkpoint, every)
+    transport = HttpGet(json.loads(read_text(spark, headers)) if headers else {})
+    return publishing.poll_on_schedule(subscribed, rotation, fetches, checkpoint, every, transport)
 
 
 def ingest(

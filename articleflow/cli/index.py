@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from articleflow.operators.messages import deliveries
 from articleflow.plans import indexing
 from articleflow.sources.connectors import open_connector
-from articleflow.sources.index import DOCUMENTS, ensure_index, keyed_documents, read_documents
+from articleflow.sources.index import DOCUMENTS, ensure_index, keyed_documents
+from articleflow.sources.mapping import export_mapping as write_mapping
 from articleflow.sources.models import load_classifier, load_encoder, load_enricher
 from articleflow.sources.store import Store
 from articleflow.sources.tables import read_parquet
@@ -50,15 +51,16 @@ def enrich_external(
     topic: str,
     encoder: str,
     classifier: str,
-    connector: str,
+    output: str,
     checkpoint: str,
+    connector: str | None = None,
     every: str | None = None,
     stopwords: str | None = None,
 ) -> StreamingQuery:
-    """Keep an external search engine current from the topic."""
+    """Keep an external search engine current from the topic, and quarantine the documents that it would refuse."""
     records = open_topic(topic).read(spark, streaming=True)
-    models = load_enricher(spark, encoder, classifier, stopwords)
-    return enrichment.enrich_to_connector(records, models, open_connector(connector), checkpoint, every)
+    models, engine = load_enricher(spark, encoder, classifier, stopwords), connector and open_connector(connector)
+    return enrichment.enrich_to_connector(records, models, output, checkpoint, every, engine)
 
 
 def backfill(
@@ -80,20 +82,23 @@ def merge(
 
 def compact(spark: SparkSession, index: str) -> DataFrame:
     """Rewrite the index with one document per text."""
-    compacted = indexing.compact_index(read_documents(spark, index), index)
+    stored = Store(spark, index)
+    compacted = indexing.compact_index(stored.read(DOCUMENTS), stored)
     return compacted.agg(F.count("*").alias("kept"), F.sum("removed").alias("removed"))
 
 
 def reembed(spark: SparkSession, index: str, encoder: str) -> DataFrame:
     """Rewrite the index with the vectors of another encoder."""
-    renewed = indexing.reembed_index(read_documents(spark, index), load_encoder(spark, encoder), index)
+    stored = Store(spark, index)
+    renewed = indexing.reembed_index(stored.read(DOCUMENTS), load_encoder(spark, encoder), stored)
     return renewed.groupBy("outcome").agg(F.count("*").alias("documents"), F.avg("similarity").alias("similarity"))
 
 
 def relabel(spark: SparkSession, index: str, encoder: str, classifier: str) -> DataFrame:
     """Rewrite the index with the categories of another classifier."""
-    documents, embedding = read_documents(spark, index), load_encoder(spark, encoder)
-    relabeled = indexing.relabel_index(documents, embedding, load_classifier(spark, classifier, embedding), index)
+    stored, embedding = Store(spark, index), load_encoder(spark, encoder)
+    model = load_classifier(spark, classifier, embedding)
+    relabeled = indexing.relabel_index(stored.read(DOCUMENTS), embedding, model, stored)
     return relabeled.groupBy("old_category", "category").count().orderBy(F.desc("count"))
 
 
@@ -104,6 +109,12 @@ def export(spark: SparkSession, index: str, output: str) -> str:
     return Store(spark, output).folders(DOCUMENTS)[0]
 
 
+def export_mapping(spark: SparkSession, index: str, output: str) -> DataFrame:
+    """Write the JSON file that creates an external index, and count the documents that break each of its fields."""
+    stored = Store(spark, index)
+    return write_mapping(stored.read(DOCUMENTS), output, stored.properties["dims"])
+
+
 def track_revisions(spark: SparkSession, topic: str, output: str) -> str:
     """Upsert the topic's articles into a table of each URL's latest version."""
     latest = indexing.upsert_by_url(deliveries(open_topic(topic).read(spark)), output)
@@ -118,6 +129,4 @@ def build_postings(spark: SparkSession, index: str, output: str) -> str:
 
 def build_cells(spark: SparkSession, index: str, output: str, update: bool = False) -> str:
     """Group the index's vectors into the cells on which approximate search runs."""
-    stored, job = Store(spark, index), indexing.update_vector_cells if update else indexing.store_vector_cells
-    cells = job(keyed_documents(stored), output, stored.properties["dims"])
-    return f"Stored {len(cells.centres)} cells"
+    return f"Stored {len(indexing.current_cells(Store(spark, index), output, rebuild=not update).centres)} cells"

@@ -21,19 +21,20 @@ COMMANDS = {
 
 OPTIONS = {
     "backlog": "store of the articles that wait to be served",
-    "cells": "store written by build-cells; saves building cells when there are many questions",
+    "cells": "search approximately through the cells in this store, which are built or updated first; else exactly",
     "checkpoint": "the stream's checkpoint folder; reuse it to resume",
     "classifier": "store written by train, or a Parquet table of classifier units",
     "close_after_hours": "bound the state by ignoring rows whose period ended longer ago than this; else all count",
-    "connector": "es://host:port/index, or a folder for JSON lines",
+    "connector": "es://host:port/index; without it the documents are stored as JSON lines",
     "corpus": "labelled texts, as Parquet or with --csv as CSV files",
     "csv": "read the corpus as CSV",
     "data": "folder that holds the input tables as <table>.parquet",
-    "documents": "Parquet table or folder in the shape of article_index",
+    "documents": "Parquet table or folder in the shape of article_index; streams also follow the store of an index",
     "encoder": "Parquet table of token vectors, 'hashing', or onnx:<folder>",
     "every": "keep running with this trigger interval, such as '1 minute'; else stop when the input is used up",
     "feeds": "Parquet table of subscriptions: feed_id, feed_kind, url",
     "fetches": "Parquet table or folder in the shape of feed_fetches",
+    "headers": "JSON file with the headers to send, such as an access key, under the name of each host",
     "horizon_hours": "the longest gap within a run of repeats",
     "index": "store of the search index",
     "indexer": "folder of a StringIndexerModel saved by MLlib",

@@ -7,17 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from articleflow.functions.dates import HOUR
 from articleflow.queries.catalog import QUERIES, summary
+from articleflow.sources.index import stream_documents
 from articleflow.sources.models import load_classifier, load_encoder
 from articleflow.sources.store import Store
 from articleflow.sources.tables import stream_parquet
 from articleflow.sources.topic import open_topic
-from articleflow.streaming import chat, dashboards, enrichment, horizon, matching
+from articleflow.streaming import chat, dashboards, enrichment, horizon, index_dashboard, matching
 
 
 def _records(spark: SparkSession, topic: str) -> DataFrame:
     return open_topic(topic).read(spark, streaming=True)
 
 
+def _documents(spark: SparkSession, location: str) -> DataFrame:
+    is_index = Store(spark, location).exists
+    return stream_documents(spark, location) if is_index else stream_parquet(spark, location, "article_index")
+
+
 def _lateness(hours: float | None) -> timedelta | None:
     return None if hours is None else timedelta(hours=hours)
 
@@ -45,8 +51,7 @@ def join_enrichments(
     spark: SparkSession, topic: str, documents: str, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Join the topic's records with categories and keywords that arrive within a day of them."""
-    enrichments = stream_parquet(spark, documents, "article_index")
-    return matching.join_enrichments(_records(spark, topic), enrichments, output, checkpoint, every)
+    return matching.join_enrichments(_records(spark, topic), _documents(spark, documents), output, checkpoint, every)
 
 
 def pair_deliveries(
@@ -81,10 +86,17 @@ def hot_keywords(
     close_after_hours: float | None = None,
 ) -> StreamingQuery:
     """Keep the five hottest keywords of every 24-hour window current."""
-    indexed = stream_parquet(spark, documents, "article_index")
+    indexed = _documents(spark, documents)
     return dashboards.rank_hot_keywords(indexed, output, checkpoint, every, _lateness(close_after_hours))
 
 
+def follow_index(
+    spark: SparkSession, index: str, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a dashboard of the index's categories and their top keywords current while it is being written."""
+    return index_dashboard.follow_index(spark, index, output, checkpoint, every)
+
+
 def track_sessions(
     spark: SparkSession, turns: str, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -35,9 +35,10 @@ def tune(spark: SparkSession, corpus: str, encoder: str, output: str, csv: bool
     return training.tune_classifier(_corpus(spark, corpus, csv), load_encoder(spark, encoder), output)
 
 
-def import_classifier(spark: SparkSession, network: str, indexer: str, encoder: str, output: str) -> None:
+def import_classifier(spark: SparkSession, network: str, indexer: str, output: str, encoder: str | None = None) -> str:
     """Save a perceptron that was trained with plain MLlib, with its labels, in the form that enrich loads."""
-    import_mllib_classifier(spark, network, indexer, load_encoder(spark, encoder), output)
+    saved = import_mllib_classifier(spark, network, indexer, output, encoder and load_encoder(spark, encoder))
+    return f"Saved classifier {saved.version}"
 
 
 def evaluate(spark: SparkSession, corpus: str, encoder: str, classifier: str, csv: bool = False) -> DataFrame:

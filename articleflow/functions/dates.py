@@ -54,3 +54,8 @@ def parse_instant(text: Column) -> Column:
     offset = F.when(zone.startswith("-"), -minutes).when(zone.startswith("+"), minutes).otherwise(0)
     instant = F.timestamp_micros(F.unix_micros(as_if_utc) - offset * micros(timedelta(minutes=1)))
     return F.when(text.rlike(_ISO_INSTANT), instant)
+
+
+def is_unreadable_date(text: Column) -> Column:
+    """Whether there is a text that ``parse_instant`` refuses."""
+    return text.isNotNull() & parse_instant(text).isNull()

@@ -41,13 +41,6 @@ def sum_vectors(vector: Column, weight: Column | None = None) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(vector), weight))
 
 
-def mean_pool(token_vectors: Column) -> Column:
-    """The element-wise mean of a row's array of token vectors; null if there are none."""
-    zeros = F.array_repeat(F.lit(0.0), F.size(F.get(token_vectors, 0)))
-    total = F.aggregate(token_vectors, zeros, lambda sums, vector: F.zip_with(sums, vector, lambda a, b: a + b))
-    return F.when(F.size(token_vectors) > 0, F.transform(total, lambda value: value / F.size(token_vectors)))
-
-
 def cosine(left: Column, right: Column, dims: int = DIMS) -> Column:
     """The cosine of two vectors of one row; null unless both are usable."""
 

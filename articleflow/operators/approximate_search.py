@@ -1,17 +1,15 @@
 """Approximate cosine search over an inverted file (Jégou et al. 2011).
 
-A query is compared only with the documents of its closest ``vector_cells``. How many cells that takes
-depends on the data, so it is measured on a sample of the queries. Row shapes are those of ``vector_search``.
+A query is compared only with the documents of its closest ``vector_cells``, however few or many queries
+there are, so its hits depend on nothing but itself and the cells. Row shapes are those of ``vector_search``.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.expressions import uniform_draw
-from articleflow.operators.cell_routing import Router
+from articleflow.operators.cell_routing import Probing, route
 from articleflow.operators.vector_cells import VectorCells, build_cells
 from articleflow.operators.vector_search import (
     HIT_COLUMNS,
@@ -24,15 +22,10 @@ from articleflow.operators.vector_search import (
     rank_hits,
     search_cells,
 )
-from articleflow.scaling.bounded import collect_bounded, pin_bounded
 from articleflow.scaling.scratch import cached, materialize
-from articleflow.scaling.skew import first_per_group, join_salted, top_per_group
+from articleflow.scaling.skew import join_salted, top_per_group
 from articleflow.schemas import SEED
 
-# Comparing a document with this many queries costs less than moving it into a cell.
-SCAN_QUERIES = 5_000
-TARGET_RECALL = 0.97
-CALIBRATION_QUERIES = 256
 # A hit counts as found if its score is no further than this below the true k-th best.
 RECALL_TOLERANCE = 1e-6
 
@@ -50,51 +43,29 @@ def search_index(documents: DataFrame, k: int = HITS, conditions: Sequence[Condi
         return VectorCells(cells.centres, materialize(cells.members.drop("similarity")))
 
 
-def approximate_nearest(
-    queries: DataFrame,
-    documents: DataFrame,
-    k: int = HITS,
-    conditions: Sequence[Condition] = (),
-    cells: VectorCells | None = None,
-    scan_queries: int = SCAN_QUERIES,
-) -> DataFrame:
-    """Materialized ``(query_id, rank, doc_id, score)``, ``k`` hits per query, by whichever way is cheaper.
-
-    Up to ``scan_queries`` queries are answered exactly in one pass. More go through the documents'
-    ``cells``, which are built unless they are given.
-    """
-    with cached(packed(queries.select("query_id", "vector", *query_columns(conditions)))) as asked:
-        if asked.count() <= scan_queries:
-            return materialize(nearest(asked, documents, k, conditions).select(*HIT_COLUMNS))
-        return nearest_in_cells(asked, cells or search_index(documents, k, conditions), k, conditions)
-
-
 def nearest_in_cells(
     queries: DataFrame,
     cells: VectorCells,
     k: int = HITS,
     conditions: Sequence[Condition] = (),
-    recall: float = TARGET_RECALL,
-    calibration_queries: int = CALIBRATION_QUERIES,
+    probing: Probing = Probing(),
 ) -> DataFrame:
-    """Materialized ``(query_id, rank, doc_id, score)``: ``k`` hits per query, about ``recall`` of them its true best.
+    """Materialized ``(query_id, rank, doc_id, score)``: each query's ``k`` best among the cells that it visits.
 
-    Equal queries are searched once. A sample that holds the popular ones is searched exactly, and
-    shows how many cells the others must probe. The queries are read more than once.
+    Equal queries are searched once. One that finds fewer than ``k`` documents there is searched exactly.
     """
     asked = query_columns(conditions)
-    identity = _identity(asked).alias("query_id")
-    askers = packed(queries).select(F.col("query_id").alias("asker"), "vector", *asked, identity)
-    popularity = F.count("*").alias("weight")
-    with cached(first_per_group(askers, ["query_id"], ["asker"], popularity)) as distinct:
-        # Weighted sampling without replacement (Efraimidis and Spirakis 2006).
-        drawn = distinct.orderBy(-F.ln(uniform_draw("query_id")) / F.col("weight"), "query_id")
-        sample = pin_bounded(drawn.limit(calibration_queries), calibration_queries, "calibration queries")
-        router = Router.of(cells, conditions)
-        true_hits, probes = _calibrate(sample, cells.members, router, k, conditions, recall, calibration_queries)
-
-        others = distinct.join(F.broadcast(sample), "query_id", "left_anti").select("query_id", "vector", *asked)
-        hits = true_hits.unionByName(_probe(others, cells.members, router, probes, k, conditions))
+    narrow = packed(queries).select(F.col("query_id").alias("asker"), "vector", *asked)
+    with (
+        cached(narrow.withColumn("query_id", _identity(asked))) as askers,
+        cached(route(askers.drop("asker").dropDuplicates(["query_id"]), cells, probing, conditions)) as routed,
+    ):
+        candidates = search_cells(_per_cell(routed), cells.members, k, conditions)
+        hits = materialize(rank_hits(candidates, k).select(*HIT_COLUMNS))
+        served = hits.where(F.col("rank") == k).select("query_id")
+        if not (lacking := routed.join(served, "query_id", "left_anti")).isEmpty():
+            completed = nearest(lacking, cells.members, k, conditions).select(*HIT_COLUMNS)
+            hits = hits.join(served, "query_id", "left_semi").unionByName(completed)
         spread = join_salted(askers.select("asker", "query_id"), hits, ["query_id"], ["asker"])
         return materialize(spread.withColumn("query_id", F.col("asker")).select(*HIT_COLUMNS))
 
@@ -106,7 +77,7 @@ def measure_recall(
     with cached(packed(documents)) as vectors:
         cells = build_cells(vectors, n_cells, settle=True)
         members = materialize(cells.members.drop("similarity"))
-    routed = materialize(Router.of(cells).route(queries.select("query_id", "vector"), max(levels)))
+    routed = materialize(route(queries.select("query_id", "vector"), cells, Probing(max(levels), max(levels))))
     n_questions, n_documents = routed.count(), members.count()
 
     every_level = F.explode(F.lit(list(levels))).alias("probes")
@@ -144,34 +115,3 @@ def _identity(columns: Sequence[str]) -> Column:
 
 def _per_cell(routed: DataFrame) -> DataFrame:
     return routed.withColumn("cell", F.explode("cells")).drop("cells")
-
-
-def _calibrate(
-    sample: DataFrame,
-    members: DataFrame,
-    router: Router,
-    k: int,
-    conditions: Sequence[Condition],
-    recall: float,
-    sample_size: int,
-) -> tuple[DataFrame, int]:
-    """The sample's true hits, and the fewest probes that would have found the wanted share of them."""
-    exact = nearest(sample, members, k, conditions).select(*HIT_COLUMNS, "cell")
-    found = collect_bounded(exact.join(F.broadcast(sample), "query_id"), sample_size * k, "calibration hits")
-    true_hits = sample.sparkSession.createDataFrame(found.select(HIT_COLUMNS))
-    if not len(found):
-        return true_hits, 1
-    needed = router.probes_needed(found, found["cell"].to_numpy())
-    return true_hits, int(np.quantile(needed, recall, method="higher"))
-
-
-def _probe(
-    queries: DataFrame, members: DataFrame, router: Router, probes: int, k: int, conditions: Sequence[Condition]
-) -> DataFrame:
-    """The best hits in each query's first cells. A query that finds fewer than ``k`` there is searched exactly."""
-    with cached(router.route(queries, probes)) as routed:
-        candidates = search_cells(_per_cell(routed), members, k, conditions)
-        probed = materialize(rank_hits(candidates, k).select(*HIT_COLUMNS))
-    served = probed.where(F.col("rank") == k).select("query_id")
-    completed = nearest(queries.join(served, "query_id", "left_anti"), members, k, conditions)
-    return probed.join(served, "query_id", "left_semi").unionByName(completed.select(*HIT_COLUMNS))

@@ -1,70 +1,63 @@
 """Choosing the ``vector_cells`` that a query should visit. Row shapes are those of ``vector_search``."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.vectors import from_matrix, unit_rows
-from articleflow.operators.vector_cells import MAX_CELLS, VectorCells, centre_distances
+from articleflow.functions.vectors import unit_rows
+from articleflow.operators.centres import CentreTree
+from articleflow.operators.vector_cells import MAX_CELLS, VectorCells, share_centres
 from articleflow.operators.vector_search import Condition, admitted, query_columns
 from articleflow.scaling.bounded import collect_bounded
 
 
-@dataclass(frozen=True)
-class Router:
-    """Orders the cells by the closeness of their centres, but puts last those that a query's conditions rule out.
+class Probing(NamedTuple):
+    """The effort of a search: from ``least`` to ``most`` cells for each query, the closest first.
 
-    A flood of near copies fills many cells by itself, and a query that excludes them must not spend
-    its probes there. ``uniform`` lists, per condition, the cells whose members all have one value.
+    Within these limits a query visits every cell whose centre is at most ``1 + slack`` times as far away as the
+    closest, in cosine distance (as in Chen et al. 2021). One that lies between many cells thus visits more of them.
     """
 
-    centres: np.ndarray
-    uniform: dict[Condition, pa.Table]
-
-    @classmethod
-    def of(cls, cells: VectorCells, conditions: Sequence[Condition] = ()) -> "Router":
-        def uniform_cells(column: str) -> pa.Table:
-            sole_value = F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
-            return collect_bounded(cells.members.groupBy("cell").agg(sole_value).dropna(), MAX_CELLS, "cells")
-
-        return cls(cells.centres, {condition: uniform_cells(condition.document_column) for condition in conditions})
-
-    def route(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Add ``cells`` to each query: the first ``probes`` in its order."""
-        count = min(probes, len(self.centres))
-        if not count:
-            return queries.withColumn("cells", F.array().cast("array<int>"))
-        # A broadcast cannot carry this package's classes to executors that lack it; the function can.
-        conditions = list(self.uniform)
-        shared = queries.sparkSession.sparkContext.broadcast((self.centres, list(self.uniform.values())))
-
-        @F.arrow_udf("array<int>")
-        def first_cells(asked: pa.Array) -> pa.Array:
-            centres, uniform = shared.value
-            router = Router(centres, dict(zip(conditions, uniform)))
-            chosen = np.empty((len(asked), count), dtype=np.int32)
-            for rows, distances in router._distances(pa.Table.from_struct_array(asked)):
-                some = np.argpartition(distances, count - 1, axis=1)[:, :count]
-                order = np.lexsort((some, np.take_along_axis(distances, some, axis=1)))
-                chosen[rows] = np.take_along_axis(some, order, axis=1)
-            return from_matrix(chosen)
-
-        return queries.withColumn("cells", first_cells(F.struct("vector", *query_columns(conditions))))
-
-    def probes_needed(self, queries: pa.Table, cells: np.ndarray) -> np.ndarray:
-        """For each query, with how many probes it reaches the cell given for it."""
-        needed = np.empty(len(queries), dtype=np.int64)
-        for rows, distances in self._distances(queries):
-            needed[rows] = (distances <= np.take_along_axis(distances, cells[rows, None], axis=1)).sum(axis=1)
-        return needed
-
-    def _distances(self, queries: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-        for rows, distances in centre_distances(unit_rows(queries["vector"]), self.centres):
-            for condition, cells in self.uniform.items():
-                penalty = np.where(admitted(queries[rows], cells, condition), 0, np.inf)
-                distances[:, cells["cell"].to_numpy()] += penalty
-            yield rows, distances
+    least: int = 4
+    most: int = 64
+    slack: float = 0.2
+
+
+def _uniform_cells(members: DataFrame, column: str) -> pa.Table:
+    sole_value = F.when(F.min(column) == F.max(column), F.min(column)).alias(column)
+    return collect_bounded(members.groupBy("cell").agg(sole_value).dropna(), MAX_CELLS, "cells")
+
+
+def route(queries: DataFrame, cells: VectorCells, probing: Probing, conditions: Sequence[Condition] = ()) -> DataFrame:
+    """Add to each query the ``cells`` that it visits, in order. They do not depend on the other queries.
+
+    A flood of near copies fills many cells by itself, and a query that excludes them must not spend its visits
+    there. So a cell is passed over if all its members have one value that a condition of the query rules out.
+    """
+    if not len(cells.centres):
+        return queries.withColumn("cells", F.array().cast("array<int>"))
+    count, tree = min(probing.most, len(cells.centres)), share_centres(queries, cells.centres)
+    uniform = [_uniform_cells(cells.members, condition.document_column) for condition in conditions]
+
+    @F.arrow_udf("array<int>")
+    def visited_cells(fields: pa.Array) -> pa.Array:
+        asked = pa.Table.from_struct_array(fields)
+
+        def admits(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
+            allowed = np.ones((len(rows), len(group)), bool)
+            for condition, listed in zip(conditions, uniform):
+                _, places, entries = np.intersect1d(group, listed["cell"].to_numpy(), True, return_indices=True)
+                values = asked.select([condition.query_column]).take(rows)
+                allowed[:, places] &= admitted(values, listed.take(entries), condition)
+            return allowed
+
+        numbers, cosines = CentreTree(*tree.value).closest(unit_rows(asked["vector"]), count, admits)
+        is_near = 1 - cosines <= (1 + probing.slack) * (1 - cosines[:, :1])
+        visits = (is_near | (np.arange(count) < probing.least)) & np.isfinite(cosines)
+        return pa.ListArray.from_arrays(np.append(0, visits.sum(axis=1).cumsum()).astype(np.int32), numbers[visits])
+
+    return queries.withColumn("cells", visited_cells(F.struct("vector", *query_columns(conditions))))

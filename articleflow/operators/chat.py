@@ -4,10 +4,11 @@ A conversation is first cut into segments of a few turns, so the rows of a long
 deduplicated and sorted in many tasks. Only the finished text of each segment meets in one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.expressions import floor_div
+from articleflow.scaling.running import with_position
 from articleflow.scaling.skew import join_salted, partition_by
 
 TURNS_PER_SEGMENT = 64
@@ -27,31 +28,44 @@ def ordered_messages() -> Column:
     return F.sort_array(F.collect_set(F.struct("turn", "message_id", "role", line.alias("line"))))
 
 
-def _segments(turns: DataFrame) -> DataFrame:
+def _segments(turns: DataFrame, *extras: Column) -> DataFrame:
+    """Per conversation and ``segment``: its ``messages``, their lines as ``text``, and any extra aggregates."""
     segment = floor_div(F.col("turn").cast("long"), TURNS_PER_SEGMENT).alias("segment")
-    return turns.groupBy("conv_id", segment).agg(ordered_messages().alias("messages"))
+    gathered = turns.groupBy("conv_id", segment).agg(ordered_messages().alias("messages"), *extras)
+    return gathered.withColumn("text", F.concat_ws("", "messages.line"))
+
+
+def _n_messages() -> Column:
+    return F.size("messages").alias("size")
+
+
+def _in_order(*columns: str) -> Column:
+    """Aggregate: those columns of the group's segments, in order."""
+    return F.sort_array(F.collect_list(F.struct("segment", *columns)))
 
 
 def chat_transcripts(turns: DataFrame) -> DataFrame:
     """Per conversation: ``n_messages``, ``n_questions`` and the whole ``transcript``."""
-    parts = F.sort_array(F.collect_list(F.struct("segment", F.concat_ws("", "messages.line").alias("text"))))
     conversations = _segments(turns).groupBy("conv_id")
     return conversations.agg(
         F.sum(F.size("messages")).alias("n_messages"),
         F.sum(F.size(F.filter("messages.role", lambda role: role == USER))).alias("n_questions"),
-        F.concat_ws("", parts["text"]).alias("transcript"),
+        F.concat_ws("", _in_order("text")["text"]).alias("transcript"),
     )
 
 
 def chat_history(turns: DataFrame) -> DataFrame:
-    """Per user message: the ``history`` up to and including it, and its ``n_messages``."""
-    before = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    segments = _segments(turns).select(
-        "*",
-        F.concat_ws("", F.collect_list(F.concat_ws("", "messages.line")).over(before)).alias("earlier"),
-        F.coalesce(F.sum(F.size("messages")).over(before), F.lit(0)).alias("n_earlier"),
-    )
-    spread = partition_by(segments, "conv_id", "segment")
+    """Per user message: the ``history`` up to and including it, and its ``n_messages``.
+
+    Each segment sends its text to the later ones of its conversation, and each of those builds its own
+    prefix in its own task. That moves far less text than the result holds.
+    """
+    numbered = with_position(_segments(turns).withColumn("age", -F.col("segment")), ["conv_id"], ["age"], "later")
+    receivers = F.explode(F.sequence(F.lit(0), F.col("later") - 1)).alias("later")
+    sent = numbered.where(F.col("later") > 0).select("conv_id", receivers, "segment", "text", _n_messages())
+    prefixes = partition_by(sent, "conv_id", "later").groupBy("conv_id", "later")
+    earlier = prefixes.agg(F.concat_ws("", _in_order("text")["text"]).alias("earlier"), F.sum("size").alias("n_earlier"))
+    spread = numbered.join(earlier, ["conv_id", "later"], "left").fillna({"n_earlier": 0})
     listed = spread.select("*", F.posexplode("messages").alias("place", "message"))
     count = F.col("place") + 1
     return listed.where(F.col("message.role") == USER).select(
@@ -73,22 +87,34 @@ def latest_questions(turns: DataFrame) -> DataFrame:
     return last.join(histories, "conv_id").select("conv_id", "last.message_id", "question", "history")
 
 
-def chat_sessions(turns: DataFrame) -> DataFrame:
-    """Per conversation: its ``transcript``, ``last_active`` time and who is waiting. Also runs on a stream.
+def _replies(roles: Column, next_roles: Column) -> Column:
+    """At how many places ``roles`` has a user, and ``next_roles`` has an assistant one place further on."""
+    following = F.slice(next_roles, 2, F.size(next_roles))
+    pairs = F.zip_with(roles, following, lambda role, answerer: (role == USER) & answerer.eqNullSafe(ASSISTANT))
+    return F.size(F.array_remove(pairs, False))
 
-    ``unanswered`` counts the user messages that no assistant message directly follows. A stream
-    allows one aggregate only, so there are no segments here: a conversation's state is one row, of
-    about the size of its transcript.
-    """
-    sessions = turns.groupBy("conv_id").agg(ordered_messages().alias("messages"), F.max("sent_at").alias("last_active"))
+
+def summarize_segments(turns: DataFrame) -> DataFrame:
+    """What ``chat_sessions`` needs to know of each segment. This is one aggregate, so it also runs on a stream."""
     roles = F.col("messages.role")
-    next_roles = F.slice(roles, 2, F.size(roles))
-    waits = F.zip_with(roles, next_roles, lambda role, following: (role == USER) & ~following.eqNullSafe(ASSISTANT))
-    return sessions.select(
-        "conv_id",
-        F.size("messages").cast("long").alias("n_messages"),
-        "last_active",
-        (F.element_at(roles, -1) == USER).alias("awaiting_reply"),
-        F.size(F.array_remove(waits, False)).cast("long").alias("unanswered"),
-        F.concat_ws("", "messages.line").alias("transcript"),
+    return _segments(turns, F.max("sent_at").alias("last_active")).select(
+        *("conv_id", "segment", "text", "last_active", _n_messages()),
+        roles[0].alias("first_role"),
+        F.element_at(roles, -1).alias("last_role"),
+        (F.size(F.filter(roles, lambda role: role == USER)) - _replies(roles, roles)).alias("unanswered"),
+    )
+
+
+def chat_sessions(segments: DataFrame) -> DataFrame:
+    """Per conversation, from ``summarize_segments``: its ``transcript``, ``last_active`` time and who is waiting.
+
+    ``unanswered`` counts the user messages that no assistant message directly follows.
+    """
+    ends = _in_order("first_role", "last_role")
+    return segments.groupBy("conv_id").agg(
+        F.sum("size").alias("n_messages"),
+        F.max("last_active").alias("last_active"),
+        (F.max_by("last_role", "segment") == USER).alias("awaiting_reply"),
+        (F.sum("unanswered") - _replies(ends["last_role"], ends["first_role"])).alias("unanswered"),
+        F.concat_ws("", _in_order("text")["text"]).alias("transcript"),
     )

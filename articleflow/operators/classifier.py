@@ -47,7 +47,7 @@ class Classifier:
         return cls(weights, tuple(layers[-1]["label"].to_pylist()))
 
     @classmethod
-    def from_mllib(cls, model: MultilayerPerceptronClassificationModel, labels: Sequence[str]) -> "Classifier":
+    def from_mllib(cls, model: MultilayerPerceptronClassificationModel, labels: Sequence[str | None]) -> "Classifier":
         """Take over a fitted network. Outputs beyond ``labels`` are cut, so none of them is predicted."""
         # MLlib lays out each layer as an inputs-by-units matrix followed by the biases.
         remaining, layers = model.weights.toArray().astype(np.float32).astype(np.float64), []
@@ -82,10 +82,17 @@ class Classifier:
             digest.update(weights.tobytes() + bias.tobytes())
         return digest.hexdigest()[:12]
 
+    @property
+    def dims(self) -> int:
+        return self.layers[0][0].shape[1]
+
     def classify(self, rows: DataFrame, category: str = "category") -> DataFrame:
-        """Add ``prediction`` (the lowest class on a tie), its ``probability`` and its name, from ``vector``."""
-        predicted = rows.select("*", fields_once(self._predict("vector")))
-        return predicted.withColumn(category, decode_labels(F.col("prediction"), self.labels))
+        """From ``vector``, add all ``probabilities``, the ``prediction``, its ``probability`` and its name.
+
+        The lowest class wins a tie. All are null unless the vector has ``dims`` finite values.
+        """
+        predicted, prediction = rows.select("*", fields_once(self._predict("vector"))), F.col("prediction")
+        return predicted.withColumn(category, F.when(prediction.isNotNull(), decode_labels(prediction, self.labels)))
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the true ``label``, ``prediction``, ``predicted_category`` and ``correct`` to embedded examples."""
@@ -95,20 +102,25 @@ class Classifier:
 
     @cached_property
     def _predict(self) -> Callable[[str], Column]:
-        dims = self.layers[0][0].shape[1]
-        *hidden, (output_weights, output_bias) = self.layers
+        dims, (*hidden, (output_weights, output_bias)) = self.dims, self.layers
 
-        @F.arrow_udf("prediction INT, probability DOUBLE")
+        @F.arrow_udf("prediction INT, probability DOUBLE, probabilities ARRAY<DOUBLE>")
         def predict(vectors: pa.Array) -> pa.Array:
-            values = to_matrix(vectors, dims)
+            is_whole = pc.list_value_length(vectors).fill_null(-1).to_numpy() == dims
+            values = np.full((len(vectors), dims), np.nan)
+            values[is_whole] = to_matrix(vectors.filter(is_whole), dims)
+            is_unfit = ~np.isfinite(values).all(axis=1)
+            values[is_unfit] = 0
             for weights, bias in hidden:
                 # The logistic function, in a form that cannot overflow.
                 values = 0.5 + 0.5 * np.tanh(0.5 * (values @ weights.T + bias))
             sums = values @ output_weights.T + output_bias
-            probability = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
+            odds = np.exp(sums - sums.max(axis=1, keepdims=True))
             # The last bits of a matrix product depend on a row's place in its batch.
-            columns = [pa.array(sums.argmax(axis=1), pa.int32()), pa.array(probability.round(12))]
-            return pa.StructArray.from_arrays(columns, ["prediction", "probability"])
+            chances = (odds / odds.sum(axis=1, keepdims=True)).round(12)
+            columns = [pa.array(sums.argmax(axis=1), pa.int32()), pa.array(chances.max(axis=1)), from_matrix(chances)]
+            names = ["prediction", "probability", "probabilities"]
+            return pa.StructArray.from_arrays(columns, names, mask=pa.array(is_unfit))
 
         return predict
 

@@ -25,7 +25,7 @@ class Enricher:
     tagger: KeywordTagger
 
     def enrich(self, articles: DataFrame) -> DataFrame:
-        """Index documents for a batch or a stream of articles, in one pass without a join or a shuffle."""
+        """Index documents for a table of articles, in one pass; only an encoder too large to broadcast shuffles."""
         categorized = categorize(self.tagger.tag(articles), self.encoder, self.classifier)
         return to_index_documents(categorized, self.encoder.dims)
 

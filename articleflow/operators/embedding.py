@@ -57,7 +57,7 @@ class TokenVectorEncoder:
     """The mean of pretrained word vectors over a text's known words; zeros if it has none.
 
     ``table`` has ``token`` and ``vector``. It is measured once. A small one is broadcast, which makes
-    embedding a per-row step that also runs on streams. A larger one is joined to the words.
+    embedding a per-row step. A larger one is joined to the words, with the same result.
     """
 
     def __init__(self, table: DataFrame, dims: int = DIMS, broadcast_bytes: int = BROADCAST_VOCABULARY_BYTES):

@@ -3,23 +3,36 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.dates import parse_instant
-from articleflow.functions.expressions import fields_once
+from articleflow.functions.dates import DAY, parse_instant, time_bucket
+from articleflow.functions.expressions import fields_once, floor_div
 from articleflow.operators.vector_search import Condition
+from articleflow.scaling.bounded import LISTED_VALUES, collect_if_small
 from articleflow.scaling.skew import join_lookup
 
-KEYWORD_FILTERS = ("source_name", "author", "category")
+# Each keyword filter, and the column of a document that it looks at.
+KEYWORD_FILTERS = {"source_name": "source.name", "author": "author", "category": "category"}
 FILTER_CONDITIONS = (
     *(Condition(name, "==", name) for name in KEYWORD_FILTERS),
     Condition("published", ">=", "published_from"),
     Condition("published", "<=", "published_to"),
 )
 
+# Days are grouped into periods of 64 days, those into periods of 64 times as many, and so on.
+PERIOD_BITS = 6
+PERIOD_LEVELS = 4
+# Counted from this day before the epoch, all four-digit years lie within the days that the levels span.
+FIRST_DAY, LAST_DAY = -(1 << 20), 3 << 20
+ANY_TIME = -1
 
-def filter_fields() -> list[Column]:
-    """The columns of an indexed document that filters look at."""
-    published = parse_instant(F.col("published_at")).alias("published")
-    return [F.col("source.name").alias("source_name"), F.col("author"), F.col("category"), published]
+
+def _published(documents: DataFrame) -> Column:
+    return F.col("published") if "published" in documents.columns else parse_instant(F.col("published_at"))
+
+
+def filter_fields(documents: DataFrame) -> list[Column]:
+    """The columns of these documents that filters look at. A stored index already has its dates as instants."""
+    keywords = (F.col(column).alias(name) for name, column in KEYWORD_FILTERS.items())
+    return [*keywords, _published(documents).alias("published")]
 
 
 def _values_key(shape: Column) -> Column:
@@ -31,23 +44,78 @@ def _values_key(shape: Column) -> Column:
     return F.struct(shape.alias("shape"), *parts)
 
 
+def _day(instant: str, default: int | None = None) -> Column:
+    day = F.coalesce(time_bucket(instant, DAY), F.lit(default))
+    return F.when(day < FIRST_DAY, FIRST_DAY).when(day > LAST_DAY, LAST_DAY).otherwise(day) - FIRST_DAY
+
+
+def _periods(first: Column, last: Column) -> Column:
+    """The few ``(level, period)`` that make up exactly the days from ``first`` to ``last``: the widest that fit."""
+
+    def at(level: int) -> Column:
+        width, siblings = 1 << PERIOD_BITS * level, 1 << PERIOD_BITS
+        lowest, end = floor_div(first + width - 1, width), floor_div(last + 1, width)
+        edges = F.array_union(F.sequence(lowest, lowest + siblings), F.sequence(end - siblings, end))
+
+        def is_needed(period: Column) -> Column:
+            eldest = period - F.pmod(period, F.lit(siblings))
+            return (period >= lowest) & (period < end) & ((eldest < lowest) | (eldest + siblings > end))
+
+        return F.transform(F.filter(edges, is_needed), lambda n: F.struct(F.lit(level).alias("level"), n.alias("period")))
+
+    return F.concat(*map(at, range(PERIOD_LEVELS)))
+
+
+def _worth_reading(documents: DataFrame, requests: DataFrame) -> DataFrame:
+    """At least the documents that pass one of the requests. With few requests, this is a filter that reaches the scan.
+
+    Each request contributes its first keyword value, or without any its range of time.
+    """
+    ends = (F.unix_micros(name).alias(name) for name in ("published_from", "published_to"))
+    listed = collect_if_small(requests.select(*KEYWORD_FILTERS, *ends), LISTED_VALUES)
+    if listed is None:
+        return documents
+    passes, remaining = F.lit(False), listed.to_pylist()
+    for name, column in KEYWORD_FILTERS.items():
+        passes |= F.col(column).isin(sorted({row[name] for row in remaining} - {None}))
+        remaining = [row for row in remaining if row[name] is None]
+    if remaining:
+        published = _published(documents)
+        starts, ends = ([row[name] for row in remaining] for name in ("published_from", "published_to"))
+        from_first = published.isNotNull() if None in starts else published >= F.timestamp_micros(F.lit(min(starts)))
+        to_last = F.lit(True) if None in ends else published <= F.timestamp_micros(F.lit(max(ends)))
+        passes |= from_first & to_last
+    return documents.where(passes)
+
+
 def apply_filters(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """``request_id`` beside each passing document, for the requests that set any filter.
 
-    Testing every request on every document would be a nested loop. Instead requests are grouped by
-    their *shape*, the set of keyword fields they filter on. Each document offers its values once per
-    shape in use, eight at most, and an equi-join finds the requests that ask for them.
+    Testing every request on every document would be a nested loop. Instead a request has a *shape*, the set
+    of keyword fields it filters on, and its range of days is cut into periods of a few *levels* of width. Each
+    document offers its values and its period once per shape and level in use, and an equi-join finds the
+    requests that ask for them. Only on a range's first and last day can a pair that meets still fail.
     """
     shape = sum(F.col(name).isNotNull().cast("int") * (1 << bit) for bit, name in enumerate(KEYWORD_FILTERS))
-    start, end = F.col("published_from"), F.col("published_to")
-    active = requests.where((shape > 0) | start.isNotNull() | end.isNotNull())
-    wanted = active.select("request_id", start, end, _values_key(shape).alias("values"))
-    shapes = wanted.select(F.collect_set("values.shape")).scalar()
-
-    fields = documents.select("doc_id", "title", fields_once(F.struct(*filter_fields())))
-    offered = fields.withColumn("shapes", shapes).withColumn("shape", F.explode("shapes"))
-    offered = offered.select("doc_id", "title", "published", _values_key(F.col("shape")).alias("values"))
-    published = F.col("published")
+    start, end, published = F.col("published_from"), F.col("published_to"), F.col("published")
+    is_timed = start.isNotNull() | end.isNotNull()
+    active = requests.where((shape > 0) | is_timed)
+
+    days = F.struct(_day("published_from", FIRST_DAY).alias("first"), _day("published_to", LAST_DAY).alias("last"))
+    always = F.array(F.struct(F.lit(ANY_TIME).alias("level"), F.lit(0).cast("long").alias("period")))
+    periods = F.when(is_timed, _periods(F.col("first"), F.col("last"))).otherwise(always)
+    dated = active.select("*", fields_once(days))
+    wanted = dated.select("request_id", start, end, _values_key(shape).alias("values"), F.inline(periods))
+    forms = wanted.select(F.collect_set(F.struct("values.shape", "level"))).scalar()
+
+    fields = _worth_reading(documents, active).select("doc_id", "title", fields_once(F.struct(*filter_fields(documents))))
+    in_forms = fields.withColumns({"day": _day("published"), "forms": forms}).select("*", F.inline("forms"))
+    period = F.call_function("shiftright", F.col("day"), PERIOD_BITS * F.col("level"))
+    offered = in_forms.select(
+        *("doc_id", "title", "published", "level"),
+        F.when(F.col("level") == ANY_TIME, 0).otherwise(period).alias("period"),
+        _values_key(F.col("shape")).alias("values"),
+    )
     in_range = (start.isNull() | (published >= start)) & (end.isNull() | (published <= end))
-    passing = join_lookup(offered, wanted, ["values"], ["doc_id"]).where(in_range)
+    passing = join_lookup(offered, wanted, ["values", "level", "period"], ["doc_id"]).where(in_range)
     return passing.select("request_id", "doc_id", "title", "published")

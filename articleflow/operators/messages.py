@@ -59,9 +59,9 @@ def undeliverable(records: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).drop("message").dropDuplicates(["record_id"])
 
 
-def dedup_articles(articles: DataFrame, *extras: Column) -> DataFrame:
-    """The earliest delivery of each text, with any extra aggregates over all its deliveries."""
-    return first_per_group(articles, ["doc_key"], ARRIVAL_ORDER, *extras)
+def dedup_articles(articles: DataFrame) -> DataFrame:
+    """The earliest delivery of each text."""
+    return first_per_group(articles, ["doc_key"], ARRIVAL_ORDER)
 
 
 def attach_by_text(articles: DataFrame, enrichments: DataFrame, order: str, spread_by: str = "record_id") -> DataFrame:

@@ -1,21 +1,18 @@
 """The rules for polling feeds: how often, for how long, with which search term, and once a day for news."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.dates import utc_day
 from articleflow.functions.text import form_encode
-from articleflow.scaling.bounded import collect_bounded
 from articleflow.scaling.running import with_position
-from articleflow.scaling.skew import first_per_group
+from articleflow.scaling.skew import first_per_group, join_lookup
 
 # How often each kind of feed is polled, and how long a poll may take.
 POLL_INTERVALS = {"atom": "6 minutes", "news": "5 minutes"}
 TIMEOUT_MS = {"atom": 5_000, "news": 10_000}
 RESULTS_PER_POLL = 10
 POLL_ORDER = ("fetched_at", "fetch_id")
-MAX_SEARCH_TERMS = 100_000
 
 
 def timeout_ms(feed_kind: Column) -> Column:
@@ -28,6 +25,12 @@ def atom_request(term: Column, start: int = 0, max_results: int = RESULTS_PER_PO
     return F.concat(F.lit("search_query="), query, F.lit(f"&start={start}&max_results={max_results}"))
 
 
+def with_parameters(url: Column, parameters: Column) -> Column:
+    """The URL with the parameters after any that it has, and without its fragment, which is never sent."""
+    address = F.regexp_replace(url, r"(?s)[?&]?(#.*)?\z", "")
+    return F.concat(address, F.when(address.contains("?"), "&").otherwise("?"), parameters)
+
+
 def number_polls(fetches: DataFrame) -> DataFrame:
     """Add each fetch's ``tick``. Every feed counts its own polls from 0, failed ones too."""
     return with_position(fetches, ["feed_id"], POLL_ORDER, "tick")
@@ -35,10 +38,9 @@ def number_polls(fetches: DataFrame) -> DataFrame:
 
 def assign_search_terms(ticks: DataFrame, terms: DataFrame) -> DataFrame:
     """Give each ``tick`` the ``term_id``, ``term`` and ``request`` whose turn it is, starting over after the last."""
-    listed = collect_bounded(terms.select("term_id", "term"), MAX_SEARCH_TERMS, "search terms").sort_by("term_id")
-    rotation = terms.sparkSession.createDataFrame(listed.append_column("turn", pa.array(range(len(listed)), "int64")))
-    turns = ticks.withColumn("turn", F.pmod("tick", F.lit(max(len(listed), 1))))
-    assigned = turns.join(F.broadcast(rotation), "turn", "left").drop("turn")
+    rotation = with_position(terms.select("term_id", "term"), [], ["term_id"], "turn")
+    turns = ticks.withColumn("turn", F.pmod("tick", F.lit(max(terms.count(), 1))))
+    assigned = join_lookup(turns, rotation, ["turn"], ticks.columns, "left").drop("turn")
     return assigned.withColumn("request", atom_request(F.col("term")))
 
 

@@ -9,22 +9,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.expressions import fields_once, uniform_draw
 from articleflow.functions.vectors import from_matrix, scale_to_unit, sum_vectors, to_matrix, unit_rows
-from articleflow.operators.vector_search import SCORES_AT_ONCE
+from articleflow.operators.centres import CentreTree
 from articleflow.scaling.bounded import collect_bounded
 from articleflow.scaling.scratch import cached
 from articleflow.schemas import SEED
 
-# Centres are broadcast, so their number is capped: 400 MB at most, reached at 69 billion documents.
-# Beyond that the cells grow instead, and ``vector_search.search_cells`` cuts them into tiles.
+# Centres are broadcast, so more than this many are refused. That is 800 MB, and enough for 69 billion documents.
 MAX_CELLS = 1 << 18
 SAMPLE_PER_CELL = 256
-SAMPLE_PASSES = 3
+SAMPLE_PASSES = 2
 MAX_SETTLING_PASSES = 100
+# Directions that differ by less than one part in this many are the same, up to the rounding of 32-bit values.
+DIRECTION_STEPS = 1_000_000
 SETTLED_SHARE = 0.95
 # A document is settled unless another centre is closer than its own by more than this.
 SETTLED_MARGIN = 0.001
@@ -40,7 +42,7 @@ class VectorCells:
     @classmethod
     def from_tables(cls, centres: DataFrame, members: DataFrame) -> "VectorCells":
         table = collect_bounded(centres, MAX_CELLS, "cells").sort_by("cell")
-        return cls(to_matrix(table["centre"]).astype(np.float32), members)
+        return cls(to_matrix(table["centre"]), members)
 
     def centre_table(self) -> DataFrame:
         """The ``(cell, centre)`` rows that ``from_tables`` reads."""
@@ -52,64 +54,82 @@ class VectorCells:
         return _assign(documents, self.centres, self.centres)
 
 
-def build_cells(documents: DataFrame, n_cells: int | None = None, settle: bool = False) -> VectorCells:
+def build_cells(
+    documents: DataFrame, n_cells: int | None = None, settle: bool = False, sample_per_cell: int = SAMPLE_PER_CELL
+) -> VectorCells:
     """Group ``usable`` documents, which are read several times, into cells: the root of their number by default.
 
-    Centres are learnt from a sample, and every document goes to the closest. With ``settle`` they are
-    refined on all documents until ``SETTLED_SHARE`` of them are settled, and each centre is exactly
-    the mean direction of its members. Members also get their ``similarity`` to their centre.
+    Centres are learnt from about ``sample_per_cell`` documents each, and every document goes to the closest.
+    With ``settle`` they are refined on all documents until ``SETTLED_SHARE`` of them are settled, and each centre
+    is exactly the mean direction of its members. Members also get their ``similarity`` to their centre.
     """
     total = documents.count()
     if not total:
-        unplaced = documents.withColumns({"cell": F.lit(0), "similarity": F.lit(0.0)})
-        return VectorCells(np.empty((0, 1), np.float32), unplaced)
-    n_cells = min(n_cells or math.isqrt(total - 1) + 1, MAX_CELLS)
-    routes = centres = _learn_centres(documents, n_cells, n_cells * SAMPLE_PER_CELL / total)
-    if settle:
-        centres, _ = _refine(documents, routes)
-        for _ in range(MAX_SETTLING_PASSES):
-            refined, unsettled = _refine(documents, centres, routes)
-            if unsettled <= (1 - SETTLED_SHARE) * total:
-                break
-            routes, centres = centres, refined
+        return VectorCells(np.empty((0, 1)), documents.withColumns({"cell": F.lit(0), "similarity": F.lit(0.0)}))
+    n_cells = n_cells or math.isqrt(total - 1) + 1
+    if n_cells > MAX_CELLS:
+        raise ValueError(f"At most {MAX_CELLS} cells are supported; ask for fewer than {n_cells}")
+    centres = _learn_centres(documents, n_cells, n_cells * sample_per_cell / total)
+    routes, centres = _settle(documents, centres, total) if settle else (centres, centres)
     return VectorCells(centres, _assign(documents, routes, centres))
 
 
+def share_centres(rows: DataFrame, centres: np.ndarray) -> Broadcast:
+    """The fields of the centres' tree. A broadcast cannot carry this package's classes to executors that lack it."""
+    return rows.sparkSession.sparkContext.broadcast(tuple(CentreTree.of(centres)))
+
+
 def _learn_centres(documents: DataFrame, n_cells: int, fraction: float) -> np.ndarray:
     with cached(documents.where(uniform_draw("doc_id") <= fraction).select("vector")) as sample:
-        centres = _seed_centres(sample, n_cells)
-        if len(centres) < n_cells and fraction < 1:
-            centres = _seed_centres(documents, n_cells)
+        seeds = _seeds(sample, 2 * n_cells)
+        if len(seeds) < n_cells and fraction < 1:
+            seeds = _seeds(documents, n_cells)
+        centres, spares = seeds[:n_cells], seeds[n_cells:]
         for _ in range(SAMPLE_PASSES):
-            centres, _ = _refine(sample, centres)
+            centres, is_used, _ = _refine(sample, centres)
+            empty = np.flatnonzero(~is_used)[: len(spares)]
+            centres[empty], spares = spares[: len(empty)], spares[len(empty) :]
     return centres
 
 
-def _seed_centres(sample: DataFrame, count: int) -> np.ndarray:
+def _seeds(sample: DataFrame, count: int) -> np.ndarray:
     """Up to ``count`` documents that point in different directions, drawn evenly."""
 
     @F.arrow_udf("array<long>")
     def direction(vectors: pa.Array) -> pa.Array:
         units = unit_rows(vectors)
         axes = np.random.default_rng(SEED).normal(size=(units.shape[1], 4))
-        return from_matrix(np.rint(units @ axes * 1000).astype(np.int64))
+        return from_matrix(np.rint(units @ axes * DIRECTION_STEPS).astype(np.int64))
 
     distinct = sample.select("vector", F.xxhash64(direction("vector")).alias("draw")).dropDuplicates(["draw"])
-    seeds = collect_bounded(distinct.orderBy("draw").limit(count), MAX_CELLS, "cells")
-    return unit_rows(seeds["vector"]).astype(np.float32)
+    return unit_rows(collect_bounded(distinct.orderBy("draw").limit(count), 2 * MAX_CELLS, "seeds")["vector"])
+
+
+def _settle(documents: DataFrame, routes: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the cells that have members: the points that draw their borders, and the means of those members."""
+    centres, is_used, _ = _refine(documents, routes)
+    for _ in range(MAX_SETTLING_PASSES):
+        routes, centres = routes[is_used], centres[is_used]
+        refined, is_used, unsettled = _refine(documents, centres, routes)
+        if unsettled <= (1 - SETTLED_SHARE) * total:
+            return routes, centres
+        routes, centres = centres, refined
+    raise RuntimeError(f"The cells did not settle in {MAX_SETTLING_PASSES} passes")
 
 
-def _refine(documents: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> tuple[np.ndarray, int]:
-    """One k-means pass: the new centres, and how many documents are unsettled in the cells of ``earlier``."""
-    shared = documents.sparkSession.sparkContext.broadcast((centres, earlier))
+def _refine(
+    documents: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """One k-means pass: the new centres, which have members, and how many are unsettled in the cells of ``earlier``."""
+    trees = [share_centres(documents, own) for own in (centres, earlier) if own is not None]
 
     def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, previous = shared.value
+        current, *previous = (CentreTree(*tree.value) for tree in trees)
         for batch in batches:
-            units = unit_rows(batch["vector"], current.shape[1])
-            best = _closest(units, current)
-            own = best if previous is None else _closest(units, previous)
-            unsettled = (units * (current[best] - current[own])).sum(axis=1) > SETTLED_MARGIN
+            units = unit_rows(batch["vector"], current.centres.shape[1])
+            best = current.nearest(units)
+            own = previous[0].nearest(units) if previous else best
+            unsettled = (units * (current.centres[best] - current.centres[own])).sum(axis=1) > SETTLED_MARGIN
             order = np.argsort(best, kind="stable")
             cells, starts = np.unique(best[order], return_index=True)
             sums = np.array([members.sum(axis=0) for members in np.split(units[order], starts[1:])])
@@ -117,43 +137,24 @@ def _refine(documents: DataFrame, centres: np.ndarray, earlier: np.ndarray | Non
             yield pa.record_batch([cells, from_matrix(sums), counts], ["cell", "total", "unsettled"])
 
     partial = documents.select("vector").mapInArrow(cell_sums, "cell INT, total ARRAY<DOUBLE>, unsettled BIGINT")
-    total = sum_vectors(F.col("total")).cast("array<float>")
-    combined = partial.groupBy("cell").agg(total.alias("total"), F.sum("unsettled").alias("n"))
+    combined = partial.groupBy("cell").agg(sum_vectors(F.col("total")).alias("total"), F.sum("unsettled").alias("n"))
     totals = collect_bounded(combined, MAX_CELLS, "cells")
-    shared.unpersist()
-    refined = centres.copy()
-    refined[totals["cell"].to_numpy()] = unit_rows(totals["total"], centres.shape[1])
-    return refined, int(totals["n"].to_numpy().sum())
+    for tree in trees:
+        tree.unpersist()
+    refined, used = centres.copy(), totals["cell"].to_numpy()
+    refined[used] = unit_rows(totals["total"], centres.shape[1])
+    return refined, np.isin(np.arange(len(centres)), used), int(totals["n"].to_numpy().sum())
 
 
 def _assign(documents: DataFrame, routes: np.ndarray, centres: np.ndarray) -> DataFrame:
     """Put each document in the cell of the closest of ``routes``, and compare it with that cell's centre."""
-    shared = documents.sparkSession.sparkContext.broadcast((routes, centres))
+    tree, means = share_centres(documents, routes), documents.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("cell INT, similarity DOUBLE")
     def locate(vectors: pa.Array) -> pa.Array:
-        routing, means = shared.value
-        units = unit_rows(vectors, routing.shape[1])
-        cells = _closest(units, routing)
-        similarity = (units * scale_to_unit(means[cells].astype(np.float64))).sum(axis=1)
+        units = unit_rows(vectors, means.value.shape[1])
+        cells = CentreTree(*tree.value).nearest(units)
+        similarity = (units * scale_to_unit(means.value[cells])).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(cells), pa.array(similarity)], ["cell", "similarity"])
 
     return documents.select("*", fields_once(locate("vector")))
-
-
-def centre_distances(units: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Blocks of bounded size: some rows of the unit vectors, and their negated cosines with every centre."""
-    step = max(64, SCORES_AT_ONCE // len(centres))
-    transposed = centres.T.astype(np.float64)
-    for start in range(0, len(units), step):
-        rows = slice(start, start + step)
-        # Rounding keeps equal vectors together when two centres tie up to the last bits.
-        yield rows, -(units[rows] @ transposed).round(9)
-
-
-def _closest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each unit vector the number of its closest centre."""
-    closest = np.empty(len(units), dtype=np.int32)
-    for rows, distances in centre_distances(units, centres):
-        closest[rows] = distances.argmin(axis=1)
-    return closest

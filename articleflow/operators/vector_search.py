@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from articleflow.functions.expressions import grade
 from articleflow.functions.vectors import is_usable, pack, unit_rows
+from articleflow.operators.centres import SCORES_AT_ONCE
 from articleflow.scaling.bounded import collect_if_small
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import top_per_group
@@ -29,7 +30,6 @@ SCORE_DECIMALS = 6
 # About 30 MB of 384-value vectors.
 BROADCAST_QUERIES = 20_000
 TILE_ROWS = 20_000
-SCORES_AT_ONCE = 2_000_000
 _RELATIONS = {"==": operator.eq, "!=": operator.ne, "<=": operator.le, ">=": operator.ge}
 
 
@@ -84,8 +84,10 @@ def nearest(
     shared = documents.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = _RunningSearch(shared.value, k, conditions)
         for batch in batches:
-            yield from _best_hits(shared.value, pa.table(batch), k, conditions).to_batches()
+            search.offer(pa.table(batch))
+        yield from search.hits()
 
     candidates = documents.mapInArrow(scan, _hit_schema(queries, documents))
     return rank_hits(candidates if len(few) else candidates.limit(0), k)
@@ -120,8 +122,10 @@ def search_cells(
         return placed.select(F.struct(*rows.columns).alias(own), tile.alias("tile"))
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        tables = (pa.Table.from_struct_array(side.column(0).combine_chunks()) for side in (asked, offered))
-        return _best_hits(*tables, k, conditions)
+        asked, offered = (pa.Table.from_struct_array(side.column(0).combine_chunks()) for side in (asked, offered))
+        search = _RunningSearch(asked, k, conditions)
+        search.offer(offered)
+        return search.best
 
     tiles = tiled(queries, "query", "doc").groupBy("tile").cogroup(tiled(documents, "doc", "query").groupBy("tile"))
     return tiles.applyInArrow(search_tile, _hit_schema(queries, documents))
@@ -141,26 +145,45 @@ def admitted(queries: pa.Table, documents: pa.Table, condition: Condition) -> np
     return (holds & offered.is_valid().to_numpy()[None, :]) | asked.is_null().to_numpy()[:, None]
 
 
-def _best_hits(queries: pa.Table, documents: pa.Table, k: int, conditions: Sequence[Condition]) -> pa.Table:
-    """Each query's best ``k`` among one block of documents, by matrix products of bounded size."""
-    documents = documents.sort_by("doc_id")
-    offered = unit_rows(documents["vector"]).T
-    query_rows, document_rows, hit_scores = ([np.empty(0, dtype)] for dtype in (np.int64, np.int64, np.float64))
-    step = max(1, SCORES_AT_ONCE // max(len(documents), 1))
-    for start in range(0, len(queries) if len(documents) else 0, step):
-        some = queries.slice(start, step)
-        scores = unit_rows(some["vector"]) @ offered
-        grades = np.floor(scores * 10**SCORE_DECIMALS + 0.5)
-        for condition in conditions:
-            grades[~admitted(some, documents, condition)] = -np.inf
-        rows = np.arange(len(some))
-        for _ in range(k):
-            best = grades.argmax(axis=1)
-            found = grades[rows, best] > -np.inf
-            query_rows.append(start + rows[found])
-            document_rows.append(best[found])
-            hit_scores.append(scores[rows, best][found])
-            grades[rows, best] = -np.inf
-    hits = documents.drop_columns("vector").take(np.concatenate(document_rows))
-    hits = hits.append_column("query_id", queries["query_id"].take(np.concatenate(query_rows)))
-    return hits.append_column("score", pa.array(np.concatenate(hit_scores)))
+def _grades(scores: np.ndarray) -> np.ndarray:
+    return np.floor(scores * 10**SCORE_DECIMALS + 0.5)
+
+
+class _RunningSearch:
+    """Keeps each query's ``best`` ``k`` among the blocks of documents offered, by matrix products of bounded size."""
+
+    def __init__(self, queries: pa.Table, k: int, conditions: Sequence[Condition]):
+        self._queries, self._units, self._k, self._conditions = queries, unit_rows(queries["vector"]), k, conditions
+        self.best: pa.Table | None = None
+        self._askers = np.empty(0, np.int64)
+
+    def _block_hits(self, documents: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The places of queries and of their best documents, which must be sorted by id, with the scores."""
+        yield np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        offered, step = unit_rows(documents["vector"]).T, max(1, SCORES_AT_ONCE // max(len(documents), 1))
+        for start in range(0, len(self._units) if len(documents) else 0, step):
+            scores = self._units[start : start + step] @ offered
+            grades, rows = _grades(scores), np.arange(len(scores))
+            for condition in self._conditions:
+                grades[~admitted(self._queries.slice(start, step), documents, condition)] = -np.inf
+            for _ in range(self._k):
+                best = grades.argmax(axis=1)
+                found = grades[rows, best] > -np.inf
+                yield start + rows[found], best[found], scores[rows, best][found]
+                grades[rows, best] = -np.inf
+
+    def offer(self, documents: pa.Table) -> None:
+        documents = documents.sort_by("doc_id")
+        askers, places, scores = map(np.concatenate, zip(*self._block_hits(documents)))
+        hits = documents.drop_columns("vector").take(places)
+        hits = hits.append_column("query_id", self._queries["query_id"].take(askers))
+        hits = hits.append_column("score", pa.array(scores))
+        if self.best is not None:
+            hits, askers = pa.concat_tables([self.best, hits]), np.concatenate([self._askers, askers])
+            order = np.lexsort((pc.rank(hits["doc_id"]).to_numpy(), -_grades(hits["score"].to_numpy()), askers))
+            leading = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < self._k]
+            hits, askers = hits.take(leading), askers[leading]
+        self.best, self._askers = hits, askers
+
+    def hits(self) -> list[pa.RecordBatch]:
+        return [] if self.best is None else self.best.to_batches()

@@ -1,13 +1,15 @@
 """Answering tables of questions from the index."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import uniform_draw
 from articleflow.functions.text import doc_key
 from articleflow.operators.answers import ANSWER_PROMPT, Generator, generate_answers, render_prompt, with_context
-from articleflow.operators.approximate_search import approximate_nearest
+from articleflow.operators.approximate_search import nearest_in_cells, search_index
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.vector_cells import VectorCells
 from articleflow.operators.vector_search import HIT_COLUMNS, HITS, nearest, usable
@@ -18,6 +20,7 @@ from articleflow.sources.store import Store, publish
 
 ANSWERS = "answers"
 COMPLETIONS = "completions"
+PROMPTS_PER_COMMIT = 100_000
 
 
 @dataclass(frozen=True)
@@ -30,27 +33,28 @@ class Retriever:
     documents: DataFrame
     encoder: Encoder
     k: int = HITS
-    exact: bool = True
     cells: VectorCells | None = None
 
     @classmethod
     def of_index(cls, spark: SparkSession, location: str, encoder: Encoder) -> "Retriever":
-        """Search a stored index, whose documents are identified by ``doc_key``. Compact it first if it has copies."""
+        """Search a stored index, with the ids of ``sources.index.keyed_documents``."""
         index = Store(spark, location)
         require_encoder(index, encoder.describe())
         return cls(keyed_documents(index).select("doc_id", "text", "vector", "category"), encoder)
 
     def approximate(self, cells: VectorCells | None = None) -> "Retriever":
-        """A retriever that takes many questions through cells: stored ones of these documents, or else new ones."""
-        return replace(self, exact=False, cells=cells)
+        """A retriever that searches through cells: stored ones of these documents, or else ones built now, once."""
+        return replace(self, cells=cells or search_index(self._searchable(), self.k))
+
+    def _searchable(self) -> DataFrame:
+        return usable(self.documents.select("doc_id", "vector"), self.encoder.dims)
 
     def hits(self, questions: DataFrame) -> DataFrame:
         """Materialized ``(query_id, rank, doc_id, score)``; none for a question without a known word."""
         embedded = usable(self.encoder.embed(questions.select("query_id", "question"), "question"), self.encoder.dims)
-        searchable = usable(self.documents.select("doc_id", "vector"), self.encoder.dims)
-        if self.exact:
-            return materialize(nearest(embedded, searchable, self.k).select(*HIT_COLUMNS))
-        return approximate_nearest(embedded, searchable, self.k, cells=self.cells)
+        if self.cells:
+            return nearest_in_cells(embedded, self.cells, self.k)
+        return materialize(nearest(embedded, self._searchable(), self.k).select(*HIT_COLUMNS))
 
     def prompts(self, questions: DataFrame, template: str = ANSWER_PROMPT) -> DataFrame:
         """Add ``doc_ids``, ``context`` and ``prompt`` to every question. The questions are read twice."""
@@ -68,17 +72,25 @@ def answer_questions(questions: DataFrame, retriever: Retriever, generator: Gene
     return publish(location, ANSWERS, answer(questions, retriever, generator))
 
 
-def complete_prompts(prompts: DataFrame, generator: Generator, location: str) -> DataFrame:
+def complete_prompts(
+    prompts: DataFrame, generator: Generator, location: str, prompts_per_commit: int = PROMPTS_PER_COMMIT
+) -> DataFrame:
     """Add the stored ``answer`` or ``error`` to rows of ``(query_id, prompt)``.
 
-    Each distinct prompt is sent once. A rerun sends only the prompts that are new or failed before.
+    Each distinct prompt is sent once. Completions are committed about ``prompts_per_commit`` at a time, so a
+    stop loses no more calls than that, and a rerun sends only the prompts that are new or failed before.
     """
     store = Store(prompts.sparkSession, location)
     keyed = materialize(prompts.withColumn("prompt_key", doc_key("prompt")))
     done = store.read(COMPLETIONS, "prompt_key STRING, answer STRING").where(F.col("answer").isNotNull())
-    pending = keyed.select("prompt_key", "prompt").dropDuplicates(["prompt_key"]).join(done, "prompt_key", "left_anti")
-    completions = generate_answers(partition_by(pending, "prompt_key"), generator).drop("prompt")
-    store.upsert(COMPLETIONS, completions, ["prompt_key"])
-    store.merge_small_folders()
-    store.commit()
+    distinct = keyed.select("prompt_key", "prompt").dropDuplicates(["prompt_key"])
+    drawn = distinct.join(done, "prompt_key", "left_anti").withColumn("draw", uniform_draw("prompt_key"))
+    pending = materialize(drawn.sortWithinPartitions("draw"))
+    portions = max(1, math.ceil(pending.count() / prompts_per_commit))
+    for number in range(portions):
+        portion = pending.where((F.col("draw") > number / portions) & (F.col("draw") <= (number + 1) / portions))
+        completions = generate_answers(partition_by(portion, "prompt_key"), generator).drop("prompt", "draw")
+        store.upsert(COMPLETIONS, completions, ["prompt_key"])
+        store.merge_small_folders()
+        store.commit()
     return join_salted(keyed, store.read(COMPLETIONS), ["prompt_key"], ["query_id"]).drop("prompt_key")

@@ -10,7 +10,7 @@ from articleflow.operators.backlog import PAGE_SIZE, continue_backlog, page_back
 from articleflow.operators.envelopes import STATUS_DRAINED, check_envelopes, envelope, pack_envelopes, parse_envelopes
 from articleflow.operators.feeds import atom_payloads, news_payloads
 from articleflow.operators.messages import undeliverable
-from articleflow.operators.polling import POLL_ORDER, assign_search_terms, gate_daily, number_polls
+from articleflow.operators.polling import POLL_ORDER, assign_search_terms, gate_daily, number_polls, with_parameters
 from articleflow.scaling.scratch import cached, materialize
 from articleflow.scaling.skew import partition_by
 from articleflow.schemas import ARTICLE_COLUMNS, JSON_ARTICLE, TABLES
@@ -35,7 +35,7 @@ def poll_feeds(polls: DataFrame, terms: DataFrame, transport: Transport | None =
     Adds the columns of ``feed_fetches``, and ``error``. Write the result to keep it.
     """
     is_atom = F.col("feed_kind") == "atom"
-    address = F.when(is_atom, F.concat_ws("?", "url", "request")).otherwise(F.col("url"))
+    address = F.when(is_atom, with_parameters(F.col("url"), F.col("request"))).otherwise(F.col("url"))
     requests = assign_search_terms(polls, terms).withColumns({"url": address, "term": F.when(is_atom, F.col("term"))})
     fetched = fetch_feeds(partition_by(requests.drop("term_id", "request"), "feed_id", "tick"), transport)
     started = F.lit(datetime.now(timezone.utc))

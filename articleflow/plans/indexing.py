@@ -1,7 +1,7 @@
 """Building and maintaining the search index. Each job publishes one new version, or none if it stops.
 
-The jobs that rewrite the index take the documents to start from. These are usually its own, from
-``sources.index.read_documents``, but may be any table in the shape of ``article_index``.
+The jobs that rewrite the index take it opened, and the documents to start from. These are usually its own,
+but may be any table in the shape of ``article_index``. Compacting and relabelling keep what a stream adds meanwhile.
 """
 
 from collections.abc import Sequence
@@ -31,7 +31,14 @@ from articleflow.scaling.scratch import cached, materialize
 from articleflow.scaling.skew import partition_by
 from articleflow.schemas import DIMS
 from articleflow.sources.connectors import read_exported
-from articleflow.sources.index import DOCUMENTS, QUARANTINE, open_index, require_encoder
+from articleflow.sources.index import (
+    DOCUMENTS,
+    QUARANTINE,
+    keyed_documents,
+    open_index,
+    require_encoder,
+    with_search_ids,
+)
 from articleflow.sources.store import Store
 
 LATEST = "latest"
@@ -42,9 +49,10 @@ MEMBERS = "members"
 
 
 def load_documents(documents: DataFrame, location: str) -> DataFrame:
-    """Add documents that were enriched elsewhere, as they are. Misfits are flagged but kept."""
+    """Add documents that were enriched elsewhere, as they are, unless they were before. Misfits are flagged."""
     index = open_index(documents.sparkSession, location)
-    index.append(DOCUMENTS, to_index_documents(documents, index.properties["dims"]))
+    loaded = to_index_documents(documents, index.properties["dims"])
+    index.append(DOCUMENTS, loaded.join(index.read(DOCUMENTS), ["doc_key", "doc_id"], "left_anti"))
     index.commit()
     return index.read(DOCUMENTS)
 
@@ -78,20 +86,20 @@ def merge_new_articles(records: DataFrame, enricher: Enricher, location: str) ->
     return index.read(DOCUMENTS)
 
 
-def compact_index(documents: DataFrame, location: str) -> DataFrame:
+def compact_index(documents: DataFrame, index: Store) -> DataFrame:
     """Rewrite the index with the earliest document of each text. Returns it with the copies ``removed``."""
-    return _rewrite(compact_documents(documents), location, ["removed"])
+    return _rewrite(compact_documents(documents), index, ["removed"])
 
 
-def reembed_index(documents: DataFrame, encoder: Encoder, location: str) -> DataFrame:
+def reembed_index(documents: DataFrame, encoder: Encoder, index: Store) -> DataFrame:
     """Rewrite the index with this encoder's vectors, and record it. Returns it with ``outcome`` and ``similarity``."""
     renewed = reembed(documents, encoder)
-    return _rewrite(renewed, location, ["outcome", "similarity"], encoder=encoder.describe(), dims=encoder.dims)
+    return _rewrite(renewed, index, ["outcome", "similarity"], encoder=encoder.describe(), dims=encoder.dims)
 
 
-def relabel_index(documents: DataFrame, encoder: Encoder, classifier: Classifier, location: str) -> DataFrame:
+def relabel_index(documents: DataFrame, encoder: Encoder, classifier: Classifier, index: Store) -> DataFrame:
     """Rewrite the index with this classifier's categories. Returns it with each ``old_category``."""
-    return _rewrite(relabel(documents, encoder, classifier), location, ["old_category"])
+    return _rewrite(relabel(documents, encoder, classifier), index, ["old_category"])
 
 
 def export_index(documents: DataFrame, location: str, dims: int = DIMS) -> DataFrame:
@@ -126,37 +134,61 @@ def load_word_index(store: Store) -> WordIndex:
     return WordIndex(store.read(POSTINGS), store.read(FIELD_TOTALS))
 
 
-def store_vector_cells(documents: DataFrame, location: str, dims: int = DIMS) -> VectorCells:
+def store_vector_cells(documents: DataFrame, location: str, dims: int = DIMS, **properties) -> VectorCells:
     """Store cell centres and each searchable document's cell, for approximate search."""
     store = Store(documents.sparkSession, location)
     with cached(packed(usable(documents.select("doc_id", "vector"), dims))) as searchable:
         cells = build_cells(searchable, settle=True)
         store.replace(CENTRES, cells.centre_table().coalesce(1))
         members = store.replace(MEMBERS, cells.members.sortWithinPartitions("cell"))
-    store.commit()
+    store.commit(**properties)
     return VectorCells(cells.centres, members)
 
 
-def update_vector_cells(documents: DataFrame, location: str, dims: int = DIMS) -> VectorCells:
-    """Put the documents that the stored cells lack into their closest cell. The centres stay as they are."""
+def update_vector_cells(
+    documents: DataFrame, location: str, dims: int = DIMS, withdrawn: DataFrame | None = None, **properties
+) -> VectorCells:
+    """Put the documents that the stored cells lack into their closest cell, and take out any ``withdrawn`` ids.
+
+    The centres stay as they are. Without any, the cells are built from these documents.
+    """
     store = Store(documents.sparkSession, location)
     if not store.exists or store.read(CENTRES).isEmpty():
-        return store_vector_cells(documents, location, dims)
+        return store_vector_cells(documents, location, dims, **properties)
     cells = load_vector_cells(store)
+    if withdrawn is not None and not withdrawn.isEmpty():
+        store.replace(MEMBERS, store.read(MEMBERS).join(withdrawn, "doc_id", "left_anti").sortWithinPartitions("cell"))
     # The new ids are found first, so that the vectors of the other documents are not shuffled.
     new_ids = materialize(documents.select("doc_id").join(cells.members, "doc_id", "left_anti"))
     arrivals = usable(documents.select("doc_id", "vector").join(new_ids, "doc_id", "left_semi"), dims)
     store.append(MEMBERS, cells.place(packed(arrivals)).sortWithinPartitions("cell"))
     store.merge_small_folders()
-    store.commit()
+    store.commit(**properties)
     return VectorCells(cells.centres, store.read(MEMBERS))
 
 
 def load_vector_cells(store: Store) -> VectorCells:
-    """The stored cells. Documents that were indexed since are missing until ``update_vector_cells`` has run."""
+    """The stored cells, as they were last written."""
     return VectorCells.from_tables(store.read(CENTRES), store.read(MEMBERS).drop("similarity"))
 
 
+def current_cells(index: Store, location: str, rebuild: bool = False) -> VectorCells:
+    """The cells of a stored index, first brought up to date with whatever it has gained and lost.
+
+    They are built anew if there are none, if the index has another encoder by now, or on request.
+    """
+    known, dims = Store(index.spark, location).properties, index.properties["dims"]
+    state = {"encoder": index.properties.get("encoder"), "index_contents": index.contents(DOCUMENTS)}
+    is_usable = not rebuild and "index_contents" in known and known["encoder"] == state["encoder"]
+    changes = index.changes(DOCUMENTS, known["index_contents"]) if is_usable else None
+    if changes is None:
+        store_vector_cells(keyed_documents(index), location, dims, **state)
+    elif known != state:
+        gained, lost = map(with_search_ids, changes)
+        update_vector_cells(gained, location, dims, lost.select("doc_id").join(gained, "doc_id", "left_anti"), **state)
+    return load_vector_cells(Store(index.spark, location))
+
+
 def _earliest_articles(records: DataFrame) -> DataFrame:
     return partition_by(dedup_articles(deliveries(records)), "doc_key")
 
@@ -169,10 +201,8 @@ def _publish_checked(index: Store, documents: DataFrame, **properties) -> DataFr
     return index.read(DOCUMENTS).unionByName(index.read(QUARANTINE))
 
 
-def _rewrite(documents: DataFrame, location: str, remarks: Sequence[str], **properties) -> DataFrame:
-    index = open_index(documents.sparkSession, location)
-    index.properties |= properties
-    stored = to_index_documents(documents, index.properties["dims"], remarks)
+def _rewrite(documents: DataFrame, index: Store, remarks: Sequence[str], **properties) -> DataFrame:
+    stored = to_index_documents(documents, (index.properties | properties)["dims"], remarks)
     written = index.replace(DOCUMENTS, stored, remarks=remarks)
-    index.commit()
+    index.commit(tidy=not properties, **properties)
     return written

@@ -7,7 +7,7 @@ from articleflow.operators import labels
 from articleflow.operators.classifier import evaluate
 from articleflow.plans import training
 from articleflow.plans.indexing import relabel_index
-from articleflow.queries.inputs import classifier, documents, encoder
+from articleflow.queries.inputs import classifier, documents, encoder, new_index
 from articleflow.scaling.scratch import new_location
 from articleflow.scaling.skew import fill_cores
 from articleflow.sources.tables import read_table
@@ -87,5 +87,5 @@ def retrain_and_relabel_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the whole corpus and rewrite the index; each document's category before and after."""
     model = encoder(spark, data_dir)
     retrained = training.retrain_classifier(_corpus(spark, data_dir), model, new_location(spark, "model"))
-    relabeled = relabel_index(documents(spark, data_dir), model, retrained, new_location(spark, "index"))
+    relabeled = relabel_index(documents(spark, data_dir), model, retrained, new_index(spark))
     return relabeled.select("doc_id", "old_category", F.col("category").alias("new_category"))

@@ -1,18 +1,24 @@
 """Creating, filling and maintaining the search index."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articleflow.operators.documents import origin_id
 from articleflow.operators.messages import deliveries
 from articleflow.operators.revisions import describe_changes
+from articleflow.operators.vector_search import usable
 from articleflow.plans import indexing
-from articleflow.queries.inputs import documents, encoder, enricher, records, source_name, word_index
+from articleflow.queries.inputs import documents, encoder, enricher, new_index, records, source_name, word_index
 from articleflow.scaling.scratch import new_location
 from articleflow.scaling.skew import fill_cores, with_group_size
 from articleflow.sources.index import describe_mapping, ensure_index
+from articleflow.sources.mapping import export_mapping
 from articleflow.sources.store import Store
 
+CELLS_BUILT_AT = datetime(2025, 3, 17, tzinfo=timezone.utc)
+
 
 def create_index_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an index, fill it, create it again to no effect, and describe its stored mapping.
@@ -81,14 +87,14 @@ def upsert_articles_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index rewritten without the copies that replays left in it; the earliest document of each text stays."""
-    compacted = indexing.compact_index(documents(spark, data_dir), new_location(spark, "index"))
+    compacted = indexing.compact_index(documents(spark, data_dir), new_index(spark))
     return compacted.select("doc_key", "doc_id", "kafka_timestamp", "url", "category", "removed")
 
 
 def reembed_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index rewritten with the encoder that questions use, and how far off each stored vector was."""
     stored = fill_cores(documents(spark, data_dir))
-    renewed = indexing.reembed_index(stored, encoder(spark, data_dir), new_location(spark, "index"))
+    renewed = indexing.reembed_index(stored, encoder(spark, data_dir), new_index(spark))
     return renewed.select("doc_id", "vector", "outcome", "similarity")
 
 
@@ -121,3 +127,22 @@ def build_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     members = indexing.store_vector_cells(documents(spark, data_dir), new_location(spark, "cells")).members
     return with_group_size(members, ["cell"], "cell_size").select("doc_id", "cell", "cell_size", "similarity")
+
+
+def update_vector_cells(spark: SparkSession, data_dir: str, built_at: datetime = CELLS_BUILT_AT) -> DataFrame:
+    """The stored cells after the documents that arrived since they were built have joined their closest one.
+
+    The centres do not move, so searches follow a growing index without a rebuild. ``action`` tells the added
+    documents from those that were kept. If nothing had arrived by ``built_at``, all are grouped at once.
+    """
+    indexed, location = documents(spark, data_dir), new_location(spark, "cells")
+    early = usable(indexed.where(F.col("kafka_timestamp") < F.lit(built_at)))
+    first = indexing.store_vector_cells(indexed if early.isEmpty() else early, location).members
+    members = with_group_size(indexing.update_vector_cells(indexed, location).members, ["cell"], "cell_size")
+    marked = members.join(first.select("doc_id", F.lit("kept").alias("action")), "doc_id", "left")
+    return marked.fillna({"action": "added"}).select("doc_id", "action", "cell", "cell_size", "similarity")
+
+
+def export_index_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the mapping that an external search engine needs, and count the documents that break each field."""
+    return export_mapping(documents(spark, data_dir), f"{new_location(spark, 'mapping')}/mapping.json")

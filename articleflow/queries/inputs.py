@@ -14,7 +14,9 @@ from articleflow.plans.answering import Retriever
 from articleflow.plans.indexing import store_word_index
 from articleflow.scaling.scratch import new_location
 from articleflow.scaling.skew import fill_cores
+from articleflow.sources.index import open_index
 from articleflow.sources.models import load_encoder, load_enricher
+from articleflow.sources.store import Store
 from articleflow.sources.tables import read_table, table_location
 
 
@@ -51,6 +53,10 @@ def searchable(spark: SparkSession, data_dir: str, *columns: Column | str) -> Da
     return usable(documents(spark, data_dir).select("doc_id", "vector", *columns))
 
 
+def new_index(spark: SparkSession) -> Store:
+    return open_index(spark, new_location(spark, "index"))
+
+
 def word_index(spark: SparkSession, data_dir: str) -> WordIndex:
     """The documents' inverted index, built and stored now."""
     return store_word_index(fill_cores(documents(spark, data_dir)), new_location(spark, "postings"))

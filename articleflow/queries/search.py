@@ -8,7 +8,7 @@ from articleflow.functions.dates import SECOND, micros, utc_week
 from articleflow.functions.expressions import floor_div
 from articleflow.functions.text import doc_key
 from articleflow.operators import text_search
-from articleflow.operators.approximate_search import approximate_nearest, measure_recall
+from articleflow.operators.approximate_search import measure_recall, nearest_in_cells, search_index
 from articleflow.operators.chat import USER
 from articleflow.operators.filters import FILTER_CONDITIONS, apply_filters, filter_fields
 from articleflow.operators.index_reports import retrieval_shares
@@ -55,7 +55,7 @@ def filtered_nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The filters apply before the ranking, so a narrow one still gets its three hits.
     """
-    candidates = searchable(spark, data_dir, *filter_fields())
+    candidates = searchable(spark, data_dir, *filter_fields(documents(spark, data_dir)))
     hits = nearest(embedded_questions(spark, data_dir), candidates, HITS, FILTER_CONDITIONS)
     return hits.select(request_id(), "rank", "doc_id", "score")
 
@@ -74,7 +74,7 @@ def nearest_documents_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three close documents for every question in the chat log.
 
-    A large log is searched through vector cells, so that not all pairs are compared; a small one exactly.
+    Each question is compared only with the documents of its closest vector cells.
     """
     hits = retriever(spark, data_dir).approximate().hits(chat_questions(spark, data_dir))
     return hits.withColumnRenamed("query_id", "message_id")
@@ -84,7 +84,8 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three close documents with another text for every searchable document, by approximate search."""
     keyed = searchable(spark, data_dir, doc_key("text").alias("doc_key"))
     other_text = [Condition("doc_key", "!=", "doc_key")]
-    hits = approximate_nearest(keyed.withColumnRenamed("doc_id", "query_id"), keyed, HITS, other_text)
+    cells = search_index(keyed, HITS, other_text)
+    hits = nearest_in_cells(keyed.withColumnRenamed("doc_id", "query_id"), cells, HITS, other_text)
     return hits.toDF("doc_id", "rank", "related_doc_id", "score")
 
 

@@ -17,12 +17,12 @@ from articleflow.queries.inputs import (
     source_name,
 )
 from articleflow.scaling.scratch import new_location
-from articleflow.sources.connectors import open_connector, read_exported
+from articleflow.sources.connectors import read_exported
 from articleflow.sources.index import DOCUMENTS
 from articleflow.sources.store import Store
 from articleflow.sources.tables import stream_table, table_location
 from articleflow.sources.topic import FolderTopic
-from articleflow.streaming import chat, dashboards, enrichment, horizon, matching
+from articleflow.streaming import chat, dashboards, enrichment, horizon, index_dashboard, matching
 
 
 def _run(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs) -> str:
@@ -63,14 +63,29 @@ def enrich_stream_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_stream_to_connector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that the enrichment stream hands to an external search engine, here a folder of JSON lines.
+    """The documents that the enrichment stream hands to an external search engine, here stored as JSON lines.
 
-    Documents that break the mapping are held back, since the engine would refuse them.
+    Documents that break the mapping are quarantined instead, since the engine would refuse them.
     """
-    folder, checkpoint = new_location(spark, "documents"), new_location(spark, "checkpoint")
+    store = Store(spark, _run(spark, enrichment.enrich_to_connector, _topic(spark, data_dir), enricher(spark, data_dir)))
+    exported = read_exported(spark, store.folders(DOCUMENTS))
+    return exported.select("doc_key", "text", "vector", "category", "unique_keywords")
+
+
+def live_index_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's documents, share and ten top keywords, kept by a stream that follows the index as it grows."""
+    index, location, checkpoint = (new_location(spark, name) for name in ("index", "dashboard", "checkpoint"))
     records, models = _topic(spark, data_dir), enricher(spark, data_dir)
-    enrichment.enrich_to_connector(records, models, open_connector(folder), checkpoint).awaitTermination()
-    return read_exported(spark, [folder]).select("doc_key", "text", "vector", "category", "unique_keywords")
+    writing = enrichment.enrich_stream(records, models, index, new_location(spark, "checkpoint"))
+    following = index_dashboard.follow_index(spark, index, location, checkpoint, every="500 milliseconds")
+    try:
+        writing.awaitTermination()
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    # A poll that began just before the last commit may have found nothing; this takes up whatever it missed.
+    index_dashboard.follow_index(spark, index, location, checkpoint).awaitTermination()
+    return Store(spark, location).read(index_dashboard.DASHBOARD)
 
 
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,9 @@ def dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = messages.deliveries(records(spark, data_dir), ["url", "source", "title"]).select(
         "doc_key", "text", "record_id", "kafka_timestamp", "url", source_name(), "title"
     )
-    earliest = messages.dedup_articles(articles, F.count_distinct("record_id").alias("deliveries"))
-    return earliest.select(*articles.columns, "deliveries")
+    # Counting in the same aggregate would shuffle a text with every record of it.
+    counts = articles.groupBy("doc_key").agg(F.count_distinct("record_id").alias("deliveries"))
+    return messages.dedup_articles(articles).join(counts, "doc_key")
 
 
 def attach_enrichments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,6 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def pin_bounded(rows: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """``collect_bounded`` as a DataFrame, which can be used many times without being computed again."""
-    return rows.sparkSession.createDataFrame(collect_bounded(rows, max_rows, what), rows.schema)
-
-
 def try_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
     """The rows as a join side that will be broadcast, or ``None`` if they are too many or too large for that."""
     table = collect_if_small(rows, max_rows)

@@ -39,10 +39,12 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner join with a lookup that is usually small: by broadcast if it proves so, else ``join_salted``."""
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join with a lookup that is usually small: by broadcast if it proves so, else ``join_salted``."""
     small = try_broadcast(lookup)
-    return join_salted(rows, lookup, keys, spread_by) if small is None else rows.join(small, list(keys))
+    return join_salted(rows, lookup, keys, spread_by, how) if small is None else rows.join(small, list(keys), how)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, hot_keys: int = BROADCAST_ROWS) -> DataFrame:
@@ -72,32 +74,22 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return grouped.select("*", "_first.*").drop("_first")
 
 
-def drop_local_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key in each Arrow batch.
+def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``dropDuplicates`` for a stream, after the same step within each Arrow batch.
 
-    Streaming ``dropDuplicates`` has no map-side step, so without this every copy of a flooding
-    text would be shuffled to the one task that holds its state.
+    The streaming operator has no map-side step, so without this every copy of a flooding text would be
+    shuffled to the one task that holds its state.
     """
+    return drop_local_repeats(stream, keys).dropDuplicates(list(keys))
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
-    return rows.mapInArrow(first_of_each, rows.schema)
 
+def drop_local_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch."""
 
-def gather_local_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Within each Arrow batch, one row per key, with the distinct rows' other columns as parallel arrays.
-
-    Costly work on a key then runs once per batch instead of once per row, and nothing is shuffled.
-    """
-    keys, others = list(keys), [name for name in rows.columns if name not in keys]
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = pa.table(batch).group_by(keys + others, use_threads=False).aggregate([])
-            gathered = distinct.group_by(keys, use_threads=False).aggregate([(name, "list") for name in others])
-            yield from gathered.rename_columns(keys + others).to_batches()
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(gather, rows.select(*keys, *(F.array(name).alias(name) for name in others)).schema)
+    return rows.mapInArrow(keep_first, rows.schema)

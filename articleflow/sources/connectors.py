@@ -4,15 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from articleflow.functions.payloads import EXPLICIT_JSON
 from articleflow.schemas import EXPORT_KEYS, INDEX_COLUMNS
 
 
 @dataclass(frozen=True)
 class Connector:
-    """Any Spark streaming sink, by its format name and options. Its jar must be on the class path."""
+    """Any Spark sink, by its format name and options. Its jar must be on the class path."""
 
     format: str
     options: Mapping[str, str]
@@ -22,16 +20,16 @@ class Connector:
         """Documents are written under their ``doc_key``, so a replayed micro-batch adds no copies."""
         return cls("es", {"es.nodes": nodes, "es.resource": index, "es.mapping.id": "doc_key"})
 
-    def writer(self, documents: DataFrame) -> DataStreamWriter:
-        return documents.writeStream.format(self.format).options(**self.options)
+    def write(self, documents: DataFrame) -> None:
+        documents.write.format(self.format).options(**self.options).mode("append").save()
 
 
 def open_connector(address: str) -> Connector:
-    """``es://host:port[,host:port]/index`` is an Elasticsearch index; anything else is a folder for JSON lines."""
-    if address.startswith("es://"):
-        nodes, _, index = address.removeprefix("es://").partition("/")
-        return Connector.elasticsearch(nodes, index)
-    return Connector("json", {"path": address, **EXPLICIT_JSON})
+    """The Elasticsearch index at ``es://host:port[,host:port]/index``."""
+    if not address.startswith("es://"):
+        raise ValueError(f"Not the address of a search engine: {address}")
+    nodes, _, index = address.removeprefix("es://").partition("/")
+    return Connector.elasticsearch(nodes, index)
 
 
 def read_exported(spark: SparkSession, folders: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Saving and loading the models that enrichment needs."""
 
 from functools import partial
+from itertools import chain, islice, repeat
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.feature import StringIndexerModel
@@ -20,12 +21,12 @@ UNITS = "units"
 LABELS = "labels"
 
 
-def save_classifier(location: str, classifier: Classifier, dictionary: DataFrame, encoder: Encoder) -> None:
+def save_classifier(location: str, classifier: Classifier, dictionary: DataFrame, encoder: Encoder | None) -> None:
     """Publish a classifier, its label dictionary and its encoder's settings together, in place of older ones."""
     store = Store(dictionary.sparkSession, location)
     store.replace(UNITS, classifier.to_units(store.spark))
     store.replace(LABELS, dictionary)
-    store.commit(encoder=encoder.describe())
+    store.commit(encoder=encoder and encoder.describe())
 
 
 def load_classifier(spark: SparkSession, location: str, encoder: Encoder) -> Classifier:
@@ -36,12 +37,20 @@ def load_classifier(spark: SparkSession, location: str, encoder: Encoder) -> Cla
     return Classifier.from_units(units)
 
 
-def import_mllib_classifier(spark: SparkSession, network: str, indexer: str, encoder: Encoder, location: str) -> None:
-    """Publish a perceptron and its ``StringIndexerModel``, both saved by MLlib, as a classifier for this encoder."""
+def import_mllib_classifier(
+    spark: SparkSession, network: str, indexer: str, location: str, encoder: Encoder | None = None
+) -> Classifier:
+    """Publish a perceptron and its ``StringIndexerModel``, both saved by MLlib, and return the classifier as stored.
+
+    If the ``encoder`` that it was trained with is named, it refuses any other later.
+    """
     labels = StringIndexerModel.load(indexer).labels
-    classifier = Classifier.from_mllib(MultilayerPerceptronClassificationModel.load(network), labels)
+    model = MultilayerPerceptronClassificationModel.load(network)
+    # Every output stays, so that no prediction changes; one without a label reads as unknown.
+    classifier = Classifier.from_mllib(model, list(islice(chain(labels, repeat(None)), model.getLayers()[-1])))
     dictionary = spark.createDataFrame(list(enumerate(labels)), "label INT, category STRING").coalesce(1)
     save_classifier(location, classifier, dictionary, encoder)
+    return Classifier.from_units(Store(spark, location).read(UNITS))
 
 
 def load_encoder(spark: SparkSession, address: str) -> Encoder:

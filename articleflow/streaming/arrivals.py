@@ -1,16 +1,20 @@
-"""Stored logs of what a stream has seen, from which a micro-batch reads only the days that it touches."""
+"""Stored logs of what a stream has seen, from which a micro-batch reads only the times that it touches."""
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.dates import DAY, micros, time_bucket
-from articleflow.functions.expressions import floor_div
-from articleflow.scaling.bounded import prefilter
+from articleflow.functions.dates import micros, time_bucket
+from articleflow.scaling.bounded import collect_if_small
 from articleflow.sources.store import Store
 
 ARRIVALS = "arrivals"
+SHORTEST_PERIOD = timedelta(minutes=1)
+PUSHED_RANGES = 32
 
 
 def earlier_arrivals(store: Store) -> DataFrame | None:
@@ -21,13 +25,26 @@ def earlier_arrivals(store: Store) -> DataFrame | None:
 def log_arrivals(store: Store, rows: DataFrame) -> DataFrame:
     """Stage rows with a ``time`` and return them as written.
 
-    They are sorted by day, so that Parquet statistics can rule out the other days.
+    They are sorted by that time as a plain number, so that Parquet statistics can rule out other times.
     """
-    by_day = rows.withColumn("day", time_bucket("time", DAY)).sortWithinPartitions("day")
-    return store.append(ARRIVALS, by_day).drop("day")
+    in_order = rows.withColumn("micros", F.unix_micros("time")).sortWithinPartitions("micros")
+    return store.append(ARRIVALS, in_order).drop("micros")
 
 
 def logged_around(log: DataFrame, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-    """At least what was logged on the UTC days within ``margin`` of any of these rows' ``time``."""
-    first, last = (floor_div(F.unix_micros("time") + micros(shift), micros(DAY)) for shift in (-margin, margin))
-    return prefilter(log, rows.select(F.explode(F.sequence(first, last)).alias("day"))).drop("day")
+    """At least what was logged within ``margin`` of any of these rows' ``time``.
+
+    The times are covered by a few ranges that reach the scan. The widest gaps stay open, so one very late
+    row costs only its own surroundings.
+    """
+    time, period = F.unix_micros("time"), time_bucket("time", max(margin, SHORTEST_PERIOD))
+    periods = collect_if_small(rows.groupBy(period).agg(F.min(time).alias("first"), F.max(time).alias("last")))
+    if periods is None:
+        return log.drop("micros")
+    if not len(periods):
+        return log.drop("micros").limit(0)
+    firsts, lasts = np.sort(periods["first"]) - micros(margin), np.sort(periods["last"]) + micros(margin)
+    gaps = firsts[1:] - lasts[:-1]
+    widest = np.sort(np.argsort(-gaps)[: min(PUSHED_RANGES - 1, np.count_nonzero(gaps > 0))])
+    ranges = zip(firsts[[0, *widest + 1]].tolist(), lasts[[*widest, -1]].tolist())
+    return log.where(reduce(operator.or_, (F.col("micros").between(*ends) for ends in ranges))).drop("micros")

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from articleflow.operators.answers import Generator
-from articleflow.operators.chat import as_questions, chat_sessions
+from articleflow.operators.chat import as_questions, chat_sessions, summarize_segments
 from articleflow.plans.answering import Retriever, answer
+from articleflow.scaling.bounded import prefilter
 from articleflow.scaling.scratch import materialize
-from articleflow.scaling.skew import drop_local_repeats
+from articleflow.scaling.skew import first_of_each
 from articleflow.sources.store import Store
 from articleflow.streaming.runner import run_into_store
 
 REPLIES = "replies"
+SEGMENTS = "segments"
 SESSIONS = "sessions"
 
 
@@ -29,7 +31,7 @@ def answer_chat(
 
     ``current_retriever`` is asked for each micro-batch, so it can follow an index that keeps growing.
     """
-    asked = drop_local_repeats(as_questions(turns), "query_id").dropDuplicates(["query_id"])
+    asked = first_of_each(as_questions(turns), ["query_id"])
 
     def reply(questions: DataFrame, store: Store) -> None:
         replies = answer(materialize(questions, store.spark), current_retriever(), generator)
@@ -39,9 +41,16 @@ def answer_chat(
 
 
 def track_sessions(turns: DataFrame, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep table ``sessions`` current by upserting each conversation that a micro-batch changes."""
+    """Keep table ``sessions`` current by upserting each conversation that a micro-batch changes.
 
-    def update_sessions(changed: DataFrame, store: Store) -> None:
-        store.upsert(SESSIONS, changed, ["conv_id"])
+    The stream's state has one row per segment of a conversation, so a new message re-sorts only its neighbours.
+    """
+
+    def update_sessions(batch: DataFrame, store: Store) -> None:
+        changed = materialize(batch, store.spark)
+        store.upsert(SEGMENTS, changed.sortWithinPartitions("conv_id"), ["conv_id", "segment"])
+        conversations = changed.select("conv_id").distinct()
+        segments = prefilter(store.read(SEGMENTS), conversations).join(conversations, "conv_id", "left_semi")
+        store.upsert(SESSIONS, chat_sessions(segments), ["conv_id"])
 
-    return run_into_store(chat_sessions(turns), update_sessions, location, checkpoint, every, "update")
+    return run_into_store(summarize_segments(turns), update_sessions, location, checkpoint, every, "update")

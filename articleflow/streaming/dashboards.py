@@ -17,7 +17,9 @@ from articleflow.operators.embedding import Encoder
 from articleflow.operators.keyword_reports import keyword_rows, rank_keywords
 from articleflow.operators.messages import deliveries
 from articleflow.operators.vector_search import HITS, nearest, rank_hits, usable
-from articleflow.scaling.skew import gather_local_repeats, partition_by
+from articleflow.scaling.bounded import prefilter
+from articleflow.scaling.scratch import materialize
+from articleflow.scaling.skew import drop_local_repeats, partition_by
 from articleflow.sources.store import Store
 from articleflow.streaming.runner import run_into_store
 
@@ -43,29 +45,29 @@ def count_categories(
     """Keep table ``counts`` current: ``deliveries`` and distinct ``articles`` per UTC hour and category.
 
     Each record states two facts about its hour: that it was delivered, and that its text came. One
-    deduplication of the facts serves both counts, and no text is shuffled.
+    deduplication of the facts serves both counts. Each micro-batch then classifies its distinct texts
+    as a plain table, so any encoder will do, and adds its new facts to the stored counts.
     """
 
-    def fact(hour: Column, subject: Column, is_text: bool) -> Column:
-        named = subject.cast("string").alias("subject")
-        return F.struct(hour.alias("hour_start"), named, F.lit(is_text).alias("is_text"))
-
-    hourly = deliveries(records, []).withColumn("hour", floor_time("kafka_timestamp", HOUR))
-    gathered = gather_local_repeats(hourly.select("doc_key", "text", "record_id", "hour"), ["doc_key", "text"])
-    texts = categorize(gathered, encoder, classifier)
-    delivered = F.zip_with("hour", "record_id", lambda hour, record_id: fact(hour, record_id, False))
-    came = F.transform(F.array_distinct("hour"), lambda hour: fact(hour, F.col("doc_key"), True))
-    counts = (
-        _closing(texts.select("category", F.inline(F.concat(delivered, came))), "hour_start", lateness, HOUR)
-        .dropDuplicates(["hour_start", "subject"])
-        .groupBy("hour_start", "category")
-        .agg(F.count_if(~F.col("is_text")).alias("deliveries"), F.count_if("is_text").alias("articles"))
-    )
-
-    def update_counts(changed: DataFrame, store: Store) -> None:
-        store.upsert(COUNTS, changed, ["hour_start", "category"])
-
-    return run_into_store(counts, update_counts, location, checkpoint, every, "update")
+    def fact(subject: str, is_text: bool) -> Column:
+        return F.struct(F.col(subject).cast("string").alias("subject"), F.lit(is_text).alias("is_text"))
+
+    keys, identity = ["hour_start", "category"], ["hour_start", "subject"]
+    hourly = deliveries(records, []).withColumn("hour_start", floor_time("kafka_timestamp", HOUR))
+    stated = F.inline(F.array(fact("record_id", False), fact("doc_key", True)))
+    facts = drop_local_repeats(hourly.select("hour_start", "text", stated), identity)
+
+    def add_counts(new_facts: DataFrame, store: Store) -> None:
+        tallies = new_facts.groupBy("hour_start", "text").agg(
+            F.count_if(~F.col("is_text")).alias("deliveries"), F.count_if("is_text").alias("articles")
+        )
+        sums = [F.sum(name).alias(name) for name in ("deliveries", "articles")]
+        added = materialize(categorize(tallies, encoder, classifier).groupBy(*keys).agg(*sums), store.spark)
+        earlier = prefilter(store.read(COUNTS, added.schema), added.select("hour_start"))
+        store.upsert(COUNTS, added.unionByName(earlier).groupBy(*keys).agg(*sums), keys)
+
+    distinct = _closing(facts, "hour_start", lateness, HOUR).dropDuplicates(identity)
+    return run_into_store(distinct, add_counts, location, checkpoint, every)
 
 
 def rank_hot_keywords(

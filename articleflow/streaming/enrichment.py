@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from articleflow.functions.dates import is_unreadable_date
+from articleflow.functions.payloads import to_json
 from articleflow.operators.documents import Enricher, absent_from, to_export_shape
 from articleflow.operators.messages import deliveries
 from articleflow.plans.indexing import append_enriched
+from articleflow.scaling.bounded import prefilter
 from articleflow.scaling.scratch import materialize
-from articleflow.scaling.skew import drop_local_repeats, partition_by
+from articleflow.scaling.skew import first_of_each, partition_by
 from articleflow.sources.connectors import Connector
-from articleflow.sources.index import DOCUMENTS, open_index, require_encoder
+from articleflow.sources.index import DOCUMENTS, QUARANTINE, open_index, require_encoder
 from articleflow.sources.models import load_classifier
 from articleflow.sources.store import Store
 from articleflow.streaming.runner import require_own_folder, run_into_store, start, stream_id
 
+FOREIGN_KEYS = "foreign_keys"
+
 
 def first_deliveries(records: DataFrame) -> DataFrame:
     """Each text of a stream of records once, however late. The state is one ``doc_key`` per text."""
-    return drop_local_repeats(deliveries(records), "doc_key").dropDuplicates(["doc_key"])
+    return first_of_each(deliveries(records), ["doc_key"])
 
 
 def dedup_stream(records: DataFrame, location: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -40,25 +45,56 @@ def enrich_stream(
     require_encoder(open_index(spark, location, enricher.encoder.dims), enricher.encoder.describe())
 
     def add_documents(articles: DataFrame, index: Store) -> None:
-        # The stream's state knows every indexed text only while no other job has written to the index.
-        sole_writer = index.properties.get("sole_writer") == {"stream": stream_id(spark), "up_to": index.version}
-        if sole_writer or not index.folders(DOCUMENTS):
-            index.properties["sole_writer"] = {"stream": stream_id(spark), "up_to": index.version + 1}
-        else:
-            articles = partition_by(absent_from(materialize(articles, spark), index.read(DOCUMENTS)), "doc_key")
+        _note_foreign_keys(index)
+        if FOREIGN_KEYS in index.tables:
+            articles = materialize(articles, spark)
+            foreign = prefilter(index.read(FOREIGN_KEYS), articles.select("doc_key"))
+            articles = partition_by(absent_from(articles, foreign), "doc_key")
         append_enriched(index, articles, enricher)
+        index.properties["known_contents"] = {stream_id(spark): index.contents(DOCUMENTS)}
 
     return run_into_store(first_deliveries(records), add_documents, location, checkpoint, every)
 
 
+def _note_foreign_keys(index: Store) -> None:
+    """Stage the keys of the texts that other jobs have added since this stream's last batch.
+
+    The stream's own state knows all other texts, so only these need looking up, and the index is read for them
+    just once. They are sorted, so that a small batch skips most of them. Maintenance adds none.
+    """
+    seen = index.properties.get("known_contents", {}).get(stream_id(index.spark), [])
+    if set(seen) != set(index.contents(DOCUMENTS)):
+        gained, lost = index.changes(DOCUMENTS, seen) or index.changes(DOCUMENTS, [])
+        keys = materialize(gained.select("doc_key").subtract(lost.select("doc_key")))
+        if not keys.isEmpty():
+            index.append(FOREIGN_KEYS, keys.sort("doc_key"))
+
+
 def enrich_to_connector(
-    records: DataFrame, enricher: Enricher, connector: Connector, checkpoint: str, every: str | None = None
+    records: DataFrame,
+    enricher: Enricher,
+    location: str,
+    checkpoint: str,
+    every: str | None = None,
+    connector: Connector | None = None,
 ) -> StreamingQuery:
-    """Feed an external search engine: each text once, in the export shape, if it fits the mapping."""
-    if "path" in connector.options:
-        require_own_folder(records.sparkSession, connector.options["path"], checkpoint)
-    fitting = enricher.enrich(first_deliveries(records)).where(F.col("reject_reason").isNull())
-    return start(connector.writer(to_export_shape(fitting)), checkpoint, every)
+    """Feed an external search engine each text once, in the export shape; without one, table ``documents`` as JSON.
+
+    Documents that break the mapping go to table ``quarantine`` with their reason. A delivery with an unreadable
+    date does not use up its text, so a later sound one is still exported.
+    """
+    dated = deliveries(records).withColumn("bad_date", is_unreadable_date(F.col("published_at")))
+
+    def hand_over(articles: DataFrame, store: Store) -> None:
+        documents, fits = materialize(enricher.enrich(articles), store.spark), F.col("reject_reason").isNull()
+        store.append(QUARANTINE, documents.where(~fits))
+        exported = to_export_shape(documents.where(fits))
+        if connector:
+            connector.write(exported)
+        else:
+            store.append(DOCUMENTS, exported.select(to_json(F.struct("*")).alias("value")), "text")
+
+    return run_into_store(first_of_each(dated, ["doc_key", "bad_date"]), hand_over, location, checkpoint, every)
 
 
 def redeploy_classifier(

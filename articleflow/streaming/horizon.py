@@ -1,7 +1,7 @@
 """Suppressing repeats only while they keep coming, so that the memory of texts stays bounded.
 
 A watermark would bound the state too, but it drops records that come later than it allows. Here
-such a record takes a slower path through the stored runs, and still counts.
+such a record, and no other of its batch, takes a slower path through the stored runs, and still counts.
 """
 
 from datetime import timedelta
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from articleflow.functions.dates import micros
 from articleflow.operators.messages import deliveries
 from articleflow.operators.runs import RUN_SCHEMA, as_runs, merge_runs
+from articleflow.scaling.bounded import prefilter
 from articleflow.scaling.scratch import cached, materialize
 from articleflow.sources.store import Store
 from articleflow.streaming.arrivals import earlier_arrivals, log_arrivals, logged_around
@@ -48,26 +49,31 @@ def dedup_within_horizon(
 
 
 def _log_unseen(batch: DataFrame, store: Store) -> DataFrame:
-    """The batch's records that are not replays, once each."""
-    unseen, log = batch.distinct(), earlier_arrivals(store)
+    """The batch's records that are not replays, once each. The log keeps only their ids and times."""
+    unseen, log = materialize(batch.distinct(), store.spark), earlier_arrivals(store)
     if log is not None:
-        arrived = materialize(unseen, store.spark)
-        unseen = arrived.join(logged_around(log, arrived), "record_id", "left_anti")
-    return log_arrivals(store, unseen)
+        unseen = materialize(unseen.join(logged_around(log, unseen), "record_id", "left_anti"))
+    log_arrivals(store, unseen.select("record_id", "time"))
+    return unseen
+
+
+def _runs_of(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    return prefilter(runs, texts.select("doc_key")).join(texts, "doc_key", "left_semi")
 
 
 def _extend_runs(fresh: DataFrame, store: Store, horizon: timedelta, lateness: timedelta) -> None:
     time, ended = F.unix_micros("time"), F.unix_micros("last_seen")
-    earliest, newest = fresh.agg(F.min(time), F.max(time)).first()
-    forgotten_before = store.properties.get("forgotten_before")
+    newest, forgotten_before = fresh.agg(F.max(time)).first()[0], store.properties.get("forgotten_before")
+    is_late = F.lit(False) if forgotten_before is None else F.min(time) - micros(horizon) < forgotten_before
+    texts, memory = fresh.groupBy("doc_key").agg(is_late.alias("is_late")), store.read(MEMORY, RUN_SCHEMA)
 
-    in_reach = memory = store.read(MEMORY, RUN_SCHEMA)
-    if earliest is not None and forgotten_before is not None and earliest - micros(horizon) < forgotten_before:
-        in_reach = store.read(RUNS).where(ended >= earliest - micros(horizon))
-    touched = in_reach.join(fresh.select("doc_key").distinct(), "doc_key", "left_semi")
+    touched = memory.join(texts.where("NOT is_late"), "doc_key", "left_semi")
+    if not texts.where("is_late").isEmpty():
+        touched = materialize(touched.unionByName(_runs_of(store.read(RUNS), texts.where("is_late"))))
 
     with cached(merge_runs(touched.unionByName(as_runs(fresh)), horizon)) as merged:
-        store.upsert(RUNS, merged, _RUN_KEYS, remove=touched.join(merged, _RUN_KEYS, "left_anti"))
+        absorbed = touched.join(merged, _RUN_KEYS, "left_anti")
+        store.upsert(RUNS, merged.sortWithinPartitions("doc_key"), _RUN_KEYS, remove=absorbed)
         if newest is not None:
             limit = newest - micros(horizon + lateness)
             limit = limit if forgotten_before is None else max(limit, forgotten_before)

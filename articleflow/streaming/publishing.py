@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from articleflow.operators.envelopes import lines_to_records, payloads_to_records
 from articleflow.operators.feeds import all_payloads
 from articleflow.plans.collection import poll_feeds
+from articleflow.scaling.scratch import scratch_scope
 from articleflow.sources.http import Transport
 from articleflow.sources.topic import FolderTopic, Topic
 from articleflow.streaming.runner import require_own_folder, start
@@ -27,8 +28,9 @@ def poll_on_schedule(
     """
 
     def poll(_: DataFrame, tick: int) -> None:
-        fetches = poll_feeds(feeds.withColumn("tick", F.lit(tick).cast("long")), terms, transport)
-        fetches.write.mode("append").parquet(location)
+        with scratch_scope(feeds.sparkSession):
+            fetches = poll_feeds(feeds.withColumn("tick", F.lit(tick).cast("long")), terms, transport)
+            fetches.write.mode("append").parquet(location)
 
     clock = feeds.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start(clock.writeStream.foreachBatch(poll), checkpoint, every)
