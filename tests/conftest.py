@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 
 def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

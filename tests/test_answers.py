@@ -2,16 +2,18 @@
 
 import io
 import json
+import re
 import urllib.request
 
 import pytest
 
 from articleflow.operators.answers import OFF_CONTEXT_FLAG
-from articleflow.operators.chat import chat_history, chat_transcripts
+from articleflow.operators.chat import chat_history, chat_sessions, chat_transcripts, summarize_segments
 from articleflow.plans.answering import complete_prompts
 from articleflow.queries import answering, streams
 from articleflow.sources.external_models import ChatCompletionClient
-from tests.support import document, frame, land, table, tuples, turn, vector
+from articleflow.sources.store import Store
+from tests.support import document, frame, land, plan_of, table, tuples, turn, vector
 
 
 @pytest.fixture
@@ -69,6 +71,20 @@ def test_a_rerun_sends_only_the_prompts_that_failed(spark, tmp_path, refuses_rai
     assert tuples(completed, "query_id", "answer") == [(0, "at 0.0"), (1, "second try"), (2, "at 0.0")]
 
 
+def test_a_stop_keeps_the_completions_that_were_committed(spark, tmp_path, monkeypatch):
+    prompts, commit = frame(spark, "query_id BIGINT, prompt STRING", enumerate("abcdefghijkl")), Store.commit
+
+    def stop(store: Store) -> None:
+        commit(store)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Store, "commit", stop)
+        complete_prompts(prompts, lambda prompt, temperature: "before", str(tmp_path), prompts_per_commit=6)
+    answers = tuples(complete_prompts(prompts, lambda prompt, temperature: "after", str(tmp_path)), "answer")
+    assert len(answers) == 12 and set(answers) == {("before",), ("after",)}
+
+
 def test_a_history_prompt_ends_at_the_latest_question(spark, corpus):
     history = "user: rain\nassistant: \nuser: {sun} %s\n"
     context = "Dry. The sun is out.\n\nCopy\n\nBoth {0} 100%"
@@ -87,6 +103,21 @@ def test_a_long_conversation_stays_whole_and_in_order(spark):
     assert tuples(chat_history(shuffled), "message_id", "n_messages", "history") == expected
 
 
+def test_a_conversation_with_a_third_of_all_messages_is_worked_on_by_segment(spark):
+    roles = ["user" if n % 2 or n % 10 == 0 else "assistant" for n in range(400)]
+    turns = [turn(n, n, role, None) for n, role in enumerate(roles)] + [turn(n, 0, "user", "", n) for n in range(400, 1_200)]
+    histories = chat_history(table(spark, "chat_turns", turns))
+    assert not re.search(r"Window.*collect_list", plan_of(histories))
+    assert re.search(r"hashpartitioning\(conv_id#\d+L, later#", plan_of(histories))
+    expected = [(n + 1,) for n, role in enumerate(roles) if role == "user"]
+    assert tuples(histories.where("conv_id = 1"), "n_messages") == expected and histories.count() == len(expected) + 800
+
+    segments = summarize_segments(table(spark, "chat_turns", turns)).where("conv_id = 1")
+    assert max(tuples(segments, "size")) == (64,)
+    unanswered = sum(pair[0] == "user" and pair[1] != "assistant" for pair in zip(roles, [*roles[1:], None]))
+    assert tuples(chat_sessions(segments), "n_messages", "awaiting_reply", "unanswered") == [(400, True, unanswered)]
+
+
 def test_the_hosted_model_is_asked_with_the_given_temperature(monkeypatch):
     calls = []
 

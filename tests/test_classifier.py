@@ -84,7 +84,7 @@ def test_an_imported_mllib_model_predicts_what_mllib_does(spark, tmp_path):
     indexer.save(f"{tmp_path}/indexer")
 
     encoder = HashingEncoder(4)
-    import_mllib_classifier(spark, f"{tmp_path}/network", f"{tmp_path}/indexer", encoder, f"{tmp_path}/model")
+    import_mllib_classifier(spark, f"{tmp_path}/network", f"{tmp_path}/indexer", f"{tmp_path}/model", encoder)
     imported = load_classifier(spark, f"{tmp_path}/model", encoder)
     probability = F.array_max(vector_to_array("probability")).alias("probability")
     expected = network.transform(features).select("id", F.col("prediction").cast("int"), probability)

@@ -44,6 +44,11 @@ def test_commands_chain_from_feeds_to_answers(spark, run, given, tiny_dir, tmp_p
     assert len(stored) == len(read_rows(tiny_dir, "search_requests"))
     assert all(row["answer"] for row in stored) and any(len(row["doc_ids"]) == 3 for row in stored)
     assert "score" in run("search", questions=given("search_requests"), index=index, encoder=encoder, output=answers)
+    assert "published" in run("search-filters", questions=given("search_requests"), index=index, output=answers)
+    assert "dense_vector" in run("export-mapping", index=index, output=tmp_path / "mapping.json")
+    run("follow-index", index=index, output=tmp_path / "live", checkpoint=tmp_path / "c")
+    run("hot-keywords", documents=index, output=tmp_path / "live", checkpoint=tmp_path / "d")
+    assert all(Store(spark, f"{tmp_path}/live").read(table).count() for table in ("dashboard", "ranking"))
     assert "already there" in run("create-index", index=index)
     assert "keyword" in run("report-index", report="keywords", index=index)
     assert "wasted_share" in run("report-topic", report="duplicates", topic=topic)

@@ -8,6 +8,7 @@ import urllib.request
 import pytest
 from pyspark.sql import functions as F
 
+from articleflow.operators.delivery_reports import late_arrivals
 from articleflow.operators.envelopes import lines_to_records
 from articleflow.operators.messages import deliveries
 from articleflow.plans.collection import QUARANTINE, audit_envelopes
@@ -35,6 +36,14 @@ def test_envelope_files_are_checked_and_malformed_lines_kept(spark, tmp_path):
     assert tuples(Store(spark, f"{tmp_path}/audit").read(QUARANTINE)) == [(' {"a',)]
 
 
+def test_equal_lines_of_a_file_are_separate_deliveries_in_no_known_order(spark, tmp_path):
+    (tmp_path / "lines.json").write_text('{"articles": [{"content": "again"}]}\n' * 3)
+    records = lines_to_records(read_envelope_lines(spark, str(tmp_path)))
+    assert len(set(tuples(records, "record_id"))) == 3 and tuples(records, "record_id") == tuples(records, "record_id")
+    with pytest.raises(ValueError, match="order of arrival"):
+        late_arrivals(records)
+
+
 def test_records_survive_the_mapping_to_kafka_rows_and_back(spark):
     topic = open_topic("kafka://one.example:9092,two.example:9092/articles")
     options = topic.read_options()
@@ -62,3 +71,15 @@ def test_an_error_page_is_a_response_and_only_http_is_fetched(monkeypatch):
     assert HttpGet()({"url": "https://feed.example", "timeout_ms": 5_000}) == (503, "é 5.0")
     with pytest.raises(ValueError, match="Not an HTTP address"):
         HttpGet()({"url": "file:///feed.xml", "timeout_ms": 5_000})
+
+
+def test_a_host_s_headers_go_to_that_host_alone(monkeypatch):
+    def echo(call, timeout):
+        sent = f"{call.unredirected_hdrs} {call.headers}".encode()
+        raise urllib.error.HTTPError(call.full_url, 200, "ok", email.message_from_string(""), io.BytesIO(sent))
+
+    monkeypatch.setattr(urllib.request, "urlopen", echo)
+    # The key is made up for this test.
+    transport = HttpGet({"news.example": {"Key": "made-up"}})
+    assert transport({"url": "HTTPS://News.example:8443/a", "timeout_ms": 1}) == (200, "{'Key': 'made-up'} {}")
+    assert transport({"url": "https://other.example/news.example", "timeout_ms": 1}) == (200, "{} {}")

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from articleflow.functions import dates, payloads, text, vectors
+from articleflow.operators.polling import with_parameters
 from tests.support import frame, tuples, vector
 
 
@@ -24,9 +25,12 @@ def utc(*parts: int) -> datetime:
 def test_only_one_whole_json_object_is_read(spark):
     broken = ['{"a": "x"', '{"a": "x"} y', '{"a": "x"},{}', '[{"a": "x"}]', "{'a': 'x'}", "null", "7", " ", "", None]
     broken += ['{"a": NaN}', '{"a": "x"}]}', '{"a": "x"}], "b": [1', '{"a": "x"}], "closed": true}']
+    broken += ['{"z": 1, "z": 2, "list": 3} y', '{"z": 1, "z": 2, "list": 3},{}', '"{}", {"z": 1, "z": 2}']
     readable = [
         (' {"A": 1, "a": "\\u00e9\\n", "list": ["y", null]} ', {"a": "é\n", "list": ["y", None]}),
         ('{"list": {"a": "inner"}, "a": "x"}', {"a": "x", "list": None}),
+        ('{"z": 1, "z": 2, "list": {"a": "inner"}, "a": "x"}', {"a": "x", "list": None}),
+        ('{"z": 1, "z": 2, "list": "[\\"y\\"]", "a": "x"}', {"a": "x", "list": None}),
         ("{}", {"a": None, "list": None}),
     ]
     cases = readable + [(value, None) for value in broken]
@@ -72,11 +76,13 @@ def test_a_vector_is_refused_for_its_first_fault(spark):
     check(spark, "ARRAY<FLOAT>", vectors.vector_fault, cases)
 
 
-def test_token_vectors_are_pooled_by_their_mean(spark):
-    cases = [([[1.0, 2.0], [3.0, 6.0]], [2.0, 4.0]), ([], None), (None, None)]
-    check(spark, "ARRAY<ARRAY<FLOAT>>", vectors.mean_pool, cases)
-
-
 def test_nested_arrays_are_concatenated_into_features(spark):
     cases = [([[1.0, 2.0], [3.0]], [1.0, 2.0, 3.0])]
     check(spark, "ARRAY<ARRAY<FLOAT>>", lambda value: vector_to_array(vectors.to_features(value, nested=True)), cases)
+
+
+def test_parameters_follow_those_of_the_url_and_the_fragment_goes(spark):
+    cases = [("http://a.example/q", "?"), ("http://a.example/q?", "?"), ("http://a.example/q#top?x", "?")]
+    cases += [("http://a.example/q?sort=date", "?sort=date&"), ("http://a.example/q?sort=date&#top", "?sort=date&")]
+    expected = [(url, f"http://a.example/q{joint}n=1") for url, joint in cases]
+    check(spark, "STRING", lambda url: with_parameters(url, F.lit("n=1")), [*expected, (None, None)])

@@ -11,6 +11,7 @@ from articleflow.plans import indexing
 from articleflow.plans.answering import Retriever
 from articleflow.schemas import EXPORT_KEYS
 from articleflow.sources.index import DOCUMENTS, QUARANTINE, ensure_index, read_documents
+from articleflow.sources.mapping import export_mapping
 from articleflow.sources.store import Store
 from tests.support import at, document, frame, read_rows, record, table, tuples
 
@@ -38,6 +39,23 @@ def test_the_second_of_two_writers_is_refused(spark, location):
     assert Store(spark, location).properties == {"writer": "first"}
 
 
+@pytest.mark.parametrize("tidier_first", [True, False])
+def test_tidying_and_appending_both_succeed_in_either_order(spark, location, tidier_first):
+    appender = Store(spark, location)
+    appender.append("table", frame(spark, "id BIGINT", [(1,), (1,)]))
+    appender.commit(cursor=1)
+    tidier, rival = Store(spark, location), Store(spark, location)
+    for store in (tidier, rival):
+        store.replace("table", store.read("table").distinct())
+    appender.append("table", frame(spark, "id BIGINT", [(2,)]))
+    commits = [lambda: tidier.commit(tidy=True), lambda: appender.commit(cursor=2)]
+    for commit in commits if tidier_first else commits[::-1]:
+        commit()
+    with pytest.raises(FileExistsError):
+        rival.commit(tidy=True)
+    assert (tuples(Store(spark, location).read("table")), Store(spark, location).properties) == ([(1,), (2,)], {"cursor": 2})
+
+
 def test_a_version_newer_than_the_last_seen_is_found(spark, location):
     for _ in range(3):
         Store(spark, location).commit()
@@ -74,11 +92,11 @@ def test_a_stop_during_a_rewrite_leaves_the_index_readable(spark, location):
 
     failing = read_documents(spark, location).withColumn("title", F.raise_error(F.lit("stopped")).cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        indexing.compact_index(failing, location)
+        indexing.compact_index(failing, Store(spark, location))
     assert read_documents(spark, location).count() == 3
 
     for removed in (1, 0):
-        compacted = indexing.compact_index(read_documents(spark, location), location)
+        compacted = indexing.compact_index(read_documents(spark, location), Store(spark, location))
         assert tuples(compacted, "doc_id", "removed") == [(2, removed), (3, 0)]
 
 
@@ -116,3 +134,19 @@ def test_a_repeated_export_holds_each_id_once_with_every_field(spark, location):
     (exported,) = (json.loads(line) for (line,) in tuples(Store(spark, location).read(DOCUMENTS)))
     assert list(exported) == list(EXPORT_KEYS.values())
     assert (exported["metadata"], exported["timestamp"]) == ({"text": "é"}, None)
+
+
+def test_the_mapping_is_one_file_and_counts_what_each_field_refuses(spark, tmp_path):
+    rows = [document(1, "t"), document(2, "t", published_at="", vector=None), document(3, "t", vector=[1.0])]
+    for _ in range(2):
+        fields = tuples(export_mapping(table(spark, "article_index", rows), f"{tmp_path}/mapping.json"))
+    assert len(fields) == 12 and ("source", "nested", None, None, None, 0) in fields
+    assert [field for field in fields if field[-1]] == [
+        ("publishedAt", "date", None, None, None, 1),
+        ("vector", "dense_vector", 384, True, "cosine", 2),
+    ]
+    written = json.loads((tmp_path / "mapping.json").read_text())["mappings"]["properties"]
+    assert written["source"]["properties"] == {"name": {"type": "keyword"}, "id": {"type": "keyword"}}
+    assert written["vector"] == {"type": "dense_vector", "dims": 384, "index": True, "similarity": "cosine"}
+    with pytest.raises(FileExistsError):
+        export_mapping(table(spark, "article_index", rows), f"{tmp_path}/mapping.json", dims=3)

@@ -2,22 +2,34 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from articleflow.operators import text_search
-from articleflow.operators.approximate_search import approximate_nearest, nearest_in_cells, search_index
-from articleflow.operators.cell_routing import Router
-from articleflow.operators.vector_cells import VectorCells
+from articleflow.operators import text_search, vector_cells
+from articleflow.operators.approximate_search import nearest_in_cells, search_index
+from articleflow.operators.cell_routing import Probing, route
+from articleflow.operators.centres import CentreTree
+from articleflow.operators.filters import apply_filters
+from articleflow.operators.vector_cells import VectorCells, build_cells
 from articleflow.operators.vector_search import HIT_COLUMNS, Condition, nearest, rank_hits, search_cells
-from articleflow.plans.indexing import load_vector_cells, store_word_index, update_vector_cells
+from articleflow.plans.indexing import (
+    compact_index,
+    current_cells,
+    load_documents,
+    load_vector_cells,
+    store_word_index,
+    update_vector_cells,
+)
 from articleflow.queries import indexing, search
+from articleflow.sources.index import DOCUMENTS, keyed_documents
 from articleflow.sources.store import Store
 from tests.support import (
     WordVectors,
     assert_same_rows,
+    at,
     document,
     frame,
     land,
@@ -87,24 +99,104 @@ def test_cutting_a_crowded_cell_into_tiles_loses_no_hit(spark, points):
     assert_same_rows(hits.select(*HIT_COLUMNS), true_hits(across_groups(points)))
 
 
-def test_search_through_cells_finds_nearly_all_true_hits(spark, points):
-    sides = as_rows(spark, points, "query_id"), as_rows(spark, points, "doc_id")
-    hits = approximate_nearest(*sides, 3, OTHER_GROUP, scan_queries=10)
-    assert recall_of(tuples(hits), across_groups(points)) >= 0.93
+def test_the_best_hits_are_kept_across_the_batches_of_a_partition(spark, points):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 70)
+    try:
+        hits = nearest(as_rows(spark, points, "query_id"), as_rows(spark, points, "doc_id").coalesce(2), 3, OTHER_GROUP)
+        assert_same_rows(hits.select(*HIT_COLUMNS), true_hits(across_groups(points)))
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_search_through_cells_finds_nearly_all_true_hits_however_many_others_ask(spark, points):
+    queries, cells = as_rows(spark, points, "query_id"), search_index(as_rows(spark, points, "doc_id"), 3, OTHER_GROUP)
+    assert recall_of(tuples(nearest_in_cells(queries, cells, 3, OTHER_GROUP)), across_groups(points)) >= 0.97
+    hasty = tuples(nearest_in_cells(queries, cells, 3, OTHER_GROUP, Probing(1, 1)))
+    assert recall_of(hasty, across_groups(points)) < 0.97
+    few = nearest_in_cells(queries.where("query_id < 100"), cells, 3, OTHER_GROUP, Probing(1, 1))
+    assert [hit[:3] for hit in tuples(few)] == [hit[:3] for hit in hasty[:300]]
 
 
 def test_a_query_whose_cells_hold_too_few_documents_is_searched_exactly(spark):
     axes = np.eye(9, dtype=np.float32) + 0.01
-    cells = search_index(as_rows(spark, axes, "doc_id"), 3, OTHER_GROUP)
-    hits = nearest_in_cells(as_rows(spark, axes, "query_id"), cells, 3, OTHER_GROUP, recall=0, calibration_queries=1)
+    cells = VectorCells(unit(axes), as_rows(spark, axes, "doc_id").withColumn("cell", F.col("doc_id").cast("int")))
+    hits = nearest_in_cells(as_rows(spark, axes, "query_id"), cells, 3, OTHER_GROUP, Probing(2, 2))
     assert recall_of(tuples(hits), across_groups(axes)) == 1
 
 
-def test_cells_that_hold_only_excluded_documents_are_probed_last(spark):
+def test_queries_visit_the_cells_that_are_nearly_closest_and_not_ruled_out(spark):
     members = frame(spark, "cell INT, group INT", [(0, 7), (0, 7), (0, None), (1, 7), (1, 8), (2, 8)])
-    router = Router.of(VectorCells(np.eye(3, dtype=np.float32), members), OTHER_GROUP)
-    queries = frame(spark, "group INT, vector ARRAY<FLOAT>", [(group, [3.0, 2.0, 1.0]) for group in (None, 7, 9)])
-    assert tuples(router.route(queries, 2), "group", "cells") == [(None, [0, 1]), (7, [1, 2]), (9, [0, 1])]
+    rows = [(group, [3.0, 2.0, 1.0]) for group in (None, 7)] + [(9, [3.0, 2.9, 1.0])]
+    queries = frame(spark, "group INT, vector ARRAY<FLOAT>", rows)
+    routed = route(queries, VectorCells(np.eye(3), members), Probing(1, 3), OTHER_GROUP)
+    assert tuples(routed, "group", "cells") == [(None, [0]), (7, [1]), (9, [0, 1])]
+
+
+def test_two_levels_find_the_closest_centres_exactly_without_meeting_most():
+    random, met = np.random.default_rng(1), []
+    topics = random.normal(size=(8, 32))
+    centres, asked = (unit(topics[random.integers(8, size=n)] + 0.1 * random.normal(size=(n, 32))) for n in (2_000, 300))
+
+    def count_pairs(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
+        met.append(len(rows) * len(group))
+        return np.ones((len(rows), len(group)), bool)
+
+    numbers, _ = CentreTree.of(centres).closest(asked, 5, count_pairs)
+    assert np.array_equal(numbers, np.argsort(-asked @ centres.T)[:, :5]) and sum(met) < 2_000 * 300 / 4
+
+
+def test_near_copies_are_spread_over_most_cells(spark, tmp_path):
+    random = np.random.default_rng(1)
+    near = random.normal(size=384) + 1e-4 * random.normal(size=(900, 384))
+    documents = [document(n, "t", vector=values.tolist()) for n, values in enumerate(near)]
+    cells = indexing.build_vector_cells(spark, land(spark, tmp_path, article_index=documents))
+    assert 25 <= cells.select("cell").distinct().count() <= 30
+
+
+def test_too_many_cells_and_unsettled_ones_are_errors(spark, points, monkeypatch):
+    with pytest.raises(ValueError, match="cells are supported"):
+        build_cells(as_rows(spark, points, "doc_id"), vector_cells.MAX_CELLS + 1)
+    monkeypatch.setattr(vector_cells, "MAX_SETTLING_PASSES", 1)
+    monkeypatch.setattr(vector_cells, "SETTLED_SHARE", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        build_cells(as_rows(spark, points, "doc_id"), settle=True)
+
+
+def test_later_documents_join_the_closest_centre_of_the_earlier_ones(spark, data_dir):
+    documents = {row["doc_id"]: row for row in searchable_rows(data_dir)}
+    ids, actions, cells, sizes, similarities = map(np.array, zip(*tuples(indexing.update_vector_cells(spark, data_dir))))
+    is_kept = np.array([documents[doc]["kafka_timestamp"] < indexing.CELLS_BUILT_AT for doc in ids])
+    assert list(ids) == sorted(documents) and list(actions) == list(np.where(is_kept, "kept", "added"))
+    used, own, counts = np.unique(cells, return_inverse=True, return_counts=True)
+    units = unit([documents[doc]["vector"] for doc in ids])
+    cosines = units @ unit([units[is_kept & (cells == cell)].mean(axis=0) for cell in used]).T
+    assert list(sizes) == list(counts[own])
+    assert similarities == pytest.approx(cosines[np.arange(len(ids)), own], abs=1e-6)
+    assert similarities[~is_kept] == pytest.approx(cosines[~is_kept].max(axis=1), abs=1e-6)
+
+
+def test_the_cells_of_an_index_follow_what_it_gains_and_loses(spark, tmp_path):
+    def members() -> list[str]:
+        cells = current_cells(Store(spark, f"{tmp_path}/index"), f"{tmp_path}/cells")
+        return sorted(doc_id[-1] for (doc_id,) in tuples(cells.members, "doc_id"))
+
+    for rows, expected in (([document(1, "a"), document(2, "a")], "12"), ([document(2, "a"), document(3, "b")], "123")):
+        load_documents(table(spark, "article_index", rows), f"{tmp_path}/index")
+        assert members() == list(expected)
+    index = Store(spark, f"{tmp_path}/index")
+    compact_index(index.read(DOCUMENTS), index)
+    assert members() == ["1", "3"]
+
+
+def test_related_articles_are_nearly_all_the_closest(spark, data_dir):
+    documents = searchable_rows(data_dir)
+    units = unit([row["vector"] for row in documents])
+    scores = {
+        own["doc_id"]: {other["doc_id"]: score for other, score in zip(documents, row) if other["text"] != own["text"]}
+        for own, row in zip(documents, units @ units.T)
+    }
+    assert recall_of(tuples(search.related_articles(spark, data_dir)), scores) >= 0.97
 
 
 def test_stored_cells_take_in_new_documents_and_serve_later_searches(spark, points, tmp_path):
@@ -204,7 +296,48 @@ def test_phrases_count_overlaps_and_ignore_punctuation(spark):
     assert tuples(text_search.match_phrase_in_postings(queries, text_search.postings_of(documents))) == expected
 
 
+def test_a_common_word_does_not_make_most_of_the_index_a_candidate(spark):
+    texts = [f"the {'filler ' * n}{'rare ' * (n % 20 == 0)}{'unique' * (n == 77)}" for n in range(300)]
+    postings = text_search.postings_of(table(spark, "article_index", [document(n, t) for n, t in enumerate(texts)]))
+    queries = frame(spark, "query_id BIGINT, text STRING", enumerate(["rare", "the rare", "the unique"]))
+    candidates = text_search.bm25_candidates(
+        text_search.query_terms(queries), postings, text_search.field_totals(postings), 10
+    )
+    assert tuples(candidates.groupBy("query_id").count()) == [(0, 10), (1, 10), (2, 11)]
+
+
+def test_copies_in_a_stored_index_are_separate_documents(spark, tmp_path):
+    documents = table(spark, "article_index", [document(n, text) for n, text in enumerate(["a b", "a b", "a a", "a a", "b"])])
+    load_documents(documents, f"{tmp_path}/index")
+    index = store_word_index(keyed_documents(Store(spark, f"{tmp_path}/index")), f"{tmp_path}/postings")
+    queries = frame(spark, "query_id BIGINT, text STRING", [(1, "a b"), (2, "b c")])
+    loaded_id = F.substring_index("doc_id", "/", -1).cast("long")
+    phrases = text_search.match_phrase_in_postings(queries, index.postings).withColumn("doc_id", loaded_id)
+    assert tuples(phrases) == [(1, 0, 1, 0), (1, 1, 1, 0)]
+    ranked = text_search.match_text_in_postings(queries, index).withColumn("doc_id", loaded_id)
+    assert_same_rows(ranked, text_search.match_text(queries, documents))
+
+
+def test_ranges_of_any_width_meet_their_documents_once_and_reach_the_scan(spark, tmp_path):
+    days = [-700_000, -20_150, -20_149, -4_097, -65, -64, -1, 0, 0.5, 1, 63, 64, 5_000, 2_900_000]
+    rows = [document(n, "t", published_at=at(days=day).isoformat(), author="A") for n, day in enumerate(days)]
+    stored = load_documents(table(spark, "article_index", [*rows, document(99, "t", author="A")]), str(tmp_path))
+    ends = [None, *(at(days=day) for day in (-20_149, -64, 0.25, 0.5, 63, 4_999))]
+    ranges = [(start, end) for start in ends for end in ends]
+
+    def passes(day: float, start: datetime | None, end: datetime | None) -> bool:
+        return bool(start or end) and (start or at(days=day)) <= at(days=day) <= (end or at(days=day))
+
+    asked = [{"request_id": n, "published_from": start, "published_to": end} for n, (start, end) in enumerate(ranges)]
+    expected = [(n, doc) for n, span in enumerate(ranges) for doc, day in enumerate(days) if passes(day, *span)]
+    assert tuples(apply_filters(table(spark, "search_requests", asked), stored), "request_id", "doc_id") == expected
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1_000)
+    narrow = apply_filters(table(spark, "search_requests", [asked[-1], {"request_id": 99, "author": "A"}]), stored)
+    assert "PushedFilters: [Or(EqualTo(author,A),And(GreaterThanOrEqual(published," in plan_of(narrow)
+    assert narrow.count() == len(days) + 1
+
+
 def test_an_empty_index_gives_no_hits(spark, points):
     queries, documents = as_rows(spark, points[:5], "query_id"), as_rows(spark, points[:0], "doc_id")
     assert rows_of(nearest(queries, documents)) == []
-    assert rows_of(approximate_nearest(queries, documents, scan_queries=0)) == []
+    assert rows_of(nearest_in_cells(queries, search_index(documents))) == []

@@ -1,8 +1,12 @@
 """Streams that are stopped and resumed, with their input arriving out of order. The payloads are made up."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from datetime import timedelta
+from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,15 +17,27 @@ from pyspark.sql import functions as F
 
 from articleflow.operators.answers import quote_context
 from articleflow.operators.classifier import Classifier
+from articleflow.operators.embedding import TokenVectorEncoder
 from articleflow.operators.messages import decode_messages
-from articleflow.plans.indexing import load_documents
+from articleflow.plans.indexing import compact_index, load_conforming, load_documents
 from articleflow.queries import collection, indexing_sql, inputs, streams, streams_sql
-from articleflow.sources.index import read_documents
+from articleflow.sources.connectors import Connector
+from articleflow.sources.index import QUARANTINE, read_documents, stream_documents
 from articleflow.sources.models import save_classifier
 from articleflow.sources.store import Store
-from articleflow.sources.tables import stream_table
+from articleflow.sources.tables import read_table, stream_table
 from articleflow.sources.topic import FolderTopic
-from articleflow.streaming import chat, dashboards, end_to_end, enrichment, horizon, matching, publishing
+from articleflow.streaming import (
+    chat,
+    dashboards,
+    end_to_end,
+    enrichment,
+    horizon,
+    index_dashboard,
+    matching,
+    publishing,
+)
+from articleflow.streaming.arrivals import earlier_arrivals, log_arrivals, logged_around
 from articleflow.streaming.runner import run_into_store
 from tests.support import (
     START,
@@ -33,8 +49,10 @@ from tests.support import (
     fetch,
     frame,
     land,
+    plan_of,
     read_rows,
     record,
+    rows_of,
     sql_rows,
     table,
     tuples,
@@ -152,6 +170,7 @@ def test_a_text_is_forgotten_yet_a_late_record_joins_its_runs(spark, tmp_path, p
         horizon.dedup_within_horizon(stream, *places, lateness=timedelta(hours=1)).awaitTermination()
         assert tuples(Store(spark, places[0]).read(horizon.MEMORY), "first_seen") == [(at(hours=20),)]
     runs = tuples(Store(spark, places[0]).read(horizon.RUNS).drop("doc_key"))
+    assert Store(spark, places[0]).read("arrivals").columns == ["record_id", "time", "micros"]
     assert runs == [(START, at(hours=8), 3), (at(hours=20), at(hours=20), 1)]
 
 
@@ -189,6 +208,7 @@ def test_a_new_classifier_labels_only_texts_that_the_index_lacks(spark, tmp_path
     running = enrichment.enrich_stream(arriving(spark, tmp_path, record(1, "before")), enricher, *places)
     running.awaitTermination()
     load_documents(table(spark, "article_index", [document(9, "loaded")]), places[0])
+    compact_index(read_documents(spark, places[0]), Store(spark, places[0]))
     renamed = Classifier(enricher.classifier.layers, ("new",) * 5)
     save_classifier(f"{tmp_path}/model", renamed, frame(spark, "category STRING", [("new",)]), enricher.encoder)
 
@@ -196,6 +216,7 @@ def test_a_new_classifier_labels_only_texts_that_the_index_lacks(spark, tmp_path
     enrichment.redeploy_classifier(running, stream, enricher, f"{tmp_path}/model", *places).awaitTermination()
     labeled = read_documents(spark, places[0]).select("text", F.col("category") == "new")
     assert tuples(labeled) == [("after", True), ("before", False), ("loaded", None)]
+    assert tuples(Store(spark, places[0]).read(enrichment.FOREIGN_KEYS)) == [(sha256(b"loaded").hexdigest(),)]
 
 
 def test_misfits_are_kept_in_the_index_but_held_back_from_a_connector(spark, folder, tiny_dir):
@@ -208,6 +229,87 @@ def test_misfits_are_kept_in_the_index_but_held_back_from_a_connector(spark, fol
     assert exported == [(word, pytest.approx(WordVectors(tiny_dir)(word)))]
 
 
+@pytest.fixture
+def joining_enricher(spark, enricher, tiny_dir):
+    """Its vocabulary counts as too large to broadcast."""
+    return replace(enricher, encoder=TokenVectorEncoder(read_table(spark, tiny_dir, "token_vectors"), broadcast_bytes=0))
+
+
+def test_a_refused_text_is_quarantined_and_its_sound_redelivery_exported_once(
+    spark, tmp_path, places, joining_enricher, tiny_dir
+):
+    word, engine = read_rows(tiny_dir, "token_vectors")[0]["token"], Connector("parquet", {"path": f"{tmp_path}/engine"})
+    for dates in (["soon", "later"], ["2025-03-01", "never"], [None]):
+        stream = arriving(spark, tmp_path, *(record(hash(date), word, publishedAt=date) for date in dates))
+        enrichment.enrich_to_connector(stream, joining_enricher, *places, connector=engine).awaitTermination()
+    exported = tuples(spark.read.parquet(f"{tmp_path}/engine"), "publishedAt", "vector")
+    assert exported == [("2025-03-01", pytest.approx(WordVectors(tiny_dir)(word)))]
+    assert tuples(Store(spark, places[0]).read(QUARANTINE), "text", "reject_reason") == [(word, "bad_date")]
+
+
+def test_categories_are_counted_with_a_vocabulary_of_any_size(spark, places, joining_enricher, tiny_dir):
+    models = joining_enricher.encoder, joining_enricher.classifier
+    dashboards.count_categories(stream_table(spark, tiny_dir, "topic_records"), *models, *places).awaitTermination()
+    assert_same_rows(Store(spark, places[0]).read(dashboards.COUNTS), sql_rows(tiny_dir, streams_sql.HOURLY_CATEGORY_COUNTS))
+
+
+def dashboard_of(documents: list[dict]) -> list[dict]:
+    rows = []
+    for category, size in Counter(row["category"] or "unknown" for row in documents).items():
+        own = [row["unique_keywords"] or [] for row in documents if (row["category"] or "unknown") == category]
+        top = sorted(Counter(chain.from_iterable(map(set, own))).items(), key=lambda item: (-item[1], item[0]))[:10]
+        lists = {"top_keywords": [keyword for keyword, _ in top], "top_counts": [count for _, count in top]}
+        rows.append({"category": category, "documents": size, "share": size / len(documents), **lists})
+    return rows
+
+
+def test_the_dashboard_follows_the_enrichment_stream(spark, data_dir):
+    expected = dashboard_of(sql_rows(data_dir, indexing_sql.BACKFILLED_INDEX))
+    assert_same_rows(streams.live_index_dashboard(spark, data_dir), expected)
+
+
+def test_the_resumed_dashboard_follows_additions_and_compaction(spark, tmp_path, places):
+    def add(first: int, texts: str, keywords: Iterable[str], category: str | None) -> None:
+        rows = [document(n, text, unique_keywords=list(keywords), category=category) for n, text in enumerate(texts, first)]
+        load_documents(table(spark, "article_index", rows), index)
+
+    def check() -> None:
+        index_dashboard.follow_index(spark, index, *places).awaitTermination()
+        shown = Store(spark, places[0]).read(index_dashboard.DASHBOARD)
+        assert_same_rows(shown, dashboard_of(rows_of(read_documents(spark, index))))
+
+    index = f"{tmp_path}/index"
+    add(0, "pq", "abcdefghijkk", "tech")
+    add(2, "r", "", None)
+    check()
+    add(3, "ppp", "kz", "tech")
+    add(6, "q", "a", "sport")
+    Store(spark, index).append("documents", read_documents(spark, index))
+    check()
+    compact_index(read_documents(spark, index), Store(spark, index))
+    check()
+
+
+def test_other_streams_see_each_indexed_document_once(spark, tmp_path, places):
+    index = f"{tmp_path}/index"
+    rows = [document(1, "a", unique_keywords=["k"]), document(2, "refused", unique_keywords=["k"], vector=None)]
+    load_conforming(table(spark, "article_index", rows), index)
+    dashboards.rank_hot_keywords(stream_documents(spark, index), *places).awaitTermination()
+    load_documents(table(spark, "article_index", [document(3, "b", unique_keywords=["k"])]), index)
+    compact_index(read_documents(spark, index), Store(spark, index))
+    dashboards.rank_hot_keywords(stream_documents(spark, index), *places).awaitTermination()
+    assert set(tuples(Store(spark, places[0]).read(dashboards.RANKING), "keyword", "documents")) == {("k", 2)}
+
+
+def test_a_batch_reads_only_the_logged_times_around_its_own(spark, places):
+    store, schema = Store(spark, places[0]), "time TIMESTAMP"
+    log_arrivals(store, frame(spark, schema, [(at(seconds=5 * n),) for n in range(1_000)]))
+    batch = frame(spark, schema, [(at(seconds=100),), (at(seconds=4_000),)])
+    nearby = logged_around(earlier_arrivals(store), batch, timedelta(seconds=5))
+    assert tuples(nearby) == [(at(seconds=middle + shift),) for middle in (100, 4_000) for shift in (-5, 0, 5)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(micros" in plan_of(nearby)
+
+
 def test_a_retried_message_is_not_answered_again(spark, tmp_path, places, tiny_dir):
     retriever = inputs.retriever(spark, tiny_dir)
     for turns in ([turn(1, 0, "user", "a")], [turn(1, 0, "user", "a"), turn(2, 1, "user", None)]):
