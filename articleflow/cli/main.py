@@ -1,23 +1,9 @@
-"""Reading the arguments, running one command and showing its outcome."""
+"""The commands for articles, and what their options mean."""
 
-import argparse
-import inspect
-import logging
-from collections.abc import Callable, Sequence
-from typing import get_args
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from collections.abc import Sequence
 
 from articleflow.cli import answer, collect, index, monitor, report, train
-from articleflow.queries.catalog import public_functions, summary
-from articleflow.scaling.scratch import scratch_scope
-from articleflow.session import build_session
-
-COMMANDS = {
-    name.replace("_", "-"): command
-    for name, command in public_functions(collect, index, train, answer, report, monitor).items()
-}
+from articleflow.cli.runner import build_parser, run_command
 
 OPTIONS = {
     "backlog": "store of the articles that wait to be served",
@@ -65,45 +51,7 @@ OPTIONS = {
 }
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    for name, parameter in inspect.signature(command).parameters.items():
-        if name == "spark":
-            continue
-        flag, kind = "--" + name.replace("_", "-"), (get_args(parameter.annotation) or [parameter.annotation])[0]
-        if kind is bool:
-            parser.add_argument(flag, help=OPTIONS[name], action="store_true")
-        elif parameter.default is parameter.empty:
-            parser.add_argument(flag, help=OPTIONS[name], type=kind, required=True)
-        else:
-            parser.add_argument(flag, help=OPTIONS[name], type=kind, default=parameter.default)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("articleflow", description="Collect, enrich, index and search articles on Spark.")
-    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, command in COMMANDS.items():
-        _add_options(commands.add_parser(name, help=summary(command), description=inspect.getdoc(command)), command)
-    return parser
-
-
-def _run(spark: SparkSession, command: Callable, options: dict) -> None:
-    with scratch_scope(spark):
-        outcome = command(spark, **options)
-        if isinstance(outcome, StreamingQuery):
-            outcome.awaitTermination()
-        elif isinstance(outcome, DataFrame):
-            outcome.show(truncate=60)
-        elif outcome is not None:
-            print(outcome)
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. The scratch tables it makes are removed when it ends."""
-    options = vars(build_parser().parse_args(arguments))
-    name = options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("articleflow").setLevel(logging.INFO)
-    if "spark" in inspect.signature(COMMANDS[name]).parameters:
-        _run(build_session(f"articleflow {name}"), COMMANDS[name], options)
-    else:
-        print(COMMANDS[name](**options))
+    modules = collect, index, train, answer, report, monitor
+    description = "Collect, enrich, index and search articles on Spark."
+    run_command(build_parser("articleflow", description, modules, OPTIONS), arguments)

@@ -19,7 +19,7 @@ Admission = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class CentreTree(NamedTuple):
-    """Unit ``centres`` in about the root of their number of ``groups``, each within ``radii`` of its one of the ``hubs``.
+    """Unit ``centres`` in ``groups``, about the root of their number. Each group lies within its radius of its hub.
 
     A vector meets all hubs, and then only the groups that the triangle inequality cannot rule out.
     """

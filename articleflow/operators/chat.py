@@ -63,8 +63,8 @@ def chat_history(turns: DataFrame) -> DataFrame:
     numbered = with_position(_segments(turns).withColumn("age", -F.col("segment")), ["conv_id"], ["age"], "later")
     receivers = F.explode(F.sequence(F.lit(0), F.col("later") - 1)).alias("later")
     sent = numbered.where(F.col("later") > 0).select("conv_id", receivers, "segment", "text", _n_messages())
-    prefixes = partition_by(sent, "conv_id", "later").groupBy("conv_id", "later")
-    earlier = prefixes.agg(F.concat_ws("", _in_order("text")["text"]).alias("earlier"), F.sum("size").alias("n_earlier"))
+    prefix = F.concat_ws("", _in_order("text")["text"]).alias("earlier"), F.sum("size").alias("n_earlier")
+    earlier = partition_by(sent, "conv_id", "later").groupBy("conv_id", "later").agg(*prefix)
     spread = numbered.join(earlier, ["conv_id", "later"], "left").fillna({"n_earlier": 0})
     listed = spread.select("*", F.posexplode("messages").alias("place", "message"))
     count = F.col("place") + 1

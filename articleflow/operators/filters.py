@@ -49,6 +49,10 @@ def _day(instant: str, default: int | None = None) -> Column:
     return F.when(day < FIRST_DAY, FIRST_DAY).when(day > LAST_DAY, LAST_DAY).otherwise(day) - FIRST_DAY
 
 
+def _period(level: int, number: Column) -> Column:
+    return F.struct(F.lit(level).alias("level"), number.cast("long").alias("period"))
+
+
 def _periods(first: Column, last: Column) -> Column:
     """The few ``(level, period)`` that make up exactly the days from ``first`` to ``last``: the widest that fit."""
 
@@ -61,7 +65,7 @@ def _periods(first: Column, last: Column) -> Column:
             eldest = period - F.pmod(period, F.lit(siblings))
             return (period >= lowest) & (period < end) & ((eldest < lowest) | (eldest + siblings > end))
 
-        return F.transform(F.filter(edges, is_needed), lambda n: F.struct(F.lit(level).alias("level"), n.alias("period")))
+        return F.transform(F.filter(edges, is_needed), lambda period: _period(level, period))
 
     return F.concat(*map(at, range(PERIOD_LEVELS)))
 
@@ -102,13 +106,14 @@ def apply_filters(requests: DataFrame, documents: DataFrame) -> DataFrame:
     active = requests.where((shape > 0) | is_timed)
 
     days = F.struct(_day("published_from", FIRST_DAY).alias("first"), _day("published_to", LAST_DAY).alias("last"))
-    always = F.array(F.struct(F.lit(ANY_TIME).alias("level"), F.lit(0).cast("long").alias("period")))
+    always = F.array(_period(ANY_TIME, F.lit(0)))
     periods = F.when(is_timed, _periods(F.col("first"), F.col("last"))).otherwise(always)
     dated = active.select("*", fields_once(days))
     wanted = dated.select("request_id", start, end, _values_key(shape).alias("values"), F.inline(periods))
     forms = wanted.select(F.collect_set(F.struct("values.shape", "level"))).scalar()
 
-    fields = _worth_reading(documents, active).select("doc_id", "title", fields_once(F.struct(*filter_fields(documents))))
+    looked_at = fields_once(F.struct(*filter_fields(documents)))
+    fields = _worth_reading(documents, active).select("doc_id", "title", looked_at)
     in_forms = fields.withColumns({"day": _day("published"), "forms": forms}).select("*", F.inline("forms"))
     period = F.call_function("shiftright", F.col("day"), PERIOD_BITS * F.col("level"))
     offered = in_forms.select(

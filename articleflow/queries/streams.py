@@ -67,8 +67,8 @@ def enrich_stream_to_connector(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Documents that break the mapping are quarantined instead, since the engine would refuse them.
     """
-    store = Store(spark, _run(spark, enrichment.enrich_to_connector, _topic(spark, data_dir), enricher(spark, data_dir)))
-    exported = read_exported(spark, store.folders(DOCUMENTS))
+    location = _run(spark, enrichment.enrich_to_connector, _topic(spark, data_dir), enricher(spark, data_dir))
+    exported = read_exported(spark, Store(spark, location).folders(DOCUMENTS))
     return exported.select("doc_key", "text", "vector", "category", "unique_keywords")
 
 

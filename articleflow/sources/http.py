@@ -30,7 +30,7 @@ def http_host(url: str | None) -> str:
 
 @dataclass(frozen=True)
 class HttpGet:
-    """The default transport. ``headers`` are listed by host, so that an access key goes to no other, even by redirect."""
+    """The default transport. ``headers`` are listed by host; no other gets them, not even by a redirect."""
 
     headers: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
 

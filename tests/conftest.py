@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from articleflow.cli import runner
 from articleflow.queries import inputs
 from articleflow.session import build_session
 
@@ -56,3 +57,16 @@ def folder(tmp_path, tiny_dir):
     for name in ("token_vectors.parquet", "classifier_units.parquet"):
         (tmp_path / name).symlink_to(Path(tiny_dir, name).resolve())
     return tmp_path
+
+
+@pytest.fixture
+def command_line(spark, monkeypatch, capsys):
+    """Runs a program's command in the tests' session, and returns what it printed."""
+    monkeypatch.setattr(runner, "build_session", lambda name: spark)
+
+    def run(main, command: str, **options) -> str:
+        flags = {f"--{name.replace('_', '-')}": value for name, value in options.items()}
+        main([command, *(flag if value is True else f"{flag}={value}" for flag, value in flags.items())])
+        return capsys.readouterr().out
+
+    return run

@@ -105,7 +105,8 @@ def test_a_long_conversation_stays_whole_and_in_order(spark):
 
 def test_a_conversation_with_a_third_of_all_messages_is_worked_on_by_segment(spark):
     roles = ["user" if n % 2 or n % 10 == 0 else "assistant" for n in range(400)]
-    turns = [turn(n, n, role, None) for n, role in enumerate(roles)] + [turn(n, 0, "user", "", n) for n in range(400, 1_200)]
+    turns = [turn(n, n, role, None) for n, role in enumerate(roles)]
+    turns += [turn(n, 0, "user", "", n) for n in range(400, 1_200)]
     histories = chat_history(table(spark, "chat_turns", turns))
     assert not re.search(r"Window.*collect_list", plan_of(histories))
     assert re.search(r"hashpartitioning\(conv_id#\d+L, later#", plan_of(histories))

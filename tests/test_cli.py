@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from articleflow.cli import main as cli
+from articleflow.cli.main import main
 from articleflow.cli.report import INDEX_REPORTS
 from articleflow.operators.messages import decode_messages
 from articleflow.queries.catalog import QUERIES
@@ -16,15 +16,8 @@ from tests.support import read_rows, rows_of, tuples
 
 
 @pytest.fixture
-def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-
-    def run_command(command: str, **options) -> str:
-        flags = {f"--{name.replace('_', '-')}": value for name, value in options.items()}
-        cli.main([command, *(flag if value is True else f"{flag}={value}" for flag, value in flags.items())])
-        return capsys.readouterr().out
-
-    return run_command
+def run(command_line):
+    return partial(command_line, main)
 
 
 @pytest.fixture

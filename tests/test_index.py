@@ -53,7 +53,8 @@ def test_tidying_and_appending_both_succeed_in_either_order(spark, location, tid
         commit()
     with pytest.raises(FileExistsError):
         rival.commit(tidy=True)
-    assert (tuples(Store(spark, location).read("table")), Store(spark, location).properties) == ([(1,), (2,)], {"cursor": 2})
+    latest = Store(spark, location)
+    assert (tuples(latest.read("table")), latest.properties) == ([(1,), (2,)], {"cursor": 2})
 
 
 def test_a_version_newer_than_the_last_seen_is_found(spark, location):

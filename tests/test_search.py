@@ -136,7 +136,8 @@ def test_queries_visit_the_cells_that_are_nearly_closest_and_not_ruled_out(spark
 def test_two_levels_find_the_closest_centres_exactly_without_meeting_most():
     random, met = np.random.default_rng(1), []
     topics = random.normal(size=(8, 32))
-    centres, asked = (unit(topics[random.integers(8, size=n)] + 0.1 * random.normal(size=(n, 32))) for n in (2_000, 300))
+    drawn = unit(topics[random.integers(8, size=2_300)] + 0.1 * random.normal(size=(2_300, 32)))
+    centres, asked = drawn[:2_000], drawn[2_000:]
 
     def count_pairs(rows: np.ndarray, group: np.ndarray) -> np.ndarray:
         met.append(len(rows) * len(group))
@@ -165,7 +166,8 @@ def test_too_many_cells_and_unsettled_ones_are_errors(spark, points, monkeypatch
 
 def test_later_documents_join_the_closest_centre_of_the_earlier_ones(spark, data_dir):
     documents = {row["doc_id"]: row for row in searchable_rows(data_dir)}
-    ids, actions, cells, sizes, similarities = map(np.array, zip(*tuples(indexing.update_vector_cells(spark, data_dir))))
+    updated = tuples(indexing.update_vector_cells(spark, data_dir))
+    ids, actions, cells, sizes, similarities = map(np.array, zip(*updated))
     is_kept = np.array([documents[doc]["kafka_timestamp"] < indexing.CELLS_BUILT_AT for doc in ids])
     assert list(ids) == sorted(documents) and list(actions) == list(np.where(is_kept, "kept", "added"))
     used, own, counts = np.unique(cells, return_inverse=True, return_counts=True)
@@ -307,7 +309,8 @@ def test_a_common_word_does_not_make_most_of_the_index_a_candidate(spark):
 
 
 def test_copies_in_a_stored_index_are_separate_documents(spark, tmp_path):
-    documents = table(spark, "article_index", [document(n, text) for n, text in enumerate(["a b", "a b", "a a", "a a", "b"])])
+    texts = ["a b", "a b", "a a", "a a", "b"]
+    documents = table(spark, "article_index", [document(n, text) for n, text in enumerate(texts)])
     load_documents(documents, f"{tmp_path}/index")
     index = store_word_index(keyed_documents(Store(spark, f"{tmp_path}/index")), f"{tmp_path}/postings")
     queries = frame(spark, "query_id BIGINT, text STRING", [(1, "a b"), (2, "b c")])

@@ -232,13 +232,15 @@ def test_misfits_are_kept_in_the_index_but_held_back_from_a_connector(spark, fol
 @pytest.fixture
 def joining_enricher(spark, enricher, tiny_dir):
     """Its vocabulary counts as too large to broadcast."""
-    return replace(enricher, encoder=TokenVectorEncoder(read_table(spark, tiny_dir, "token_vectors"), broadcast_bytes=0))
+    vocabulary = read_table(spark, tiny_dir, "token_vectors")
+    return replace(enricher, encoder=TokenVectorEncoder(vocabulary, broadcast_bytes=0))
 
 
 def test_a_refused_text_is_quarantined_and_its_sound_redelivery_exported_once(
     spark, tmp_path, places, joining_enricher, tiny_dir
 ):
-    word, engine = read_rows(tiny_dir, "token_vectors")[0]["token"], Connector("parquet", {"path": f"{tmp_path}/engine"})
+    word = read_rows(tiny_dir, "token_vectors")[0]["token"]
+    engine = Connector("parquet", {"path": f"{tmp_path}/engine"})
     for dates in (["soon", "later"], ["2025-03-01", "never"], [None]):
         stream = arriving(spark, tmp_path, *(record(hash(date), word, publishedAt=date) for date in dates))
         enrichment.enrich_to_connector(stream, joining_enricher, *places, connector=engine).awaitTermination()
@@ -250,7 +252,8 @@ def test_a_refused_text_is_quarantined_and_its_sound_redelivery_exported_once(
 def test_categories_are_counted_with_a_vocabulary_of_any_size(spark, places, joining_enricher, tiny_dir):
     models = joining_enricher.encoder, joining_enricher.classifier
     dashboards.count_categories(stream_table(spark, tiny_dir, "topic_records"), *models, *places).awaitTermination()
-    assert_same_rows(Store(spark, places[0]).read(dashboards.COUNTS), sql_rows(tiny_dir, streams_sql.HOURLY_CATEGORY_COUNTS))
+    counts = Store(spark, places[0]).read(dashboards.COUNTS)
+    assert_same_rows(counts, sql_rows(tiny_dir, streams_sql.HOURLY_CATEGORY_COUNTS))
 
 
 def dashboard_of(documents: list[dict]) -> list[dict]:
@@ -270,7 +273,8 @@ def test_the_dashboard_follows_the_enrichment_stream(spark, data_dir):
 
 def test_the_resumed_dashboard_follows_additions_and_compaction(spark, tmp_path, places):
     def add(first: int, texts: str, keywords: Iterable[str], category: str | None) -> None:
-        rows = [document(n, text, unique_keywords=list(keywords), category=category) for n, text in enumerate(texts, first)]
+        fields = {"unique_keywords": list(keywords), "category": category}
+        rows = [document(n, text, **fields) for n, text in enumerate(texts, first)]
         load_documents(table(spark, "article_index", rows), index)
 
     def check() -> None:

@@ -55,7 +55,8 @@ def test_the_earliest_record_of_a_text_wins_and_replays_count_once(spark, given)
 
 
 def test_copies_on_both_sides_attach_the_first_document_once(spark, given):
-    stored = [document(5, "a", category="tech"), document(4, "a", unique_keywords=["y", None, "x", "y"]), document(6, "")]
+    stored = [document(5, "a", category="tech"), document(4, "a", unique_keywords=["y", None, "x", "y"])]
+    stored.append(document(6, ""))
     records = [record(1, "a"), record(1, "a"), record(2, "a "), record(3, "")]
     attached = topic.attach_enrichments(spark, given(topic_records=records, article_index=stored))
     assert tuples(attached) == [(1, None, 4, None, ["y", "x"]), (3, None, 6, None, [])]
@@ -145,7 +146,8 @@ def test_filters_are_exact_and_inclusive_and_fail_on_missing_values(spark, given
         document(4, "t", source=BBC, vector=None),
     ]
     requests = [request(1, source_name="BBC"), request(2, author="A"), request(3), request(4, category="tech")]
-    requests += [request(5, published_from=START, published_to=START), request(6, source_name="BBC", published_from=START)]
+    requests += [request(5, published_from=START, published_to=START)]
+    requests += [request(6, source_name="BBC", published_from=START)]
     data = given(article_index=stored, search_requests=requests)
     passing = [(1, 1), (1, 3), (2, 2), (5, 1), (6, 1)]
     assert tuples(search.filter_index(spark, data), "request_id", "doc_id") == sorted([*passing, (1, 4)])
@@ -154,9 +156,10 @@ def test_filters_are_exact_and_inclusive_and_fail_on_missing_values(spark, given
 
 
 def test_a_question_sees_what_had_arrived_when_it_was_asked(spark, given):
-    stored = [document(1, "t", at(microseconds=1)), document(2, "t", vector=vector(-1)), document(3, "t", at(seconds=-1.9))]
-    hits = search.nearest_documents_as_of(spark, given(article_index=stored, search_requests=[request(1), request(2, "?")]))
-    assert tuples(hits) == [(1, 1, 3, 1.0, 1), (1, 2, 2, -1.0, 0)]
+    stored = [document(1, "t", at(microseconds=1)), document(2, "t", vector=vector(-1))]
+    stored.append(document(3, "t", at(seconds=-1.9)))
+    data = given(article_index=stored, search_requests=[request(1), request(2, "?")])
+    assert tuples(search.nearest_documents_as_of(spark, data)) == [(1, 1, 3, 1.0, 1), (1, 2, 2, -1.0, 0)]
 
 
 def test_fusion_adds_both_lists_and_gives_ties_to_the_smaller_id(spark, given):
@@ -179,7 +182,8 @@ def test_a_match_counts_once_per_facet_and_stopwords_match_nothing(spark, given)
 
 def test_sources_without_hits_are_listed_beside_the_others(spark, given):
     stored = [document(n, "t", source=BBC) for n in (1, 2, 3)] + [document(4, "t"), document(5, "t", vector=None)]
-    report = search.retrieval_by_source(spark, given(article_index=stored, search_requests=[request(1), request(2, "rain")]))
+    data = given(article_index=stored, search_requests=[request(1), request(2, "rain")])
+    report = search.retrieval_by_source(spark, data)
     assert tuples(report) == [("BBC", "unknown", 3, 6, 2, 0.5), ("No publisher", "unknown", 1, 0, 0, None)]
 
 
