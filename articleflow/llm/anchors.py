@@ -44,7 +44,9 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 SEGMENT = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("windows", "<i4")])
 # ``copies`` is the number of segments with the anchor in the whole corpus: exact if ``counted``, else an estimate.
 SEGMENT_FIELDS = "start INT, windows INT, anchor BIGINT, copies BIGINT, counted BOOLEAN"
-PASSAGE = f"anchor BIGINT, copies BIGINT, doc_id BIGINT, start INT, text BINARY, segments ARRAY<STRUCT<{SEGMENT_FIELDS}>>"
+PASSAGE = (
+    f"anchor BIGINT, copies BIGINT, doc_id BIGINT, start INT, text BINARY, segments ARRAY<STRUCT<{SEGMENT_FIELDS}>>"
+)
 
 
 def hash_stretches(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -138,8 +140,9 @@ def _repeated_segments(texts: DataFrame, window: int) -> DataFrame:
             salts = (segments["doc_id"].astype(np.uint64) * MIXER >> 32).astype(np.int64) + segments["start"]
             bucket = (segments["anchor"] + salts * (forecast.copies_of(segments["anchor"]) > 0)) % buckets
             order = np.argsort(bucket)
-            edges = np.append(np.flatnonzero(changes(bucket[order])), len(order))
-            yield pa.record_batch({"bucket": bucket[order[edges[:-1]]], "records": binary_array(segments[order], edges)})
+            firsts = np.flatnonzero(changes(bucket[order]))
+            records = binary_array(segments[order], np.append(firsts, len(order)))
+            yield pa.record_batch({"bucket": bucket[order[firsts]], "records": records})
 
     def count(bucket: pa.Table) -> pa.Table:
         segments = bytes_of(bucket["records"].combine_chunks())[0].view(SEGMENT)

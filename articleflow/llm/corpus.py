@@ -33,6 +33,20 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
 
 
+def replace_texts(docs: DataFrame, edited: DataFrame) -> DataFrame:
+    """The ``identified`` documents with the ``text`` that ``edited`` has for each ``doc_id``; null changes nothing.
+
+    Any column ``n_chars`` follows the new text, and a document whose new text is empty goes. No column is added.
+    """
+    rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(edited.select("doc_id", "text"), "doc_id")
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    columns = (
+        F.coalesce(changed.get(field.name, F.lit(None)).cast(field.dataType), F.col("row")[field.name])
+        for field in docs.schema
+    )
+    return rows.where(~F.col("text").eqNullSafe("")).select(*columns).toDF(*docs.columns)
+
+
 def ceil_div(number: int, divisor: int) -> int:
     return -(-number // divisor)
 

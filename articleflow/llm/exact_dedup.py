@@ -34,7 +34,7 @@ def _written(rows: DataFrame, location: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Directory:
-    """``2 ** depth`` slots, each with its bucket's ``local_depth`` and the ``bucket`` itself, named by its lowest key."""
+    """``2 ** depth`` slots, each with its ``bucket``, named by its lowest key, and that one's ``local_depth``."""
 
     slots: DataFrame
     depth: int

@@ -42,7 +42,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages into ZIP-packaged web archives, read those back by range, and describe each page's payload."""
     archives = web_archives.write_archives(read_table(spark, data_dir, "pages"), new_location(spark, "archives"))
     records = web_archives.read_records(web_archives.locate_records(archives))
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": web_archives.payload_digest("payload")}
+    payload = F.col("payload")
+    measures = {"payload_bytes": F.length(payload).cast("long"), "payload_digest": web_archives.payload_digest(payload)}
     described = records.withColumns(measures).select("record_id", "record_type", "refers_to", "page_id", *measures)
     is_revisit = F.col("record_type") == "revisit"
     return web_archives.resolve_revisits(materialize(described)).select(

@@ -159,7 +159,8 @@ class PieceCodec:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         values = ids.flatten().fill_null(self._unknown_id).to_numpy()
-        surfaces = self._surfaces.take(np.where((values >= 0) & (values < len(self._surfaces)), values, self._unknown_id))
+        is_listed = (values >= 0) & (values < len(self._surfaces))
+        surfaces = self._surfaces.take(np.where(is_listed, values, self._unknown_id))
         joined = pc.binary_join(list_array(surfaces, offsets_of(list_lengths(ids))), b"").to_pylist()
         return pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in joined], pa.string())
 

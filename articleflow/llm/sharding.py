@@ -55,6 +55,6 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
 
 
 def write_shards(assigned: DataFrame, location: str) -> None:
-    """Write the result of ``assign_shards`` as one folder per shard, whose files hold the slots in the order of their names."""
+    """Write ``assign_shards``' result as a folder per shard. Sorted by name, its files hold the slots in order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(location)

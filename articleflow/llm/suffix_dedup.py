@@ -28,11 +28,13 @@ from articleflow.llm.batches import (
     portions,
     ranges,
 )
-from articleflow.llm.corpus import ceil_div, texts_of
-from articleflow.llm.suffix_arrays import WORD, common_prefixes, merge_sorted, suffix_array
+from articleflow.llm.corpus import ceil_div, replace_texts, texts_of
+from articleflow.llm.suffix_arrays import PLACE_BITS, WORD, common_prefixes, merge_sorted, suffix_array
 from articleflow.scaling.skew import partition_by
 
+# Small shards keep their arrays in the processor's cache.
 SHARD_BYTES = 1 << 18
+MAX_SHARD_BYTES = 1 << PLACE_BITS - 1
 MERGE_BYTES = 16 << 20
 # An anchor with more copies than these is spread over several tasks: its passages by document, its strings by content.
 SHARD_COPIES = 256
@@ -188,8 +190,8 @@ def mark_repeats(
     A null text is empty, and one shorter than ``window`` has no spans. A long text is searched whole, in several
     shards. Null and repeated ids and other columns: see ``corpus.texts_of``.
     """
-    if not WORD <= window <= MAX_WINDOW:
-        raise ValueError(f"window must be from {WORD} to {MAX_WINDOW} bytes")
+    if not WORD <= window <= MAX_WINDOW or shard_bytes > MAX_SHARD_BYTES:
+        raise ValueError(f"window must be from {WORD} to {MAX_WINDOW}, and shard_bytes at most {MAX_SHARD_BYTES}")
     texts = texts_of(docs)
     marked = texts.join(_maximal_runs(_repeats(texts, window, shard_bytes, route_copies)), "doc_id", "left")
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
@@ -213,3 +215,12 @@ def without_spans(whole_characters: bool) -> Column:
 
     text, is_cut = F.col("text").cast("binary"), F.size("spans") > 0
     return F.when(is_cut, remainder(F.when(is_cut, text).otherwise(F.lit(b"")), "spans")).otherwise(text)
+
+
+def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
+    """The documents without the spans of ``mark_repeats`` and the characters that those split.
+
+    Their columns stay; see ``corpus.replace_texts``, also for documents that have nothing left.
+    """
+    remainder = F.when(F.size("spans") > 0, without_spans(whole_characters=True).cast("string"))
+    return replace_texts(docs, mark_repeats(docs, window).withColumn("text", remainder))

@@ -34,7 +34,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 def _splits_into_words(settings: dict) -> bool:
-    """Whether a tokenizer has one character per byte, and treats the text on either side of ``_word_ends`` independently."""
+    """Whether a tokenizer has one character per byte, and never looks across ``_word_ends``."""
     splitter = settings.get("pre_tokenizer") or {}
     plain_tokens = not any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[^!-~]|[.,]", token["content"])

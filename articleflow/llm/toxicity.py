@@ -47,7 +47,7 @@ def _valid_texts(docs: DataFrame) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each distinct labelled text once, with a ``digest``, a ``fold``, and ``toxic`` if half its labels or more say so."""
+    """Each distinct labelled text once, with its ``digest`` and ``fold``; ``toxic`` if half its labels say so."""
     votes = labels.where(F.col("toxic").cast("int").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
     labelled = _valid_texts(docs).join(broadcast_if_small(votes), "doc_id")
     distinct = labelled.groupBy(F.md5("text").alias("digest")).agg(
@@ -85,7 +85,8 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     left_out = [*zip(toxic, texts), (0, 0)]
     weights = F.array(*(_weight(F.col("toxic") - a, F.col("texts") - b, base_rate) for a, b in left_out))
     totals = counts.groupBy("term").agg(*cells).withColumns({"toxic": sum(toxic), "texts": sum(texts)})
-    weighted = totals.where((F.col("toxic") > 1) & ~F.col("term").isin("", "*")).select("term", weights.alias("weights"))
+    is_candidate = (F.col("toxic") > 1) & ~F.col("term").isin("", "*")
+    weighted = totals.where(is_candidate).select("term", weights.alias("weights"))
     strongest = weighted.where(F.array_max("weights") >= WEIGHT_TIERS[0]).orderBy(F.array_max("weights").desc(), "term")
     table = strongest.limit(max_terms).toArrow()
     return Lexicon(table["term"].combine_chunks(), _matrix(table["weights"], FOLDS + 1))

@@ -1,6 +1,7 @@
 """Top-k search on the bit-sliced index, against scoring every pair."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ def brute_force(vectors: dict[int, list | None], every: int, k: int) -> list[tup
     }
     hits = []
     for query in sorted(vec_id for vec_id in usable if vec_id % every == 0):
-        scores = {other: sum(map(int.__mul__, usable[query], values)) for other, values in usable.items() if other != query}
+        scores = {other: sum(map(mul, usable[query], usable[other])) for other in usable.keys() - {query}}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         hits += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return hits

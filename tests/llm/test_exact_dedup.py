@@ -19,7 +19,11 @@ def brute_force(texts: dict[int, str]) -> dict[int, tuple]:
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[re.sub(r"[\x20\x09-\x0d]+", " ", text).encode()].append(doc_id)
-    return {i: (min(ids), len(ids), i == min(ids), sha256(text).hexdigest()) for text, ids in groups.items() for i in ids}
+    return {
+        doc_id: (min(ids), len(ids), doc_id == min(ids), sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    }
 
 
 def test_the_sample_equals_brute_force(spark, data_dir, sample_texts):

@@ -27,7 +27,10 @@ def brute_force(texts: dict[int, str]) -> dict[int, tuple]:
 
 def test_the_sample_equals_brute_force(spark, data_dir, sample_texts):
     result = shared_line_removal(spark, data_dir)
-    expected = {i: (n, gone, sha256(text.encode()).hexdigest()) for i, (n, gone, text) in brute_force(sample_texts).items()}
+    expected = {
+        doc_id: (lines, dropped, sha256(text.encode()).hexdigest())
+        for doc_id, (lines, dropped, text) in brute_force(sample_texts).items()
+    }
     assert by_id(result, "n_lines", "n_dropped", "kept_sha256") == expected
     assert runs_no_python(result)
 

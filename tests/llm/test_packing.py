@@ -42,8 +42,8 @@ def fewest_sequences(lengths: list[int], capacity: int, rooms: tuple = ()) -> in
     if not lengths:
         return len(rooms)
     first, *rest = lengths
-    choices = {(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate((*rooms, capacity)) if room >= first}
-    return min(fewest_sequences(rest, capacity, choice) for choice in choices)
+    choices = {(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate((*rooms, capacity))}
+    return min(fewest_sequences(rest, capacity, choice) for choice in choices if min(choice) >= 0)
 
 
 def test_the_sample_is_cut_as_the_library_tokenizes_and_packed_tightly(spark, data_dir, sample_texts):

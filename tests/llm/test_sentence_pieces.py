@@ -16,7 +16,8 @@ from articleflow.llm.vocabulary import vocabulary_file
 from tests.llm.support import by_id, prose
 from tests.support import frame
 
-SCORES = st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-9, -1)).map(lambda s: s | {"a": -5, "b": -4})
+LONGER_PIECES = st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-9, -1))
+SCORES = LONGER_PIECES.map(lambda scores: scores | {"a": -5, "b": -4})
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ def test_the_sample_is_measured_and_cut_evenly(spark, data_dir, sample_texts):
     rows = rows_of(stratified_shards(spark, data_dir))
     assert_even_and_gapless(rows, 8)
     assert {row["doc_id"]: (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) for row in rows} == {
-        doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in sample_texts.items()
+        doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None)
+        for doc_id, text in sample_texts.items()
     }
 
 

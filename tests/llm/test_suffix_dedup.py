@@ -42,7 +42,8 @@ def test_the_sample_equals_brute_force(spark, data_dir, sample_texts):
     for doc_id, spans in brute_force(sample_texts, 100).items():
         size, kept = len(sample_texts[doc_id].encode()), remainder(sample_texts[doc_id], spans)
         expected[doc_id] = (size, size - len(kept), len(spans), sha256(kept).hexdigest())
-    assert by_id(repeated_passage_removal(spark, data_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    result = repeated_passage_removal(spark, data_dir)
+    assert by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
 
 
 @settings(deadline=None, database=None, max_examples=300)

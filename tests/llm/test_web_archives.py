@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from articleflow.llm import web_archives
 from articleflow.llm.queries import archive_round_trip
@@ -85,7 +86,8 @@ def test_foreign_archives_are_read_by_their_indexes_or_else_whole(spark, tmp_pat
     }
     (tmp_path / "with space.wacz").write_bytes(zipped(members))
     archives = web_archives.list_archives(spark, str(tmp_path))
-    assert tuples(web_archives.list_members(archives), "name", "size") == sorted((n, len(c)) for n, c in members.items())
+    sizes = by_id(web_archives.list_members(archives), "size", key="name")
+    assert sizes == {name: len(content) for name, content in members.items()}
     ranges = web_archives.locate_records(archives)
     payloads = tuples(web_archives.read_records(ranges.union(ranges)), "payload")
     assert payloads == [(b"",), (b"a",), (b"b",), (b"c\r\n\r\nWARC/1.0",)]
@@ -113,6 +115,22 @@ def test_odd_pages_fill_several_valid_archives(spark, tmp_path):
             assert listed["hash"] == f"sha256:{sha256(package.read(listed['path'])).hexdigest()}"
 
 
+def test_the_files_of_a_failed_attempt_are_not_listed(spark, tmp_path, monkeypatch):
+    write_archive = web_archives._write_archive
+
+    def fail_once(*arguments) -> int:
+        count = write_archive(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+        return count
+
+    monkeypatch.setattr(web_archives, "_write_archive", fail_once)
+    archives = web_archives.write_archives(frame(spark, PAGE, [(n, "u", str(n)) for n in range(20)]), str(tmp_path))
+    assert len(list(tmp_path.glob("*.wacz"))) == 2 * archives.count()
+    records = web_archives.read_records(web_archives.locate_records(archives))
+    assert tuples(records, "page_id") == [(n,) for n in range(20)]
+
+
 def test_no_pages_give_no_archives_and_no_records(spark, tmp_path):
     frame(spark, PAGE, []).write.parquet(f"{tmp_path}/pages.parquet")
     assert archive_round_trip(spark, str(tmp_path)).isEmpty()
