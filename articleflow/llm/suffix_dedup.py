@@ -14,6 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import let
 from articleflow.llm.anchors import MAX_WINDOW, candidate_passages, hash_stretches
 from articleflow.llm.batches import (
     binary_array,
@@ -204,17 +205,20 @@ def without_spans(whole_characters: bool) -> Column:
     too, so that the result is valid UTF-8.
     """
 
-    def cut(text: bytes, spans: list[dict]) -> bytes:
-        edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(text)]
-        parts = (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+    def remainder(text: Column) -> Column:
+        def aligned(place: Column, step: int, tries: int = 3 if whole_characters else 0) -> Column:
+            if not tries:
+                return place
+            is_inside_character = F.substr(text, place + 1, F.lit(1)).between(b"\x80", b"\xbf")
+            return F.when(is_inside_character, aligned(place + step, step, tries - 1)).otherwise(place)
 
-    @F.arrow_udf("binary")
-    def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array((cut(text.as_py(), own.as_py()) for text, own in zip(texts, spans)), pa.binary())
+        def part(start: Column, end: Column) -> Column:
+            return F.substr(text, aligned(start, 1) + 1, aligned(end, -1) - aligned(start, 1)).cast("string")
 
-    text, is_cut = F.col("text").cast("binary"), F.size("spans") > 0
-    return F.when(is_cut, remainder(F.when(is_cut, text).otherwise(F.lit(b"")), "spans")).otherwise(text)
+        parts = F.zip_with(F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(text)), part)
+        return F.array_join(parts, "").cast("binary")
+
+    return let(F.col("text").cast("binary"), remainder)
 
 
 def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
