@@ -31,7 +31,6 @@ from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import fill_cores, partition_by, shuffle_width
 
 MAX_WINDOW = 1 << 15
-TEXT_BYTES = 4 << 20
 BUCKET_SEGMENTS = 300_000
 PASSAGE_WINDOWS = 1 << 15
 # Frequent anchors are spotted in one document out of this many. That decides where work is done, never its result.
@@ -114,7 +113,7 @@ class _Forecast:
 
 def _forecast(texts: DataFrame, window: int) -> _Forecast:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES):
+        for batch in by_bytes(batches, "text"):
             yield pa.record_batch({"anchor": _segments(batch, window)["anchor"].copy()})
 
     sample = texts.where(deal(SAMPLE_EVERY, "doc_id") == 0)
@@ -135,7 +134,7 @@ def _repeated_segments(texts: DataFrame, window: int) -> DataFrame:
     buckets = max(4 * shuffle_width(texts), forecast.segments // BUCKET_SEGMENTS)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES):
+        for batch in by_bytes(batches, "text"):
             segments = _segments(batch, window)
             salts = (segments["doc_id"].astype(np.uint64) * MIXER >> 32).astype(np.int64) + segments["start"]
             bucket = (segments["anchor"] + salts * (forecast.copies_of(segments["anchor"]) > 0)) % buckets
@@ -187,7 +186,7 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_passages(batch, window) for batch in by_bytes(batches, "text", TEXT_BYTES))
+        return (_passages(batch, window) for batch in by_bytes(batches, "text"))
 
     segment = F.struct("start", "windows", "anchor", "copies", "counted")
     by_document = _repeated_segments(texts, window).repartition("doc_id").groupBy("doc_id")

@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Working on text takes some twenty times its size, and an executor runs one Python worker per core.
+PORTION_BYTES = 2 << 20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive parts starts, followed by where the last one ends."""
@@ -36,11 +39,15 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = end
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """The batches, cut into ``portions`` by the bytes of a text or binary column."""
+def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into ``portions`` by the bytes of a text or binary column.
+
+    Workers outlive their tasks, so after each batch Arrow is made to give back the memory that it has freed.
+    """
     for batch in batches:
         for portion in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield batch[portion]
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

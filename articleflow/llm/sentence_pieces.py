@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from articleflow.llm.batches import by_bytes, bytes_of, list_array, list_lengths, offsets_of, portions
 from articleflow.llm.corpus import texts_of
-from articleflow.llm.vocabulary import TEXT_BYTES, Shipped, WordMemo
+from articleflow.llm.vocabulary import Shipped, WordMemo
 from articleflow.scaling.skew import fill_cores
 
 # How model files write a space.
@@ -176,7 +176,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     codec = Shipped(docs.sparkSession, model_file, PieceCodec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES):
+        for batch in by_bytes(batches, "text"):
             ids = codec.get().encode(batch["text"])
             round_trip = pc.equal(codec.get().decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})

@@ -25,7 +25,6 @@ from articleflow.scaling.skew import fill_cores, join_salted
 
 BITS = 64
 BUCKET_LIMIT = 256
-TEXT_BYTES = 4 << 20
 SHINGLES_AT_ONCE = 1 << 15
 PAIRS_AT_ONCE = 1 << 20
 
@@ -47,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> Dat
     """``doc_id`` and the 64-bit ``fingerprint`` of each document."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES):
+        for batch in by_bytes(batches, "text"):
             texts = batch["text"].cast(pa.large_binary()).to_pylist()
             values = pa.array([fingerprint_of(text, shingle_words, seed) for text in texts], pa.int64())
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": values})

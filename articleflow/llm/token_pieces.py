@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from articleflow.llm.batches import binary_array, by_bytes, bytes_of, list_array, list_lengths, offsets_of, ranges
 from articleflow.llm.corpus import texts_of
-from articleflow.llm.vocabulary import TEXT_BYTES, TOKEN, Shipped, WordMemo
+from articleflow.llm.vocabulary import TOKEN, Shipped, WordMemo
 from articleflow.scaling.skew import fill_cores
 
 GROUP_WORDS = 64
@@ -99,7 +99,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     encoder = Shipped(docs.sparkSession, tokenizer_file, TextEncoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES):
+        for batch in by_bytes(batches, "text"):
             yield _cut(batch["doc_id"], encoder.get().encode(batch["text"]), capacity, end_id)
 
     return fill_cores(texts_of(docs)).mapInArrow(cut, PIECE)

@@ -25,7 +25,6 @@ FOLDS = 5
 LEXICON_TERMS = 20_000
 FIT_ROWS = 30_000
 THRESHOLD = 0.7
-TEXT_BYTES = 4 << 20
 # Standard deviations by which a term's share of toxic texts is discounted for the few texts that it was seen in.
 CAUTION = 2.0
 
@@ -58,7 +57,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a batch's texts each term occurs, by ``cell``: twice the fold, plus the label."""
-    for batch in by_bytes(batches, "text", TEXT_BYTES):
+    for batch in by_bytes(batches, "text"):
         tokens, (folds, labels) = Tokens(batch["text"]), fields_of(batch, "fold", "toxic")
         for terms in tokens.terms():
             coded = terms.dictionary_encode()
@@ -111,7 +110,7 @@ def train(
     lexicon = _learn_lexicon(examples, lexicon_terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES):
+        for batch in by_bytes(batches, "text"):
             matrix = feature_matrix(batch["text"], lexicon, batch["fold"].to_numpy())
             features = list_array(matrix.ravel(), np.arange(len(batch) + 1) * len(FEATURES))
             yield batch.select(["digest", "fold", "toxic"]).append_column("features", features)
@@ -135,7 +134,7 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", TEXT_BYTES):
+        for batch in by_bytes(batches, "text"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
 
     scored = fill_cores(_valid_texts(docs)).mapInArrow(run, "doc_id BIGINT, score DOUBLE")

@@ -13,9 +13,8 @@ from pyspark.sql import SparkSession
 from articleflow.llm.batches import binary_array, list_array, list_lengths, offsets_of
 
 MAX_VOCABULARY_BYTES = 64 << 20
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
 WORDS_AT_ONCE = 4_096
-TEXT_BYTES = 4 << 20
 TOKEN = np.dtype("<u4")
 
 Tokenizer = TypeVar("Tokenizer")
