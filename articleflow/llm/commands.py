@@ -66,8 +66,7 @@ def dedup_lines(spark: SparkSession, documents: str, output: str, min_documents:
     """Remove the lines that many documents share."""
     docs = spark.read.parquet(documents)
     cleaned = line_dedup.drop_shared_lines(docs, min_documents)
-    edited = cleaned.withColumn("text", F.when(F.col("n_dropped") > 0, F.col("text")))
-    return _write(replace_texts(docs, edited), output)
+    return _write(replace_texts(docs, cleaned, F.col("n_dropped") > 0), output)
 
 
 def dedup_passages(spark: SparkSession, documents: str, output: str, window: int = 100) -> str:

@@ -33,18 +33,19 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
 
 
-def replace_texts(docs: DataFrame, edited: DataFrame) -> DataFrame:
-    """The ``identified`` documents with the ``text`` that ``edited`` has for each ``doc_id``; null changes nothing.
+def replace_texts(docs: DataFrame, edited: DataFrame, is_changed: Column) -> DataFrame:
+    """The ``identified`` documents with the ``text`` that ``edited`` has for each ``doc_id``. No column is added.
 
-    Any column ``n_chars`` follows the new text, and a document whose new text is empty goes. No column is added.
+    Where it ``is_changed``, any column ``n_chars`` follows the text, and a document with nothing left goes.
+    The old texts are not shuffled.
     """
-    rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(edited.select("doc_id", "text"), "doc_id")
-    changed = {"text": F.col("text"), "n_chars": F.length("text")}
-    columns = (
-        F.coalesce(changed.get(field.name, F.lit(None)).cast(field.dataType), F.col("row")[field.name])
-        for field in docs.schema
-    )
-    return rows.where(~F.col("text").eqNullSafe("")).select(*columns).toDF(*docs.columns)
+    others = F.struct("*").withField("text", F.col("text").isNotNull()).alias("row")
+    texts = edited.select("doc_id", "text", is_changed.alias("is_changed")).where("NOT is_changed OR text != ''")
+    row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(F.col("is_changed"), length).otherwise(F.col("row.n_chars")))
+    return identified(docs).select("doc_id", others).join(texts, "doc_id").select(row.alias("row")).select("row.*")
 
 
 def ceil_div(number: int, divisor: int) -> int:

@@ -226,5 +226,5 @@ def remove_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
 
     Their columns stay; see ``corpus.replace_texts``, also for documents that have nothing left.
     """
-    remainder = F.when(F.size("spans") > 0, without_spans(whole_characters=True).cast("string"))
-    return replace_texts(docs, mark_repeats(docs, window).withColumn("text", remainder))
+    edited = mark_repeats(docs, window).withColumn("text", without_spans(whole_characters=True).cast("string"))
+    return replace_texts(docs, edited, F.size("spans") > 0)
