@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from articleflow.functions.expressions import once
 from articleflow.llm.batches import by_bytes, changes, fields_of, list_array
 from articleflow.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
-from articleflow.llm.corpus import deal, texts_of
+from articleflow.llm.corpus import deal, identified, texts_of
 from articleflow.llm.toxicity_features import FEATURES, WEIGHT_TIERS, Lexicon, Tokens, feature_matrix
 from articleflow.scaling.bounded import broadcast_if_small
 from articleflow.scaling.scratch import materialize
@@ -37,18 +38,24 @@ class ToxicityModel:
     trees: BoostedTrees
     calibration: Calibration
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        return self.calibration(self.trees.log_odds(feature_matrix(texts, self.lexicon, np.full(len(texts), FOLDS))))
+    def score_of(self, text: Column) -> Column:
+        """The probability that a text is toxic. It depends on the whole text and on nothing else; null is empty."""
 
+        @F.arrow_udf("double")
+        def probability(texts: pa.Array) -> pa.Array:
+            raw_scores = [
+                self.trees.log_odds(feature_matrix(part["text"], self.lexicon, np.full(len(part), FOLDS)))
+                for part in by_bytes([pa.record_batch({"text": texts})], "text")
+            ]
+            return pa.array(self.calibration(np.concatenate([[], *raw_scores])))
 
-def _valid_texts(docs: DataFrame) -> DataFrame:
-    return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+        return probability(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct labelled text once, with its ``digest`` and ``fold``; ``toxic`` if half its labels say so."""
     votes = labels.where(F.col("toxic").cast("int").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
-    labelled = _valid_texts(docs).join(broadcast_if_small(votes), "doc_id")
+    labelled = texts_of(docs).withColumn("text", F.make_valid_utf8("text")).join(broadcast_if_small(votes), "doc_id")
     distinct = labelled.groupBy(F.md5("text").alias("digest")).agg(
         F.min("text").alias("text"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
     )
@@ -129,13 +136,12 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per document: ``doc_id``, the probability ``score``, and ``predicted``, 1 if it reaches the threshold, else 0.
 
-    The score depends on the whole text and on nothing else; a null text is scored as an empty one. Nothing is
-    shuffled. Null and repeated ids and other columns: see ``corpus.texts_of``.
+    No text is shuffled. Null and repeated ids and other columns: see ``corpus.texts_of``.
     """
+    scored = fill_cores(texts_of(docs)).select("doc_id", once(model.score_of(F.col("text")), "score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
 
-    scored = fill_cores(_valid_texts(docs)).mapInArrow(run, "doc_id BIGINT, score DOUBLE")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def reject_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The ``corpus.identified`` documents whose score is below the threshold, with their columns unchanged."""
+    return identified(docs).where(model.score_of(F.col("text")) < threshold)
