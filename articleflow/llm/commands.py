@@ -17,7 +17,7 @@ from articleflow.llm import (
     toxicity,
     web_archives,
 )
-from articleflow.llm.corpus import keep_documents, replace_texts
+from articleflow.llm.corpus import replace_texts
 from articleflow.scaling.scratch import materialize
 
 
@@ -51,15 +51,12 @@ def score_toxicity(spark: SparkSession, documents: str, labels: str, output: str
 
 def dedup_exact(spark: SparkSession, documents: str, output: str, index: str | None = None) -> str:
     """Keep one of the documents whose texts differ only in white space."""
-    docs = spark.read.parquet(documents)
-    return _write(keep_documents(docs, exact_dedup.find_exact_copies(docs, index).where("kept")), output)
+    return _write(exact_dedup.drop_exact_copies(spark.read.parquet(documents), index), output)
 
 
 def dedup_near(spark: SparkSession, documents: str, output: str, max_distance: int = 2) -> str:
     """Keep one of the documents that close SimHash fingerprints connect."""
-    docs = spark.read.parquet(documents)
-    components = simhash.find_near_copies(docs, max_distance=max_distance)
-    return _write(keep_documents(docs, components.where(F.col("doc_id") == F.col("component_id"))), output)
+    return _write(simhash.drop_near_copies(spark.read.parquet(documents), max_distance=max_distance), output)
 
 
 def dedup_lines(spark: SparkSession, documents: str, output: str, min_documents: int = 3) -> str:

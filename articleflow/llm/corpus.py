@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from articleflow.scaling.scratch import materialize
+
 # The ASCII white space: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -27,10 +29,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The ``identified`` documents whose ``doc_id`` is in ``kept``, with their columns unchanged."""
-    docs, ids = identified(docs), kept.select(F.col("doc_id").alias("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``identified`` documents whose ``doc_id`` is not in ``dropped``, with their columns unchanged.
+
+    The ids are written first. Knowing their size, Spark broadcasts a short list, and then no text is shuffled.
+    """
+    docs, ids = identified(docs), materialize(dropped.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def replace_texts(docs: DataFrame, edited: DataFrame, is_changed: Column) -> DataFrame:

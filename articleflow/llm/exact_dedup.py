@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from articleflow.llm.corpus import ceil_div, deal, texts_of
+from articleflow.llm.corpus import ceil_div, deal, drop_documents, texts_of
 from articleflow.scaling.scratch import materialize, new_location
 from articleflow.scaling.skew import join_salted, shuffle_width
 
@@ -141,3 +141,8 @@ def find_exact_copies(
     )
     kept = F.col("doc_id") == F.col("keep_id")
     return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+
+
+def drop_exact_copies(docs: DataFrame, location: str | None = None) -> DataFrame:
+    """The documents that ``find_exact_copies`` keeps, with their columns unchanged."""
+    return drop_documents(docs, find_exact_copies(docs, location).where(~F.col("kept")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.llm.batches import by_bytes, fields_of, list_lengths, offsets_of, portions, ranges
-from articleflow.llm.corpus import texts_of
+from articleflow.llm.corpus import drop_documents, texts_of
 from articleflow.scaling.components import as_stars, connected_components
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import fill_cores, join_salted
@@ -166,3 +166,9 @@ def find_near_copies(
         distinct = linked.select("fingerprint", F.coalesce("parent", "id").alias("id"))
     classes = join_salted(printed, distinct, ["fingerprint"], ["doc_id"])
     return classes.select("doc_id", "fingerprint", F.col("id").alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The document with the smallest id in each component of ``find_near_copies``, with its columns unchanged."""
+    components = find_near_copies(docs, shingle_words, max_distance)
+    return drop_documents(docs, components.where(F.col("doc_id") != F.col("component_id")))
