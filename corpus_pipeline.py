@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articleflow.llm import exact_dedup, packing, simhash, suffix_dedup, token_pieces, toxicity
-from articleflow.llm.corpus import identified, keep_documents
 from articleflow.llm.queries import PACKING_TOKENIZER, read_table
 from articleflow.llm.vocabulary import vocabulary_file
 from articleflow.scaling.scratch import materialize, scratch_scope
@@ -21,20 +20,18 @@ from articleflow.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn what is toxic from the labelled documents, and drop those that the model rejects. Without labels all stay."""
-    model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return keep_documents(docs, toxicity.score(docs, model).where(F.col("predicted") == 0))
+    """Learn what is toxic from the labelled documents, and drop what the model rejects. Without labels all stay."""
+    return toxicity.reject_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose texts differ only in white space, keep the one with the smallest id."""
-    return keep_documents(docs, exact_dedup.find_exact_copies(docs).where("kept"))
+    return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by SimHash fingerprints at most two bits apart, keep the one with the smallest id."""
-    components = simhash.find_near_copies(docs, shingle_words=3, max_distance=2)
-    return keep_documents(docs, components.where(F.col("doc_id") == F.col("component_id")))
+    return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A changed document gets its new ``n_chars``, and one that has nothing left goes. Others stay as they are.
     """
-    remainder = suffix_dedup.without_spans(whole_characters=True).cast("string")
-    cut = suffix_dedup.mark_repeats(docs).select("doc_id", F.when(F.size("spans") > 0, remainder).alias("remainder"))
-    rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(cut, "doc_id")
-    changed = {"text": F.col("remainder"), "n_chars": F.length("remainder")}
-    columns = [
-        (F.coalesce(changed[name], F.col("row")[name]) if name in changed else F.col("row")[name]).alias(name)
-        for name in docs.columns
-    ]
-    return rows.where(~F.col("remainder").eqNullSafe("")).select(*columns)
+    return suffix_dedup.remove_repeats(docs, window=100)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
