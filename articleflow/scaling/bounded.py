@@ -23,11 +23,21 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def try_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame | None:
-    """The rows as a join side that will be broadcast, or ``None`` if they are too many or too large for that."""
-    table = collect_if_small(rows, max_rows)
-    if table is None or table.nbytes > BROADCAST_BYTES:
+def try_broadcast(
+    rows: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame | None:
+    """The rows as a join side that will be broadcast, or ``None`` if they are too many or too large for that.
+
+    A row that takes several shares of ``max_bytes`` counts as that many rows: it is sent after a null for each
+    further share. The limit on rows thus stops large ones before they leave the cluster.
+    """
+    shares = F.ceil(F.octet_length(F.to_json("row")) / max_bytes * max_rows)
+    no_row = F.lit(None).cast(rows.schema.toNullable())
+    nulls = F.array_repeat(no_row, F.least(shares - 1, F.lit(max_rows + 1)).cast("int"))
+    weighted = rows.select(F.struct("*").alias("row")).select(F.explode(F.concat(nulls, F.array("row"))))
+    if (sent := collect_if_small(weighted, max_rows)) is None:
         return None
+    table = pa.Table.from_struct_array(sent.column(0).drop_null().combine_chunks())
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 

@@ -11,9 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from articleflow.scaling.components import connected_components
 from articleflow.queries import dashboards, search, text, topic
-from articleflow.scaling.bounded import broadcast_if_small, collect_bounded
+from articleflow.scaling.bounded import broadcast_if_small, collect_bounded, try_broadcast
+from articleflow.scaling.components import connected_components
 from articleflow.scaling.running import matches_within, with_position, with_running
 from articleflow.scaling.scratch import materialize, new_location, scratch_scope
 from articleflow.scaling.skew import join_salted, with_group_size
@@ -87,6 +87,13 @@ def test_components_follow_long_chains_across_batches(spark):
     assert tuples(stars) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
+def test_a_few_large_rows_are_broadcast_only_within_the_bound_on_bytes(spark):
+    large = spark.range(3).withColumn("text", F.lit("x" * 1_000))
+    assert try_broadcast(large, 100, max_bytes=3_000) is None
+    assert tuples(try_broadcast(large, 100, max_bytes=4_000)) == tuples(large)
+    assert try_broadcast(large.limit(0)).isEmpty()
+
+
 def test_rows_beyond_a_bound_are_neither_collected_nor_broadcast(skewed):
     assert broadcast_if_small(skewed, 299) is skewed
     with pytest.raises(ValueError, match="At most 299 rows"):
