@@ -12,14 +12,15 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per id, with all its columns.
 
-    Rows without an id take no part. Of rows that share an id, the one whose JSON form sorts first
-    stands for all, so a repeated row counts once. Only the ids are shuffled unless one repeats.
+    Rows without an id take no part. Of rows that share an id, the first by ``text``, if they have one, and then by
+    their JSON form stands for all, so a repeated row counts once. Only the ids are shuffled unless one repeats.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(F.col(key).alias("id")).count().where(F.col("count") > 1).isEmpty():
         return rows
     whole = rows.select(F.col(key).alias("id"), F.struct("*").alias("row"))
-    return whole.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    order = F.struct(*(["row.text"] if "text" in rows.columns else []), F.to_json("row"))
+    return whole.groupBy("id").agg(F.min_by("row", order).alias("row")).select("row.*")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

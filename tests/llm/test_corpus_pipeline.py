@@ -62,6 +62,12 @@ def test_filtering_stages_take_odd_rows_and_keep_their_columns(spark, planted_di
     assert found.keys() == odd_corpus.texts.keys() - gone and found[0] == (None, "extra", "extra")
 
 
+def test_the_same_row_stands_for_a_repeated_id_whatever_the_order_of_the_columns(spark, planted_dir):
+    docs = frame(spark, "source STRING, doc_id INT, text STRING", [("a", 1, "second"), ("b", 1, "first")])
+    result = corpus_pipeline.cut_repeated_passages(spark, docs, planted_dir)
+    assert by_id(result, "source", "text") == {1: ("b", "first")}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     for table in ("documents", "labels"):
         frame(spark, TABLES[table], []).write.parquet(f"{tmp_path}/{table}.parquet")
