@@ -1,6 +1,6 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)`` over a whole input table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articleflow.llm import (
@@ -83,15 +83,11 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents"))
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that never saw the labels of the held-out third."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~_is_held_out()))
-    return toxicity.score(docs, model).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+    model = toxicity.train_with_holdout(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

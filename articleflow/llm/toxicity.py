@@ -133,6 +133,16 @@ def train(
     return ToxicityModel(lexicon, fit_trees(rows, toxic), fit_isotonic(unseen, toxic))
 
 
+def is_held_out() -> Column:
+    """Whether a document belongs to the third, drawn by its id, whose labels are kept for judging the model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def train_with_holdout(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """``train`` without the documents that are held out, so that the model's decisions can be audited on them."""
+    return train(docs.where(~is_held_out()), labels.where(~is_held_out()))
+
+
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per document: ``doc_id``, the probability ``score``, and ``predicted``, 1 if it reaches the threshold, else 0.
 
