@@ -20,8 +20,8 @@ from articleflow.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn what is toxic from the labelled documents, and drop what the model rejects. Without labels all stay."""
-    return toxicity.reject_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
+    """Learn what is toxic from the labels that are not held out, and drop what the model rejects; without any, none."""
+    return toxicity.reject_toxic(docs, toxicity.train_with_holdout(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
