@@ -1,6 +1,5 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
 import re
 from collections.abc import Iterator
@@ -9,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from articleflow.llm.batches import binary_array, by_bytes, bytes_of, list_array, list_lengths, offsets_of, ranges
 from articleflow.llm.corpus import texts_of
@@ -33,15 +33,15 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return is_visible & ((after == 0x20) | (after == 0x0A)) | is_letter & ((after == ord(".")) | (after == ord(",")))
 
 
-def _splits_into_words(settings: dict) -> bool:
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer has one character per byte, and never looks across ``_word_ends``."""
-    splitter = settings.get("pre_tokenizer") or {}
+    splitter = tokenizer.pre_tokenizer
     plain_tokens = not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[^!-~]|[.,]", token["content"])
-        for token in settings.get("added_tokens", [])
+        token.lstrip or token.rstrip or token.single_word or re.search(r"[^!-~]|[.,]", token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return is_byte_level and not splitter["add_prefix_space"] and not settings.get("normalizer") and plain_tokens
+    is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    return is_byte_level and tokenizer.normalizer is None and plain_tokens
 
 
 class TextEncoder:
@@ -53,7 +53,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_into_words(json.loads(file))
+        self._by_words = _splits_into_words(self._tokenizer)
         self._memo = WordMemo(self._encode_words)
         tokens = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
