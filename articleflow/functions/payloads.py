@@ -6,13 +6,14 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from articleflow.functions.expressions import let
 
 # A key that no payload can know, and so none can forge.
 _MARK = f"mark_{secrets.token_hex(8)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
+_OUTLINES = {ArrayType: "ARRAY<STRING>", StructType: "MAP<STRING, STRING>"}
 EXPLICIT_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _ATOM = "{http://www.w3.org/2005/Atom}"
@@ -21,52 +22,53 @@ _ATOM_ENTRIES = "ARRAY<STRUCT<id: STRING, published: STRING, title: STRING, summ
 
 
 def _level_by_level(text: Column, kind: DataType) -> Column:
-    """Read JSON with each list and object first taken as text, so that one which misfits spoils nothing else."""
+    """Read sound JSON with each list and object first taken as text, so that one which misfits spoils nothing else."""
     if isinstance(kind, ArrayType):
-        elements = F.from_json(text, "ARRAY<STRING>", _STRICT_JSON)
+        elements = F.from_json(text, "ARRAY<STRING>")
         return F.transform(elements, lambda element: _level_by_level(element, kind.elementType))
     if not isinstance(kind, StructType):
         return text
 
-    def field_of(texts: Column, field: StructField) -> Column:
-        if not isinstance(field.dataType, ArrayType | StructType):
-            return texts[field.name].try_cast(field.dataType)
-        # Taken as text, a string that holds JSON looks just like that JSON.
-        outline = "ARRAY<STRING>" if isinstance(field.dataType, ArrayType) else "MAP<STRING, STRING>"
-        fits = F.from_json(text, f"`{field.name}` {outline}", _STRICT_JSON)[field.name].isNotNull()
-        return F.when(fits, _level_by_level(texts[field.name], field.dataType))
+    def with_inner_levels(texts: Column) -> Column:
+        value = texts
+        for field in kind:
+            if outline := _OUTLINES.get(type(field.dataType)):
+                # Taken as text, a string that holds JSON looks just like that JSON.
+                fits = F.from_json(text, f"`{field.name}` {outline}")[field.name].isNotNull()
+                value = value.withField(field.name, F.when(fits, _level_by_level(texts[field.name], field.dataType)))
+        return value
 
-    def fields_of(texts: Column) -> Column:
-        fields = F.struct(*(field_of(texts, field).alias(field.name) for field in kind))
-        return F.when(texts.isNotNull() & texts["problem"].isNull(), fields)
-
-    as_texts = ", ".join(f"`{name}` STRING" for name in dict.fromkeys([*kind.names, "problem"]))
-    return let(F.from_json(text, as_texts, _STRICT_JSON), fields_of)
+    as_texts = F.from_json(text, ", ".join(f"`{name}` STRING" for name in kind.names))
+    return F.when(text.startswith("{"), let(as_texts, with_inner_levels))
 
 
 def json_object(text: Column, schema: str) -> Column:
-    """Read a text that is exactly one JSON object as a struct. A list or object that is of another type is null.
+    """Read a text that is exactly one JSON object as a struct of strings. A list or object of another type is null.
 
     Spark's parsers overlook whatever follows the first value. So the text is put in a list ahead of
     a mark, and counts only if that list is read as one value and the mark. ``from_json`` is the fast
     parser, but it cannot tell broken JSON from a misfitting field. The variant parser can, and it
-    gets the few texts that ``from_json`` stumbles on. It refuses repeated keys, though, so a text that
-    it does not read either is taken apart ``_level_by_level``.
+    gets the few texts that ``from_json`` stumbles on. It refuses repeated keys, though, so a sound
+    text that it does not read either is taken apart ``_level_by_level``.
     """
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    closing = f'{{"{_MARK}":true}}'
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{closing}]}}"))
     wrapper = f"STRUCT<{_MARK}: ARRAY<{schema.removesuffix('>')}, {_MARK}: BOOLEAN>>, problem: STRING>"
-    carefully = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper)
-    opens_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
-    carefully = F.coalesce(carefully, F.when(opens_object, _level_by_level(wrapped, DataType.fromDDL(wrapper))))
-
-    def unless_stumbled(parsed: Column) -> Column:
-        return F.when(parsed["problem"].isNull(), parsed).otherwise(carefully)
 
     def sole_value(parsed: Column) -> Column:
         values = parsed[_MARK]
         return F.when(F.get(values, 1)[_MARK], values[0].dropFields(_MARK))
 
-    return let(let(F.from_json(wrapped, wrapper, _STRICT_JSON), unless_stumbled), sole_value)
+    def sole_text(parsed: Column) -> Column:
+        is_sound = parsed["problem"].isNull() & (F.get(parsed[_MARK], 1) == closing)
+        return F.when(is_sound, _level_by_level(parsed[_MARK][0], DataType.fromDDL(schema)))
+
+    def unless_stumbled(parsed: Column) -> Column:
+        as_variant = let(F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper), sole_value)
+        as_texts = let(F.from_json(wrapped, f"{_MARK} ARRAY<STRING>, problem STRING", _STRICT_JSON), sole_text)
+        return F.when(parsed["problem"].isNull(), sole_value(parsed)).otherwise(F.coalesce(as_variant, as_texts))
+
+    return let(F.from_json(wrapped, wrapper, _STRICT_JSON), unless_stumbled)
 
 
 def to_json(value: Column) -> Column:

@@ -42,11 +42,12 @@ def dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Texts compare exactly, and the URL plays no role.
     """
-    articles = messages.deliveries(records(spark, data_dir), ["url", "source", "title"]).select(
+    sent = records(spark, data_dir)
+    articles = messages.deliveries(sent, ["url", "source", "title"]).select(
         "doc_key", "text", "record_id", "kafka_timestamp", "url", source_name(), "title"
     )
     # Counting in the same aggregate would shuffle a text with every record of it.
-    counts = articles.groupBy("doc_key").agg(F.count_distinct("record_id").alias("deliveries"))
+    counts = messages.deliveries(sent, []).groupBy("doc_key").agg(F.count_distinct("record_id").alias("deliveries"))
     return messages.dedup_articles(articles).join(counts, "doc_key")
 
 
