@@ -5,7 +5,7 @@ applied to whole Arrow batches by matrix products.
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from articleflow.functions.expressions import fields_once
 from articleflow.functions.vectors import from_matrix, to_features, to_matrix
+from articleflow.operators.embedding import Encoder
 from articleflow.operators.labels import decode_labels, encode_labels
 from articleflow.scaling.bounded import collect_bounded
 from articleflow.schemas import CATEGORIES, DIMS, SEED, TABLES
@@ -91,7 +92,26 @@ class Classifier:
 
         The lowest class wins a tie. All are null unless the vector has ``dims`` finite values.
         """
-        predicted, prediction = rows.select("*", fields_once(self._predict("vector"))), F.col("prediction")
+
+        @F.arrow_udf("prediction INT, probability DOUBLE, probabilities ARRAY<DOUBLE>")
+        def predict(vectors: pa.Array) -> pa.Array:
+            return self._predict(vectors)
+
+        return self._named(rows.select("*", fields_once(predict("vector"))), category)
+
+    def classify_texts(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
+        """Add the ``vector`` of each ``text``, its ``prediction`` and its ``category``, in one step."""
+
+        @F.arrow_udf("vector ARRAY<FLOAT>, prediction INT")
+        def with_prediction(embeddings: pa.Array) -> pa.Array:
+            vectors = embeddings.field("vector")
+            columns = [vectors, pc.struct_field(self._predict(vectors), "prediction")]
+            return pa.StructArray.from_arrays(columns, ["vector", "prediction"])
+
+        return self._named(encoder.embed(rows, then=with_prediction), "category")
+
+    def _named(self, predicted: DataFrame, category: str) -> DataFrame:
+        prediction = F.col("prediction")
         return predicted.withColumn(category, F.when(prediction.isNotNull(), decode_labels(prediction, self.labels)))
 
     def score(self, examples: DataFrame) -> DataFrame:
@@ -100,29 +120,23 @@ class Classifier:
         labeled = predicted.withColumn("label", encode_labels(F.col("category"), self.labels))
         return labeled.withColumn("correct", F.col("label") == F.col("prediction"))
 
-    @cached_property
-    def _predict(self) -> Callable[[str], Column]:
-        dims, (*hidden, (output_weights, output_bias)) = self.dims, self.layers
-
-        @F.arrow_udf("prediction INT, probability DOUBLE, probabilities ARRAY<DOUBLE>")
-        def predict(vectors: pa.Array) -> pa.Array:
-            is_whole = pc.list_value_length(vectors).fill_null(-1).to_numpy() == dims
-            values = np.full((len(vectors), dims), np.nan)
-            values[is_whole] = to_matrix(vectors.filter(is_whole), dims)
-            is_unfit = ~np.isfinite(values).all(axis=1)
-            values[is_unfit] = 0
-            for weights, bias in hidden:
-                # The logistic function, in a form that cannot overflow.
-                values = 0.5 + 0.5 * np.tanh(0.5 * (values @ weights.T + bias))
-            sums = values @ output_weights.T + output_bias
-            odds = np.exp(sums - sums.max(axis=1, keepdims=True))
-            # The last bits of a matrix product depend on a row's place in its batch.
-            chances = (odds / odds.sum(axis=1, keepdims=True)).round(12)
-            columns = [pa.array(sums.argmax(axis=1), pa.int32()), pa.array(chances.max(axis=1)), from_matrix(chances)]
-            names = ["prediction", "probability", "probabilities"]
-            return pa.StructArray.from_arrays(columns, names, mask=pa.array(is_unfit))
-
-        return predict
+    def _predict(self, vectors: pa.Array) -> pa.Array:
+        *hidden, (output_weights, output_bias) = self.layers
+        is_whole = pc.list_value_length(vectors).fill_null(-1).to_numpy() == self.dims
+        values = np.full((len(vectors), self.dims), np.nan)
+        values[is_whole] = to_matrix(vectors.filter(is_whole), self.dims)
+        is_unfit = ~np.isfinite(values).all(axis=1)
+        values[is_unfit] = 0
+        for weights, bias in hidden:
+            # The logistic function, in a form that cannot overflow.
+            values = 0.5 + 0.5 * np.tanh(0.5 * (values @ weights.T + bias))
+        sums = values @ output_weights.T + output_bias
+        odds = np.exp(sums - sums.max(axis=1, keepdims=True))
+        # The last bits of a matrix product depend on a row's place in its batch.
+        chances = (odds / odds.sum(axis=1, keepdims=True)).round(12)
+        columns = [pa.array(sums.argmax(axis=1), pa.int32()), pa.array(chances.max(axis=1)), from_matrix(chances)]
+        names = ["prediction", "probability", "probabilities"]
+        return pa.StructArray.from_arrays(columns, names, mask=pa.array(is_unfit))
 
 
 def fit_classifier(

@@ -32,7 +32,7 @@ class Enricher:
 
 def categorize(articles: DataFrame, encoder: Encoder, classifier: Classifier) -> DataFrame:
     """Add the text's ``vector``, its ``category`` and the classifier's version as ``classified_by``."""
-    return classifier.classify(encoder.embed(articles)).withColumn("classified_by", F.lit(classifier.version))
+    return classifier.classify_texts(articles, encoder).withColumn("classified_by", F.lit(classifier.version))
 
 
 def conform(documents: DataFrame, dims: int = DIMS) -> DataFrame:

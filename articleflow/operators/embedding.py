@@ -24,6 +24,10 @@ BROADCAST_VOCABULARY_BYTES = 256 << 20
 _EMBEDDING_FIELDS = ("n_words", "n_known", "vector")
 _EMBEDDING = "n_words INT, n_known INT, vector ARRAY<FLOAT>"
 
+# Turns the struct of those fields into the struct of the columns to add. If it is a UDF, Spark runs it in the
+# same Python call as the encoder's, and the vectors do not travel to the JVM and back in between.
+Sequel = Callable[[Column], Column]
+
 
 class Encoder(Protocol):
     """Turns texts into vectors of ``dims`` values."""
@@ -33,13 +37,13 @@ class Encoder(Protocol):
     def describe(self) -> dict:
         """Settings that identify the vector space. They are saved with indexes and classifiers."""
 
-    def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
+    def embed(self, rows: DataFrame, text: str = "text", then: Sequel | None = None) -> DataFrame:
         """Add ``vector``, ``n_words`` and ``n_known``, the number of words that went into the vector."""
 
 
-def _add_embedding(rows: DataFrame, embedding: Column) -> DataFrame:
+def _add_embedding(rows: DataFrame, embedding: Column, then: Sequel | None) -> DataFrame:
     kept = [name for name in rows.columns if name not in _EMBEDDING_FIELDS]
-    return rows.select(*kept, fields_once(embedding))
+    return rows.select(*kept, fields_once(then(embedding) if then else embedding))
 
 
 def _embedding_array(n_words: np.ndarray, n_known: np.ndarray, vectors: np.ndarray) -> pa.Array:
@@ -75,9 +79,9 @@ class TokenVectorEncoder:
     def describe(self) -> dict:
         return {"kind": "token-vectors", "dims": self.dims, "fingerprint": str(self._fingerprint)}
 
-    def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
+    def embed(self, rows: DataFrame, text: str = "text", then: Sequel | None = None) -> DataFrame:
         if self._shared is None:
-            return self._embed_by_join(rows, text)
+            return self._embed_by_join(rows, text, then)
         shared = self._shared
 
         @F.arrow_udf(_EMBEDDING)
@@ -99,21 +103,21 @@ class TokenVectorEncoder:
             means = sums / np.maximum(n_known, 1)[:, None]
             return _embedding_array(np.bincount(line_no, minlength=n_lines), n_known, means).take(distinct.indices)
 
-        return _add_embedding(rows, mean_word_vector(word_line(text)))
+        return _add_embedding(rows, mean_word_vector(word_line(text)), then)
 
-    def _embed_by_join(self, rows: DataFrame, text: str) -> DataFrame:
+    def _embed_by_join(self, rows: DataFrame, text: str, then: Sequel | None) -> DataFrame:
         numbered = materialize(rows.drop(*_EMBEDDING_FIELDS).withColumn("_row", F.monotonically_increasing_id()))
         occurrences = numbered.select("_row", F.explode(words(text)).alias("token"))
         known = join_salted(materialize(occurrences.groupBy("_row", "token").count()), self._table, ["token"], ["_row"])
         weighted_sum = sum_vectors(F.col("vector"), F.col("count").cast("double"))
         sums = known.groupBy("_row").agg(F.sum("count").alias("_known"), weighted_sum.alias("_sum"))
         mean = F.transform("_sum", lambda total: total / F.col("_known"))
-        embedding = {
-            "n_words": F.size(words(text)),
-            "n_known": F.coalesce("_known", F.lit(0)).cast("int"),
-            "vector": F.coalesce(mean, F.array_repeat(F.lit(0.0), self.dims)).cast("array<float>"),
-        }
-        return numbered.join(sums, "_row", "left").withColumns(embedding).drop("_row", "_known", "_sum")
+        embedding = F.struct(
+            F.size(words(text)).alias("n_words"),
+            F.coalesce("_known", F.lit(0)).cast("int").alias("n_known"),
+            F.coalesce(mean, F.array_repeat(F.lit(0.0), self.dims)).cast("array<float>").alias("vector"),
+        )
+        return _add_embedding(numbered.join(sums, "_row", "left"), embedding, then).drop("_row", "_known", "_sum")
 
 
 class HashingEncoder:
@@ -128,7 +132,7 @@ class HashingEncoder:
     def describe(self) -> dict:
         return {"kind": "hashing", "dims": self.dims}
 
-    def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
+    def embed(self, rows: DataFrame, text: str = "text", then: Sequel | None = None) -> DataFrame:
         dims = self.dims
 
         @F.arrow_udf(_EMBEDDING)
@@ -144,7 +148,7 @@ class HashingEncoder:
             n_words = np.bincount(line_no, minlength=len(lines))
             return _embedding_array(n_words, n_words, scale_to_unit(sums.reshape(len(lines), dims)))
 
-        return _add_embedding(rows, hashed_words(word_line(text)))
+        return _add_embedding(rows, hashed_words(word_line(text)), then)
 
 
 class TokenModel(Protocol):
@@ -170,7 +174,7 @@ class ContextualEncoder:
     def describe(self) -> dict:
         return {"kind": "contextual", "dims": self.dims, "name": self.name}
 
-    def embed(self, rows: DataFrame, text: str = "text") -> DataFrame:
+    def embed(self, rows: DataFrame, text: str = "text", then: Sequel | None = None) -> DataFrame:
         dims, load_model, step = self.dims, self._load_model, self._windows_per_call
 
         @F.arrow_udf(_EMBEDDING)
@@ -189,4 +193,4 @@ class ContextualEncoder:
                         counts[row] += len(vectors)
                 yield _embedding_array(counts, counts, sums / np.maximum(counts, 1)[:, None])
 
-        return _add_embedding(rows, mean_token_vector(F.col(text)))
+        return _add_embedding(rows, mean_token_vector(F.col(text)), then)
