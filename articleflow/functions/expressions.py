@@ -38,7 +38,7 @@ def grade(score: str, decimals: int) -> Column:
     return F.floor(F.col(score) * 10**decimals + 0.5)
 
 
-def uniform_draw(key: str) -> Column:
+def uniform_draw(key: Column | str) -> Column:
     """A number in (0, 1] that looks random but depends on the key alone, so a retried task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(key), 12) + 1) / 2**52
 

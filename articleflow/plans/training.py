@@ -21,8 +21,8 @@ from articleflow.sources.models import LABELS, load_classifier, save_classifier
 from articleflow.sources.store import Store, publish
 
 CORPUS = "corpus"
-# Every task sends back a whole gradient in every iteration, so tasks with fewer rows cost more than they save.
-ROWS_PER_TRAINING_TASK = 1_000
+# Every task sends back a whole gradient in every iteration, so there is one task per core at most, and none smaller.
+MIN_ROWS_PER_TRAINING_TASK = 500
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,8 @@ class _Examples:
 
     def fit(self, hold_out: bool, hidden: Sequence[int] = HIDDEN_LAYERS, iterations: int = ITERATIONS) -> Classifier:
         rows = self.rows.where(~F.col("held_out")) if hold_out else self.rows
-        names, tasks = self.dictionary["category"].to_pylist(), 1 + self.count // ROWS_PER_TRAINING_TASK
+        names, cores = self.dictionary["category"].to_pylist(), rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, 1 + self.count // MIN_ROWS_PER_TRAINING_TASK)
         return fit_classifier(rows.coalesce(tasks), names, hidden, iterations, self.encoder.dims)
 
     def save(self, classifier: Classifier, location: str) -> Classifier:
