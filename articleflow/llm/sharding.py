@@ -3,22 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from articleflow.functions.expressions import floor_div
+from articleflow.functions.expressions import floor_div, uniform_draw
 from articleflow.llm.corpus import identified
 from articleflow.scaling.running import with_position
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import join_lookup
 
 
-def _interleaved(members: DataFrame) -> DataFrame:
+def _interleaved(members: DataFrame, seed: int) -> DataFrame:
     """Each ``id`` with its ``position`` in an order that spreads every stratum evenly.
 
-    The row of rank r among the n shuffled rows of its stratum stands at the fraction (r + 1/2) / n.
+    The row of rank r among the n shuffled rows of its stratum stands at the fraction (r + phase) / n. Each
+    stratum draws its own phase from 0 to 1; with a common one, all tiny strata would crowd into the same shards.
     Both numberings run in evenly sized blocks, so no stratum is ever sorted in one task.
     """
     sized = join_lookup(members, members.groupBy("stratum").count(), ["stratum"], ["id"])
     ranked = with_position(sized, ["stratum"], ["draw", "id"], "rank")
-    fractions = materialize(ranked.select("id", "draw", ((F.col("rank") + 0.5) / F.col("count")).alias("fraction")))
+    fraction = (F.col("rank") + uniform_draw(F.struct(F.lit(seed), "stratum"))) / F.col("count")
+    fractions = materialize(ranked.select("id", "draw", fraction.alias("fraction")))
     return with_position(fractions, [], ["fraction", "draw", "id"], "position")
 
 
@@ -49,7 +51,7 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
             F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         )
     )
-    places = _interleaved(members).select("id", _cut(F.col("position"), members.count(), shards).alias("place"))
+    places = _interleaved(members, seed).select("id", _cut(F.col("position"), members.count(), shards).alias("place"))
     whole = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
     return whole.join(places, "id").select("row.*", "place.*")
 

@@ -33,18 +33,25 @@ def test_the_sample_is_measured_and_cut_evenly(spark, data_dir, sample_texts):
 
 
 def test_the_order_is_that_of_fractional_ranks_and_every_shard_has_the_mixture(spark):
-    docs = skewed(spark).selectExpr("*", "xxhash64(42, doc_id) AS draw")
+    phase = "(shiftrightunsigned(xxhash64(42, source), 12) + 1) / pow(2, 52) AS phase"
+    docs = skewed(spark).selectExpr("*", "xxhash64(42, doc_id) AS draw", phase)
     rows = sorted(rows_of(assign_shards(docs, 5)), key=lambda row: row["draw"])
     assert_even_and_gapless(rows, 5)
     sizes, seen = Counter(row["source"] for row in rows), Counter()
     for row in rows:
-        row["fraction"] = (seen[row["source"]] + 0.5) / sizes[row["source"]]
+        row["fraction"] = (seen[row["source"]] + row["phase"]) / sizes[row["source"]]
         seen[row["source"]] += 1
     assert sorted(rows, key=lambda row: row["fraction"]) == sorted(rows, key=lambda row: (row["shard"], row["slot"]))
     held = Counter((row["source"], row["shard"]) for row in rows)
     assert all(abs(held[source, shard] - size / 5) <= 3 for source, size in sizes.items() for shard in range(5))
 
 
+def test_many_sources_of_one_row_do_not_crowd_out_the_others(spark):
+    docs = frame(spark, "doc_id BIGINT, source STRING", [(n, "large" if n % 2 else str(n)) for n in range(4_000)])
+    held = Counter(row["shard"] for row in rows_of(assign_shards(docs, 8)) if row["source"] == "large")
+    assert all(220 <= held[shard] <= 280 for shard in range(8))
+
+
 def test_places_follow_the_seed_and_not_the_partitioning(spark):
     def places(docs, seed):
         return by_id(assign_shards(docs, 3, seed=seed), "shard", "slot")
