@@ -17,9 +17,11 @@ OPTIONS = {
     "max_distance": "the most bits in which linked fingerprints differ",
     "min_documents": "a line goes once this many documents hold it",
     "model": "SentencePiece model file on this machine",
-    "output": "a new folder for the result",
+    "output": "a new location for the result",
     "pages": "Parquet table with page_id, url and html",
     "queries": "Parquet table with vec_id and embedding; a query never finds the row with its own id",
+    "reject": "write the documents that the model accepts instead of the scores",
+    "scorer": "model file written by train-toxicity",
     "shards": "the number of shards",
     "stratum": "the column whose mixture every shard keeps",
     "tokenizer": "tokenizer file, as JSON, on this machine",

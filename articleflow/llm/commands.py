@@ -1,4 +1,6 @@
-"""One command per operator. Each reads Parquet and writes its real output to a new folder."""
+"""The operators as commands. Each reads Parquet and writes its output to a new location."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +45,19 @@ def read_archives(spark: SparkSession, archives: str, output: str, url_pattern:
     return _write(web_archives.read_records(ranges).where(is_wanted), output)
 
 
-def score_toxicity(spark: SparkSession, documents: str, labels: str, output: str) -> str:
-    """Learn from the labelled documents what is toxic, and score them all."""
-    docs = spark.read.parquet(documents)
-    return _write(toxicity.score(docs, toxicity.train(docs, spark.read.parquet(labels))), output)
+def train_toxicity(spark: SparkSession, documents: str, labels: str, output: str) -> DataFrame:
+    """Save a toxicity model as a JSON file, and show how it judges the third of the labels that it never saw."""
+    docs, labelled = spark.read.parquet(documents), spark.read.parquet(labels).select("doc_id", "toxic")
+    model = toxicity.train_with_holdout(docs, labelled)
+    files.publish_text(spark, output, f"{output}.{uuid.uuid4().hex}.draft", model.to_json())
+    judged = toxicity.score(docs.where(toxicity.is_held_out()).join(labelled, "doc_id", "left_semi"), model)
+    return judged.join(labelled, "doc_id").groupBy("toxic", "predicted").count()
+
+
+def score_toxicity(spark: SparkSession, documents: str, scorer: str, output: str, reject: bool = False) -> str:
+    """Score documents with a saved toxicity model, or keep those that it accepts."""
+    apply, model = toxicity.reject_toxic if reject else toxicity.score, files.read_text(spark, scorer)
+    return _write(apply(spark.read.parquet(documents), toxicity.ToxicityModel.from_json(model)), output)
 
 
 def dedup_exact(spark: SparkSession, documents: str, output: str, index: str | None = None) -> str:

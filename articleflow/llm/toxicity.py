@@ -5,6 +5,7 @@ They are split into folds, and each fold's features are taken with a lexicon lea
 thus see the lexicon as it performs on new texts, and the calibration sees trees that never met its rows.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,24 @@ class ToxicityModel:
     trees: BoostedTrees
     calibration: Calibration
 
+    def to_json(self) -> str:
+        """The whole model as text, for ``from_json`` to read."""
+        parts = {
+            name: {field: value if np.isscalar(value) else value.tolist() for field, value in vars(part).items()}
+            for name, part in vars(self).items()
+        }
+        return json.dumps({"features": FEATURES, **parts})
+
+    @classmethod
+    def from_json(cls, text: str) -> "ToxicityModel":
+        saved = json.loads(text)
+        if saved["features"] != FEATURES:
+            raise ValueError("The model was trained on other features")
+        terms, weights = saved["lexicon"]["terms"], saved["lexicon"]["weights"]
+        lexicon = Lexicon(pa.array(terms, pa.string()), np.reshape(weights, (len(terms), FOLDS + 1)))
+        trees, calibration = (map(np.array, saved[part].values()) for part in ("trees", "calibration"))
+        return cls(lexicon, BoostedTrees(*trees), Calibration(*calibration))
+
     def score_of(self, text: Column) -> Column:
         """The probability that a text is toxic. It depends on the whole text and on nothing else; null is empty."""
 

@@ -52,11 +52,11 @@ def test_documents_are_cleaned_step_by_step_and_then_sharded_packed_and_encoded(
     assert by_id(spark.read.parquet(decoded), "text") == expected
 
 
-def test_unlabelled_documents_are_scored(spark, run, stored):
+def test_a_saved_model_scores_and_rejects_unlabelled_documents(spark, run, stored):
     documents = stored("documents", [(n, prose(n, 20) + " snorfle" * (n % 2)) for n in range(82)])
-    labels = stored("labels", [(n, None, n % 2) for n in range(80)])
-    scores = spark.read.parquet(run("score-toxicity", documents=documents, labels=labels))
-    assert by_id(scores.where("doc_id >= 80"), "predicted") == {80: 0, 81: 1}
+    scorer = run("train-toxicity", documents=documents, labels=stored("labels", [(n, None, n % 2) for n in range(80)]))
+    accepted = spark.read.parquet(run("score-toxicity", documents=documents, scorer=scorer, reject=True))
+    assert tuples(accepted, "doc_id") == [(n,) for n in range(0, 82, 2)]
 
 
 def test_vectors_are_searched(spark, run, stored):
