@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import explode_buckets
-from articleflow.functions.expressions import elements_after, grade, let, once
+from articleflow.functions.expressions import grade, let, once
 from articleflow.functions.text import doc_key, term_positions, words
 from articleflow.operators.vector_search import SCORE_DECIMALS, rank_hits
 from articleflow.scaling.bounded import broadcast_if_small, prefilter
@@ -103,7 +103,7 @@ def _look_up(postings: DataFrame, terms: DataFrame) -> DataFrame:
 def _gain(rarity: Column, tf: Column) -> Column:
     """What one term adds to a document's BM25 score."""
     damping = BM25_K1 * (1 - BM25_B + BM25_B * F.col("field_length") / F.col("average"))
-    return rarity * tf / (tf + damping)
+    return rarity * (1 - damping / (tf + damping))
 
 
 def _term_weights(postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
@@ -126,10 +126,19 @@ def _term_weights(postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
 
 
 def _held_terms(postings: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The postings, each with ``held``: a map from all of its document's terms among them to their ``value``."""
-    held = F.map_from_entries(F.collect_list(F.struct("term", value))).alias("held")
-    documents = partition_by(postings.where(F.col("term").isNotNull()), "doc_id").groupBy("doc_id", *keys).agg(held)
-    return documents.select("*", F.explode("held").alias("term", value))
+    """The postings, each with ``held``: a map from all of its document's terms among them to their ``value``.
+
+    Terms are given as their ``_code``, in the map and beside it.
+    """
+    held = F.map_from_entries(F.collect_list(F.struct("code", value))).alias("held")
+    coded = postings.where(F.col("term").isNotNull()).select("doc_id", *keys, value, _code("term"))
+    documents = partition_by(coded, "doc_id").groupBy("doc_id", *keys).agg(held)
+    return documents.select("*", F.explode("held").alias("code", value))
+
+
+def _code(term: Column | str) -> Column:
+    """A term as a 64-bit number. Spark searches a map entry by entry, which is far cheaper on numbers."""
+    return F.xxhash64(term).alias("code")
 
 
 def bm25_candidates(terms: DataFrame, postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
@@ -139,31 +148,31 @@ def bm25_candidates(terms: DataFrame, postings: DataFrame, totals: DataFrame, k:
     last one that a document holds must make up what all before it cannot, and only a posting that gains that
     much makes its document a candidate. So common words name hardly any, and are only looked up in the others.
     """
-    query = Window.partitionBy("query_id", "field")
-    weakest_first = query.orderBy("gain", "term")
+    weakest_first = Window.partitionBy("query_id", "field").orderBy("gain", "term")
     weaker = F.sum("gain").over(weakest_first.rowsBetween(Window.unboundedPreceding, -1))
     all_terms = weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     plans = _term_weights(postings, totals, k).join(terms, "term").select(
-        *("query_id", "field", "term", "average", "rarity", "gain"),
-        (F.max("kth_gain").over(all_terms) - F.zeroifnull(weaker) - 10**-SCORE_DECIMALS).alias("needed"),
-        F.collect_list(F.struct("term", "rarity")).over(all_terms).alias("asked"),
-        (F.row_number().over(weakest_first) - 1).alias("place"),
+        *("query_id", "field", _code("term"), "average", "rarity", "gain"),
+        (F.max("kth_gain").over(all_terms) - 10**-SCORE_DECIMALS).alias("bar"),
+        F.zeroifnull(weaker).alias("weaker"),
+        F.collect_list(F.struct(_code("term"), "rarity")).over(weakest_first).alias("so_far"),
+        F.collect_list(_code("term")).over(weakest_first.rowsBetween(1, Window.unboundedFollowing)).alias("stronger"),
     )
-    leading = plans.where(F.col("gain") >= F.col("needed"))
-    met = join_lookup(_held_terms(postings, ["field", "field_length"], "tf"), leading, ["field", "term"], ["doc_id"])
+    leading = plans.where(F.col("gain") + F.col("weaker") >= F.col("bar"))
+    met = join_lookup(_held_terms(postings, ["field", "field_length"], "tf"), leading, ["field", "code"], ["doc_id"])
+    promising = met.where(_gain(F.col("rarity"), F.col("tf")) + F.col("weaker") >= F.col("bar"))
 
-    def tf(asked: Column) -> Column:
-        return F.try_element_at("held", asked["term"])
+    def with_gain(total: Column, term: Column) -> Column:
+        return total + _gain(term["rarity"], F.coalesce(F.try_element_at("held", term["code"]), F.lit(0)))
 
-    is_last = F.forall(elements_after("asked", "place"), lambda asked: tf(asked).isNull())
-    score = F.aggregate("asked", F.lit(0.0), lambda total, own: total + F.zeroifnull(_gain(own["rarity"], tf(own))))
-    candidates = met.where((_gain(F.col("rarity"), F.col("tf")) >= F.col("needed")) & is_last)
-    return candidates.select("query_id", "field", "doc_id", score.alias("score"))
+    candidates = promising.where(~F.arrays_overlap(F.map_keys("held"), "stronger"))
+    score = once(F.aggregate("so_far", F.lit(0.0), with_gain), "score")
+    return candidates.select("query_id", "field", "doc_id", "bar", score)
 
 
 def _rank_bm25(terms: DataFrame, postings: DataFrame, totals: DataFrame, k: int) -> DataFrame:
-    best = rank_hits(bm25_candidates(terms, postings, totals, k), k, ["query_id", "field"])
-    return best.select("query_id", "field", "rank", "doc_id", "score")
+    contenders = bm25_candidates(terms, postings, totals, k).where(F.col("score") >= F.col("bar"))
+    return rank_hits(contenders, k, ["query_id", "field"]).select("query_id", "field", "rank", "doc_id", "score")
 
 
 def _phrase_starts(occurrences: DataFrame, parts: DataFrame) -> DataFrame:
@@ -205,12 +214,12 @@ def match_phrase_in_postings(queries: DataFrame, postings: DataFrame, field: str
     terms = query_terms(queries)
     matched = _look_up(postings.where(F.col("field") == field), terms)
     counted = terms.join(matched.groupBy("term").count(), "term", "left").fillna({"count": 0})
-    rarest = counted.groupBy("query_id").agg(F.min_by("term", F.struct("count", "term")).alias("term"))
+    rarest = counted.groupBy("query_id").agg(_code(F.min_by("term", F.struct("count", "term"))))
     phrases = queries.select("query_id", words("text").alias("words")).join(rarest, "query_id")
-    met = join_lookup(_held_terms(matched, [], "positions"), phrases, ["term"], ["doc_id"])
+    met = join_lookup(_held_terms(matched, [], "positions"), phrases, ["code"], ["doc_id"])
 
     def possible_starts(word: Column, offset: Column) -> Column:
-        return F.transform(F.try_element_at("held", word), lambda position: position - offset)
+        return F.transform(F.try_element_at("held", _code(word)), lambda position: position - offset)
 
     def common(lists: Column) -> Column:
         return F.aggregate(lists, lists[0], lambda starts, others: F.array_intersect(starts, others))
