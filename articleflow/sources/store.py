@@ -173,7 +173,7 @@ class Store:
 
     def _catch_up(self, latest: "Store", tidy: bool) -> bool:
         """Move the staged changes on top of a newer version, if the two go together."""
-        if not (tidy or latest._changed_at == self._changed_at) or latest._tables.keys() != self._base.keys():
+        if not tidy and latest._changed_at != self._changed_at:
             return False
         for name, base in self._base.items():
             own, theirs = self._tables[name].folders, latest._tables[name].folders
@@ -181,7 +181,7 @@ class Store:
                 return False
             gone = base.folders.keys() - (own.keys() & theirs.keys())
             self._tables[name].folders = {folder: n for folder, n in (theirs | own).items() if folder not in gone}
-        self.properties = latest.properties if tidy else self.properties
+        self._tables, self.properties = deepcopy(latest._tables) | self._tables, (latest if tidy else self).properties
         self.version, self._changed_at, self._base = latest.version, latest._changed_at, latest._tables
         return True
 

@@ -51,7 +51,7 @@ def enrich_stream(
             foreign = prefilter(index.read(FOREIGN_KEYS), articles.select("doc_key"))
             articles = partition_by(absent_from(articles, foreign), "doc_key")
         append_enriched(index, articles, enricher)
-        index.properties["known_contents"] = {stream_id(spark): index.contents(DOCUMENTS)}
+        index.properties.setdefault("known_contents", {})[stream_id(spark)] = index.contents(DOCUMENTS)
 
     return run_into_store(first_deliveries(records), add_documents, location, checkpoint, every)
 

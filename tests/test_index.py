@@ -48,6 +48,7 @@ def test_tidying_and_appending_both_succeed_in_either_order(spark, location, tid
     for store in (tidier, rival):
         store.replace("table", store.read("table").distinct())
     appender.append("table", frame(spark, "id BIGINT", [(2,)]))
+    appender.append("other", spark.range(1))
     commits = [lambda: tidier.commit(tidy=True), lambda: appender.commit(cursor=2)]
     for commit in commits if tidier_first else commits[::-1]:
         commit()
@@ -55,6 +56,7 @@ def test_tidying_and_appending_both_succeed_in_either_order(spark, location, tid
         rival.commit(tidy=True)
     latest = Store(spark, location)
     assert (tuples(latest.read("table")), latest.properties) == ([(1,), (2,)], {"cursor": 2})
+    assert latest.tables == ["table", "other"]
 
 
 def test_a_version_newer_than_the_last_seen_is_found(spark, location):
