@@ -1,12 +1,17 @@
 """The only ways in which table rows leave the cluster or get broadcast. Each enforces a bound on their number."""
 
+from functools import reduce
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 LISTED_VALUES = 1_000
+FILTER_WORDS = 1 << 20
+# A Bloom filter lets about one stranger in 200 through with the first load of its words, and over half with the second.
+KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 32
 
 
 def collect_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> pa.Table | None:
@@ -55,3 +60,22 @@ def prefilter(rows: DataFrame, wanted: DataFrame, max_values: int = LISTED_VALUE
     """
     (name,), listed = wanted.columns, collect_if_small(wanted.distinct(), max_values)
     return rows if listed is None else rows.where(F.col(name).isin(listed[name].to_pylist()))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, max_words: int = FILTER_WORDS) -> DataFrame:
+    """At least the rows whose value is in ``wanted``, a single column that they have too, and few others.
+
+    Ahead of a join, this keeps the rows that have no partner out of the shuffle. Each wanted value sets four bits
+    in one of at most ``max_words`` 64-bit words (Putze et al. 2007), which are broadcast. With more values than
+    those can tell apart, all rows are returned. ``wanted`` is read twice.
+    """
+    (name,), values = wanted.columns, wanted.count()
+    if values > max_words * MAX_KEYS_PER_WORD:
+        return rows
+    code = F.xxhash64(F.col(name).try_cast(rows.schema[name].dataType))
+    word = F.pmod(F.shiftright(code, 24), F.lit(min(max_words, values // KEYS_PER_WORD + 1)))
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from articleflow.queries import dashboards, search, text, topic
-from articleflow.scaling.bounded import broadcast_if_small, collect_bounded, try_broadcast
+from articleflow.scaling.bounded import broadcast_if_small, collect_bounded, sift, try_broadcast
 from articleflow.scaling.components import connected_components
 from articleflow.scaling.running import matches_within, with_position, with_running
 from articleflow.scaling.scratch import materialize, new_location, scratch_scope
@@ -64,6 +64,16 @@ def test_group_sizes_are_right_for_hot_and_rare_keys(skewed, hot_keys):
     assert tuples(with_group_size(keyed, ["key"], "size", hot_keys), "id", "size") == expected
 
 
+@pytest.mark.parametrize(("max_words", "most_strangers"), [(1_000, 200), (100, 2_000), (10, 19_000)])
+def test_sifting_keeps_every_wanted_row_and_as_few_others_as_its_size_allows(spark, max_words, most_strangers):
+    rows = spark.range(20_000).select(F.col("id").cast("int"), F.lit("extra").alias("other"))
+    wanted = spark.range(0, 20_000, 20).union(frame(spark, "id BIGINT", [(None,), (2**40,), (0,)]))
+    passed = [row_id for row_id, _ in tuples(sift(rows, wanted, max_words))]
+    assert [row_id for row_id in passed if row_id % 20 == 0] == list(range(0, 20_000, 20))
+    assert len(passed) <= 1_000 + most_strangers
+    assert sift(rows, wanted.limit(0), max_words).isEmpty()
+
+
 def test_time_range_matches_equal_all_pairs(spark):
     draw, reach = random.Random(1), timedelta(seconds=3)
     left, right = ([(n, draw.randrange(2), at(seconds=draw.randrange(-60, 60))) for n in range(80)] for _ in range(2))
