@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from articleflow.llm.corpus import ceil_div, deal, drop_documents, texts_of
+from articleflow.scaling.bounded import sift
 from articleflow.scaling.scratch import materialize, new_location
 from articleflow.scaling.skew import join_salted, shuffle_width
 
@@ -83,6 +84,15 @@ def grow_directory(keys: DataFrame, location: str, key_bits: int, bucket_keys: i
     return Directory(_written(slots, location), depth, key_bits)
 
 
+def _with_contested_bytes(keyed: DataFrame, keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the normalized ``bytes`` of the documents that share their key. Other texts are ``sift``ed out in the scan."""
+    marked = materialize(join_salted(keyed, keys.where(F.col("count") > 1), ["key"], ["doc_id"], "left"))
+    contested, alone = marked.where(F.col("count").isNotNull()), marked.where(F.col("count").isNull())
+    fetched = sift(texts, contested.select("doc_id")).join(contested, "doc_id")
+    compared = fetched.select(*keyed.columns, normalized("text").cast("binary").alias("bytes"))
+    return materialize(compared).unionByName(alone.drop("count"), allowMissingColumns=True)
+
+
 def _fill_buckets(probes: DataFrame, directory: Directory, location: str) -> DataFrame:
     """Have one task own each bucket, merge its equal texts and chain the others under their key.
 
@@ -123,10 +133,7 @@ def find_exact_copies(
         texts.select("doc_id", F.sha2(normalized("text"), 256).alias("text_sha256")).withColumn("key", key)
     )
     keys = materialize(keyed.groupBy("key").count())
-
-    contested = join_salted(keyed, keys.where(F.col("count") > 1), ["key"], ["doc_id"], "left")
-    compared = F.when(F.col("count").isNotNull(), normalized("text").cast("binary")).alias("bytes")
-    probes = materialize(contested.join(texts, "doc_id").select("doc_id", "text_sha256", "key", compared))
+    probes = _with_contested_bytes(keyed, keys, texts)
 
     directory = grow_directory(keys, f"{location}/directory", key_bits, bucket_keys)
     entries = _fill_buckets(probes, directory, f"{location}/buckets")
