@@ -56,10 +56,10 @@ def prefilter(rows: DataFrame, wanted: DataFrame, max_values: int = LISTED_VALUE
     """At least the rows whose value is in ``wanted``, a single column that they have too.
 
     A few values become a filter that reaches the scan, so that sorted files are mostly skipped.
-    With more than ``max_values``, all rows are returned.
+    With more than ``max_values``, all rows are read, and most of the unwanted ones are left behind by ``sift``.
     """
     (name,), listed = wanted.columns, collect_if_small(wanted.distinct(), max_values)
-    return rows if listed is None else rows.where(F.col(name).isin(listed[name].to_pylist()))
+    return sift(rows, wanted) if listed is None else rows.where(F.col(name).isin(listed[name].to_pylist()))
 
 
 def sift(rows: DataFrame, wanted: DataFrame, max_words: int = FILTER_WORDS) -> DataFrame:

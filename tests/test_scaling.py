@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from articleflow.queries import dashboards, search, text, topic
-from articleflow.scaling.bounded import broadcast_if_small, collect_bounded, sift, try_broadcast
+from articleflow.scaling.bounded import broadcast_if_small, collect_bounded, prefilter, sift, try_broadcast
 from articleflow.scaling.components import connected_components
 from articleflow.scaling.running import matches_within, with_position, with_running
 from articleflow.scaling.scratch import materialize, new_location, scratch_scope
@@ -74,6 +74,12 @@ def test_sifting_keeps_every_wanted_row_and_as_few_others_as_its_size_allows(spa
     assert sift(rows, wanted.limit(0), max_words).isEmpty()
 
 
+def test_a_lookup_of_too_many_keys_to_list_still_leaves_most_rows_behind(spark):
+    known, batch = (spark.range(count).select(F.md5(F.col("id").cast("string")).alias("key")) for count in (9_000, 300))
+    passed = tuples(prefilter(known, batch, max_values=100))
+    assert set(tuples(batch)) <= set(passed) and len(passed) < 450
+
+
 def test_time_range_matches_equal_all_pairs(spark):
     draw, reach = random.Random(1), timedelta(seconds=3)
     left, right = ([(n, draw.randrange(2), at(seconds=draw.randrange(-60, 60))) for n in range(80)] for _ in range(2))
