@@ -2,21 +2,25 @@
 
 Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``, or hand the same to ``spark-submit``. ``DATA_DIR`` holds
 the tables ``documents`` and ``labels``, and the environment variable ``TOKENIZER_DIR`` names the tokenizer's folder.
+With ``--work-dir``, every stage's result is kept, and a run that was stopped goes on after the last finished stage.
 
 In every stage a null text counts as empty, rows without a ``doc_id`` take no part, rows that share one count
 once, and no documents give no rows. All stages but the last return the columns that they were given.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from articleflow import files
 from articleflow.llm import exact_dedup, packing, simhash, suffix_dedup, token_pieces, toxicity
 from articleflow.llm.queries import PACKING_TOKENIZER, read_table
 from articleflow.llm.vocabulary import vocabulary_file
 from articleflow.scaling.scratch import materialize, scratch_scope
 from articleflow.session import build_session
+from articleflow.sources.tables import table_location
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,14 +69,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _publish_once(spark: SparkSession, location: str, text: str) -> str:
+    """What a small file says; ``text`` if it did not exist yet."""
+    if not files.exists(spark, location):
+        files.publish_text(spark, location, f"{location}.{uuid.uuid4().hex}.draft", text)
+    return files.read_text(spark, location)
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run``, keeping each stage's result in ``work_dir`` and skipping the stages that have finished there before.
+
+    Each attempt at a stage writes a folder of its own, and the stage's file ``finished`` names the one that counts.
+    A folder that was filled from input tables of another location or size is refused.
+    """
+    tables = [table_location(sf_dir, table) for table in ("documents", "labels")]
+    inputs = "".join(f"{files.size_of(spark, table)} {table}\n" for table in tables)
+    if _publish_once(spark, f"{work_dir}/inputs", inputs) != inputs:
+        raise ValueError(f"{work_dir} holds the results for other input tables")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        folder, attempt = f"{work_dir}/{name}", uuid.uuid4().hex
+        if not files.exists(spark, f"{folder}/finished"):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}")
+        docs = spark.read.parquet(f"{folder}/{_publish_once(spark, f'{folder}/finished', attempt)}")
+    return docs
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder of input tables")
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's result, to resume from")
     options = parser.parse_args(arguments)
     spark = build_session("corpus-pipeline")
     with scratch_scope(spark):
-        packing.assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+        pieces = resume(spark, options.data_dir, options.work_dir) if options.work_dir else run(spark, options.data_dir)
+        packing.assemble_sequences(pieces).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -46,6 +46,27 @@ def test_the_command_writes_sequences_of_the_remaining_documents(spark, planted_
     assert all(len(row["ids"]) == 4 * sum(piece["length"] for piece in row["pieces"]) <= 4 * 2048 for row in sequences)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, planted_dir, tiny_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_low_on_second_call(spark, docs, sf_dir):
+        calls.append("low")
+        return docs.where("doc_id < 5" if calls.count("low") > 1 else "assert_true(doc_id < 5) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("low", keep_low_on_second_call)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main([planted_dir, f"{tmp_path}/out", f"--work-dir={tmp_path}/work"])
+    for _ in range(2):
+        assert by_id(corpus_pipeline.resume(spark, planted_dir, f"{tmp_path}/work"), "source").keys() == {0, 2, 4}
+    assert calls == ["even", "low", "low"]
+    with pytest.raises(ValueError, match="other input tables"):
+        corpus_pipeline.resume(spark, tiny_dir, f"{tmp_path}/work")
+
+
 @pytest.mark.parametrize(
     ("stage", "gone"),
     [
