@@ -21,8 +21,10 @@ OPTIONS = {
     "pages": "Parquet table with page_id, url and html",
     "queries": "Parquet table with vec_id and embedding; a query never finds the row with its own id",
     "reject": "write the documents that the model accepts instead of the scores",
+    "restore": "give each revisit its original's payload; this reads all records, since that may be any of them",
     "scorer": "model file written by train-toxicity",
     "shards": "the number of shards",
+    "slices": "index written by index-vectors",
     "stratum": "the column whose mixture every shard keeps",
     "tokenizer": "tokenizer file, as JSON, on this machine",
     "url_pattern": "read only the records whose URL holds a match of this regular expression",

@@ -34,15 +34,21 @@ def write_archives(spark: SparkSession, pages: str, output: str) -> DataFrame:
     return written.agg(F.count("*").alias("archives"), F.sum("records").alias("records"))
 
 
-def read_archives(spark: SparkSession, archives: str, output: str, url_pattern: str | None = None) -> str:
+def read_archives(
+    spark: SparkSession, archives: str, output: str, url_pattern: str | None = None, restore: bool = False
+) -> str:
     """Read the records of ZIP-packaged web archives, or just the byte ranges of some URLs."""
     manifest = f"{archives}/manifest"
     is_listed = files.exists(spark, manifest)
     listed = spark.read.parquet(manifest) if is_listed else web_archives.list_archives(spark, archives)
     is_wanted = F.col("url").rlike(url_pattern) if url_pattern else F.lit(True)
-    # The range of a member without an index has no URL, and may hold any.
-    ranges = web_archives.locate_records(listed).where(F.col("url").isNull() | is_wanted)
-    return _write(web_archives.read_records(ranges).where(is_wanted), output)
+    ranges = web_archives.locate_records(listed)
+    if restore:
+        records = web_archives.restore_payloads(materialize(web_archives.read_records(ranges)))
+    else:
+        # The range of a member without an index has no URL, and may hold any.
+        records = web_archives.read_records(ranges.where(F.col("url").isNull() | is_wanted))
+    return _write(records.where(is_wanted), output)
 
 
 def train_toxicity(spark: SparkSession, documents: str, labels: str, output: str) -> DataFrame:
@@ -103,7 +109,12 @@ def shard(spark: SparkSession, documents: str, shards: int, output: str, stratum
     sharding.write_shards(sharding.assign_shards(spark.read.parquet(documents), shards, stratum), output)
 
 
-def search(spark: SparkSession, embeddings: str, queries: str, output: str, k: int = 20) -> str:
-    """Find exactly the vectors with the highest quantised inner product for each query vector."""
-    indexed, asked = (materialize(bit_slices.quantize(spark.read.parquet(table))) for table in (embeddings, queries))
-    return _write(bit_slices.top_k(bit_slices.build_index(indexed), asked, k), output)
+def index_vectors(spark: SparkSession, embeddings: str, output: str) -> str:
+    """Store the bit-sliced index of a table of vectors, for any number of searches."""
+    return _write(bit_slices.build_index(materialize(bit_slices.quantize(spark.read.parquet(embeddings)))), output)
+
+
+def search(spark: SparkSession, slices: str, queries: str, output: str, k: int = 20) -> str:
+    """Find exactly the indexed vectors with the highest quantised inner product for each query vector."""
+    asked = materialize(bit_slices.quantize(spark.read.parquet(queries)))
+    return _write(bit_slices.top_k(spark.read.schema(bit_slices.INDEX).parquet(slices), asked, k), output)

@@ -248,3 +248,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = records.where(is_revisit).select("record_id", F.col("refers_to").alias("target"), whole.alias("row"))
     resolved = join_salted(revisits, originals.dropDuplicates(["target"]), ["target"], ["record_id"], "left")
     return resolved.select("row.*", "original").unionByName(records.where(~is_revisit), allowMissingColumns=True)
+
+
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The records, each revisit with the ``payload`` of its original, or null if that is not among them.
+
+    ``records`` is read several times.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    payload = F.when(is_revisit, F.col("original.payload")).otherwise(F.col("payload"))
+    return resolve_revisits(records).withColumn("payload", payload).drop("original")

@@ -35,6 +35,13 @@ def test_pages_are_archived_and_some_read_back(spark, run, stored):
     assert tuples(spark.read.parquet(records), "page_id", "payload") == [(2, b"2"), (7, b"7")]
 
 
+def test_a_revisit_gets_its_payload_back_from_a_page_that_was_not_asked_for(spark, run, stored):
+    pages = stored("pages", [(n, f"http://{n}.example/", str(n % 3)) for n in range(9)])
+    records = run("read-archives", archives=run("write-archives", pages=pages), url_pattern="//[27]", restore=True)
+    found = tuples(spark.read.parquet(records), "page_id", "record_type", "payload")
+    assert found == [(2, "revisit", b"2"), (7, "response", b"1")]
+
+
 def test_documents_are_cleaned_step_by_step_and_then_sharded_packed_and_encoded(spark, run, stored):
     footer, first, second = "a line that stands under every text", prose(1, 80), prose(2, 80)
     bodies = [first, first.replace(" ", "  "), first.upper(), second, f"<{second[:200]}>"]
@@ -59,7 +66,7 @@ def test_a_saved_model_scores_and_rejects_unlabelled_documents(spark, run, store
     assert tuples(accepted, "doc_id") == [(n,) for n in range(0, 82, 2)]
 
 
-def test_vectors_are_searched(spark, run, stored):
+def test_vectors_are_indexed_and_searched(spark, run, stored):
     vectors = stored("embeddings", [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, 2.0])])
-    hits = spark.read.parquet(run("search", embeddings=vectors, queries=vectors, k=1))
+    hits = spark.read.parquet(run("search", slices=run("index-vectors", embeddings=vectors), queries=vectors, k=1))
     assert tuples(hits) == [(1, 1, 2, 2_048), (2, 1, 3, 4_096), (3, 1, 2, 4_096)]
