@@ -19,7 +19,7 @@ from articleflow.llm.batches import by_bytes, changes, fields_of, list_array
 from articleflow.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
 from articleflow.llm.corpus import deal, identified, texts_of
 from articleflow.llm.toxicity_features import FEATURES, WEIGHT_TIERS, Lexicon, Tokens, feature_matrix
-from articleflow.scaling.bounded import broadcast_if_small
+from articleflow.scaling.bounded import broadcast_if_small, sift
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import fill_cores
 
@@ -72,9 +72,13 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each distinct labelled text once, with its ``digest`` and ``fold``; ``toxic`` if half its labels say so."""
+    """Each distinct labelled text once, with its ``digest`` and ``fold``; ``toxic`` if half its labels say so.
+
+    Most of a corpus has no label. It is left behind in the scan, also where the labels are too many to broadcast.
+    """
     votes = labels.where(F.col("toxic").cast("int").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
-    labelled = texts_of(docs).withColumn("text", F.make_valid_utf8("text")).join(broadcast_if_small(votes), "doc_id")
+    candidates = sift(texts_of(docs), votes.select("doc_id"))
+    labelled = candidates.join(broadcast_if_small(votes), "doc_id").withColumn("text", F.make_valid_utf8("text"))
     distinct = labelled.groupBy(F.md5("text").alias("digest")).agg(
         F.min("text").alias("text"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
     )
