@@ -7,6 +7,8 @@ with AND, OR and XOR, 64 rows per machine word, and come out as slices again.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 from articleflow.llm.batches import fields_of, list_lengths
 from articleflow.llm.corpus import ceil_div, deal, identified
 from articleflow.scaling.scratch import materialize
-from articleflow.scaling.skew import partition_by, top_per_group
+from articleflow.scaling.skew import partition_by, shuffle_width, top_per_group
 
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 512
+TILE_SIDE = 32
+TILES_PER_TASK = 4
 # Queries are scored a few at a time, so that the bitmaps being added stay in the processor's cache.
 WORDS_AT_ONCE = 1 << 17
 INDEX = "block BIGINT, ids BINARY, lowest ARRAY<BIGINT>, digits INT, slices BINARY"
@@ -158,32 +162,58 @@ def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     return materialize(dealt.groupBy("block").applyInArrow(slice_block, INDEX))
 
 
-def top_k(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def _best_hits(found: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    hits = pa.concat_batches(found)
+    query_ids, vec_ids, scores = fields_of(hits, "query_id", "vec_id", "score")
+    order = np.lexsort((vec_ids, -scores, query_ids))
+    return hits.take(order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k])
+
+
+def _search_tile(parts: Iterator[pa.StructScalar], k: int) -> Iterator[pa.RecordBatch]:
+    """Hold a tile's blocks of queries, which come first, and keep their best hits while its index blocks pass by."""
+    held = []
+    for part in parts:
+        if part["asked"].is_valid:
+            held.append((part["asked"].values, []))
+            continue
+        block = Block.of_row(part["stored"].as_py())
+        for asked, best in held:
+            weights = _matrix(asked.field("values"), len(block.lowest))
+            best[:] = [_best_hits([*best, block.search(*fields_of(asked, "vec_id"), weights, k)], k)]
+    return chain.from_iterable(best for _, best in held)
+
+
+def top_k(
+    index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES, tile_side: int = TILE_SIDE
+) -> DataFrame:
     """For each ``quantize``d query, the ``k`` indexed rows of highest inner product, other than the one with its id.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id,
     and with fewer than ``k`` candidates all are returned. A shorter vector counts as padded with zeros.
-    A task holds one block of queries and one block of the index at a time, and returns ``k`` rows per query.
+
+    The work is cut into square tiles of up to ``tile_side`` blocks of queries and as many of the index, smaller
+    only where tasks would stay idle. A block is shuffled once per tile, and a tile returns ``k`` rows per query.
+    A task holds one tile's queries and one block of the index at a time. The cut does not change the result.
     """
 
-    def search(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tiles:
-            for stored, asked in zip(batch["stored"], batch["asked"]):
-                block, (ids,) = Block.of_row(stored.as_py()), fields_of(asked.values, "vec_id")
-                yield block.search(ids, _matrix(asked.values.field("values"), len(block.lowest)), k)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = chain.from_iterable(batch.to_struct_array() for batch in batches)
+        for _, tile in groupby(parts, lambda part: (part["row"], part["column"])):
+            yield from _search_tile(tile, k)
 
     groups = max(1, ceil_div(queries.count(), block_queries))
-    last_block = index.agg(F.coalesce(F.max("block"), F.lit(0))).first()[0]
-    asked = queries.groupBy(deal(groups, "vec_id").alias("group")).agg(
+    blocks = index.agg(F.coalesce(F.max("block"), F.lit(0))).first()[0] + 1
+    side = max(1, min(tile_side, isqrt(groups * blocks // (TILES_PER_TASK * shuffle_width(index)))))
+    asked = queries.groupBy(deal(groups, "vec_id").alias("block")).agg(
         F.collect_list(F.struct("vec_id", "values")).alias("asked")
     )
 
-    def in_tiles(rows: DataFrame, missing: str, last: int) -> DataFrame:
-        numbers = F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))
-        return partition_by(rows.withColumn(missing, F.explode(numbers)), "block", "group")
+    def in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        crossed = F.sequence(F.lit(0).cast("long"), F.lit(ceil_div(other_blocks, side) - 1).cast("long"))
+        return rows.withColumn(own, F.col("block") % ceil_div(own_blocks, side)).withColumn(other, F.explode(crossed))
 
-    stored = index.select("block", F.struct("*").alias("stored"))
-    tiles = in_tiles(stored, "group", groups - 1).join(in_tiles(asked, "block", last_block), ["block", "group"])
-    hits = tiles.select("stored", "asked").mapInArrow(search, HITS)
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+    stored = in_tiles(index.select("block", F.struct("*").alias("stored")), "column", blocks, "row", groups)
+    tiles = in_tiles(asked, "row", groups, "column", blocks).unionByName(stored, allowMissingColumns=True)
+    in_order = partition_by(tiles, "row", "column").sortWithinPartitions("row", "column", F.col("asked").isNull())
+    best = top_per_group(in_order.mapInArrow(search, HITS), ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -53,3 +53,12 @@ def test_odd_vectors_and_one_frequent_vector_over_many_blocks(spark):
     assert tuples(top_k(index, asked, 500)) == brute_force(vectors, 5, 500)
     assert top_k(index, asked.limit(0), 7).isEmpty()
     assert top_k(build_index(quantized.limit(0)), asked, 7).isEmpty()
+
+
+@pytest.mark.parametrize("tile_side", [1, 3, 32])
+def test_tiles_of_any_side_give_the_same_hits_among_many_ties(spark, tile_side):
+    draw = np.random.default_rng(2)
+    vectors = {n: (draw.integers(-2, 3, 3) / 64).tolist() for n in range(120)}
+    quantized = quantize(frame(spark, "vec_id BIGINT, embedding ARRAY<FLOAT>", vectors.items()))
+    hits = top_k(build_index(quantized, block_rows=3), quantized.where("vec_id % 4 = 0"), 9, 2, tile_side)
+    assert tuples(hits) == brute_force(vectors, 4, 9)
