@@ -85,7 +85,7 @@ def grow_directory(keys: DataFrame, location: str, key_bits: int, bucket_keys: i
 
 
 def _with_contested_bytes(keyed: DataFrame, keys: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the normalized ``bytes`` of the documents that share their key. Other texts are ``sift``ed out in the scan."""
+    """Add the normalized ``bytes`` of the documents that share their key. Other texts are sifted out in the scan."""
     marked = materialize(join_salted(keyed, keys.where(F.col("count") > 1), ["key"], ["doc_id"], "left"))
     contested, alone = marked.where(F.col("count").isNotNull()), marked.where(F.col("count").isNull())
     fetched = sift(texts, contested.select("doc_id")).join(contested, "doc_id")
