@@ -22,6 +22,7 @@ from articleflow.functions.vectors import from_matrix, to_features, to_matrix
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.labels import decode_labels, encode_labels
 from articleflow.scaling.bounded import collect_bounded
+from articleflow.scaling.portions import in_portions
 from articleflow.schemas import CATEGORIES, DIMS, SEED, TABLES
 
 HIDDEN_LAYERS = (256, 128, 64)
@@ -94,6 +95,7 @@ class Classifier:
         """
 
         @F.arrow_udf("prediction INT, probability DOUBLE, probabilities ARRAY<DOUBLE>")
+        @in_portions
         def predict(vectors: pa.Array) -> pa.Array:
             return self._predict(vectors)
 
@@ -103,6 +105,7 @@ class Classifier:
         """Add the ``vector`` of each ``text``, its ``prediction`` and its ``category``, in one step."""
 
         @F.arrow_udf("vector ARRAY<FLOAT>, prediction INT")
+        @in_portions
         def with_prediction(embeddings: pa.Array) -> pa.Array:
             vectors = embeddings.field("vector")
             columns = [vectors, pc.struct_field(self._predict(vectors), "prediction")]

@@ -15,6 +15,7 @@ from articleflow.functions.expressions import fields_once
 from articleflow.functions.text import word_line, words
 from articleflow.functions.vectors import from_matrix, scale_to_unit, sum_vectors, to_matrix
 from articleflow.scaling.bounded import collect_if_small
+from articleflow.scaling.portions import in_portions
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import join_salted
 from articleflow.schemas import DIMS
@@ -85,6 +86,7 @@ class TokenVectorEncoder:
         shared = self._shared
 
         @F.arrow_udf(_EMBEDDING)
+        @in_portions
         def mean_word_vector(lines: pa.Array) -> pa.Array:
             vocabulary, matrix = shared.value
             distinct = lines.dictionary_encode(null_encoding="encode")
@@ -136,6 +138,7 @@ class HashingEncoder:
         dims = self.dims
 
         @F.arrow_udf(_EMBEDDING)
+        @in_portions
         def hashed_words(lines: pa.Array) -> pa.Array:
             line_no, all_words = _split_lines(lines)
             distinct = all_words.dictionary_encode()

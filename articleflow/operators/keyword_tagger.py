@@ -22,6 +22,7 @@ from articleflow.operators.keywords import (
     term_score,
 )
 from articleflow.scaling.bounded import collect_bounded
+from articleflow.scaling.portions import in_portions
 
 MAX_STOPWORDS = 100_000
 
@@ -33,6 +34,7 @@ class KeywordTagger:
         listed = collect_bounded(stopwords, MAX_STOPWORDS, "stopwords")["term"].combine_chunks()
 
         @F.arrow_udf("array<string>")
+        @in_portions
         def best_phrases(documents: pa.Array) -> pa.Array:
             uses, vocabulary = _term_occurrences(documents, listed)
             best = _best(_phrases(uses, _term_scores(uses)), vocabulary[uses["word"]], n)
