@@ -9,6 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from articleflow.scaling.portions import in_portions
 from articleflow.schemas import DIMS
 
 _PACKED = "<f4"
@@ -61,6 +62,7 @@ def pack(vector: Column) -> Column:
     """
 
     @F.arrow_udf("binary")
+    @in_portions
     def vector_bytes(vectors: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in to_matrix(vectors).astype(_PACKED)], pa.binary())
 

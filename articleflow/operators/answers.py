@@ -1,5 +1,6 @@
 """From retrieved documents to prompts, and from prompts to answers."""
 
+import hashlib
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from articleflow.scaling.portions import portions
 from articleflow.scaling.skew import join_salted
 
 TEMPERATURE = 0.0
@@ -79,11 +81,14 @@ def generate_answers(prompts: DataFrame, generator: Generator, connections: int
         shape = pa.struct([("answer", pa.string()), ("error", pa.string())])
         with ThreadPoolExecutor(connections) as pool:
             for batch in batches:
-                texts = batch.to_pylist()
-                # At temperature 0 a repeated prompt needs no second call.
-                distinct = list(dict.fromkeys(texts))
-                replies = dict(zip(distinct, pool.map(lambda prompt: _complete(generator, prompt), distinct)))
-                yield pa.array([replies[text] for text in texts], shape)
+                # At temperature 0 a repeated prompt needs no second call. Only its digest is remembered.
+                replies = {}
+                for (portion,) in portions(batch):
+                    texts = portion.to_pylist()
+                    keys = [text and hashlib.sha256(text.encode()).digest() for text in texts]
+                    new = {key: text for key, text in zip(keys, texts) if key not in replies}
+                    replies.update(zip(new, pool.map(lambda prompt: _complete(generator, prompt), new.values())))
+                    yield pa.array([replies[key] for key in keys], shape)
 
     replied = prompts.select("*", complete_all.asNondeterministic()("prompt").alias("reply"))
     return replied.select(*prompts.columns, "reply.*")

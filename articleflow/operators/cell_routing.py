@@ -13,6 +13,7 @@ from articleflow.operators.centres import CentreTree
 from articleflow.operators.vector_cells import MAX_CELLS, VectorCells, share_centres
 from articleflow.operators.vector_search import Condition, admitted, query_columns
 from articleflow.scaling.bounded import collect_bounded
+from articleflow.scaling.portions import in_portions
 
 
 class Probing(NamedTuple):
@@ -44,6 +45,7 @@ def route(queries: DataFrame, cells: VectorCells, probing: Probing, conditions:
     uniform = [_uniform_cells(cells.members, condition.document_column) for condition in conditions]
 
     @F.arrow_udf("array<int>")
+    @in_portions
     def visited_cells(fields: pa.Array) -> pa.Array:
         asked = pa.Table.from_struct_array(fields)
 

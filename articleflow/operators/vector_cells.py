@@ -17,6 +17,7 @@ from articleflow.functions.expressions import fields_once, uniform_draw
 from articleflow.functions.vectors import from_matrix, scale_to_unit, sum_vectors, to_matrix, unit_rows
 from articleflow.operators.centres import CentreTree
 from articleflow.scaling.bounded import collect_bounded
+from articleflow.scaling.portions import in_portions, portions
 from articleflow.scaling.scratch import cached
 from articleflow.schemas import SEED
 
@@ -96,6 +97,7 @@ def _seeds(sample: DataFrame, count: int) -> np.ndarray:
     """Up to ``count`` documents that point in different directions, drawn evenly."""
 
     @F.arrow_udf("array<long>")
+    @in_portions
     def direction(vectors: pa.Array) -> pa.Array:
         units = unit_rows(vectors)
         axes = np.random.default_rng(SEED).normal(size=(units.shape[1], 4))
@@ -125,16 +127,20 @@ def _refine(
 
     def cell_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, *previous = (CentreTree(*tree.value) for tree in trees)
-        for batch in batches:
-            units = unit_rows(batch["vector"], current.centres.shape[1])
+        sums, (sizes, counts) = np.zeros(current.centres.shape), np.zeros((2, len(current.centres)), np.int64)
+        for (vectors,) in (portion for batch in batches for portion in portions(batch["vector"])):
+            units = unit_rows(vectors, current.centres.shape[1])
             best = current.nearest(units)
             own = previous[0].nearest(units) if previous else best
             unsettled = (units * (current.centres[best] - current.centres[own])).sum(axis=1) > SETTLED_MARGIN
             order = np.argsort(best, kind="stable")
             cells, starts = np.unique(best[order], return_index=True)
-            sums = np.array([members.sum(axis=0) for members in np.split(units[order], starts[1:])])
-            counts = np.add.reduceat(unsettled[order].astype(np.int64), starts)
-            yield pa.record_batch([cells, from_matrix(sums), counts], ["cell", "total", "unsettled"])
+            sums[cells] += np.array([members.sum(axis=0) for members in np.split(units[order], starts[1:])])
+            np.add.at(sizes, best, 1)
+            np.add.at(counts, best[unsettled], 1)
+        for (used,) in portions(pa.array(np.flatnonzero(sizes), pa.int32())):
+            cells = used.to_numpy()
+            yield pa.record_batch([used, from_matrix(sums[cells]), counts[cells]], ["cell", "total", "unsettled"])
 
     partial = documents.select("vector").mapInArrow(cell_sums, "cell INT, total ARRAY<DOUBLE>, unsettled BIGINT")
     combined = partial.groupBy("cell").agg(sum_vectors(F.col("total")).alias("total"), F.sum("unsettled").alias("n"))
@@ -151,6 +157,7 @@ def _assign(documents: DataFrame, routes: np.ndarray, centres: np.ndarray) -> Da
     tree, means = share_centres(documents, routes), documents.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("cell INT, similarity DOUBLE")
+    @in_portions
     def locate(vectors: pa.Array) -> pa.Array:
         units = unit_rows(vectors, means.value.shape[1])
         cells = CentreTree(*tree.value).nearest(units)

@@ -10,10 +10,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from articleflow.functions.vectors import from_matrix
+from articleflow.functions.vectors import from_matrix, pack
+from articleflow.operators.answers import generate_answers
+from articleflow.operators.cell_routing import Probing, route
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.embedding import HashingEncoder, TokenVectorEncoder
 from articleflow.operators.keyword_tagger import KeywordTagger
+from articleflow.operators.vector_cells import VectorCells
 from articleflow.scaling.portions import PORTION_BYTES, PORTION_ROWS, portions
 from articleflow.schemas import DIMS
 from tests.support import frame, vector
@@ -87,3 +90,32 @@ def test_classifying_a_full_batch_takes_little_memory(spark, udf_bodies, matrix)
     with at_most(20):
         predicted = udf_bodies["predict"](from_matrix(matrix))
     assert predicted.field("prediction").to_pylist() == matrix[:, :2].argmax(axis=1).tolist()
+
+
+def test_packing_placing_and_routing_a_full_batch_take_little_memory(spark, udf_bodies, matrix):
+    rows = frame(spark, "vector ARRAY<FLOAT>", []).withColumn("vector", pack(F.col("vector")))
+    cells = VectorCells(np.eye(9, DIMS), rows)
+    route(cells.place(rows), cells, Probing(2, 2))
+    with at_most(20):
+        vectors = udf_bodies["vector_bytes"](from_matrix(matrix))
+        placed, visited = udf_bodies["locate"](vectors), udf_bodies["visited_cells"]
+        routes = visited(pa.StructArray.from_arrays([vectors], ["vector"]))
+    closest = np.argsort(-matrix[:, :9], axis=1)
+    assert placed.field("cell").to_pylist() == closest[:, 0].tolist()
+    assert routes.to_pylist() == closest[:, :2].tolist()
+
+
+def test_answering_a_batch_of_long_prompts_takes_little_memory_and_one_call_each(spark, udf_bodies):
+    asked = []
+
+    def echo(prompt: str, temperature: float) -> str:
+        asked.append(prompt[:3])
+        return prompt[:3]
+
+    generate_answers(frame(spark, "prompt STRING", []), echo)
+    names = [f"{number % 500:03}" for number in range(1_000)]
+    prompts = pa.array([name + TEXT * 80 for name in names])
+    with at_most(10):
+        replies = pa.concat_arrays(list(udf_bodies["complete_all"](iter([prompts]))))
+    assert replies.field("answer").to_pylist() == names
+    assert sorted(asked) == names[:500]
