@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from articleflow.functions.expressions import let
+from articleflow.scaling.portions import in_portions
 
 # A key that no payload can know, and so none can forge.
 _MARK = f"mark_{secrets.token_hex(8)}"
@@ -102,6 +103,7 @@ def atom_entries(body: Column) -> Column:
     """
 
     @F.arrow_udf(_ATOM_ENTRIES)
+    @in_portions
     def read_atom(bodies: pa.Array) -> pa.Array:
         entry = pa.struct([(name, pa.string()) for name in _ATOM_FIELDS] + [("names", pa.list_(pa.string()))])
         return pa.array([_read_atom(body) for body in bodies.to_pylist()], pa.list_(entry))

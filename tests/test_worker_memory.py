@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from articleflow.functions.payloads import atom_entries
 from articleflow.functions.vectors import from_matrix, pack
 from articleflow.operators.answers import generate_answers
 from articleflow.operators.cell_routing import Probing, route
@@ -19,7 +20,7 @@ from articleflow.operators.keyword_tagger import KeywordTagger
 from articleflow.operators.vector_cells import VectorCells
 from articleflow.scaling.portions import PORTION_BYTES, PORTION_ROWS, portions
 from articleflow.schemas import DIMS
-from tests.support import frame, vector
+from tests.support import atom_feed, frame, vector
 
 ROWS = 10_000
 # The text is made up for these tests.
@@ -119,3 +120,11 @@ def test_answering_a_batch_of_long_prompts_takes_little_memory_and_one_call_each
         replies = pa.concat_arrays(list(udf_bodies["complete_all"](iter([prompts]))))
     assert replies.field("answer").to_pylist() == names
     assert sorted(asked) == names[:500]
+
+
+def test_reading_a_full_batch_of_atom_feeds_takes_little_memory(udf_bodies):
+    atom_entries(F.col("body"))
+    bodies = pa.array([atom_feed(f"<summary>{TEXT * 10}</summary>"), None] * (ROWS // 2))
+    with at_most(10):
+        feeds = udf_bodies["read_atom"](bodies)
+    assert [entries and entries[0]["summary"] for entries in feeds.to_pylist()] == [TEXT * 10, None] * (ROWS // 2)
