@@ -20,6 +20,7 @@ from articleflow.functions.expressions import grade
 from articleflow.functions.vectors import is_usable, pack, unit_rows
 from articleflow.operators.centres import SCORES_AT_ONCE
 from articleflow.scaling.bounded import collect_if_small
+from articleflow.scaling.portions import portions
 from articleflow.scaling.scratch import materialize
 from articleflow.scaling.skew import top_per_group
 from articleflow.schemas import DIMS
@@ -122,15 +123,22 @@ def search_cells(
         return placed.select(F.struct(*rows.columns).alias(own), tile.alias("tile"))
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        asked, offered = (pa.Table.from_struct_array(side.column(0).combine_chunks()) for side in (asked, offered))
-        search = _RunningSearch(asked, k, conditions)
-        search.offer(offered)
-        return search.best
+        asked, offered, found = _tile_rows(asked), _tile_rows(offered), []
+        for (portion,) in portions(asked):
+            search = _RunningSearch(portion, k, conditions)
+            search.offer(offered)
+            found.append(search.best)
+        return pa.concat_tables(found)
 
     tiles = tiled(queries, "query", "doc").groupBy("tile").cogroup(tiled(documents, "doc", "query").groupBy("tile"))
     return tiles.applyInArrow(search_tile, _hit_schema(queries, documents))
 
 
+def _tile_rows(side: pa.Table) -> pa.Table:
+    """The fields of the struct in the first column, without copying them."""
+    return side.select([0]).flatten().rename_columns(side.field(0).type.names)
+
+
 def _hit_schema(queries: DataFrame, documents: DataFrame) -> StructType:
     fields = [*documents.drop("vector").schema, queries.schema["query_id"], StructField("score", DoubleType())]
     return StructType([StructField(field.name, field.dataType) for field in fields])
@@ -173,7 +181,10 @@ class _RunningSearch:
                 grades[rows, best] = -np.inf
 
     def offer(self, documents: pa.Table) -> None:
-        documents = documents.sort_by("doc_id")
+        for (block,) in portions(documents):
+            self._keep_best(block.sort_by("doc_id"))
+
+    def _keep_best(self, documents: pa.Table) -> None:
         askers, places, scores = map(np.concatenate, zip(*self._block_hits(documents)))
         hits = documents.drop_columns("vector").take(places)
         hits = hits.append_column("query_id", self._queries["query_id"].take(askers))

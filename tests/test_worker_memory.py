@@ -18,9 +18,10 @@ from articleflow.operators.classifier import Classifier
 from articleflow.operators.embedding import HashingEncoder, TokenVectorEncoder
 from articleflow.operators.keyword_tagger import KeywordTagger
 from articleflow.operators.vector_cells import VectorCells
+from articleflow.operators.vector_search import _RunningSearch, rank_hits, search_cells
 from articleflow.scaling.portions import PORTION_BYTES, PORTION_ROWS, portions
 from articleflow.schemas import DIMS
-from tests.support import atom_feed, frame, vector
+from tests.support import atom_feed, frame, tuples, vector
 
 ROWS = 10_000
 # The text is made up for these tests.
@@ -128,3 +129,19 @@ def test_reading_a_full_batch_of_atom_feeds_takes_little_memory(udf_bodies):
     with at_most(10):
         feeds = udf_bodies["read_atom"](bodies)
     assert [entries and entries[0]["summary"] for entries in feeds.to_pylist()] == [TEXT * 10, None] * (ROWS // 2)
+
+
+def test_searching_a_full_tile_takes_little_memory_and_breaks_ties_across_portions(matrix):
+    documents = pa.table({"doc_id": np.arange(2 * ROWS)[::-1], "vector": from_matrix(np.vstack([matrix, matrix]))})
+    search = _RunningSearch(pa.table({"query_id": np.arange(100), "vector": from_matrix(matrix[:100])}), 1, ())
+    with at_most(20):
+        search.offer(documents)
+    assert search.best.sort_by("query_id")["doc_id"].to_pylist() == [ROWS - 1 - place for place in range(100)]
+
+
+def test_a_tile_of_several_portions_answers_every_query(spark, matrix):
+    numbers = np.arange(2_100)
+    columns = {"doc_id": numbers, "vector": from_matrix(matrix[numbers, :16]), "cell": np.minimum(numbers, 2)}
+    rows = spark.createDataFrame(pa.table(columns))
+    hits = search_cells(rows.where("cell != 0").withColumnRenamed("doc_id", "query_id"), rows.where("cell != 1"), 1)
+    assert tuples(rank_hits(hits, 1), "query_id", "doc_id") == [(number, number) for number in range(2, 2_100)]
