@@ -1,25 +1,29 @@
 """The category classifier: a multilayer perceptron over embeddings.
 
-MLlib trains it. It is kept as a table with one row per unit, which any tool can read, and is
-applied to whole Arrow batches by matrix products.
+It is trained as MLlib would train it, but with NumPy's faster matrix products in the tasks. It is kept as
+a table with one row per unit, which any tool can read, and is applied to Arrow batches by matrix products.
 """
 
 import hashlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from articleflow.functions.expressions import fields_once
 from articleflow.functions.vectors import from_matrix, to_features, to_matrix
+from articleflow.operators.descent import descend
 from articleflow.operators.embedding import Encoder
+from articleflow.operators.gradients import as_layers, cached_blocks, mean_loss
 from articleflow.operators.labels import decode_labels, encode_labels
 from articleflow.scaling.bounded import collect_bounded
 from articleflow.scaling.portions import in_portions
@@ -27,9 +31,11 @@ from articleflow.schemas import CATEGORIES, DIMS, SEED, TABLES
 
 HIDDEN_LAYERS = (256, 128, 64)
 ITERATIONS = 20
-BLOCK_SIZE = 128
 MAX_UNITS = 8_192
 
+# The most iterations to train for, and the sizes of the hidden layers.
+Candidate = tuple[int, Sequence[int]]
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -50,12 +56,14 @@ class Classifier:
 
     @classmethod
     def from_mllib(cls, model: MultilayerPerceptronClassificationModel, labels: Sequence[str | None]) -> "Classifier":
-        """Take over a fitted network. Outputs beyond ``labels`` are cut, so none of them is predicted."""
-        # MLlib lays out each layer as an inputs-by-units matrix followed by the biases.
-        remaining, layers = model.weights.toArray().astype(np.float32).astype(np.float64), []
-        for inputs, units in pairwise(model.getLayers()):
-            weights, bias, remaining = np.split(remaining, [inputs * units, (inputs + 1) * units])
-            layers.append((weights.reshape(inputs, units).T, bias))
+        """Take over a network that MLlib has fitted."""
+        return cls.from_weights(model.weights.toArray(), model.getLayers(), labels)
+
+    @classmethod
+    def from_weights(cls, values: np.ndarray, sizes: Sequence[int], labels: Sequence[str | None]) -> "Classifier":
+        """Take over a network's flat weights. Outputs beyond ``labels`` are cut, so none of them is predicted."""
+        as_saved = values.astype(np.float32).astype(np.float64)
+        layers = [(weights.T, bias) for weights, bias in as_layers(as_saved, sizes)]
         layers[-1] = tuple(part[: len(labels)] for part in layers[-1])
         return cls(tuple(layers), tuple(labels))
 
@@ -151,13 +159,44 @@ def fit_classifier(
     seed: int = SEED,
 ) -> Classifier:
     """Train on rows with a ``vector`` and a ``category`` that is one of ``labels``."""
+    return fit_classifiers(examples, labels, [(iterations, hidden)], dims, seed)[0]
+
+
+def fit_classifiers(
+    examples: DataFrame, labels: Sequence[str], candidates: Sequence[Candidate], dims: int = DIMS, seed: int = SEED
+) -> list[Classifier]:
+    """``fit_classifier`` for each candidate, from one cached copy of the examples.
+
+    Shapes are trained side by side. A shorter training is the start of a longer one, so they share those passes.
+    """
     if examples.isEmpty():
         raise ValueError("There are no labelled rows to train on")
-    sizes = [dims, *hidden, max(len(labels), len(CATEGORIES))]
-    label = encode_labels(F.col("category"), labels).cast("double")
-    trainer = MultilayerPerceptronClassifier(layers=sizes, maxIter=iterations, blockSize=BLOCK_SIZE, seed=seed)
-    model = trainer.fit(examples.select(to_features(F.col("vector")).alias("features"), label.alias("label")))
-    return Classifier.from_mllib(model, labels)
+    spark, shapes = examples.sparkSession, list(dict.fromkeys(tuple(hidden) for _, hidden in candidates))
+
+    def train(hidden: tuple[int, ...]) -> dict[int, Classifier]:
+        sizes = [dims, *hidden, max(len(labels), len(CATEGORIES))]
+        lengths = {iterations for iterations, shape in candidates if tuple(shape) == hidden}
+        weights, fitted = _initial_weights(spark, sizes, seed), {}
+        steps = descend(partial(mean_loss, blocks, sizes), weights)
+        for done, length in pairwise([0, *sorted(lengths)]):
+            for _ in range(done, length):
+                weights = next(steps, weights)
+            fitted[length] = Classifier.from_weights(weights, sizes, labels)
+        return fitted
+
+    with (
+        cached_blocks(examples, encode_labels(F.col("category"), labels)) as blocks,
+        ThreadPoolExecutor(len(shapes)) as pool,
+    ):
+        trained = dict(zip(shapes, pool.map(inheritable_thread_target(spark)(train), shapes)))
+    return [trained[tuple(hidden)][iterations] for iterations, hidden in candidates]
+
+
+def _initial_weights(spark: SparkSession, sizes: list[int], seed: int) -> np.ndarray:
+    """The weights that MLlib draws for this seed. A fit without iterations returns them, whatever its rows."""
+    features = to_features(F.array_repeat(F.lit(0.0), sizes[0]))
+    blank = spark.range(0, 1, 1, 1).select(features.alias("features"), F.lit(0.0).alias("label"))
+    return MultilayerPerceptronClassifier(layers=sizes, maxIter=0, seed=seed).fit(blank).weights.toArray()
 
 
 def accuracy() -> Column:

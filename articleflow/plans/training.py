@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.operators import labels
-from articleflow.operators.classifier import HIDDEN_LAYERS, ITERATIONS, Classifier, accuracy, fit_classifier
+from articleflow.operators.classifier import HIDDEN_LAYERS, Classifier, accuracy, fit_classifier, fit_classifiers
 from articleflow.operators.embedding import Encoder
 from articleflow.scaling.bounded import collect_bounded
 from articleflow.scaling.scratch import materialize
@@ -48,11 +48,17 @@ class _Examples:
     def count(self) -> int:
         return sum(self.dictionary["n_rows"].to_pylist())
 
-    def fit(self, hold_out: bool, hidden: Sequence[int] = HIDDEN_LAYERS, iterations: int = ITERATIONS) -> Classifier:
+    @property
+    def names(self) -> list[str]:
+        return self.dictionary["category"].to_pylist()
+
+    def for_training(self, hold_out: bool) -> DataFrame:
         rows = self.rows.where(~F.col("held_out")) if hold_out else self.rows
-        names, cores = self.dictionary["category"].to_pylist(), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, 1 + self.count // MIN_ROWS_PER_TRAINING_TASK)
-        return fit_classifier(rows.coalesce(tasks), names, hidden, iterations, self.encoder.dims)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.coalesce(min(cores, 1 + self.count // MIN_ROWS_PER_TRAINING_TASK))
+
+    def fit(self, hold_out: bool) -> Classifier:
+        return fit_classifier(self.for_training(hold_out), self.names, dims=self.encoder.dims)
 
     def save(self, classifier: Classifier, location: str) -> Classifier:
         """Publish the classifier with the dictionary, and return it as the enrichment jobs will load it."""
@@ -102,20 +108,19 @@ def tune_classifier(
 ) -> DataFrame:
     """Compare every network shape at every training length on one held-out set, and save the best.
 
-    Ties go to fewer iterations, then to the smaller network. The fits run side by side.
+    Ties go to fewer iterations, then to the smaller network.
     """
     spark = corpus.sparkSession
     examples = _Examples.embed(labels.labeled_examples(corpus), encoder)
     held_out = examples.rows.where("held_out")
 
-    def try_candidate(candidate: tuple[int, Sequence[int]]) -> tuple[Classifier, float | None]:
-        iterations, hidden = candidate
-        fitted = examples.fit(hold_out=True, hidden=hidden, iterations=iterations)
-        return fitted, fitted.score(held_out).agg(accuracy()).first()[0]
+    def measure(fitted: Classifier) -> float | None:
+        return fitted.score(held_out).agg(accuracy()).first()[0]
 
     candidates = list(product(sorted(lengths), sorted(shapes, key=sum)))
+    classifiers = fit_classifiers(examples.for_training(hold_out=True), examples.names, candidates, encoder.dims)
     with ThreadPoolExecutor(len(candidates)) as pool:
-        classifiers, accuracies = zip(*pool.map(inheritable_thread_target(spark)(try_candidate), candidates))
+        accuracies = list(pool.map(inheritable_thread_target(spark)(measure), classifiers))
     best = max(range(len(candidates)), key=lambda place: accuracies[place] or 0.0)
     examples.save(classifiers[best], location)
 
