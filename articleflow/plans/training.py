@@ -1,6 +1,7 @@
 """Training the category classifier. Texts are embedded once, and every fit reads the stored vectors."""
 
 import logging
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,8 +22,10 @@ from articleflow.sources.models import LABELS, load_classifier, save_classifier
 from articleflow.sources.store import Store, publish
 
 CORPUS = "corpus"
-# Every task sends back a whole gradient in every iteration, so there is one task per core at most, and none smaller.
+# Every task sends back a whole gradient in every iteration, so none is smaller than this.
 MIN_ROWS_PER_TRAINING_TASK = 500
+# About 77 MB of 384-value vectors. A core gets further tasks only when its share would be larger.
+MAX_ROWS_PER_TRAINING_TASK = 50_000
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +58,10 @@ class _Examples:
     def for_training(self, hold_out: bool) -> DataFrame:
         rows = self.rows.where(~F.col("held_out")) if hold_out else self.rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks_per_core = math.ceil(self.count / (cores * MAX_ROWS_PER_TRAINING_TASK))
+        if tasks_per_core > 1:
+            # Coalescing can only merge splits. Sorting gives a recomputed task its rows in the same order.
+            return rows.repartition(cores * tasks_per_core, "row_id").sortWithinPartitions("row_id")
         return rows.coalesce(min(cores, 1 + self.count // MIN_ROWS_PER_TRAINING_TASK))
 
     def fit(self, hold_out: bool) -> Classifier:

@@ -11,8 +11,11 @@ from articleflow.functions.vectors import from_matrix, to_features
 from articleflow.operators import classifier
 from articleflow.operators.classifier import Classifier, fit_classifier, fit_classifiers
 from articleflow.operators.descent import descend
+from articleflow.operators.embedding import HashingEncoder
 from articleflow.operators.gradients import mean_loss
+from articleflow.plans import training
 from articleflow.schemas import CATEGORIES, SEED
+from tests.support import table
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +48,13 @@ def test_a_shorter_training_costs_no_passes_beside_a_longer_one(points, monkeypa
     _, longer = fit_classifiers(points, CATEGORIES, [(2, (6,)), (3, (6,))], dims=8)
     assert passes.call_count == 2 * needed > 0
     assert longer.version == alone.version
+
+
+@pytest.mark.parametrize("count", [600, 1_800])
+def test_a_larger_corpus_gets_more_training_tasks_instead_of_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(training, "MAX_ROWS_PER_TRAINING_TASK", 100)
+    corpus = table(spark, "labeled_texts", [{"text": "chip", "category": "tech"}] * count)
+    rows = training._Examples.embed(corpus, HashingEncoder(4)).for_training(hold_out=False)
+    sizes = rows.rdd.glom().map(len).collect()
+    assert sum(sizes) == count
+    assert max(sizes) <= 125
