@@ -1,5 +1,6 @@
 """The passes over the examples that training makes: their result, their number and their tasks."""
 
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -14,8 +15,10 @@ from articleflow.operators.descent import descend
 from articleflow.operators.embedding import HashingEncoder
 from articleflow.operators.gradients import mean_loss
 from articleflow.plans import training
+from articleflow.plans.indexing import relabel_index
 from articleflow.schemas import CATEGORIES, SEED
-from tests.support import table
+from articleflow.sources.index import open_index
+from tests.support import document, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +61,17 @@ def test_a_larger_corpus_gets_more_training_tasks_instead_of_larger_ones(spark,
     sizes = rows.rdd.glom().map(len).collect()
     assert sum(sizes) == count
     assert max(sizes) <= 125
+
+
+def test_retraining_in_more_tasks_than_cores_learns_from_every_row(spark, monkeypatch, tmp_path):
+    fit = Mock(wraps=partial(fit_classifier, hidden=(4,), iterations=5))
+    monkeypatch.setattr(training, "fit_classifier", fit)
+    monkeypatch.setattr(training, "MAX_ROWS_PER_TRAINING_TASK", 50)
+    rows = [{"text": "chip", "category": "tech"}] * 160 + [{"text": "goal", "category": "sport"}] * 140
+    retrained = training.retrain_classifier(table(spark, "labeled_texts", rows), HashingEncoder(), f"{tmp_path}/model")
+    sizes = fit.call_args.args[0].rdd.glom().map(len).collect()
+    assert sum(sizes) == len(rows) and len(sizes) > spark.sparkContext.defaultParallelism
+
+    stored = table(spark, "article_index", [document(1, "goal"), document(2, "chip")])
+    relabeled = relabel_index(stored, HashingEncoder(), retrained, open_index(spark, f"{tmp_path}/index"))
+    assert tuples(relabeled, "doc_id", "category") == [(1, "sport"), (2, "tech")]
