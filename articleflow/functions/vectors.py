@@ -46,6 +46,7 @@ def cosine(left: Column, right: Column, dims: int = DIMS) -> Column:
     """The cosine of two vectors of one row; null unless both are usable."""
 
     @F.arrow_udf("double")
+    @in_portions
     def row_cosine(a: pa.Array, b: pa.Array) -> pa.Array:
         known = np.asarray(a.is_valid()) & np.asarray(b.is_valid())
         scores = np.zeros(len(a))

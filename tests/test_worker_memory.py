@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from articleflow.functions.payloads import atom_entries
-from articleflow.functions.vectors import from_matrix, pack
+from articleflow.functions.vectors import cosine, from_matrix, pack
 from articleflow.operators.answers import generate_answers
 from articleflow.operators.cell_routing import Probing, route
 from articleflow.operators.classifier import Classifier
@@ -145,3 +145,11 @@ def test_a_tile_of_several_portions_answers_every_query(spark, matrix):
     rows = spark.createDataFrame(pa.table(columns))
     hits = search_cells(rows.where("cell != 0").withColumnRenamed("doc_id", "query_id"), rows.where("cell != 1"), 1)
     assert tuples(rank_hits(hits, 1), "query_id", "doc_id") == [(number, number) for number in range(2, 2_100)]
+
+
+def test_comparing_a_full_batch_of_vectors_takes_little_memory(udf_bodies, matrix):
+    cosine(F.col("old"), F.col("new"))
+    old, new = pa.concat_arrays([from_matrix(matrix[:-1]), pa.nulls(1, pa.list_(pa.float32()))]), from_matrix(-matrix)
+    with at_most(20):
+        scores = udf_bodies["row_cosine"](old, new)
+    assert scores.to_pylist() == [pytest.approx(-1)] * (ROWS - 1) + [None]
