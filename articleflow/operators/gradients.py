@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,37 +14,44 @@ from pyspark.sql import functions as F
 from articleflow.functions.vectors import pack, to_matrix
 
 BLOCK_SIZE = 128
+# Blocks are cached and multiplied in stacks, since larger matrix products take less time per row.
+STACK_SIZE = 4 * BLOCK_SIZE
 # With more tasks than this, their gradients are added up on the executors first.
 GRADIENTS_AT_ONCE = 128
 
 Layer = tuple[np.ndarray, np.ndarray]
-Block = tuple[np.ndarray, np.ndarray]
+Stack = tuple[np.ndarray, np.ndarray]
 
 
 def as_layers(values: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
     """Views of flat weights. MLlib lays out each layer as an inputs-by-units matrix followed by the biases."""
-    layers = []
+    return [(matrix[:-1], matrix[-1]) for matrix in _as_matrices(values, sizes)]
+
+
+def _as_matrices(values: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """One view per layer, with the biases as its last row."""
+    matrices = []
     for inputs, units in pairwise(sizes):
-        weights, bias, values = np.split(values, [inputs * units, (inputs + 1) * units])
-        layers.append((weights.reshape(inputs, units), bias))
-    return layers
+        layer, values = np.split(values, [(inputs + 1) * units])
+        matrices.append(layer.reshape(inputs + 1, units))
+    return matrices
 
 
 @contextmanager
 def cached_blocks(examples: DataFrame, label: Column) -> Iterator[RDD]:
-    """Every example's ``vector`` and class number, in 32-bit matrices of up to ``BLOCK_SIZE`` rows.
+    """Every example's ``vector`` and class number, in 32-bit matrices of up to ``STACK_SIZE`` rows.
 
-    An RDD keeps them as the bytes that Python reads, so that no pass after the first converts a row.
+    An RDD keeps them as the bytes that Python reads, so that no pass after the first converts or decompresses a row.
     """
 
-    def stack(rows: Iterator[Row]) -> Iterator[Block]:
-        while block := list(islice(rows, BLOCK_SIZE)):
-            vectors, classes = zip(*block)
+    def stack(rows: Iterator[Row]) -> Iterator[Stack]:
+        while taken := list(islice(rows, STACK_SIZE)):
+            vectors, classes = zip(*taken)
             yield to_matrix(pa.array(vectors, pa.binary())).astype(np.float32), np.array(classes)
 
     blocks = examples.select(pack(F.col("vector")), label).rdd.mapPartitions(stack)
     try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     finally:
         blocks.unpersist()
 
@@ -52,37 +59,55 @@ def cached_blocks(examples: DataFrame, label: Column) -> Iterator[RDD]:
 def mean_loss(blocks: RDD, sizes: Sequence[int], weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The cross-entropy and its gradient, averaged within each block and then over the blocks, as in MLlib."""
     shared = blocks.context.broadcast(weights)
-
-    def task_sums(own: Iterator[Block]) -> Iterator[np.ndarray]:
-        sums = np.zeros(2 + len(shared.value))
-        layers, gradients = as_layers(shared.value, sizes), as_layers(sums[2:], sizes)
-        for vectors, classes in own:
-            sums[:2] += 1, _backpropagate(vectors, classes, layers, gradients)
-        yield sums
-
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), GRADIENTS_AT_ONCE)))
-    totals = blocks.mapPartitions(task_sums).treeReduce(np.add, depth)
+    totals = blocks.mapPartitions(lambda stacks: [_sum_blocks(stacks, sizes, shared.value)]).treeReduce(np.add, depth)
     shared.destroy()
     return totals[1] / totals[0], totals[2:] / totals[0]
 
 
-def _backpropagate(vectors: np.ndarray, classes: np.ndarray, layers: list[Layer], gradients: list[Layer]) -> float:
-    """Add one block's mean gradient to ``gradients``, and return its mean loss."""
-    *hidden, (output_weights, output_bias) = layers
-    inputs, truth = [vectors.astype(np.float64)], (np.arange(len(classes)), classes)
+def _sum_blocks(stacks: Iterator[Stack], sizes: Sequence[int], weights: np.ndarray) -> np.ndarray:
+    """The number of a task's blocks, followed by the sums of their mean losses and of their mean gradients."""
+    sums = np.zeros(2 + len(weights))
+    layers, gradients = _as_matrices(weights, sizes), _as_matrices(sums[2:], sizes)
+    for length, alike in groupby(stacks, key=lambda stack: len(stack[0])):
+        block_no = np.arange(length) // BLOCK_SIZE
+        block_sizes = np.bincount(block_no)
+        shares = 1 / block_sizes[block_no]
+        # A last input of one carries the biases. Column order keeps the other inputs of a layer in one piece.
+        inputs = [np.ones((length, sizes[0] + 1)), *(np.ones((length, size + 1), order="F") for size in sizes[1:-1])]
+        errors = [np.empty((length, size), order="F") for size in sizes[1:]]
+        for vectors, classes in alike:
+            inputs[0][:, :-1] = vectors
+            log_chances, truth = _log_chances(inputs, layers), (np.arange(length), classes)
+            sums[:2] += len(block_sizes), -shares @ log_chances[truth]
+            np.exp(log_chances, out=errors[-1])
+            errors[-1][truth] -= 1
+            errors[-1] *= shares[:, None]
+            _backpropagate(inputs, errors, layers, gradients)
+    return sums
+
+
+def _log_chances(inputs: list[np.ndarray], layers: list[np.ndarray]) -> np.ndarray:
+    """Fill each layer's ``inputs`` from the first one's, and return the logarithm of every class's probability."""
     with np.errstate(over="ignore"):
-        for weights, bias in hidden:
-            inputs.append(1 / (1 + np.exp(-bias - inputs[-1] @ weights)))
-    sums = inputs[-1] @ output_weights + output_bias
+        for (values, following), layer in zip(pairwise(inputs), layers):
+            units = np.matmul(values, layer, out=following[:, :-1])
+            # The logistic function, in place.
+            np.exp(np.negative(units, out=units), out=units)
+            np.reciprocal(np.add(units, 1, out=units), out=units)
+    sums = np.matmul(inputs[-1], layers[-1], order="F")
     sums -= sums.max(axis=1, keepdims=True)
-    log_chances = sums - np.log(np.exp(sums).sum(axis=1, keepdims=True))
-    errors = np.exp(log_chances)
-    errors[truth] -= 1
-    errors /= len(classes)
-    for (weights, _), (by_weight, by_bias) in zip(reversed(layers), reversed(gradients)):
-        values = inputs.pop()
-        by_weight += values.T @ errors
-        by_bias += errors.sum(axis=0)
-        if inputs:
-            errors = errors @ weights.T * values * (1 - values)
-    return -log_chances[truth].mean()
+    return sums - np.log(np.exp(sums).sum(axis=1, keepdims=True))
+
+
+def _backpropagate(
+    inputs: list[np.ndarray], errors: list[np.ndarray], layers: list[np.ndarray], gradients: list[np.ndarray]
+) -> None:
+    """Carry the last layer's ``errors`` back and add to ``gradients``. The hidden units' values are overwritten."""
+    for depth in reversed(range(len(layers))):
+        gradients[depth] += inputs[depth].T @ errors[depth]
+        if depth:
+            units = inputs[depth][:, :-1]
+            earlier = np.matmul(errors[depth], layers[depth][:-1].T, out=errors[depth - 1])
+            earlier *= units
+            earlier *= np.subtract(1, units, out=units)

@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.sql import functions as F
 
 from articleflow.functions.vectors import from_matrix, to_features
 from articleflow.operators import classifier
 from articleflow.operators.classifier import Classifier, fit_classifier, fit_classifiers
 from articleflow.operators.descent import descend
 from articleflow.operators.embedding import HashingEncoder
-from articleflow.operators.gradients import mean_loss
+from articleflow.operators.gradients import cached_blocks, mean_loss
 from articleflow.plans import training
 from articleflow.plans.indexing import relabel_index
 from articleflow.schemas import CATEGORIES, SEED
@@ -38,6 +39,23 @@ def test_every_candidate_gets_the_weights_that_mllib_would_give_it(points):
             np.testing.assert_allclose(np.column_stack(layer), np.column_stack(expected), rtol=1e-5, atol=1e-6)
 
 
+def test_passes_read_stacks_of_blocks_that_need_no_decoding(points):
+    with cached_blocks(points.coalesce(1), points["label"]) as blocks:
+        assert blocks.map(lambda stack: len(stack[0])).collect() == [512, 88]
+        assert blocks.getStorageLevel().deserialized
+
+
+def test_stacked_blocks_weigh_as_in_mllib_beside_a_task_without_rows(points):
+    # One task has two full stacks and a third that ends in a short block.
+    rows = points.union(points).repartition(2, F.lit(0)).sortWithinPartitions("vector")
+    assert sorted(rows.rdd.glom().map(len).collect()) == [0, 1_200]
+    features = rows.withColumn("features", to_features(rows["vector"]))
+    stock = MultilayerPerceptronClassifier(layers=[8, 7, 6, 5], maxIter=3, seed=SEED).fit(features)
+    fitted = fit_classifier(rows, CATEGORIES, (7, 6), 3, dims=8)
+    for layer, expected in zip(fitted.layers, Classifier.from_mllib(stock, CATEGORIES).layers, strict=True):
+        np.testing.assert_allclose(np.column_stack(layer), np.column_stack(expected), rtol=1e-5, atol=1e-6)
+
+
 def test_descent_goes_on_while_a_vanishing_loss_still_falls():
     *_, earlier, last = descend(lambda weights: (np.exp(-weights[0]), -np.exp(-weights)), np.zeros(1))
     assert np.exp(-last[0]) <= 1e-8 < np.exp(-earlier[0])
