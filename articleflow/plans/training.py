@@ -26,10 +26,19 @@ CORPUS = "corpus"
 MIN_ROWS_PER_TRAINING_TASK = 500
 # About 77 MB of 384-value vectors. A core gets further tasks only when its share would be larger.
 MAX_ROWS_PER_TRAINING_TASK = 50_000
+# Texts and their vectors together, so that neither long texts nor many short ones overload a task.
+MAX_BYTES_PER_EMBEDDING_TASK = 128 << 20
 
 log = logging.getLogger(__name__)
 
 
+def _embedding_tasks(examples: DataFrame, dims: int) -> int:
+    """The session's shuffle width, or the multiple of it that a larger corpus needs. The texts are read to tell."""
+    count, text_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    total_bytes, width = (text_bytes or 0) + count * 4 * dims, shuffle_width(examples)
+    return width * max(1, math.ceil(total_bytes / (width * MAX_BYTES_PER_EMBEDDING_TASK)))
+
+
 @dataclass(frozen=True)
 class _Examples:
     """Embedded ``rows``, each with a ``row_id`` and whether it is ``held_out``, and their label dictionary."""
@@ -40,7 +49,7 @@ class _Examples:
 
     @classmethod
     def embed(cls, examples: DataFrame, encoder: Encoder) -> "_Examples":
-        embedded = encoder.embed(examples.repartition(shuffle_width(examples)))
+        embedded = encoder.embed(examples.repartition(_embedding_tasks(examples, encoder.dims)))
         rows = materialize(labels.with_row_id(embedded).withColumn("held_out", ~labels.in_training_set()))
         dictionary = collect_bounded(labels.label_dictionary(rows), labels.MAX_LABELS, "categories").sort_by("label")
         for entry in dictionary.to_pylist():

@@ -81,6 +81,17 @@ def test_a_larger_corpus_gets_more_training_tasks_instead_of_larger_ones(spark,
     assert max(sizes) <= 125
 
 
+@pytest.mark.parametrize(("count", "words"), [(600, 1), (60, 400)])
+def test_many_or_long_texts_get_more_embedding_tasks_instead_of_larger_ones(spark, monkeypatch, count, words):
+    monkeypatch.setattr(training, "MAX_BYTES_PER_EMBEDDING_TASK", 20_000, raising=False)
+    rows = [{"text": "chip " * words + str(number), "category": "tech"} for number in range(count)]
+    embedded = training._Examples.embed(table(spark, "labeled_texts", rows).coalesce(1), HashingEncoder(64)).rows
+    # Each task writes one file.
+    tasks = embedded.groupBy("_metadata.file_path").agg(F.sum(F.octet_length("text") + 4 * F.size("vector")))
+    assert max(size for _, size in tasks.collect()) <= 20_000
+    assert tuples(embedded, "text") == sorted((row["text"],) for row in rows)
+
+
 def test_retraining_in_more_tasks_than_cores_learns_from_every_row(spark, monkeypatch, tmp_path):
     fit = Mock(wraps=partial(fit_classifier, hidden=(4,), iterations=5))
     monkeypatch.setattr(training, "fit_classifier", fit)
