stream_category_counts: classify texts before the shuffle

Symptom: Counting categories over a 0.04 GB topic wrote and read 213.7 MB of shuffle.
Evidence: Both facts of a record carried its whole text, through the deduplication (111 MB) and again through the grouping by text (97 MB).
Fix: A broadcast or hashing encoder now classifies each distinct text of an Arrow batch where it is read, so facts carry only a category. Other encoders and the checkpoint's keys stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 445 s, shuffle 2.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1822 -> 1356 s, shuffle 13.46 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 26 -> 42 s, peak JVM execution memory of a task 36 -> 34 MB; with hot keys, at 1 GB of input CPU 623 -> 554 s, shuffle 2.27 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 17 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -34,6 +34,8 @@ class Encoder(Protocol):
     """Turns texts into vectors of ``dims`` values."""
 
     dims: int
+    # Whether ``embed`` is a cheap per-row step, which a stream can take before it shuffles.
+    is_light: bool
 
     def describe(self) -> dict:
         """Settings that identify the vector space. They are saved with indexes and classifiers."""
@@ -77,6 +79,10 @@ class TokenVectorEncoder:
             self._shared = table.sparkSession.sparkContext.broadcast(vocabulary)
             self._fingerprint = np.bitwise_xor.reduce(local["hash"].to_numpy())
 
+    @property
+    def is_light(self) -> bool:
+        return self._shared is not None
+
     def describe(self) -> dict:
         return {"kind": "token-vectors", "dims": self.dims, "fingerprint": str(self._fingerprint)}
 
@@ -128,6 +134,8 @@ class HashingEncoder:
     It needs no weights and suits any language, but it is lexical: synonyms are unrelated to it.
     """
 
+    is_light = True
+
     def __init__(self, dims: int = DIMS):
         self.dims = dims
 
@@ -170,6 +178,8 @@ class ContextualEncoder:
     ``load_model`` runs once per task, on the executor. ``n_words`` and ``n_known`` count model tokens.
     """
 
+    is_light = False
+
     def __init__(self, name: str, load_model: Callable[[], TokenModel], dims: int = DIMS, windows_per_call: int = 32):
         self.name, self.dims = name, dims
         self._load_model, self._windows_per_call = load_model, windows_per_call

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from articleflow.scaling.bounded import BROADCAST_ROWS, broadcast_if_small, try_broadcast
 from articleflow.scaling.scratch import materialize
@@ -83,13 +84,31 @@ def first_of_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return drop_local_repeats(stream, keys).dropDuplicates(list(keys))
 
 
-def drop_local_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key in each Arrow batch."""
+def drop_local_repeats(rows: DataFrame, keys: Sequence[str], bundle_by: str | None = None) -> DataFrame:
+    """Keep one row per key in each Arrow batch.
+
+    With ``bundle_by``, a batch gives each value of that column once, beside a ``bundle`` that lists the other
+    columns of its kept rows. Costly work on the value is then done once for them all, without a shuffle.
+    """
+
+    def grouped(batch: pa.RecordBatch, names: Sequence[str]) -> pa.TableGroupBy:
+        numbered = pa.table(batch.select(names)).append_column("_row", pa.array(np.arange(len(batch))))
+        return numbered.group_by(names, use_threads=False)
+
+    def bundled(batch: pa.RecordBatch) -> pa.RecordBatch:
+        groups = grouped(batch, [bundle_by]).aggregate([("_row", "list")])
+        members = groups["_row_list"].combine_chunks()
+        others = batch.drop_columns([bundle_by]).take(members.values).to_struct_array()
+        bundles = pa.ListArray.from_arrays(members.offsets, others)
+        return pa.record_batch({bundle_by: groups[bundle_by].combine_chunks(), "bundle": bundles})
 
     def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(keep_first, rows.schema)
+            firsts = grouped(batch, keys).aggregate([("_row", "min")])
+            kept = batch.take(firsts["_row_min"].combine_chunks())
+            yield bundled(kept) if bundle_by else kept
+
+    if not bundle_by:
+        return rows.mapInArrow(keep_first, rows.schema)
+    bundle = StructField("bundle", ArrayType(rows.drop(bundle_by).schema))
+    return rows.mapInArrow(keep_first, StructType([rows.schema[bundle_by], bundle]))

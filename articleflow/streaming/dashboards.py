@@ -45,8 +45,10 @@ def count_categories(
     """Keep table ``counts`` current: ``deliveries`` and distinct ``articles`` per UTC hour and category.
 
     Each record states two facts about its hour: that it was delivered, and that its text came. One
-    deduplication of the facts serves both counts. Each micro-batch then classifies its distinct texts
-    as a plain table, so any encoder will do, and adds its new facts to the stored counts.
+    deduplication of the facts serves both counts, and each micro-batch adds its new facts to the stored counts.
+
+    With a light encoder, texts are classified where they are read, so the facts are shuffled without them.
+    With any other, the facts keep their text, and each micro-batch classifies its distinct texts as a plain table.
     """
 
     def fact(subject: str, is_text: bool) -> Column:
@@ -54,15 +56,22 @@ def count_categories(
 
     keys, identity = ["hour_start", "category"], ["hour_start", "subject"]
     hourly = deliveries(records, []).withColumn("hour_start", floor_time("kafka_timestamp", HOUR))
-    stated = F.inline(F.array(fact("record_id", False), fact("doc_key", True)))
-    facts = drop_local_repeats(hourly.select("hour_start", "text", stated), identity)
+    stated = hourly.select("hour_start", "text", F.inline(F.array(fact("record_id", False), fact("doc_key", True))))
+    if encoder.is_light:
+        texts = drop_local_repeats(stated, identity, bundle_by="text")
+        facts = categorize(texts, encoder, classifier).select("category", F.inline("bundle"))
+    else:
+        facts = drop_local_repeats(stated, identity)
 
     def add_counts(new_facts: DataFrame, store: Store) -> None:
-        tallies = new_facts.groupBy("hour_start", "text").agg(
-            F.count_if(~F.col("is_text")).alias("deliveries"), F.count_if("is_text").alias("articles")
-        )
+        counts = F.count_if(~F.col("is_text")).alias("deliveries"), F.count_if("is_text").alias("articles")
         sums = [F.sum(name).alias(name) for name in ("deliveries", "articles")]
-        added = materialize(categorize(tallies, encoder, classifier).groupBy(*keys).agg(*sums), store.spark)
+        if encoder.is_light:
+            tallies = new_facts.groupBy(*keys).agg(*counts)
+        else:
+            per_text = new_facts.groupBy("hour_start", "text").agg(*counts)
+            tallies = categorize(per_text, encoder, classifier).groupBy(*keys).agg(*sums)
+        added = materialize(tallies, store.spark)
         earlier = prefilter(store.read(COUNTS, added.schema), added.select("hour_start"))
         store.upsert(COUNTS, added.unionByName(earlier).groupBy(*keys).agg(*sums), keys)
 

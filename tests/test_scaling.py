@@ -16,7 +16,7 @@ from articleflow.scaling.bounded import broadcast_if_small, collect_bounded, pre
 from articleflow.scaling.components import connected_components
 from articleflow.scaling.running import matches_within, with_position, with_running
 from articleflow.scaling.scratch import materialize, new_location, scratch_scope
-from articleflow.scaling.skew import join_salted, with_group_size
+from articleflow.scaling.skew import drop_local_repeats, join_salted, with_group_size
 from articleflow.sources.store import publish
 from tests.support import assert_same_rows, at, frame, plan_of, tuples
 
@@ -74,6 +74,15 @@ def test_sifting_keeps_every_wanted_row_and_as_few_others_as_its_size_allows(spa
     assert sift(rows, wanted.limit(0), max_words).isEmpty()
 
 
+def test_bundles_hold_each_value_once_and_the_first_row_of_each_key(spark):
+    values = [(1, "a"), (2, "b"), (2, "a"), (3, "a"), (None, None), (None, "b"), (4, "")]
+    rows = frame(spark, "key INT, text STRING", values).coalesce(1)
+    bundles = drop_local_repeats(rows, ["key"], bundle_by="text")
+    assert tuples(bundles, "text", "bundle.key") == [(None, [None]), ("", [4]), ("a", [1, 3]), ("b", [2])]
+    assert tuples(bundles.select(F.inline("bundle"), "text")) == tuples(drop_local_repeats(rows, ["key"]))
+    assert tuples(drop_local_repeats(rows.where("key > 9"), ["key"], bundle_by="text")) == []
+
+
 def test_a_lookup_of_too_many_keys_to_list_still_leaves_most_rows_behind(spark):
     known, batch = (spark.range(count).select(F.md5(F.col("id").cast("string")).alias("key")) for count in (9_000, 300))
     passed = tuples(prefilter(known, batch, max_values=100))

@@ -127,6 +127,28 @@ def test_hourly_counts_take_each_record_once(replay, enricher, data_dir):
     assert_same_rows(store.read(dashboards.COUNTS), sql_rows(data_dir, streams_sql.HOURLY_CATEGORY_COUNTS))
 
 
+def test_hourly_counts_are_deduplicated_without_their_texts(spark, tmp_path, places, enricher, monkeypatch):
+    monkeypatch.setattr(dashboards, "run_into_store", lambda stream, *_: stream)
+    sources = arriving(spark, tmp_path, record(1, "a")), enricher.encoder, enricher.classifier
+    facts = dashboards.count_categories(*sources, *places)
+    assert set(facts.columns) == {"hour_start", "category", "subject", "is_text"}
+
+
+@pytest.mark.parametrize("light", [(True, True), (False, True), (False, False)])
+def test_odd_records_count_alike_wherever_they_are_classified(
+    spark, tmp_path, places, enricher, joining_enricher, light
+):
+    first = [record(1, "a"), record(1, "a"), record(1, "b"), record(2, ""), record(3, None), record(4, "a", None)]
+    first += [record(5, "a") | {"value": None}, record(None, "a"), record(None, "a")]
+    second = [record(1, "a"), record(None, "a"), record(6, "a"), record(7, "a", at(hours=1))]
+    one_class = Classifier(enricher.classifier.layers, ("any",) * 5)
+    for records, is_light in zip((first, second), light):
+        encoder = (enricher if is_light else joining_enricher).encoder
+        dashboards.count_categories(arriving(spark, tmp_path, *records), encoder, one_class, *places).awaitTermination()
+    counts = tuples(Store(spark, places[0]).read(dashboards.COUNTS))
+    assert counts == [(None, "any", 1, 1), (START, "any", 4, 3), (at(hours=1), "any", 1, 1)]
+
+
 def test_with_a_lateness_only_closed_hours_ignore_their_records(spark, tmp_path, places, enricher):
     late = [record(3, "a"), record(4, "a", at(hours=9, minutes=30))]
     for records in ([record(1, "a"), record(2, "a", at(hours=10))], late):
