author_profiles: shuffle compact rows for the distinct counts

Symptom: Profiling the authors of a 0.03 GB index wrote and read 35.7 MB of shuffle.
Evidence: Teams of coauthors met in both directions under long string keys (318,301 rows, 12.1 MB), and bylines and texts travelled as 64-character hashes.
Fix: Bylines and teams go by numbers and texts by their 32-byte digest, and two teams meet in one row that counts for both. The pairing step keeps the full shuffle width. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 274 -> 301 s, shuffle 0.60 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.13 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 139 -> 153 MB; at 6 GB of input CPU 538 -> 472 s, shuffle 3.50 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.73 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 638 -> 203 MB; with hot keys, at 1 GB of input CPU 296 -> 287 s, shuffle 0.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 139 -> 153 MB.

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from articleflow.functions.articles import category_label
+from articleflow.functions.expressions import elements_after
 from articleflow.functions.text import doc_key
 from articleflow.scaling.scratch import materialize
-from articleflow.scaling.skew import first_per_group, join_salted
+from articleflow.scaling.skew import first_per_group, join_salted, partition_by
 from articleflow.schemas import NO_PUBLISHER
 
 
@@ -18,11 +19,12 @@ def author_names(byline: Column | str = "author") -> Column:
 
 def author_profiles(documents: DataFrame) -> DataFrame:
     """Per ``author``: distinct texts, distinct coauthors, main category, first and last arrival."""
-    described = (author_names().alias("names"), doc_key("text").alias("doc_key"), category_label().alias("category"))
+    digest = F.unhex(doc_key("text"))
+    described = (author_names().alias("names"), digest.alias("digest"), category_label().alias("category"))
     rows = materialize(documents.select(*described, "kafka_timestamp"))
     credited = rows.withColumn("author", F.explode("names"))
     activity = credited.groupBy("author").agg(
-        F.count_distinct("doc_key").alias("articles"),
+        F.count_distinct("digest").alias("articles"),
         F.min("kafka_timestamp").alias("first_seen"),
         F.max("kafka_timestamp").alias("last_seen"),
     )
@@ -39,21 +41,34 @@ def _count_coauthors(bylines: DataFrame) -> DataFrame:
 
     Names are never paired. Authors who are on exactly the same bylines form a *team*, such as the
     members of a large collaboration or the names that appear on one paper only, and teams meet.
+    Meetings can far outnumber names, so bylines and teams go by numbers, which ``materialize`` pins.
     """
-    keyed = bylines.withColumn("byline", doc_key(F.to_json("names")))
-    listed = materialize(keyed.select("byline", F.explode("names").alias("author")))
+    number = F.monotonically_increasing_id()
+    listed = materialize(bylines.withColumn("byline", number).select("byline", F.explode("names").alias("author")))
     # 128 bits that depend on the set of an author's bylines, without gathering that set.
-    fingerprint = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "byline")) for half in range(2)))
-    members = materialize(listed.groupBy("author").agg(fingerprint.alias("team")))
-    teams = members.groupBy("team").agg(F.min("author").alias("author"), F.count("*").alias("size"))
-    circles = (
-        join_salted(listed, teams, ["author"], ["byline"])
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(half), "byline")).alias(half) for half in ("high", "low"))
+    members = listed.groupBy("author").agg(*fingerprint)
+    # A team's names all stand in one byline, so they fit in a row.
+    gathered = members.groupBy("high", "low").agg(F.collect_list("author").alias("names"))
+    teams = materialize(gathered.select(number.alias("team"), "names"))
+    leaders = teams.select("team", F.size("names").alias("size"), F.array_min("names").alias("author"))
+    circles = _count_others(join_salted(listed, leaders, ["author"], ["byline"]).drop("author"))
+    coauthors = (F.size("names") - 1 + F.coalesce("others", F.lit(0))).alias("coauthors")
+    return teams.join(circles, "team", "left").select(F.explode("names").alias("author"), coauthors)
+
+
+def _count_others(appearances: DataFrame) -> DataFrame:
+    """Per ``team`` that shares a ``byline`` with others, the total ``size`` of those teams, each counted once.
+
+    Two teams meet in one row, which counts for both.
+    """
+    meetings = (
+        partition_by(appearances, "byline")
         .groupBy("byline")
-        .agg(F.collect_list(F.struct("team", "size")).alias("teams"))
-        .select("teams", F.explode("teams.team").alias("team"))
-        .select("team", F.explode("teams").alias("met"))
+        .agg(F.sort_array(F.collect_list(F.struct("team", "size"))).alias("teams"))
+        .select("teams", F.posexplode("teams").alias("place", "own"))
+        .select("own.team", "own.size", F.inline(elements_after("teams", "place")).alias("met", "met_size"))
         .distinct()
-        .groupBy("team")
-        .agg((F.sum("met.size") - 1).alias("coauthors"))
     )
-    return members.join(circles, "team").drop("team")
+    both_ways = F.stack(F.lit(2), "team", "met_size", "met", "size").alias("team", "others")
+    return meetings.select(both_ways).groupBy("team").agg(F.sum("others").alias("others"))

@@ -1,10 +1,13 @@
 """The estimating reports against exact figures, and reports on hand-written edge cases."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 
 from articleflow.queries import dashboards, topic
-from tests.support import at, document, land, record, tuples
+from tests.support import START, at, document, land, record, tuples
 
 
 def test_sketched_counts_are_close_to_the_true_ones(spark, tmp_path):
@@ -59,6 +62,39 @@ def test_a_huge_collaboration_is_counted_without_pairing_its_names(spark, tmp_pa
     assert tuples(profiles.groupBy("coauthors").count()) == [(19_999, 19_998), (20_000, 2), (29_999, 10_000)]
 
 
+def test_two_authors_meet_in_one_shuffled_row(spark, tmp_path, capsys):
+    names = [f"N{n}" for n in range(40)]
+    documents = [document(n, str(n), author=byline) for n, byline in enumerate([*names, ", ".join(names)])]
+    profiles = dashboards.author_profiles(spark, land(spark, tmp_path, article_index=documents))
+    assert [row.coauthors for row in profiles.collect()] == [39] * 40
+    profiles.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) == 40 * 39 / 2
+
+
+def test_coauthors_of_overlapping_teams_equal_plain_sets(spark, tmp_path):
+    draw = random.Random(0)
+    groups = [[f"G{group}-{n}" for n in range(1 + group % 4)] for group in range(60)]
+    bylines = [{name for group in draw.sample(groups, draw.randint(1, 5)) for name in group} for _ in range(80)]
+    documents = [document(n, str(n), author=", ".join(byline)) for n, byline in enumerate(bylines)]
+    profiles = dashboards.author_profiles(spark, land(spark, tmp_path, article_index=documents))
+    circles = {name: set().union(*(own for own in bylines if name in own)) for name in set().union(*bylines)}
+    assert dict(tuples(profiles, "author", "coauthors")) == {name: len(met) - 1 for name, met in circles.items()}
+
+
+def test_author_profiles_take_nulls_repeated_rows_and_no_rows(spark, tmp_path):
+    assert tuples(dashboards.author_profiles(spark, land(spark, tmp_path, article_index=[]))) == []
+    twice = [document(1, "", author="A, B", category="tech")] * 2
+    documents = [*twice, document(1, "t", at(days=1), author="A", category="sport"), document(2, "t")]
+    documents += [document(None, None, None, author="C, D")]
+    assert tuples(dashboards.author_profiles(spark, land(spark, tmp_path, article_index=documents))) == [
+        ("A", 2, 1, "tech", START, at(days=1)),
+        ("B", 1, 1, "tech", START, START),
+        ("C", 0, 1, "unknown", None, None),
+        ("D", 0, 1, "unknown", None, None),
+    ]
+
+
 def test_placeholder_urls_link_no_stories(spark, tmp_path):
     sightings = [("a", "u"), ("b", "u"), ("b", "v"), ("c", "v"), ("d", ""), ("e", ""), ("e", "No URL available")]
     records = [record(n, text, url=url) for n, (text, url) in enumerate(sightings)]
