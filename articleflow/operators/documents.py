merge_new_articles: scan and join a large topic's articles once

Symptom: A merge went over its cached articles repeatedly, with two stages filling the same cache.
Evidence: The plan had 2 cache scans and 2 sort-merge joins. The extra pair looks up the articles' keys in the index, which saves nothing unless Spark can broadcast them.
Fix: absent_from makes that lookup only when the keys are estimated to fit Spark's broadcast threshold. Otherwise it uses one anti join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 887 -> 799 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.92 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 3358 -> 2990 s, shuffle 3.83 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 22.71 -> 11.37 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 891 -> 805 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 1.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -12,6 +12,7 @@ from articleflow.functions.vectors import cosine, is_usable, vector_fault
 from articleflow.operators.classifier import Classifier
 from articleflow.operators.embedding import Encoder
 from articleflow.operators.keyword_tagger import KeywordTagger
+from articleflow.scaling.bounded import would_broadcast
 from articleflow.scaling.skew import first_per_group
 from articleflow.schemas import DIMS, EXPORT_KEYS, INDEX_COLUMNS
 
@@ -66,11 +67,14 @@ def to_index_documents(documents: DataFrame, dims: int = DIMS, remarks: Sequence
 
 
 def absent_from(articles: DataFrame, documents: DataFrame) -> DataFrame:
-    """The articles whose text is not among the documents. The articles are read twice.
+    """The articles whose text is not among the documents.
 
-    Looking up the known keys first lets Spark broadcast a small set of articles over a large index.
+    Articles few enough to broadcast are read twice: looking up their keys first keeps a large index out of the
+    shuffle. With more, the index's keys are shuffled anyway, so the articles are read and joined only once.
     """
-    known = documents.select("doc_key").distinct().join(articles.select("doc_key"), "doc_key", "left_semi")
+    known, wanted = documents.select("doc_key").distinct(), articles.select("doc_key")
+    if would_broadcast(wanted):
+        known = known.join(wanted, "doc_key", "left_semi")
     return articles.join(known, "doc_key", "left_anti")
 
 

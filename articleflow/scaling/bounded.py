@@ -52,6 +52,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return rows if small is None else small
 
 
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast the rows by itself, going by its estimate of their size. Runs no job."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, max_values: int = LISTED_VALUES) -> DataFrame:
     """At least the rows whose value is in ``wanted``, a single column that they have too.
 

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from articleflow.operators.documents import absent_from
 from articleflow.operators.embedding import HashingEncoder
 from articleflow.operators.messages import deliveries
 from articleflow.plans import indexing
@@ -13,7 +14,7 @@ from articleflow.schemas import EXPORT_KEYS
 from articleflow.sources.index import DOCUMENTS, QUARANTINE, ensure_index, read_documents
 from articleflow.sources.mapping import export_mapping
 from articleflow.sources.store import Store
-from tests.support import at, document, frame, read_rows, record, table, tuples
+from tests.support import at, document, frame, plan_of, read_rows, record, table, tuples
 
 
 @pytest.fixture
@@ -21,6 +22,15 @@ def location(tmp_path):
     return str(tmp_path / "store")
 
 
+@pytest.fixture(params=[True, False])
+def broadcasts(spark, request):
+    """Whether Spark may broadcast. Without that, it plans a few rows as it would plan very many."""
+    if not request.param:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield request.param
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_staged_tables_appear_together_at_the_commit(spark, location):
     store = Store(spark, location)
     store.append("a", spark.range(2))
@@ -123,6 +133,22 @@ def test_merging_twice_inserts_each_new_text_once(spark, location, enricher):
     assert tuples(merged, "text", "doc_id", "record_id") == [("new", None, 9), ("old", 1, None), ("old", 2, None)]
 
 
+def test_articles_are_read_again_only_for_a_broadcast_lookup(spark, tmp_path, broadcasts):
+    frame(spark, "doc_key STRING", [("new",), ("new",), ("old",), (None,)]).write.parquet(f"{tmp_path}/articles")
+    documents = frame(spark, "doc_key STRING", [("old",), ("old",), ("other",), (None,)])
+    absent = absent_from(spark.read.parquet(f"{tmp_path}/articles"), documents)
+    assert plan_of(absent).count("FileScan") == (2 if broadcasts else 1)
+    assert tuples(absent) == [(None,), ("new",), ("new",)]
+
+
+def test_a_merge_takes_null_and_empty_texts_repeated_ids_and_no_rows(spark, location, enricher, broadcasts):
+    assert tuples(indexing.merge_new_articles(table(spark, "topic_records", []), enricher, location)) == []
+    indexing.load_documents(table(spark, "article_index", [document(1, "old")] * 2 + [document(2, None)]), location)
+    rows = [record(6, "old"), record(7, ""), record(7, ""), record(8, None), record(9, "new") | {"value": None}]
+    merged = indexing.merge_new_articles(table(spark, "topic_records", rows), enricher, location)
+    assert tuples(merged, "text", "doc_id", "record_id") == [(None, 2, None), ("", None, 7), *[("old", 1, None)] * 2]
+
+
 def test_a_late_older_record_never_replaces_a_revision(spark, location):
     revised = [record(1, "second", at(hours=2), url="u"), record(2, "no address", url="No URL available")]
     for rows in (revised, [record(3, "first", url="u"), record(4, "other", url="v")], revised):

@@ -12,7 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from articleflow.queries import dashboards, search, text, topic
-from articleflow.scaling.bounded import broadcast_if_small, collect_bounded, prefilter, sift, try_broadcast
+from articleflow.scaling.bounded import (
+    broadcast_if_small,
+    collect_bounded,
+    prefilter,
+    sift,
+    try_broadcast,
+    would_broadcast,
+)
 from articleflow.scaling.components import connected_components
 from articleflow.scaling.running import matches_within, with_position, with_running
 from articleflow.scaling.scratch import materialize, new_location, scratch_scope
@@ -125,6 +132,12 @@ def test_rows_beyond_a_bound_are_neither_collected_nor_broadcast(skewed):
         collect_bounded(skewed, 299, "rows")
 
 
+def test_only_rows_known_to_be_few_would_be_broadcast(spark):
+    unmeasured = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id BIGINT")
+    assert would_broadcast(spark.range(10))
+    assert not would_broadcast(spark.range(10**12)) and not would_broadcast(unmeasured)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     def file_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file://"))
